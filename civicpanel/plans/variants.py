@@ -132,6 +132,14 @@ def poisson_arrest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return fitted.select(*CELL, "split", "arrest_counts", F.exp("link").alias("expected_arrests"))
 
 
+def _area_under_roc(cells: DataFrame) -> float | None:
+    """How well ``probability`` ranks busy cells above the others; None unless there are both."""
+    if cells.select("busy").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    return evaluator.evaluate(cells.withColumn("label", F.col("busy").cast("double")))
+
+
 def busy_day_classifier(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chance that a borough has more arrests on a day than on its average training day.
 
@@ -143,8 +151,7 @@ def busy_day_classifier(spark: SparkSession, source_dir: str, output_dir: str |
     probability = (1 / (1 + F.exp(-F.col("link")))).alias("probability")
     fitted = with_linear_predictor(cells, "busy", "binomial").select(*CELL, "split", "busy", probability)
 
-    held_out = held_out_cells(fitted).withColumn("label", F.col("busy").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(held_out)
+    area = _area_under_roc(held_out_cells(fitted))
     log.info("Held-out area under the ROC curve: %s", area)
     report = small_table(spark, [(area,)], "area_under_roc double")
     write_table(report, f"{output_folder(spark, output_dir)}/results/busy_day_accuracy")
