@@ -28,6 +28,7 @@ from civicpanel.plans import (
     volumes,
 )
 from civicpanel.session import build_session
+from civicpanel.sources.tables import scratch_space
 from civicpanel.streaming import jobs
 
 # In the order of the work.
@@ -61,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source_dir", help="folder of the input tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
@@ -79,8 +81,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("civicpanel").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)

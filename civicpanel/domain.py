@@ -45,6 +45,7 @@ class Dataset:
     record: T.StructType
     key: str
     date: str
+    borough: str
     date_columns: tuple[str, ...]
     required: tuple[str, ...]
 
@@ -82,6 +83,7 @@ REQUESTS = Dataset(
     ),
     key="unique_key",
     date="created_date",
+    borough="borough",
     date_columns=("created_date", "closed_date"),
     required=("unique_key", "created_date", "closed_date", "complaint_type", "borough"),
 )
@@ -109,6 +111,7 @@ ARRESTS = Dataset(
     ),
     key="arrest_key",
     date="arrest_date",
+    borough="arrest_boro",
     date_columns=("arrest_date",),
     required=("arrest_key", "arrest_date", "arrest_boro", "pd_desc"),
 )

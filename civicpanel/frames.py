@@ -28,3 +28,12 @@ def computed_once(rows: DataFrame, name: str, value: Column | None = None) -> Da
     which would parse every date or body once more per test. It does not push past a generator.
     """
     return rows.withColumn(name, F.explode(F.array(F.col(name) if value is None else value)))
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than there are cores out to all of them, ahead of costly parsing.
+
+    Text compresses well, so a few splits can hold minutes of work. A larger scan is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

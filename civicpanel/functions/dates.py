@@ -4,8 +4,8 @@ Text is readable if it is exactly ``yyyy-MM-ddTHH:mm:ss.SSS`` or ``MM/dd/yyyy``
 a real calendar time. Anything else becomes null and never fails a job. Times are wall-clock times,
 so nothing here depends on the session's time zone.
 
-The patterns fix the shape and a cast checks the calendar, which is much cheaper than trying one
-datetime format after another.
+A few tests fix the shape and a cast checks digits and calendar, which is much cheaper than trying one
+datetime format after another. Nearly every job does this once per row.
 """
 
 from __future__ import annotations
@@ -15,8 +15,20 @@ from pyspark.sql import functions as F
 
 from civicpanel.domain import FIRST_YEAR, LAST_YEAR
 
-_ISO = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
-_SLASHED = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+
+def _looks_iso(text: Column) -> Column:
+    """Whether a cast can read the text only as ``yyyy-MM-ddTHH:mm:ss.SSS``, if it can read it at all.
+
+    With the separators in these places there is no room for the padding, signs, short fields and zones
+    that a cast allows. Most times are whole seconds, and those never reach the regular expression.
+    """
+    separators = (F.octet_length(text) == 23) & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
+    fraction = text.endswith(".000") | text.rlike(r"\.\d\d\d\z")
+    return separators & fraction & ~text.startswith("0000")
+
+
+def _looks_slashed(text: Column) -> Column:
+    return text.rlike(r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z")
 
 
 def _unslashed(text: Column) -> Column:
@@ -25,22 +37,19 @@ def _unslashed(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The time that the text names, as ``timestamp_ntz``."""
-    iso = F.when(text.rlike(_ISO), text).when(text.rlike(_SLASHED), _unslashed(text))
-    return iso.try_cast("timestamp_ntz")
+    return F.when(_looks_iso(text), text).when(_looks_slashed(text), _unslashed(text)).try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column) -> Column:
     """The day that the text names, as ``date``."""
-    iso = F.when(text.rlike(_ISO), F.substring(text, 1, 10)).when(text.rlike(_SLASHED), _unslashed(text))
-    return iso.try_cast("date")
+    return parse_time(text).cast("date")
 
 
 def day_text(text: Column) -> Column:
     """The day that the text names, as ``yyyy-MM-dd``. It is cut from the text rather than formatted."""
-    iso, slashed = F.substring(text, 1, 10), _unslashed(text)
-    return F.when(text.rlike(_ISO) & iso.try_cast("date").isNotNull(), iso).when(
-        text.rlike(_SLASHED) & slashed.try_cast("date").isNotNull(), slashed
-    )
+    is_iso = _looks_iso(text) & text.try_cast("timestamp_ntz").isNotNull()
+    is_slashed = _looks_slashed(text) & _unslashed(text).try_cast("date").isNotNull()
+    return F.when(is_iso, F.substring(text, 1, 10)).when(is_slashed, _unslashed(text))
 
 
 def written_in_month(text: Column, year: int, month: int) -> Column:

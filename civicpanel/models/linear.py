@@ -53,14 +53,20 @@ class ArrestModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, training: DataFrame, setting: Setting = STANDARD, predictors: Sequence[str] = PREDICTORS) -> ArrestModel:
+    def fit(
+        cls,
+        training: DataFrame,
+        setting: Setting = STANDARD,
+        predictors: Sequence[str] = PREDICTORS,
+        weight: str = WEIGHT,
+    ) -> ArrestModel:
         """Fit on panel cells, which are read three times and should be stored."""
         encoder = fit_encoder(training, predictors)
         if not vocabulary(encoder):
             return cls.untrained()
         regression = LinearRegression(
             labelCol=LABEL,
-            weightCol=WEIGHT,
+            weightCol=weight,
             fitIntercept=setting.fit_intercept,
             regParam=setting.reg_param,
             elasticNetParam=setting.elastic_net_param,
@@ -108,13 +114,13 @@ def residual() -> Column:
     return F.col(LABEL) - F.col("prediction")
 
 
-def accuracy() -> list[Column]:
+def accuracy(weight: str = WEIGHT) -> list[Column]:
     """Aggregates over scored cells that count every request once: ``row_count``, ``rmse`` and ``r2``."""
-    weight = F.col(WEIGHT)
+    requests = F.col(weight)
     return [
-        F.coalesce(F.sum(weight), F.lit(0)).alias("row_count"),
-        statistics.root_mean_square(residual(), weight).alias("rmse"),
-        statistics.r_squared(F.col(LABEL), residual(), weight).alias("r2"),
+        F.coalesce(F.sum(requests), F.lit(0)).alias("row_count"),
+        statistics.root_mean_square(residual(), requests).alias("rmse"),
+        statistics.r_squared(F.col(LABEL), residual(), requests).alias("r2"),
     ]
 
 

@@ -8,12 +8,12 @@ objective is that of Spark ML's ``LinearRegression``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicpanel.models.encoding import CATEGORIES, NUMBERS, WEIGHT, indicator_name
@@ -25,22 +25,34 @@ _MAX_STEPS = 100_000
 # A variance this small against the mean square is what floating point leaves of a constant.
 _NOISE = 1e-13
 
+# The terms that are not indicators, and the products of two of them. Those with the constant come first.
+_NUMERIC_TERMS = (INTERCEPT, *NUMBERS, LABEL)
+_NUMERIC_PAIRS = tuple(combinations_with_replacement(_NUMERIC_TERMS, 2))
 
-def product_sums(cells: DataFrame) -> DataFrame:
-    """Per ``group`` of cells, the weighted ``total`` of each product of two terms, ``left`` and ``right``.
 
-    A cell has eight terms that can differ from zero (the constant, four indicators, two numbers and
-    the label), so it adds to 36 sums however many categories there are.
+def product_sums(cells: DataFrame, weight: str = WEIGHT) -> DataFrame:
+    """Per ``group`` of cells and set of up to two ``indicators``, the weighted ``totals`` of the numeric products.
+
+    Multiplying by an indicator only selects cells, so grouping sets give all the sums in one
+    aggregation. A cell adds to eleven rows however many categories there are.
     """
-    terms = [
-        (f"'{INTERCEPT}'", "1"),
-        *((indicator_name(name), "1") for name in CATEGORIES),
-        *((f"'{name}'", name) for name in (*NUMBERS, LABEL)),
-    ]
-    pairs = combinations_with_replacement(terms, 2)
-    products = [f"{left}, {right}, double({WEIGHT}) * {x} * {y}" for (left, x), (right, y) in pairs]
-    long = cells.selectExpr("`group`", f"stack({len(products)}, {', '.join(products)}) as (`left`, `right`, product)")
-    return long.groupBy("group", "left", "right").agg(F.sum("product").alias("total"))
+    values = {name: F.lit(1) if name == INTERCEPT else F.col(name) for name in _NUMERIC_TERMS}
+    totals = [F.sum(F.col(weight).cast("double") * values[x] * values[y]) for x, y in _NUMERIC_PAIRS]
+    indicators = {f"{name}_label": F.expr(indicator_name(name)) for name in CATEGORIES}
+    sets = [["group", *names] for size in range(3) for names in combinations(indicators, size)]
+    summed = cells.withColumns(indicators).groupingSets(sets, "group", *indicators).agg(F.array(totals).alias("totals"))
+    return summed.select("group", F.array_compact(F.array(*indicators)).alias("indicators"), "totals")
+
+
+def matrix_entries(sums: Row) -> Iterator[tuple[str, str, float]]:
+    """The pairs of terms whose summed product one row of :func:`product_sums` gives, each with that sum."""
+    if not sums.indicators:
+        yield from ((*pair, total) for pair, total in zip(_NUMERIC_PAIRS, sums.totals))
+        return
+    first, last = sums.indicators[0], sums.indicators[-1]
+    yield first, last, sums.totals[0]
+    if first == last:
+        yield from ((first, term, total) for term, total in zip(_NUMERIC_TERMS, sums.totals))
 
 
 @dataclass(frozen=True)

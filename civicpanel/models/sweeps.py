@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from math import sqrt
 from statistics import fmean
 
@@ -14,15 +15,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicpanel.functions import statistics
-from civicpanel.models.encoding import PREDICTORS, WEIGHT, predictor_of
+from civicpanel.models.encoding import NUMBERS, PREDICTORS, WEIGHT, predictor_of
 from civicpanel.models.linear import GRID, INTERCEPT, LABEL, STANDARD, ArrestModel, Setting, accuracy
-from civicpanel.models.moments import Moments, product_sums
+from civicpanel.models.moments import Moments, matrix_entries, product_sums
 from civicpanel.operators.cells import FOLDS
+from civicpanel.session import concurrently
 from civicpanel.sources.tables import materialise
 
 # Up to this many features the sums fit a small matrix; beyond it every fit goes through Spark ML.
 MAX_MATRIX_FEATURES = 1_000
-_MAX_SUMS = 1_000_000
+_MAX_SUMS = 200_000
 
 # The groups of a sweep over the train/test split.
 TRAINING = tuple(range(FOLDS))
@@ -59,8 +61,10 @@ class SummedSweep:
         self._terms = [INTERCEPT, *features, LABEL]
         slot = {name: index for index, name in enumerate(self._terms)}
         self._sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((len(slot), len(slot))))
-        for group, left, right, total in sums:
-            self._sums[group][slot[left], slot[right]] = self._sums[group][slot[right], slot[left]] = total
+        for row in sums:
+            matrix = self._sums[row.group]
+            for left, right, total in matrix_entries(row):
+                matrix[slot[left], slot[right]] = matrix[slot[right], slot[left]] = total
 
     def run(
         self,
@@ -94,10 +98,11 @@ class SummedSweep:
 
 
 class RefittedSweep:
-    """Runs the same fits one by one through Spark ML, which takes any number of features."""
+    """Runs the same fits through Spark ML, several at a time. It takes any number of features."""
 
-    def __init__(self, cells: DataFrame) -> None:
+    def __init__(self, cells: DataFrame, weight: str) -> None:
         self._cells = materialise(cells)
+        self._weight = weight
 
     def run(
         self,
@@ -108,24 +113,26 @@ class RefittedSweep:
     ) -> list[Outcome]:
         """Fit each setting on the ``train`` groups and judge it on the ``test`` groups."""
         training, testing = (self._cells.where(F.col("group").isin(*groups)) for groups in (train, test))
-        rows = [cells.agg(F.sum(WEIGHT)).first()[0] or 0 for cells in (training, testing)]
-        outcomes = [Outcome(*rows) for _ in settings]
-        if not rows[0]:
-            return outcomes
-        means = [statistics.mean(F.col(name), F.col(WEIGHT)) for name in (LABEL, "prediction")]
-        for outcome, setting in zip(outcomes, settings):
-            model = ArrestModel.fit(training, setting, predictors)
-            outcome.coefficients = model.coefficients()
-            outcome.objective = self._training_objective(model, setting, training)
-            judged = model.score(testing).agg(*accuracy(), *means).first()
-            _, outcome.rmse, outcome.r2, outcome.mean_actual, outcome.mean_prediction = judged
-        return outcomes
-
-    @staticmethod
-    def _training_objective(model: ArrestModel, setting: Setting, training: DataFrame) -> float:
-        weight = F.col(WEIGHT).cast("double")
-        summary = Summarizer.metrics("mean", "normL2").summary(F.col("features"), weight)
-        totals = model.pipeline.transform(training).agg(*accuracy(), statistics.variance(F.col(LABEL), weight), summary)
+        train_rows, test_rows = (cells.agg(F.sum(self._weight)).first()[0] or 0 for cells in (training, testing))
+        if not train_rows:
+            return [Outcome(train_rows, test_rows) for _ in settings]
+        means = [statistics.mean(F.col(name), F.col(self._weight)) for name in (LABEL, "prediction")]
+
+        def outcome(setting: Setting) -> Outcome:
+            model = ArrestModel.fit(training, setting, predictors, self._weight)
+            objective = self._training_objective(model, setting, training)
+            _, *judged = model.score(testing).agg(*accuracy(self._weight), *means).first()
+            return Outcome(train_rows, test_rows, model.coefficients(), objective, *judged)
+
+        return concurrently(training.sparkSession, *(partial(outcome, setting) for setting in settings))
+
+    def _training_objective(self, model: ArrestModel, setting: Setting, training: DataFrame) -> float:
+        weight = F.col(self._weight).cast("double")
+        totals = model.pipeline.transform(training).agg(
+            *accuracy(self._weight),
+            statistics.variance(F.col(LABEL), weight),
+            Summarizer.metrics("mean", "normL2").summary(F.col("features"), weight),
+        )
         rows, rmse, _, label_variance, (means, norms) = totals.first()
         spreads = np.sqrt(np.abs(norms.toArray() ** 2 / rows - means.toArray() ** 2))
         coefficients = model.pipeline.stages[-1].coefficients.toArray()
@@ -135,13 +142,16 @@ class RefittedSweep:
 Sweep = SummedSweep | RefittedSweep
 
 
-def sweep_by(cells: DataFrame, group: Column, max_features: int = MAX_MATRIX_FEATURES) -> Sweep:
-    """Prepare fits over panel cells that fall into a few numbered groups, such as folds or years."""
+def sweep_by(cells: DataFrame, group: Column, weight: str = WEIGHT, max_features: int = MAX_MATRIX_FEATURES) -> Sweep:
+    """Prepare fits over panel cells that fall into a few numbered groups, such as folds or years.
+
+    ``weight`` names the column that says how many requests a cell stands for.
+    """
     grouped = cells.withColumn("group", group)
-    sums = product_sums(grouped).take(_MAX_SUMS + 1)
-    features = sorted({row.right for row in sums} - {INTERCEPT, LABEL})
+    sums = product_sums(grouped, weight).take(_MAX_SUMS + 1)
+    features = sorted({*NUMBERS, *(name for row in sums for name in row.indicators)})
     if len(sums) > _MAX_SUMS or len(features) > max_features:
-        return RefittedSweep(grouped)
+        return RefittedSweep(grouped, weight)
     return SummedSweep(sums, features)
 
 

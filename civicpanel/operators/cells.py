@@ -21,9 +21,9 @@ from civicpanel.domain import (
     STUDY_DAYS,
     STUDY_MONTHS,
 )
+from civicpanel.frames import computed_once, stack
 from civicpanel.functions.dates import calendar_features
 from civicpanel.functions.draws import PORTABLE_DRAWS, portable_draw
-from civicpanel.frames import computed_once, stack
 
 COUNTS = ["complaint_counts", "arrest_counts"]
 
@@ -33,6 +33,9 @@ SPLIT_SEED = 43
 FOLDS = 3
 FOLD_SEED = 42
 
+# A cell without arrest records is either a quiet day or a hole in the extraction.
+MISSING_LABELS = ("zero", "drop")
+
 
 def events(requests: DataFrame, arrests: DataFrame) -> DataFrame:
     """Both cleaned tables as one: ``dataset``, ``record_key``, ``created_date``, ``borough``, ``category``."""
@@ -69,9 +72,14 @@ def request_counts(requests: DataFrame) -> DataFrame:
     return dated(requests.groupBy(CELL).agg(F.count("*").alias("complaint_counts")))
 
 
-def cell_counts(requests: DataFrame, arrests: DataFrame) -> DataFrame:
-    """One row per cell with a row on either side, with both counts. One shuffle and no join."""
-    return dated(events(requests, arrests).groupBy(CELL).agg(*side_totals(F.lit(1))))
+def cell_counts(requests: DataFrame, arrests: DataFrame, request_rows: Column | int = 1) -> DataFrame:
+    """One row per cell with a row on either side, with both counts. One shuffle and no join.
+
+    If the requests are already counted at a finer grain, ``request_rows`` is that count.
+    """
+    sides = [(requests, request_rows, 0), (arrests, 0, 1)]
+    marked = (rows.select(*CELL, *map(F.lit, counts)).toDF(*CELL, *COUNTS) for rows, *counts in sides)
+    return dated(stack(*marked).groupBy(CELL).agg(*summed_counts()))
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -110,6 +118,13 @@ def held_out_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("split") == "test")
 
 
+def has_label(missing_label: str) -> Column:
+    """Whether a cell is modelled, given what to make of cells without arrest records: ``zero`` or ``drop``."""
+    if missing_label not in MISSING_LABELS:
+        raise ValueError(f"missing_label must be one of {MISSING_LABELS}, not {missing_label!r}")
+    return F.lit(missing_label == "zero") | (F.col("arrest_counts") > 0)
+
+
 def in_study() -> Column:
     """Whether a row's cell is a day of the study period in one of the five boroughs."""
     return F.col("created_date").between(str(FIRST_DAY), str(LAST_DAY)) & F.col("borough").isin(*BOROUGHS)

@@ -12,30 +12,34 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpanel.domain import ARRESTS, REQUESTS
 from civicpanel.functions import statistics
-from civicpanel.operators.cells import events, side_totals, summed_counts
+from civicpanel.operators.cells import COUNTS, events, side_totals, summed_counts
+from civicpanel.operators.joins import join_lookup
 
 CORRELATED_COLUMNS = ("complaint_weekend", "complaint_year", "complaint_month", "complaint_counts", "arrest_counts")
 
 
-def keys_by_borough(requests: DataFrame, arrests: DataFrame) -> DataFrame:
-    """Per borough value: exact distinct keys on each side, ``row_count``, and the side it is ``only_in``.
+def borough_chart(requests: DataFrame, arrests: DataFrame) -> DataFrame:
+    """Exact distinct requests and arrests of the borough values that both sides have.
 
     The distinct step shuffles by key as well as borough, so the largest borough is spread out.
     """
-    sides = events(requests, arrests).groupBy("borough", "dataset")
-    counted = sides.agg(F.count_distinct("record_key").alias("keys"), F.count("*").alias("rows"))
-    return counted.groupBy("borough").agg(
-        *side_totals("keys"),
-        F.sum("rows").alias("row_count"),
-        F.when(F.count("*") == 1, F.min("dataset")).alias("only_in"),
-    )
+    request_keys = requests.groupBy("borough").agg(F.count_distinct(REQUESTS.key).alias("complaint_counts"))
+    arrest_keys = arrests.groupBy("borough").agg(F.count_distinct(ARRESTS.key).alias("arrest_counts"))
+    return request_keys.join(arrest_keys, "borough")
 
 
-def borough_chart(requests: DataFrame, arrests: DataFrame) -> DataFrame:
-    """Distinct requests and arrests of the borough values that both sides have."""
-    matched = keys_by_borough(requests, arrests).where(F.col("only_in").isNull())
-    return matched.select("borough", "complaint_counts", "arrest_counts")
+def unmatched_boroughs(requests: DataFrame, arrests: DataFrame) -> DataFrame:
+    """The borough values that only one ``dataset`` has, with their ``row_count`` and exact ``key_count``.
+
+    They are found from the borough column alone, so only their own keys are shuffled.
+    """
+    rows = events(requests, arrests)
+    sides = rows.groupBy("borough").agg(*side_totals(F.lit(1)), F.count("*").alias("row_count"))
+    one_sided = sides.where(F.least(*COUNTS) == 0).drop(*COUNTS)
+    unmatched = join_lookup(rows, one_sided, ["borough"], frequency="row_count")
+    return unmatched.groupBy("borough", "dataset", "row_count").agg(F.count_distinct("record_key").alias("key_count"))
 
 
 def totals_by_year(cells: DataFrame) -> DataFrame:

@@ -16,6 +16,12 @@ from civicpanel.sources.csv_records import read_records
 from civicpanel.sources.stores import files_to_clean
 
 
+def clean_borough(dataset: Dataset) -> Column:
+    """A raw record's ``borough``, never null. Only arrests carry codes, so only theirs are named."""
+    written = F.col(dataset.borough)
+    return or_unknown(written if dataset is REQUESTS else borough_name(written)).alias("borough")
+
+
 def clean(raw: DataFrame, dataset: Dataset, *keep: Column | str) -> DataFrame:
     """The cleaned columns of a dataset, followed by the ``keep`` columns.
 
@@ -23,16 +29,10 @@ def clean(raw: DataFrame, dataset: Dataset, *keep: Column | str) -> DataFrame:
     """
     day = day_text(F.col(dataset.date)).alias("created_date")
     if dataset is REQUESTS:
-        rest = [
-            parse_time(F.col("closed_date")).alias("closed_date"),
-            or_unknown("complaint_type").alias("complaint_type"),
-            or_unknown("borough").alias("borough"),
-        ]
+        closed = parse_time(F.col("closed_date")).alias("closed_date")
+        rest = [closed, or_unknown("complaint_type").alias("complaint_type"), clean_borough(dataset)]
     else:
-        rest = [
-            or_unknown(borough_name(F.col("arrest_boro"))).alias("borough"),
-            or_unknown("pd_desc").alias("pd_desc"),
-        ]
+        rest = [clean_borough(dataset), or_unknown("pd_desc").alias("pd_desc")]
     return raw.select(dataset.key, day, *rest, *keep)
 
 

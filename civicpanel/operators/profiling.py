@@ -1,44 +1,39 @@
-"""Yearly profiles of the file stores: size, date range and missing values, in one pass each."""
+"""Yearly profiles of raw records: size, date range and missing values, in one pass each."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpanel.domain import ARRESTS, PROFILED_REQUEST_COLUMNS, REQUESTS, UNUSED_ARREST_COLUMNS
+from civicpanel.domain import ARRESTS, PROFILED_REQUEST_COLUMNS, REQUESTS, UNUSED_ARREST_COLUMNS, Dataset
 from civicpanel.functions.dates import parse_time
-from civicpanel.sources.csv_records import field_value, header_names, is_filled, read_records, split_records
+from civicpanel.sources.csv_records import field_index, is_filled, read_records, split_records
 from civicpanel.sources.stores import files_by_year
 
-PROFILE_COLUMNS = [
-    "file_year",
-    "column_name",
-    "missing_count",
-    "row_count",
-    "key_count",
-    "column_count",
-    "earliest",
-    "latest",
-]
+PROFILE_COLUMNS = ["column_name", "missing_count", "row_count", "key_count", "column_count", "earliest", "latest"]
+
+
+def yearly_profile(records: DataFrame, dataset: Dataset, columns: Sequence[str], year: str) -> DataFrame:
+    """One row per ``year`` and named column of raw records that carry their parsed ``time``."""
+    missing = (part for name in columns for part in (F.lit(name), F.count("*") - F.count(name)))
+    years = records.groupBy(year).agg(
+        F.create_map(*missing).alias("missing"),
+        F.count("*").alias("row_count"),
+        F.count(dataset.key).alias("key_count"),
+        F.lit(len(columns)).alias("column_count"),
+        F.min("time").alias("earliest"),
+        F.max("time").alias("latest"),
+    )
+    return years.select("*", F.explode("missing").alias("column_name", "missing_count")).select(year, *PROFILE_COLUMNS)
 
 
 def request_profile(objects: DataFrame) -> DataFrame:
     """One row per year and profiled column of the request store. The year is that of the file name."""
     records = read_records(files_by_year(objects, REQUESTS), PROFILED_REQUEST_COLUMNS, keep=["file_year"])
-    missing = (part for name in PROFILED_REQUEST_COLUMNS for part in (F.lit(name), F.count("*") - F.count(name)))
-    years = (
-        records.withColumn("time", parse_time(F.col(REQUESTS.date)))
-        .groupBy("file_year")
-        .agg(
-            F.create_map(*missing).alias("missing"),
-            F.count("*").alias("row_count"),
-            F.count(REQUESTS.key).alias("key_count"),
-            F.lit(len(PROFILED_REQUEST_COLUMNS)).alias("column_count"),
-            F.min("time").alias("earliest"),
-            F.max("time").alias("latest"),
-        )
-    )
-    return years.select("*", F.explode("missing").alias("column_name", "missing_count")).select(PROFILE_COLUMNS)
+    timed = records.withColumn("time", parse_time(F.col(REQUESTS.date)))
+    return yearly_profile(timed, REQUESTS, PROFILED_REQUEST_COLUMNS, "file_year")
 
 
 def arrest_profile(objects: DataFrame) -> DataFrame:
@@ -48,17 +43,16 @@ def arrest_profile(objects: DataFrame) -> DataFrame:
     beforehand. Only filled fields are counted; the rest of the year's records are the missing ones,
     which covers files that lack the column. Records themselves are counted under a null name.
     """
-    header = F.col("header")
 
     def locate(name: Column) -> Column:
-        return F.struct(name.alias("column_name"), (F.array_position(header, name) - 1).cast("int").alias("index"))
+        return F.struct(name.alias("column_name"), field_index(name).alias("index"))
 
-    names = F.array_append(F.array_except(header, F.lit(list(UNUSED_ARREST_COLUMNS))), F.lit(None).cast("string"))
-    files = files_by_year(objects, ARRESTS).withColumn("header", header_names())
-    fields = split_records(files, "file_year", F.transform(names, locate).alias("columns")).select("*", F.inline("columns"))
+    names = F.array_append(F.array_except("header", F.lit(list(UNUSED_ARREST_COLUMNS))), F.lit(None).cast("string"))
+    records = split_records(files_by_year(objects, ARRESTS), "file_year", F.transform(names, locate).alias("columns"))
+    fields = records.select("*", F.inline("columns")).withColumn("field", F.get("fields", "index"))
 
-    name, is_record, field = F.col("column_name"), F.col("record_no") > 0, F.get("fields", "index")
-    time = F.when(is_record & (name == ARRESTS.date), parse_time(field_value(field)))
+    name, is_record, field = F.col("column_name"), F.col("record_no") > 0, F.col("field")
+    time = F.when(is_record & (name == ARRESTS.date), parse_time(field))
     counted = (
         fields.withColumn("time", time)
         .groupBy("file_year", "column_name")
@@ -80,4 +74,4 @@ def arrest_profile(objects: DataFrame) -> DataFrame:
             "latest": F.max("latest").over(year),
         }
     )
-    return profile.where(name.isNotNull() & (F.col("row_count") > 0)).select(PROFILE_COLUMNS)
+    return profile.where(name.isNotNull() & (F.col("row_count") > 0)).select("file_year", *PROFILE_COLUMNS)

@@ -19,34 +19,51 @@ def latest_readings(readings: DataFrame, key: str, *extra: Column, order: Column
     return latest.select(key, "latest.*", *latest.columns[2:])
 
 
-def newest_of(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """One row per key of either table: the latest reading, and the delivered one on a tie."""
-    both = stack(stored.withColumn("delivered", F.lit(False)), delivered.withColumn("delivered", F.lit(True)))
-    return latest_readings(both, key, order=F.struct("fetched_at", "delivered")).drop("delivered")
-
-
 def replace_rows(stored: DataFrame, replacements: DataFrame, keys: list[str]) -> DataFrame:
     """The stored rows, with those whose key is among the replacements swapped for them."""
     return stack(stored.join(replacements, keys, "left_anti"), replacements)
 
 
+def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return rows.select(key, F.struct(*rows.columns).alias(name))
+
+
+def _outcome() -> Column:
+    """What becomes of a key's row ``before`` when it meets the ``offered`` one. A tie goes to the offer."""
+    return (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("offered").isNull(), "kept")
+        .when(F.col("offered.fetched_at") < F.col("before.fetched_at"), "stale")
+        .otherwise("updated")
+    )
+
+
+def _judge(pairs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    taken = F.col("outcome").isin("inserted", "updated")
+    staying = F.struct(*(F.col(f"before.{name}") for name in columns))
+    after = F.when(taken, F.col("offered")).otherwise(staying).alias("after")
+    return pairs.withColumn("outcome", _outcome()).select(key, "outcome", "before", after)
+
+
+def merge_readings(stored: DataFrame, readings: DataFrame, key: str) -> DataFrame:
+    """Every key of a table or of newly delivered readings: its ``outcome`` and its row ``before`` and ``after``.
+
+    The outcome is ``inserted`` for a new key, ``updated`` if its latest delivered reading is at least
+    as recent as the stored one, ``stale`` if it is older, and ``kept`` if none was delivered. Both
+    sides of the join have one row per key, so it cannot be skewed.
+    """
+    offered = _packed(latest_readings(readings, key), key, "offered")
+    return _judge(_packed(stored, key, "before").join(offered, key, "full"), key, readings.columns)
+
+
 def compare_delivery(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """What a delivery does to each of its keys: ``outcome`` and the row ``before`` and ``after``.
+    """Like :func:`merge_readings`, but only for the keys of a delivery that has one row per key.
 
-    Both tables have one row per key. The outcome is ``inserted`` for a new key, ``updated`` if the
-    delivered reading is at least as recent as the stored one, and ``stale`` otherwise. The semi
-    join lets Spark cut the stored table down where it is read if the delivery is small.
+    The semi join lets Spark cut the stored table down where it is read if the delivery is small.
     """
-    row = F.struct(*delivered.columns)
-    known = stored.join(delivered, key, "left_semi").select(key, row.alias("before"))
-    paired = delivered.select(key, row.alias("offered")).join(known, key, "left")
-    stale = F.col("offered.fetched_at") < F.col("before.fetched_at")
-    return paired.select(
-        key,
-        F.when(F.col("before").isNull(), "inserted").when(stale, "stale").otherwise("updated").alias("outcome"),
-        "before",
-        F.when(stale, F.col("before")).otherwise(F.col("offered")).alias("after"),
-    )
+    known = stored.join(delivered, key, "left_semi").select(delivered.columns)
+    pairs = _packed(delivered, key, "offered").join(_packed(known, key, "before"), key, "left")
+    return _judge(pairs, key, delivered.columns)
 
 
 def altering(changes: DataFrame) -> DataFrame:

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from civicpanel.domain import CELL, DATASETS, Dataset
 from civicpanel.frames import stack
 from civicpanel.models.linear import residual
-from civicpanel.operators.cells import COUNTS, cell_counts, held_out_cells, panel
+from civicpanel.operators.cells import COUNTS, held_out_cells, panel
 from civicpanel.operators.charts import (
     CORRELATED_COLUMNS,
     borough_chart,
     correlations,
-    keys_by_borough,
     request_weighted_sums,
     totals_by_year,
     trend_of_residuals,
+    unmatched_boroughs,
 )
 from civicpanel.plans.cleaning import cleaned_path
 from civicpanel.plans.inputs import both_cleaned, cleaned, counted_cells, split_panel
-from civicpanel.plans.training import stored_predictions
+from civicpanel.plans.training import model_cells, stored_predictions
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.tables import materialise, write_once, write_table
@@ -47,9 +47,7 @@ def borough_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def borough_counts_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The borough values that the bar chart drops because only one source has them."""
-    unmatched = keys_by_borough(*both_cleaned(spark, source_dir)).where(F.col("only_in").isNotNull())
-    key_count = (F.col("complaint_counts") + F.col("arrest_counts")).alias("key_count")
-    return unmatched.select("borough", F.col("only_in").alias("dataset"), "row_count", key_count)
+    return unmatched_boroughs(*both_cleaned(spark, source_dir))
 
 
 def yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,14 +84,19 @@ def _long(table: DataFrame, label: Column, series: list[str]) -> DataFrame:
 
 
 def write_charts(
-    requests: DataFrame, arrests: DataFrame, predictions: DataFrame, output: str, version: str | None = None
+    requests: DataFrame,
+    arrests: DataFrame,
+    cells: DataFrame,
+    predictions: DataFrame,
+    output: str,
+    version: str | None = None,
 ) -> DataFrame:
     """Write one table of ``label``, ``series`` and ``value`` per chart, and return them together."""
     scored, year = materialise(predicted_cells(predictions)), F.col("complaint_year")
     tables: dict[str, Callable[[], DataFrame]] = {
         "yearly": lambda: stack(
             _long(request_weighted_sums(scored), year, ["complaint_counts_sum", "arrest_counts_sum"]),
-            _long(totals_by_year(panel(cell_counts(requests, arrests))), year, COUNTS),
+            _long(totals_by_year(cells), year, COUNTS),
         ),
         "borough": lambda: _long(borough_chart(requests, arrests), F.col("borough"), COUNTS),
         "correlation": lambda: correlations(scored).toDF("label", "series", "value"),
@@ -118,4 +121,5 @@ def publish_chart_tables(spark: SparkSession, source_dir: str, output_dir: str |
         return write_once(spark, cleaned_path(output, dataset), lambda: cleaned(spark, source_dir, dataset))
 
     requests, arrests = concurrently(spark, *(partial(stored, dataset) for dataset in DATASETS))
-    return write_charts(requests, arrests, stored_predictions(requests, arrests, output), output)
+    cells = model_cells(requests, arrests)
+    return write_charts(requests, arrests, cells, stored_predictions(requests, lambda: cells, output), output)

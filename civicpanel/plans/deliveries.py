@@ -1,9 +1,9 @@
 """Applying a delivery of closed, corrected and new requests to stored tables.
 
 Each key's latest reading wins, the delivered one on a tie. A table is built from the extracted
-requests on its first run. A delivery is named after its files, and what it changes is logged in the
-table's journal before anything is rewritten, so a job that is stopped or run twice ends in the same
-state and gives the same report.
+requests on its first run. A delivery is named after its files, and what it changes is stored before
+anything is rewritten, so a job that is stopped or run twice ends in the same state and gives the
+same report.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from civicpanel.domain import CELL, REQUESTS
 from civicpanel.frames import stack
 from civicpanel.operators.cells import request_counts
 from civicpanel.operators.cleaning import clean
-from civicpanel.operators.readings import altering, compare_delivery, latest_readings, replace_rows
+from civicpanel.operators.readings import altering, compare_delivery, latest_readings, merge_readings, replace_rows
 from civicpanel.plans.inputs import cleaned, current_requests
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.partitioned import BY_MONTH, BY_YEAR, PartitionedTable, by_key_block
@@ -61,26 +61,30 @@ def _apply_changes(table: PartitionedTable, delivery: str, changes: DataFrame) -
         after = altering(changes).select("after.*")
         before = altering(changes).where(F.col("before").isNotNull()).select("before.*")
         folders = table.layout.folders_of(stack(before, after))
-        table.replace(delivery, folders, replace_rows(table.read(folders), after, [KEY]))
-
-
-def merge_delivery(table: PartitionedTable, delivery: str, readings: DataFrame) -> DataFrame:
-    """Merge cleaned readings into a table with one row per request, and return the logged changes."""
-    changes = _log_changes(table, delivery, readings)
-    _apply_changes(table, delivery, changes)
-    return changes
+        rows = replace_rows(table.read(folders), after, [KEY])
+        table.replace(delivery, folders, rows, removes_rows=table.layout.basis != KEY)
 
 
 def upsert_request_updates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery into the stored table of current requests, by key.
 
     Returns ``current/requests`` afterwards, with each key's ``outcome``: ``inserted``, ``updated``,
-    ``stale`` (the delivered reading was older) or ``kept`` (none was delivered).
+    ``stale`` (the delivered reading was older) or ``kept`` (none was delivered). A stored row carries
+    the ``last_delivery`` that named its key and that delivery's ``last_outcome``.
     """
-    path = f"{output_folder(spark, output_dir)}/current/requests"
-    table = PartitionedTable(path, BY_KEY, current_requests(spark, source_dir))
-    outcomes = merge_delivery(table, *_read_delivery(spark, source_dir)).select(KEY, "outcome")
-    return table.read().select(table.columns).join(outcomes, KEY, "left").fillna({"outcome": "kept"})
+    delivery, readings = _read_delivery(spark, source_dir)
+    audit = {"last_delivery": F.lit(delivery), "last_outcome": F.col("outcome")}
+
+    def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        named = F.col("outcome") != "kept"
+        notes = (F.when(named, value).otherwise(F.col(f"before.{name}")).alias(name) for name, value in audit.items())
+        return merge_readings(stored, delivered, KEY).select("after.*", *notes)
+
+    initial = current_requests(spark, source_dir).withColumns(dict.fromkeys(audit, F.lit(None).cast("string")))
+    table = PartitionedTable(f"{output_folder(spark, output_dir)}/current/requests", BY_KEY, initial)
+    table.upsert(delivery, readings, merge)
+    outcome = F.when(F.col("last_delivery") == delivery, F.col("last_outcome")).otherwise("kept")
+    return table.read().select(*readings.columns, outcome.alias("outcome"))
 
 
 def _tally(group: list[str], counts: list[str], *parts: DataFrame) -> DataFrame:
@@ -150,7 +154,7 @@ def _update_counts(counts: PartitionedTable, requests: PartitionedTable, deliver
         return replace_rows(stored, changed, CELL).where("complaint_counts > 0")
 
     changed = report.where("count_after <> count_before").select(*CELL, F.col("count_after").alias("complaint_counts"))
-    counts.upsert(delivery, changed, merge)
+    counts.upsert(delivery, changed, merge, removes_rows=True)
     return report
 
 
@@ -170,5 +174,5 @@ def merge_daily_count_changes(spark: SparkSession, source_dir: str, output_dir:
         _update_counts(counts, requests, previous)
 
     delivery, delivered = _read_delivery(spark, source_dir)
-    merge_delivery(requests, delivery, delivered)
+    _apply_changes(requests, delivery, _log_changes(requests, delivery, delivered))
     return _update_counts(counts, requests, delivery)

@@ -20,7 +20,8 @@ __all__ = ["residuals", "residual_trend", "residual_bins", "residual_plot_sample
 
 
 def _stored(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    return stored_predictions(*both_cleaned(spark, source_dir), output_folder(spark, output_dir))
+    requests, arrests = both_cleaned(spark, source_dir)
+    return stored_predictions(requests, lambda: model_cells(requests, arrests), output_folder(spark, output_dir))
 
 
 def _scored_cells(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of the extracted tables: missing values, date text, repeated keys and late arrivals."""
+"""Audits of the extracted tables: missing values, date text, borough spellings, repeated keys and late arrivals."""
 
 from __future__ import annotations
 
@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from civicpanel.domain import CELL, DATASETS, PROFILED_REQUEST_COLUMNS, REQUESTS, Dataset
+from civicpanel.domain import BOROUGHS, CELL, DATASETS, PROFILED_REQUEST_COLUMNS, REQUESTS, Dataset
 from civicpanel.frames import per_dataset, stack
 from civicpanel.functions.dates import in_study_years, parse_day, parse_time
 from civicpanel.functions.statistics import distinct_sketch
-from civicpanel.operators.cleaning import clean
+from civicpanel.functions.text import normalised_borough
+from civicpanel.operators.cleaning import clean, clean_borough
 from civicpanel.operators.joins import join_lookup
+from civicpanel.operators.profiling import yearly_profile
 from civicpanel.session import concurrently
 from civicpanel.sources.tables import read_readings
 
 __all__ = [
     "null_profile",
+    "yearly_table_profile",
     "date_text_audit",
+    "borough_spellings",
     "repeated_key_report",
     "arrival_delay_profile",
     "approx_column_cardinality",
@@ -50,6 +54,20 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_dataset(profile)
 
 
+def yearly_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, date range and missing values of every column of both sources, by each record's own year.
+
+    The file profiles go by the year in the file name, so holding the two side by side shows records
+    that were landed under the wrong year or not at all. Undated rows are a year of their own, null.
+    """
+
+    def profile(dataset: Dataset) -> DataFrame:
+        timed = read_readings(spark, source_dir, dataset).withColumn("time", parse_time(F.col(dataset.date)))
+        return yearly_profile(timed.withColumn("event_year", F.year("time")), dataset, dataset.columns, "event_year")
+
+    return per_dataset(profile)
+
+
 def date_text_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each date column is written, how much of it is unreadable and what range the rest covers."""
 
@@ -76,6 +94,27 @@ def date_text_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def borough_spellings(spark: SparkSession, source_dir: str, *, max_edits: int = 2) -> DataFrame:
+    """Every way a borough is written in either source, and what cleaning and normalising make of it.
+
+    Each ``cleaned`` value is a borough of its own to the panel and a feature of its own to the model.
+    ``likely_borough`` is the nearest of the five to the ``normalised`` value, if one is within
+    ``max_edits`` letters of it.
+    """
+
+    def spellings(dataset: Dataset) -> DataFrame:
+        written = read_readings(spark, source_dir, dataset).groupBy(dataset.borough).count()
+        return written.select(dataset.borough, "count", clean_borough(dataset)).toDF("written", "row_count", "cleaned")
+
+    distances = (F.struct(F.levenshtein("normalised", F.lit(name)), F.lit(name)) for name in BOROUGHS)
+    nearest = F.least(*distances).cast("struct<edits int, borough string>")
+    return (
+        per_dataset(spellings)
+        .withColumn("normalised", normalised_borough(F.col("cleaned")))
+        .withColumn("likely_borough", F.when(nearest["edits"] <= max_edits, nearest["borough"]))
+    )
+
+
 def _repeated_keys(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     readings = read_readings(spark, source_dir, dataset)
     repeated = readings.groupBy(dataset.key).agg(F.count("*").alias("row_count")).where("row_count > 1")

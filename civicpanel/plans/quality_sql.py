@@ -1,6 +1,6 @@
 """The results of the audits in DuckDB's SQL."""
 
-from civicpanel.plans.inputs_sql import WITH_INPUTS, time_of
+from civicpanel.plans.inputs_sql import WITH_INPUTS, named_borough, time_of
 
 NULL_PROFILE = """
 WITH columns AS (
@@ -18,6 +18,24 @@ FROM columns LEFT JOIN fields f USING (dataset, column_name)
 WHERE column_name <> 'fetched_at' GROUP BY dataset, column_name, column_type
 """
 
+YEARLY_TABLE_PROFILE = f"""
+WITH fields AS (
+    SELECT 'requests' AS dataset, * FROM (SELECT {time_of("created_date")} AS moment, *
+        FROM (SELECT COLUMNS(* EXCLUDE fetched_at)::VARCHAR FROM service_requests))
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE moment)))
+    UNION ALL SELECT 'arrests', * FROM (SELECT {time_of("arrest_date")} AS moment, *
+        FROM (SELECT COLUMNS(* EXCLUDE fetched_at)::VARCHAR FROM arrests))
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE moment)))),
+counted AS (
+    SELECT dataset, year(moment)::INTEGER AS event_year, column_name, count(*) - count(text) AS missing_count,
+        count(*) AS row_count, min(moment) AS earliest, max(moment) AS latest
+    FROM fields GROUP BY ALL)
+SELECT dataset, event_year, column_name, missing_count, row_count,
+    max(if(ends_with(column_name, '_key'), row_count - missing_count, 0)) OVER years AS key_count,
+    (count(*) OVER years)::INTEGER AS column_count, earliest, latest
+FROM counted WINDOW years AS (PARTITION BY dataset, event_year)
+"""
+
 DATE_TEXT_AUDIT = f"""
 WITH texts AS (
     SELECT 'created_date' AS column_name, created_date AS text FROM service_requests
@@ -32,6 +50,26 @@ SELECT column_name,
 FROM times GROUP BY ALL
 """
 
+BOROUGH_SPELLINGS = f"""
+WITH spellings AS (
+    SELECT 'requests' AS dataset, borough AS written, count(*) AS row_count, coalesce(borough, 'Unknown') AS cleaned
+    FROM service_requests GROUP BY borough
+    UNION ALL SELECT 'arrests', arrest_boro, count(*), coalesce({named_borough("arrest_boro")}, 'Unknown')
+    FROM arrests GROUP BY arrest_boro),
+plain AS (
+    SELECT *, translate(regexp_replace(cleaned, '^ +| +$', '', 'g'),
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS text
+    FROM spellings),
+named AS (SELECT * EXCLUDE text, if(text = '', 'UNKNOWN', {named_borough("text")}) AS normalised FROM plain)
+SELECT *, (
+    SELECT name FROM (
+        -- DuckDB's distance counts bytes, so each letter beyond ASCII is stood in for by one.
+        SELECT name, levenshtein(regexp_replace(normalised, '[^[:ascii:]]', '?', 'g'), name) AS edits
+        FROM unnest(['BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND']) boroughs(name))
+    WHERE edits <= 2 ORDER BY edits, name LIMIT 1) AS likely_borough
+FROM named
+"""
+
 REPEATED_KEY_REPORT = f"""{WITH_INPUTS},
 readings AS (
     SELECT 'requests' AS dataset, unique_key AS record_key, fetched_at FROM service_requests

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.domain import ARRESTS, DATASETS, REQUESTS
+from civicpanel.operators.cells import cell_counts, panel, with_split
 from civicpanel.operators.cleaning import clean_files
 from civicpanel.operators.profiling import arrest_profile, request_profile
 from civicpanel.plans.charts import CHARTS, chart_path, write_charts
@@ -28,9 +29,9 @@ def run_all_stages(spark: SparkSession, source_dir: str, output_dir: str | None
     """Profile and clean both file stores, train the model, publish the charts and sum up the run.
 
     Each stage reads what earlier ones stored under ``output_dir``: ``profiles/``, ``raw/``,
-    ``results/`` and ``charts/``. A finished table is marked with a fingerprint of the input files.
-    A restart therefore skips what is finished, redoes what was half written, and starts over if the
-    input has changed.
+    ``features/``, ``results/`` and ``charts/``. A finished table is marked with a fingerprint of the
+    input files. A restart therefore skips what is finished, redoes what was half written, and starts
+    over if the input has changed.
     """
     output = output_folder(spark, output_dir)
     version = fingerprint(spark, *(store_path(spark, source_dir, dataset) for dataset in DATASETS))
@@ -50,11 +51,15 @@ def run_all_stages(spark: SparkSession, source_dir: str, output_dir: str | None
     )
     log.info("The yearly profiles of both stores are in %s/profiles", output)
 
+    def features() -> DataFrame:
+        return with_split(panel(cell_counts(requests, arrests)))
+
+    cells = write_once(spark, f"{output}/features/panel", features, version)
     predictions, accuracy = f"{output}/{PREDICTIONS}", f"{output}/{ACCURACY}"
     if pending(predictions, accuracy):
-        train(requests, arrests, output, version)
+        train(requests, cells, output, version)
     if pending(*(chart_path(output, chart) for chart in CHARTS)):
-        write_charts(requests, arrests, spark.read.parquet(predictions), output, version)
+        write_charts(requests, arrests, cells, spark.read.parquet(predictions), output, version)
 
     def summary() -> DataFrame:
         sizes = {

@@ -7,6 +7,7 @@ their requests. Requests are read again only to write one prediction per held-ou
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from civicpanel.operators.cells import (
     COUNTS,
     cell_counts,
     dated,
+    has_label,
     held_out_cells,
     panel,
     request_counts,
@@ -74,19 +76,15 @@ def request_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
     return join_lookup(dated(requests), scored, CELL, frequency=WEIGHT).select(PREDICTION_COLUMNS)
 
 
-def stored_predictions(requests: DataFrame, arrests: DataFrame, output: str) -> DataFrame:
-    """The predictions that training left in ``output``. If there are none yet, they are made first."""
-    return write_once(
-        requests.sparkSession,
-        f"{output}/{PREDICTIONS}",
-        lambda: request_predictions(requests, fit_and_score(model_cells(requests, arrests))),
-    )
+def stored_predictions(requests: DataFrame, cells: Callable[[], DataFrame], output: str) -> DataFrame:
+    """The predictions that training left in ``output``. If there are none yet, they are made from ``cells()``."""
+    path = f"{output}/{PREDICTIONS}"
+    return write_once(requests.sparkSession, path, lambda: request_predictions(requests, fit_and_score(cells())))
 
 
-def train(requests: DataFrame, arrests: DataFrame, output: str, version: str | None = None) -> DataFrame:
+def train(requests: DataFrame, cells: DataFrame, output: str, version: str | None = None) -> DataFrame:
     """Cross-validate and fit the standard model; store and return its predictions, and store its accuracy."""
     spark = requests.sparkSession
-    cells = model_cells(requests, arrests)
     sweep, scored = concurrently(spark, lambda: sweep_by_fold(cells), lambda: fit_and_score(cells))
     cv_rmse = mean_rmse(cross_validate(sweep)[STANDARD])
     log.info("Cross-validated RMSE: %s", cv_rmse)
@@ -107,13 +105,18 @@ def train(requests: DataFrame, arrests: DataFrame, output: str, version: str | N
     return predictions
 
 
-def train_arrest_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_arrest_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, missing_label: str = "zero"
+) -> DataFrame:
     """Fit the ridge regression of daily arrests and store a prediction for every held-out request.
 
     Predictions replace ``results/cv_results``. The cross-validated RMSE and the held-out RMSE and
-    R-squared are logged and stored in ``results/accuracy``.
+    R-squared are logged and stored in ``results/accuracy``. A day and borough without arrest records
+    counts as having no arrests; with ``missing_label="drop"`` it is left out instead.
     """
-    return train(*both_cleaned(spark, source_dir), output_folder(spark, output_dir))
+    labelled = has_label(missing_label)
+    requests, arrests = both_cleaned(spark, source_dir)
+    return train(requests, model_cells(requests, arrests).where(labelled), output_folder(spark, output_dir))
 
 
 def tune_arrest_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

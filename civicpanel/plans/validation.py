@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.domain import FIRST_YEAR, LAST_YEAR
+from civicpanel.domain import CELL, FIRST_YEAR, LAST_YEAR, REQUESTS
 from civicpanel.functions.dates import in_study_years
 from civicpanel.models.encoding import NUMBERS, PREDICTORS
 from civicpanel.models.linear import INTERCEPT, PENALTIES, STANDARD, Setting
 from civicpanel.models.sweeps import (
     HELD_OUT,
     TRAINING,
+    Outcome,
     Sweep,
     cross_validate,
     grid_scores,
@@ -19,11 +20,28 @@ from civicpanel.models.sweeps import (
     sweep_by,
     sweep_by_fold,
 )
-from civicpanel.operators.cells import training_cells
-from civicpanel.plans.inputs import split_panel
-from civicpanel.sources.tables import small_table
-
-__all__ = ["cross_validation_folds", "grid_search_scores", "elastic_net_path", "feature_ablation", "yearly_backtest"]
+from civicpanel.operators.cells import (
+    SPLIT_SEED,
+    TRAIN_SHARE,
+    cell_counts,
+    has_label,
+    panel,
+    training_cells,
+    with_split,
+)
+from civicpanel.operators.sampling import random_split
+from civicpanel.plans.inputs import both_cleaned, split_panel
+from civicpanel.sources.tables import materialise, small_table
+
+__all__ = [
+    "cross_validation_folds",
+    "grid_search_scores",
+    "elastic_net_path",
+    "feature_ablation",
+    "yearly_backtest",
+    "split_comparison",
+    "missing_label_comparison",
+]
 
 # What each ablation leaves out. The weekend flag only restates the weekday, so it goes with it.
 ABLATIONS = {
@@ -98,3 +116,44 @@ def yearly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
         "test_year int, train_rows bigint, test_rows bigint, "
         "rmse double, mean_actual double, mean_prediction double, r2 double",
     )
+
+
+def _split_and(flag: Column) -> Column:
+    """Four groups: training cells are 0, or 1 with the flag; test cells are 2, or 3 with the flag."""
+    return 2 * (F.col("split") == "test").cast("int") + flag.cast("int")
+
+
+def _comparison(spark: SparkSession, choice: str, fits: dict[str, Outcome]) -> DataFrame:
+    rows = [
+        (name, fit.train_rows, fit.test_rows, fit.coefficients.get("complaint_counts"), fit.rmse, fit.r2)
+        for name, fit in fits.items()
+    ]
+    measures = "train_rows bigint, test_rows bigint, arrests_per_request double, test_rmse double, test_r2 double"
+    return small_table(spark, rows, f"{choice} string, {measures}")
+
+
+def split_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard model's accuracy when whole cells are held out, and when single requests are.
+
+    Splitting single requests, as ``random_request_split`` does, tests the model mostly on cells that it
+    was also trained on. The gap between the two rows shows what that does to the reported accuracy.
+    ``arrests_per_request`` is the fitted coefficient of the request count.
+    """
+    requests, arrests = both_cleaned(spark, source_dir)
+    drawn = random_split(requests.select(REQUESTS.key, *CELL), TRAIN_SHARE, SPLIT_SEED)
+    parts = materialise(drawn.groupBy(*CELL, (F.col("split") == "test").alias("held_out_singly")).count())
+    cells = with_split(panel(cell_counts(parts, arrests, request_rows=F.col("count"))))
+    sweep = sweep_by(cells.join(parts, CELL), _split_and(F.col("held_out_singly")), weight="count")
+    (by_cell,), (by_request,) = sweep.run([0, 1], [2, 3]), sweep.run([0, 2], [1, 3])
+    return _comparison(spark, "split_by", {"cell": by_cell, "request": by_request})
+
+
+def missing_label_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard model when cells without arrest records count as zero, and when they are dropped.
+
+    Such a cell is either a quiet day or a hole in the extraction. If the two rows differ much, the
+    ``missing_label`` option of ``train_arrest_model`` matters.
+    """
+    sweep = sweep_by(split_panel(spark, source_dir), _split_and(has_label("drop")))
+    (as_zero,), (dropped,) = sweep.run([0, 1], [2, 3]), sweep.run([1], [3])
+    return _comparison(spark, "missing_label", {"zero": as_zero, "drop": dropped})

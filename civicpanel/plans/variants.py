@@ -15,10 +15,8 @@ from civicpanel.functions.draws import uniform_draw
 from civicpanel.models.encoding import CATEGORIES, feature_names
 from civicpanel.models.generalised import with_linear_predictor
 from civicpanel.models.linear import STANDARD, ArrestModel, type_vectors
-from civicpanel.operators.cells import COUNTS, dated, held_out_cells, training_cells, with_split
+from civicpanel.operators.cells import COUNTS, cell_counts, dated, held_out_cells, panel, training_cells, with_split
 from civicpanel.plans.inputs import both_cleaned, calendar_cells, split_panel
-from civicpanel.plans.training import model_cells
-from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.tables import materialise, small_table, write_table
 
@@ -111,14 +109,11 @@ def bootstrap_slope_interval(
 def complaint_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The standard model with one count per complaint type, to see which kinds of request go with arrests."""
     requests, arrests = both_cleaned(spark, source_dir)
-    type_counts = training_cells(with_split(dated(requests.groupBy(*CELL, "complaint_type").count())))
-    cells, (vectors, types) = concurrently(
-        spark,
-        lambda: model_cells(requests, arrests),
-        lambda: type_vectors(materialise(type_counts.drop("split", "fold"))),
-    )
+    type_counts = materialise(training_cells(with_split(dated(requests.groupBy(*CELL, "complaint_type").count()))))
+    vectors, types = type_vectors(type_counts)
     coefficients = {}
     if types:
+        cells = panel(cell_counts(type_counts, arrests, request_rows=F.col("count")))
         training = materialise(cells.join(vectors, CELL))
         model = ArrestModel.fit(training, predictors=(*CATEGORIES, "complaint_weekend", "types"))
         coefficients = model.coefficients(feature_names(model.pipeline)[:-1] + types)

@@ -5,8 +5,9 @@ Results do not depend on these settings, so the jobs also run in a session built
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_ACTIONS_AT_ONCE = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +37,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -15,51 +15,70 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A quoted field may hold commas, doubled quotes and line breaks. Every repetition is possessive,
-# so matching takes linear time and constant stack however long a field is.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+from civicpanel.frames import spread_if_small
+
+# Every repetition below is atomic or possessive, so matching takes linear time and constant stack
+# however long a field is.
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+
+# A record runs up to a line break outside quotes.
+_RECORD = rf"""(?x)(?:
+      (?>[^"\r\n]+)                   # plain text
+    | (?<![^,\n]) "{_QUOTED_TEXT}"    # quotes that open a field; they may hold line breaks
+    | " | \r(?!\n)                    # a stray quote or carriage return
+)++"""
+
+# A field and its comma. The group is the field without the quotes around it.
+_FIELD = rf"""(?x) "? (
+      (?<=") {_QUOTED_TEXT} (?=",)    # quoted
+    | (?<!") (?>[^,]*)                # bare
+) "? ,"""
 
 # Headers beyond this many distinct names are junk rather than columns of one table.
 MAX_COLUMNS = 2_000
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
+def _split_fields(record: Column) -> Column:
+    """A record's fields without the quotes around them. Quotes inside them are still doubled."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _undoubled(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def is_filled(field: Column) -> Column:
-    """Whether a field, as written, holds a value."""
-    return ~field.isin("", '""')
+    """Whether one of a record's ``fields`` holds a value."""
+    return field != ""
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field holds, or null."""
-    return F.when(is_filled(field), _unquoted(field))
+def _field_value(field: Column) -> Column:
+    """The text that one of a record's ``fields`` holds, or null."""
+    return F.when(is_filled(field), _undoubled(field))
 
 
 def header_names() -> Column:
     """The column names of a file, in its own order; none for a blank file."""
     header = F.regexp_substr("body", F.lit(_RECORD))
-    return F.coalesce(F.transform(split_fields(header), _unquoted), F.array())
+    # As a lambda's argument the header is searched for once, not once per mention.
+    fields = F.transform(F.array(header), _split_fields)[0]
+    return F.coalesce(F.transform(fields, _undoubled), F.array())
 
 
 def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per record with ``record_no`` (0 for the header), its ``content`` and its ``fields``.
 
-    The ``keep`` columns are evaluated once per file.
+    The ``keep`` columns are evaluated once per file, and may use the file's ``header`` names.
     """
-    records = F.regexp_extract_all("body", F.lit(_RECORD), 0)
-    per_file = files.select(*keep, "body")
-    exploded = per_file.select("*", F.posexplode(records).alias("record_no", "content")).drop("body")
-    return exploded.withColumn("fields", split_fields(F.col("content")))
+    per_file = spread_if_small(files).withColumn("header", header_names()).select(*keep, "body")
+    records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("record_no", "content")
+    return per_file.select("*", records).drop("body").withColumn("fields", _split_fields(F.col("content")))
+
+
+def field_index(name: Column) -> Column:
+    """Where a name stands in the file's ``header``, from 0. It is -1 if the file has no such column."""
+    return (F.array_position("header", name) - 1).cast("int")
 
 
 def read_records(files: DataFrame, columns: Iterable[str] | Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -70,16 +89,11 @@ def read_records(files: DataFrame, columns: Iterable[str] | Mapping[str, str], k
     record has as many fields as the header.
     """
     names = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    header = F.col("header")
-    positions = F.array(*(F.array_position(header, F.lit(name)).cast("int") - 1 for name in names))
-    records = split_records(
-        files.withColumn("header", header_names()), *keep, positions.alias("positions"), F.size(header).alias("width")
-    )
-    values = [
-        field_value(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(names.values())
-    ]
+    indexes = [field_index(F.lit(name)).alias(f"index_{n}") for n, name in enumerate(names)]
+    values = [_field_value(F.get("fields", f"index_{n}")).alias(name) for n, name in enumerate(names.values())]
     fits_header = (F.size("fields") == F.col("width")).alias("fits_header")
-    return records.where(F.col("record_no") > 0).select(*keep, "record_no", "content", fits_header, *values)
+    records = split_records(files, *keep, *indexes, F.size("header").alias("width")).where(F.col("record_no") > 0)
+    return records.select(*keep, "record_no", "content", fits_header, *values)
 
 
 def all_header_names(files: DataFrame) -> list[str]:

@@ -19,6 +19,8 @@ from civicpanel.functions.dates import year_of
 from civicpanel.sources.filesystem import discard, exists, new_folder, read_note, write_note
 from civicpanel.sources.tables import clustered, is_finished, write_table
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,15 +66,20 @@ class PartitionedTable:
         self.journal = f"{path}/_journal"
         rows = layout.assign(initial)
         self._schema = rows.schema
+        self._listed: DataFrame | None = None
         if is_finished(self.spark, path):
             self._finish_last_change()
         else:
-            write_table(clustered(rows, layout.column), path, partition_by=layout.column)
+            self._listed = write_table(clustered(rows, layout.column), path, partition_by=layout.column)
 
     def read(self, folders: Sequence | None = None) -> DataFrame:
-        """The stored rows with their folder column; all of them, or only those of the given folders."""
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        return rows if folders is None else rows.where(F.col(self.layout.column).isin(list(folders)))
+        """The stored rows with their folder column; all of them, or only those of the given folders.
+
+        The table's files are listed once and then again only after a change.
+        """
+        if self._listed is None:
+            self._listed = self.spark.read.schema(self._schema).parquet(self.path)
+        return self._listed if folders is None else self._listed.where(F.col(self.layout.column).isin(list(folders)))
 
     def has_applied(self, change: str) -> bool:
         """Whether the named change was carried out to the end."""
@@ -82,23 +89,27 @@ class PartitionedTable:
         """The name of the latest change, if any."""
         return self._last_plan().get("change")
 
-    def replace(self, change: str, folders: Sequence, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given folders. Other folders' files stay untouched."""
+    def replace(self, change: str, folders: Sequence, rows: DataFrame, *, removes_rows: bool) -> None:
+        """Make ``rows`` the whole content of the given folders. Other folders' files stay untouched.
+
+        If the change ``removes_rows`` from a folder, folders that are left without any are emptied.
+        """
         if not folders:
             write_note(self.spark, f"{self.journal}/{change}.applied")
             return
         staged = new_folder(self.spark, "staged", parent=self.journal)
         self.layout.assign(rows.select(self.columns)).write.parquet(staged)
-        plan = {"change": change, "folders": list(folders), "staged": staged}
+        plan = {"change": change, "folders": list(folders), "staged": staged, "removes_rows": removes_rows}
         write_note(self.spark, f"{self.journal}/last_change.json", json.dumps(plan))
         self._carry_out(**plan)
         discard(self.spark, staged)
 
-    def upsert(self, change: str, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def upsert(self, change: str, rows: DataFrame, merge: Merge, *, removes_rows: bool = False) -> None:
         """Once per change, rewrite the folders that ``rows`` belong to as ``merge(stored, rows)``."""
         if not self.has_applied(change):
             folders = self.layout.folders_of(rows)
-            self.replace(change, folders, merge(self.read(folders).select(self.columns), rows))
+            merged = merge(self.read(folders).select(self.columns), rows)
+            self.replace(change, folders, merged, removes_rows=removes_rows)
 
     def _last_plan(self) -> dict:
         try:
@@ -112,12 +123,14 @@ class PartitionedTable:
         if plan and not self.has_applied(plan["change"]):
             self._carry_out(**plan)
 
-    def _carry_out(self, change: str, folders: Sequence, staged: str) -> None:
+    def _carry_out(self, change: str, folders: Sequence, staged: str, removes_rows: bool) -> None:
         column = self.layout.column
         rows = self.spark.read.schema(self._schema).parquet(staged)
+        self._listed = None
         writer = clustered(rows, column).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=column)
-        # A dynamic overwrite does not see the folders that have no rows left.
-        for folder in set(folders) - set(self.layout.folders_of(rows)):
-            write_table(rows.drop(column).limit(0), f"{self.path}/{column}={folder}")
+        if removes_rows:
+            # A dynamic overwrite does not see the folders that have no rows left.
+            for folder in set(folders) - set(self.layout.folders_of(rows)):
+                write_table(rows.drop(column).limit(0), f"{self.path}/{column}={folder}")
         write_note(self.spark, f"{self.journal}/{change}.applied")

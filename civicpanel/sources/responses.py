@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpanel.frames import computed_once
+from civicpanel.frames import computed_once, spread_if_small
 from civicpanel.sources.tables import read_table
 
 _RUNS = "run_id bigint, pull_year int, pull_month int, page_size int, announced_rows bigint, started_at timestamp_ntz"
@@ -30,7 +30,8 @@ def read_responses(spark: SparkSession, source_dir: str, fields: Sequence[str])
     record = ", ".join(f"{name}: string" for name in fields)
     envelope = F.concat(F.lit('{"bodies":['), F.when(F.col("http_status") == 200, F.col("body")), F.lit('],"end":1}'))
     parsed = F.from_json(envelope, f"bodies array<array<struct<{record}>>>, end int, broken string", _STRICT_JSON)
-    responses = computed_once(read_table(spark, source_dir, "extract_pages", _RESPONSES), "parsed", parsed)
+    bodies = spread_if_small(read_table(spark, source_dir, "extract_pages", _RESPONSES))
+    responses = computed_once(bodies, "parsed", parsed)
     records = F.get("parsed.bodies", 0)
     usable = (
         F.col("parsed.broken").isNull()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicpanel.domain import REQUESTS, Dataset
-from civicpanel.sources.filesystem import new_folder, read_note, write_note
+from civicpanel.sources.filesystem import discard, new_folder, read_note, write_note
 
 REQUEST_UPDATES = "request_updates"
 _MARKER = "_FINISHED"
+_scratch_tables: list[str] = []
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -77,10 +79,25 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], v
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared scratch folder, where they outlive any executor."""
     path = new_folder(rows.sparkSession, "rows")
+    _scratch_tables.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this process gave to :func:`materialise` during a ``with`` block, at its end.
+
+    A job's result may still read them, so it must be stored or collected within the block.
+    """
+    earlier = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > earlier:
+            discard(spark, _scratch_tables.pop())
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short name for the files under the paths as they are now. Their content is not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -13,11 +13,14 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from civicpanel.domain import Dataset
+from civicpanel.session import overridden
 from civicpanel.sources.filesystem import exists, is_file, read_note, write_note
 from civicpanel.sources.stores import FOLDER_SCHEMA, STORE_SCHEMA, as_objects, is_table, read_store, store_path
 from civicpanel.sources.tables import is_finished, write_once, write_table
 
 BATCHES = 3
+_MAX_STATE_PARTITIONS = 64
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -25,6 +28,18 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def drain_aggregation(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Drain a stream whose state is one row per cell or year.
+
+    Spark keeps a state store per shuffle partition and commits each of them in every batch. Such state
+    stays small at any volume, so it gets few partitions however many the session gives to large joins.
+    """
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+    with overridden(spark, _PARTITIONS, str(partitions)):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def _file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
     # By default Spark skips files that are a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

@@ -26,7 +26,14 @@ from civicpanel.sources.tables import (
     table_path,
 )
 from civicpanel.streaming import sinks
-from civicpanel.streaming.arrivals import BATCHES, drain, release_in_fetch_order, stream_store, stream_table
+from civicpanel.streaming.arrivals import (
+    BATCHES,
+    drain,
+    drain_aggregation,
+    release_in_fetch_order,
+    stream_store,
+    stream_table,
+)
 
 __all__ = [
     "stream_clean_request_files",
@@ -77,7 +84,8 @@ def stream_yearly_profile(
 ) -> DataFrame:
     """Keep the yearly profile of arrests current as records arrive, by each record's own year."""
     home = _home(spark, output_dir, "arrest_profile")
-    drain(sinks.keep_yearly_profile(_readings(spark, source_dir, home, batches, ARRESTS), f"{home}/table"))
+    arrests = _readings(spark, source_dir, home, batches, ARRESTS)
+    drain_aggregation(spark, sinks.keep_yearly_profile(arrests, f"{home}/table"))
     return spark.read.parquet(f"{home}/table")
 
 
@@ -87,7 +95,7 @@ def stream_daily_panel(
     """Keep request and arrest counts per day and borough current from two streams. No row is too late."""
     home = _home(spark, output_dir, "daily_panel")
     table = PartitionedTable(f"{home}/table", BY_YEAR, small_table(spark, [], _COUNTED_CELLS))
-    drain(sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table))
+    drain_aggregation(spark, sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table))
     return table.read().select(table.columns)
 
 
@@ -122,7 +130,8 @@ def stream_sealed_daily_counts(
     home = _home(spark, output_dir, "sealed_daily_counts")
     readings = read_readings(spark, source_dir, ARRESTS).select(*ARRESTS.required, "fetched_at")
     for arrived in release_in_fetch_order(readings, f"{home}/inbox", batches):
-        drain(sinks.append_to(sinks.sealed_counts(clean(arrived, ARRESTS), wait_days), f"{home}/table"))
+        sealed = sinks.sealed_counts(clean(arrived, ARRESTS), wait_days)
+        drain_aggregation(spark, sinks.append_to(sealed, f"{home}/table"))
     return spark.read.schema("created_date string, borough string, arrest_counts bigint").parquet(f"{home}/table")
 
 
@@ -140,5 +149,5 @@ def stream_score_cells(
         mark_finished(spark, saved)
     score = partial(sinks.scored_cells, ArrestModel.load(saved))
     table = PartitionedTable(f"{home}/table", BY_YEAR, score(small_table(spark, [], _COUNTED_CELLS)))
-    drain(sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table, score))
+    drain_aggregation(spark, sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table, score))
     return table.read().select(table.columns)

@@ -8,7 +8,6 @@ with its table, because neither means anything without the other.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from civicpanel.domain import ARRESTS, CELL, REQUESTS
 from civicpanel.functions.dates import parse_time
 from civicpanel.models.linear import ArrestModel, residual
 from civicpanel.operators.cells import COUNTS, dated, panel
-from civicpanel.operators.readings import newest_of, replace_rows
+from civicpanel.operators.readings import merge_readings, replace_rows
 from civicpanel.sources.partitioned import PartitionedTable, by_key_block
 from civicpanel.sources.tables import clustered, write_table
 
@@ -46,8 +45,11 @@ def _each_batch(rows: DataFrame, checkpoint: str, store: Callable[[DataFrame, in
 def upsert_requests(readings: DataFrame, table: PartitionedTable) -> DataStreamWriter:
     """Merge cleaned readings into the table of current requests; the latest wins in any arrival order."""
 
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return merge_readings(stored, batch, REQUESTS.key).select("after.*")
+
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(f"batch-{batch_no}", batch, partial(newest_of, key=REQUESTS.key))
+        table.upsert(f"batch-{batch_no}", batch, merge)
 
     return _each_batch(readings, f"{table.journal}/checkpoint", store)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from copy import copy
 
 import numpy as np
 import pytest
@@ -239,6 +240,45 @@ def test_yearly_backtest(spark, study):
     assert_same_rows(validation.yearly_backtest(spark, study.dir), expected, CLOSE)
 
 
+def _compared(name, train, test):
+    fit = LinearProblem(train).ridge()
+    return name, requests_in(train), requests_in(test), fit["complaint_counts"], *rmse_and_r2(fit, test)
+
+
+def test_split_comparison(spark, study):
+    drawn = Counter(row[1:4] for row in features.random_request_split(spark, study.dir).collect())
+
+    def requests_drawn_for(split):
+        """The cells with their features unchanged, each weighing only as much as its requests in the split."""
+        cells = [copy(cell) for cell in study.cells if drawn[(*cell.key, split)]]
+        for cell in cells:
+            cell.requests = drawn[(*cell.key, split)]
+        return cells
+
+    expected = [
+        _compared("cell", study.training, study.held_out),
+        _compared("request", requests_drawn_for("train"), requests_drawn_for("test")),
+    ]
+    assert_same_rows(validation.split_comparison(spark, study.dir), expected, CLOSE)
+
+
+def test_cells_without_arrests_count_as_zero_or_are_dropped(spark, study, output_dir):
+    labelled = [cell for cell in study.cells if cell.arrests]
+    dropped = _compared("drop", in_split(labelled, "train"), in_split(labelled, "test"))
+    expected = [_compared("zero", study.training, study.held_out), dropped]
+    assert_same_rows(validation.missing_label_comparison(spark, study.dir), expected, CLOSE)
+
+    _, train_rows, test_rows, _, rmse, r2 = dropped
+    assert training.train_arrest_model(spark, study.dir, output_dir, missing_label="drop").count() == test_rows
+    stored = spark.read.parquet(f"{output_dir}/results/accuracy").drop("cv_rmse")
+    assert_same_rows(stored, [(train_rows, test_rows, rmse, r2)], CLOSE)
+
+
+def test_an_unknown_treatment_of_missing_labels_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="missing_label"):
+        training.train_arrest_model(spark, empty_dir, missing_label="mean")
+
+
 def test_complaint_mix_model(spark, study):
     cells = {cell.key: cell for cell in study.training}
     for (day, borough, kind), count in Counter((*row[:2], row[4]) for row in study.requests).items():

@@ -19,7 +19,7 @@ from civicpanel.operators.series import correlate_all, sparse_series
 from civicpanel.plans.inputs import both_cleaned
 from civicpanel.plans.series_sql import TYPE_OFFENCE_CORRELATION
 from civicpanel.sources import filesystem
-from civicpanel.sources.tables import materialise, small_table
+from civicpanel.sources.tables import materialise, scratch_space, small_table
 from tests import brute_force, made_up
 from tests.checks import assert_same_rows, sql
 
@@ -50,6 +50,15 @@ def test_date_text_is_read_strictly(spark):
     for text in made_up.UNUSUAL_DATES * 400:
         place = chance.randrange(len(text))
         texts.append(text[:place] + chance.choice([*"0123456789 -+/:.TZ", "", text[place] * 2]) + text[place + 1 :])
+    # Made-up text of the right length that a cast alone would read.
+    texts += ["+2015-3-01T10:00:00.000", "02015-3-01T10:00:00.000", " 2015-3-01T10:00:00.000", "2015-03-1T10:00:00.0000"]
+    texts += [f"2015-03-01T{time}" for time in ("1:2:3.45.000", "1:00:00.0000", "10:00:00.00Z", "10:00:00.0+1")]
+    # Made-up damage that keeps the length: one character goes and another comes in elsewhere.
+    for text in made_up.UNUSUAL_DATES * 2_000:
+        letters = list(text)
+        del letters[chance.randrange(len(text))]
+        letters.insert(chance.randrange(len(text)), chance.choice("0011 \t-+/:.TZ\u0661"))
+        texts.append("".join(letters))
     texts += [f"{month:02d}/{day}/{year}" for year in (1900, 2000, 2015, 2016) for month in range(14) for day in range(28, 33)]
 
     text = F.col("text")
@@ -132,6 +141,15 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_space_removes_its_own_tables_only(spark):
+    earlier = materialise(spark.range(3))
+    with scratch_space(spark):
+        (file,) = materialise(spark.range(3, numPartitions=1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -67,7 +67,7 @@ def test_a_delivery_stopped_while_committing_loses_nothing(
 
     report = getattr(deliveries_sql, job.__name__.upper())
     assert_matches_sql(job(spark, awkward_dir, output_dir), awkward_dir, report)
-    stored = spark.read.parquet(f"{output_dir}/current/{table}")
+    stored = spark.read.parquet(f"{output_dir}/current/{table}").drop("last_delivery", "last_outcome")
     assert_matches_sql(stored.select(stored.columns[:-1]), awkward_dir, content)
 
     files = data_files(output_dir)
