@@ -5,7 +5,8 @@ a real calendar time. Anything else becomes null and never fails a job. Times ar
 so nothing here depends on the session's time zone.
 
 A few tests fix the shape and a cast checks digits and calendar, which is much cheaper than trying one
-datetime format after another. Nearly every job does this once per row.
+datetime format after another. Nearly every job does this once per row. The functions that read text
+take the name of its column.
 """
 
 from __future__ import annotations
@@ -15,48 +16,45 @@ from pyspark.sql import functions as F
 
 from civicpanel.domain import FIRST_YEAR, LAST_YEAR
 
+# With the separators in these places there is no room for the padding, signs, short fields and zones
+# that a cast allows. Most times are whole seconds, and those never reach the regular expression.
+_LOOKS_ISO = """
+    octet_length({text}) = 23 AND instr({text}, '-') = 5 AND instr({text}, 'T') = 11
+    AND ({text} LIKE '%.000' OR {text} RLIKE '^.{{19}}[.][0-9]{{3}}') AND {text} NOT LIKE '0000%'
+"""
+_LOOKS_SLASHED = "octet_length({text}) = 10 AND {text} RLIKE '^[0-9]{{2}}/[0-9]{{2}}/(?!0000)[0-9]{{4}}'"
+_UNSLASHED = "concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"
 
-def _looks_iso(text: Column) -> Column:
-    """Whether a cast can read the text only as ``yyyy-MM-ddTHH:mm:ss.SSS``, if it can read it at all.
-
-    With the separators in these places there is no room for the padding, signs, short fields and zones
-    that a cast allows. Most times are whole seconds, and those never reach the regular expression.
-    """
-    separators = (F.octet_length(text) == 23) & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
-    fraction = text.endswith(".000") | text.rlike(r"\.\d\d\d\z")
-    return separators & fraction & ~text.startswith("0000")
-
-
-def _looks_slashed(text: Column) -> Column:
-    return text.rlike(r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z")
-
-
-def _unslashed(text: Column) -> Column:
-    return F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
+_TIME = f"""
+    try_cast(CASE WHEN {_LOOKS_ISO} THEN {{text}} WHEN {_LOOKS_SLASHED} THEN {_UNSLASHED} END AS timestamp_ntz)
+"""
+_DAY_TEXT = f"""
+    CASE WHEN {_LOOKS_ISO} AND try_cast({{text}} AS timestamp_ntz) IS NOT NULL THEN substr({{text}}, 1, 10)
+         WHEN {_LOOKS_SLASHED} AND try_cast({_UNSLASHED} AS date) IS NOT NULL THEN {_UNSLASHED} END
+"""
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """The time that the text names, as ``timestamp_ntz``."""
-    return F.when(_looks_iso(text), text).when(_looks_slashed(text), _unslashed(text)).try_cast("timestamp_ntz")
+    return F.expr(_TIME.format(text=f"`{column}`"))
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(column: str) -> Column:
     """The day that the text names, as ``date``."""
-    return parse_time(text).cast("date")
+    return parse_time(column).cast("date")
 
 
-def day_text(text: Column) -> Column:
+def day_text(column: str) -> Column:
     """The day that the text names, as ``yyyy-MM-dd``. It is cut from the text rather than formatted."""
-    is_iso = _looks_iso(text) & text.try_cast("timestamp_ntz").isNotNull()
-    is_slashed = _looks_slashed(text) & _unslashed(text).try_cast("date").isNotNull()
-    return F.when(is_iso, F.substring(text, 1, 10)).when(is_slashed, _unslashed(text))
+    return F.expr(_DAY_TEXT.format(text=f"`{column}`"))
 
 
-def written_in_month(text: Column, year: int, month: int) -> Column:
+def written_in_month(column: str, year: int, month: int) -> Column:
     """Whether the text names a time in the month. The prefix tests reach the Parquet scan."""
+    text = F.col(column)
     iso = text.startswith(f"{year:04d}-{month:02d}-")
     slashed = text.startswith(f"{month:02d}/") & text.endswith(f"/{year:04d}")
-    return (iso | slashed) & parse_day(text).isNotNull()
+    return (iso | slashed) & parse_time(column).isNotNull()
 
 
 def millis_between(start: Column, end: Column) -> Column:

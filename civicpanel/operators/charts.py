@@ -7,12 +7,12 @@ Where a chart is drawn over held-out requests, these take held-out cells and wei
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpanel.domain import ARRESTS, REQUESTS
+from civicpanel.frames import stack
 from civicpanel.functions import statistics
 from civicpanel.operators.cells import COUNTS, events, side_totals, summed_counts
 from civicpanel.operators.joins import join_lookup
@@ -59,14 +59,13 @@ def request_weighted_sums(cells: DataFrame) -> DataFrame:
 
 def correlations(cells: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """The Pearson matrix in long form, from one aggregation. A constant column correlates as null."""
-    weight = F.col("complaint_counts")
-    pairs = list(combinations(columns, 2))
-    upper = F.array(*(statistics.correlation(F.col(x), F.col(y), weight) for x, y in pairs))
-    entries = [f"'{name}', '{name}', 1D" for name in columns]
-    for index, (x, y) in enumerate(pairs):
-        entries += [f"'{x}', '{y}', upper[{index}]", f"'{y}', '{x}', upper[{index}]"]
-    matrix = f"stack({len(entries)}, {', '.join(entries)}) as (row_name, col_name, r)"
-    return cells.agg(upper.alias("upper")).selectExpr(matrix)
+    # A row of nulls counts for nothing, but gives the matrix its entries even if there are no cells.
+    padded = stack(cells, cells.sparkSession.range(1, numPartitions=1).drop("id"))
+    values = F.map_from_arrays(F.lit(list(columns)), F.array(*columns).cast("array<double>"))
+    entries = padded.select("*", F.explode(values).alias("row_name", "x"), F.explode(values).alias("col_name", "y"))
+    r = statistics.correlation(F.col("x"), F.col("y"), F.col("complaint_counts"))
+    on_diagonal = F.col("row_name") == F.col("col_name")
+    return entries.groupBy("row_name", "col_name").agg(F.when(on_diagonal, 1.0).otherwise(r).alias("r"))
 
 
 def trend_of_residuals(cells: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def clean(raw: DataFrame, dataset: Dataset, *keep: Column | str) -> DataFrame:
 
     Both datasets come out with ``created_date`` as ``yyyy-MM-dd`` text and a ``borough`` name.
     """
-    day = day_text(F.col(dataset.date)).alias("created_date")
+    day = day_text(dataset.date).alias("created_date")
     if dataset is REQUESTS:
-        closed = parse_time(F.col("closed_date")).alias("closed_date")
+        closed = parse_time("closed_date").alias("closed_date")
         rest = [closed, or_unknown("complaint_type").alias("complaint_type"), clean_borough(dataset)]
     else:
         rest = [clean_borough(dataset), or_unknown("pd_desc").alias("pd_desc")]

@@ -34,7 +34,7 @@ def join_lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner or left join of many ``rows`` to a ``lookup`` with one row per key.
+    """Inner or left join of many ``rows`` to a ``lookup`` with one or a few rows per key.
 
     The lookup is stored and measured first. If it is small it is broadcast and the rows are never
     shuffled. Otherwise the join is salted on the keys with the highest ``frequency``, the lookup's

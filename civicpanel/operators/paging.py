@@ -17,7 +17,7 @@ MONTH = ["pull_year", "pull_month"]
 
 def with_pull_month(readings: DataFrame, dataset: Dataset) -> DataFrame:
     """The readings dated within the study period, with their ``pull_year`` and ``pull_month``."""
-    rows = computed_once(readings, "day", parse_day(F.col(dataset.date)))
+    rows = computed_once(readings, "day", parse_day(dataset.date))
     rows = rows.withColumns({"pull_year": F.year("day"), "pull_month": F.month("day")}).drop("day")
     return rows.where(in_study_years(F.col("pull_year")))
 

@@ -32,7 +32,7 @@ def yearly_profile(records: DataFrame, dataset: Dataset, columns: Sequence[str],
 def request_profile(objects: DataFrame) -> DataFrame:
     """One row per year and profiled column of the request store. The year is that of the file name."""
     records = read_records(files_by_year(objects, REQUESTS), PROFILED_REQUEST_COLUMNS, keep=["file_year"])
-    timed = records.withColumn("time", parse_time(F.col(REQUESTS.date)))
+    timed = records.withColumn("time", parse_time(REQUESTS.date))
     return yearly_profile(timed, REQUESTS, PROFILED_REQUEST_COLUMNS, "file_year")
 
 
@@ -52,7 +52,7 @@ def arrest_profile(objects: DataFrame) -> DataFrame:
     fields = records.select("*", F.inline("columns")).withColumn("field", F.get("fields", "index"))
 
     name, is_record, field = F.col("column_name"), F.col("record_no") > 0, F.col("field")
-    time = F.when(is_record & (name == ARRESTS.date), parse_time(field))
+    time = F.when(is_record & (name == ARRESTS.date), parse_time("field"))
     counted = (
         fields.withColumn("time", time)
         .groupBy("file_year", "column_name")

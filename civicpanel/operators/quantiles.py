@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpanel.operators.joins import join_lookup
+
 
 def exact_quantiles(frequencies: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group and named quantile q, the value at position ``ceil(q * n)`` in ascending order.
@@ -35,7 +37,7 @@ def exact_quantiles(frequencies: DataFrame, group: str, value: str, quantiles: M
     targets = buckets.select("*", F.inline(F.array(*positions))).where("below < position and position <= through")
     ascending = Window.partitionBy(group, "quantile").orderBy(value)
     reached = (
-        bucketed.join(targets, [group, "bucket"])
+        join_lookup(bucketed, targets, [group, "bucket"], frequency="size")
         .withColumn("rank", F.col("below") + F.sum("count").over(ascending))
         .where("rank >= position")
     )

@@ -8,6 +8,8 @@ same report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ __all__ = ["upsert_request_updates", "refresh_changed_months", "merge_daily_coun
 
 KEY = REQUESTS.key
 BY_KEY = by_key_block(KEY)
+_CHANGES = "changes"
 
 
 def _read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
@@ -40,19 +43,24 @@ def _read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame
     return name, clean(read_request_updates(spark, source_dir), REQUESTS, "fetched_at")
 
 
-def _changes_path(table: PartitionedTable, delivery: str) -> str:
-    return f"{table.journal}/{delivery}/changes"
+def _logged(table: PartitionedTable, delivery: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """An account of what a delivery does to the table, worked out once and kept in its journal.
+
+    It is worked out again only if the delivery was never applied and the table has changed since.
+    """
+    basis = None if table.has_applied(delivery) else f"after {table.last_change()}"
+    return write_once(table.spark, f"{table.journal}/{delivery}/{name}", build, version=basis)
 
 
 def _log_changes(table: PartitionedTable, delivery: str, readings: DataFrame) -> DataFrame:
-    """What the delivery does to each of its keys, worked out once and kept."""
+    """What the delivery does to each of its keys."""
 
     def compare() -> DataFrame:
         delivered = materialise(latest_readings(readings.select(table.columns), KEY))
         stored = table.read(table.layout.folders_of(delivered) if table.layout.basis == KEY else None)
         return compare_delivery(stored, delivered, KEY)
 
-    return write_once(table.spark, _changes_path(table, delivery), compare)
+    return _logged(table, delivery, _CHANGES, compare)
 
 
 def _apply_changes(table: PartitionedTable, delivery: str, changes: DataFrame) -> None:
@@ -121,7 +129,7 @@ def refresh_changed_months(spark: SparkSession, source_dir: str, output_dir: str
     table = PartitionedTable(path, BY_MONTH, current_requests(spark, source_dir))
     delivery, readings = _read_delivery(spark, source_dir)
     changes = _log_changes(table, delivery, readings)
-    report = write_once(spark, f"{table.journal}/{delivery}/months", lambda: _month_movements(table.read(), changes))
+    report = _logged(table, delivery, "months", lambda: _month_movements(table.read(), changes))
     _apply_changes(table, delivery, changes)
     return report
 
@@ -143,12 +151,8 @@ def _cell_movements(counts: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _update_counts(counts: PartitionedTable, requests: PartitionedTable, delivery: str) -> DataFrame:
     """Carry a delivery's logged changes over to the counts, once, and return the movements."""
-    spark = counts.spark
-    report = write_once(
-        spark,
-        f"{counts.journal}/{delivery}/cells",
-        lambda: _cell_movements(counts.read(), spark.read.parquet(_changes_path(requests, delivery))),
-    )
+    changes = counts.spark.read.parquet(f"{requests.journal}/{delivery}/{_CHANGES}")
+    report = _logged(counts, delivery, "cells", lambda: _cell_movements(counts.read(), changes))
 
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return replace_rows(stored, changed, CELL).where("complaint_counts > 0")

@@ -53,7 +53,7 @@ def month_counts(spark: SparkSession, source_dir: str, *, page_rows: int = PAGE_
 
 
 def _requests_of_month(spark: SparkSession, source_dir: str, year: int, month: int) -> DataFrame:
-    return read_readings(spark, source_dir, REQUESTS).where(written_in_month(F.col(REQUESTS.date), year, month))
+    return read_readings(spark, source_dir, REQUESTS).where(written_in_month(REQUESTS.date, year, month))
 
 
 def month_extract(spark: SparkSession, source_dir: str, year: int = FIRST_YEAR, month: int = 1) -> DataFrame:

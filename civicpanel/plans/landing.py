@@ -131,7 +131,7 @@ def _validate(spark: SparkSession, source_dir: str, output: str, dataset: Datase
     records = read_records(files, dataset.columns + OPTIONAL_COLUMNS, keep=["file_path"])
     bad = F.col("reason").isNotNull()
     judged = (
-        records.withColumn("day", parse_day(F.col(dataset.date)))
+        records.withColumn("day", parse_day(dataset.date))
         .withColumn("reason", _rejection_reason(dataset))
         .withColumn("content", F.when(bad, F.col("content")))
         .withColumn("verdict", F.when(bad, "rejected").otherwise("accepted"))

@@ -62,7 +62,7 @@ def yearly_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """
 
     def profile(dataset: Dataset) -> DataFrame:
-        timed = read_readings(spark, source_dir, dataset).withColumn("time", parse_time(F.col(dataset.date)))
+        timed = read_readings(spark, source_dir, dataset).withColumn("time", parse_time(dataset.date))
         return yearly_profile(timed.withColumn("event_year", F.year("time")), dataset, dataset.columns, "event_year")
 
     return per_dataset(profile)
@@ -83,7 +83,7 @@ def date_text_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return (
         per_dataset(texts)
-        .withColumn("time", parse_time(text))
+        .withColumn("time", parse_time("text"))
         .groupBy("column_name", form.alias("form"))
         .agg(
             F.count("*").alias("row_count"),
@@ -143,7 +143,7 @@ def arrival_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days after their date records first arrive, to know when a day's counts can be trusted."""
 
     def first_delays(dataset: Dataset) -> DataFrame:
-        delay = F.datediff(F.col("fetched_at").cast("date"), parse_day(F.col(dataset.date)))
+        delay = F.datediff(F.col("fetched_at").cast("date"), parse_day(dataset.date))
         keys = read_readings(spark, source_dir, dataset).withColumn("delay_days", delay).groupBy(dataset.key)
         return keys.agg(F.min_by("delay_days", "fetched_at").alias("delay_days")).drop(dataset.key)
 
@@ -165,5 +165,5 @@ def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame
         )
         for name in PROFILED_REQUEST_COLUMNS
     ]
-    years = requests.groupBy(F.year(parse_day(F.col(REQUESTS.date))).alias("event_year"))
+    years = requests.groupBy(F.year(parse_day(REQUESTS.date)).alias("event_year"))
     return years.agg(F.array(*described).alias("columns")).select("event_year", F.inline("columns"))

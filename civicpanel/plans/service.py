@@ -22,7 +22,7 @@ __all__ = ["closing_time_stats", "approx_closing_time_quantiles", "open_backlog_
 
 def _durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every request's borough, type and ``millis`` until closed; null unless both dates are readable."""
-    millis = millis_between(parse_time(F.col("created_date")), parse_time(F.col("closed_date")))
+    millis = millis_between(parse_time("created_date"), parse_time("closed_date"))
     requests = computed_once(read_readings(spark, source_dir, REQUESTS), "millis", millis)
     return requests.select(*(or_unknown(name).alias(name) for name in ("borough", "complaint_type")), "millis")
 
@@ -71,8 +71,8 @@ def open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     # Fixed-width values let Spark pick the latest reading in a hash table instead of by sorting.
     values = {
         "place": F.array_position(boroughs, F.col("borough")).cast("int"),
-        "opened": parse_day(F.col("created_date")),
-        "closed": parse_day(F.col("closed_date")),
+        "opened": parse_day("created_date"),
+        "closed": parse_day("closed_date"),
     }
     readings = read_readings(spark, source_dir, REQUESTS).withColumns(values)
     latest = readings.groupBy(REQUESTS.key).agg(*(F.max_by(name, "fetched_at").alias(name) for name in values))

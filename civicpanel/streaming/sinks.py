@@ -84,7 +84,7 @@ def keep_yearly_profile(arrests: DataFrame, path: str) -> DataStreamWriter:
     watched = ("arrest_date", "arrest_boro", "pd_desc")
     nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in watched]
     profile = (
-        arrests.withColumn("time", parse_time(F.col(ARRESTS.date)))
+        arrests.withColumn("time", parse_time(ARRESTS.date))
         .groupBy(F.year("time").alias("event_year"))
         .agg(F.count("*").alias("row_count"), F.min("time").alias("earliest"), F.max("time").alias("latest"), *nulls)
     )

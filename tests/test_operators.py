@@ -51,20 +51,21 @@ def test_date_text_is_read_strictly(spark):
         place = chance.randrange(len(text))
         texts.append(text[:place] + chance.choice([*"0123456789 -+/:.TZ", "", text[place] * 2]) + text[place + 1 :])
     # Made-up text of the right length that a cast alone would read.
-    texts += ["+2015-3-01T10:00:00.000", "02015-3-01T10:00:00.000", " 2015-3-01T10:00:00.000", "2015-03-1T10:00:00.0000"]
-    texts += [f"2015-03-01T{time}" for time in ("1:2:3.45.000", "1:00:00.0000", "10:00:00.00Z", "10:00:00.0+1")]
+    texts += [f"{day}T10:00:00.000" for day in ("+2015-3-01", "02015-3-01", " 2015-3-01", "2015-3-1 1")]
+    texts += [f"2015-03-01T{time}" for time in ("1:2:3.45.000", "1:00:00.0000", "1:00:00.123\n", "10:00:00.00Z")]
+    texts += ["2015-03-1T10:00:00.0000", "2015-03-01T10:00:00.0+1"]
     # Made-up damage that keeps the length: one character goes and another comes in elsewhere.
     for text in made_up.UNUSUAL_DATES * 2_000:
         letters = list(text)
         del letters[chance.randrange(len(text))]
-        letters.insert(chance.randrange(len(text)), chance.choice("0011 \t-+/:.TZ\u0661"))
+        letters.insert(chance.randrange(len(text)), chance.choice("0011 \t\n-+/:.TZ\u0661"))
         texts.append("".join(letters))
-    texts += [f"{month:02d}/{day}/{year}" for year in (1900, 2000, 2015, 2016) for month in range(14) for day in range(28, 33)]
+    for year in (1900, 2000, 2015, 2016):
+        texts += [f"{month:02d}/{day}/{year}" for month in range(14) for day in range(28, 33)]
 
-    text = F.col("text")
-    parsed = small_table(spark, [(text,) for text in texts], "text string").select(
-        text, dates.parse_time(text).cast("string"), dates.parse_day(text).cast("string"), dates.day_text(text)
-    )
+    readers = (dates.parse_time, dates.parse_day, dates.day_text)
+    table = small_table(spark, [(text,) for text in texts], "text string")
+    parsed = table.select("text", *(read("text").cast("string") for read in readers))
     for written, time, day, day_text in parsed.collect():
         assert (time and datetime.fromisoformat(time)) == brute_force.read_time(written), written
         assert day == day_text == brute_force.read_day(written), written

@@ -90,6 +90,24 @@ def test_counts_catch_up_on_a_stopped_delivery_before_the_next_one(spark, awkwar
     assert_matches_sql(stored, awkward_dir, MERGED_COUNTS)
 
 
+def test_a_stopped_delivery_does_not_undo_a_later_one(spark, tmp_path, output_dir, monkeypatch):
+    def delivery(day, fetched):
+        update = made_up.request(1, day, fetched=fetched)
+        folder = tmp_path / str(fetched)
+        return made_up.write_source(folder, service_requests=[made_up.request(1)], request_updates=[update])
+
+    older, newer = delivery("04/01/2015", fetched=1), delivery("05/01/2015", fetched=2)
+    stop_at(monkeypatch, deliveries, "_apply_changes")
+    with pytest.raises(Stopped):
+        deliveries.refresh_changed_months(spark, older, output_dir)
+    deliveries.refresh_changed_months(spark, newer, output_dir)
+
+    report = deliveries.refresh_changed_months(spark, older, output_dir)
+    assert_same_rows(report, [("2015-05", 1, 0, 0, 0, 1, False)])
+    stored = spark.read.parquet(f"{output_dir}/current/requests_by_month")
+    assert_same_rows(stored.select("unique_key", "created_month"), [(1, "2015-05")])
+
+
 def test_only_changed_months_are_rewritten_and_one_can_end_up_empty(spark, tmp_path, output_dir):
     stored = [made_up.request(1, "01/05/2015"), made_up.request(2, "02/05/2015"), made_up.request(3, "03/05/2015")]
     delivered = [stored[0], made_up.request(2, "pending", fetched=1), made_up.request(3, "04/05/2015", fetched=-1)]
