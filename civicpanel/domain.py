@@ -36,7 +36,11 @@ CELL = ["created_date", "borough"]
 
 @dataclass(frozen=True)
 class Dataset:
-    """One source: where it is kept and which of its raw columns play which part."""
+    """One source: where it is kept and which of its raw columns play which part.
+
+    ``table`` holds its extracted readings and ``store`` its landed files, whose names begin with
+    ``file_stem``. ``area`` is a place finer than the borough. ``required`` is what cleaning reads.
+    """
 
     name: str
     table: str
@@ -46,6 +50,7 @@ class Dataset:
     key: str
     date: str
     borough: str
+    area: str
     date_columns: tuple[str, ...]
     required: tuple[str, ...]
 
@@ -84,6 +89,7 @@ REQUESTS = Dataset(
     key="unique_key",
     date="created_date",
     borough="borough",
+    area="incident_zip",
     date_columns=("created_date", "closed_date"),
     required=("unique_key", "created_date", "closed_date", "complaint_type", "borough"),
 )
@@ -112,6 +118,7 @@ ARRESTS = Dataset(
     key="arrest_key",
     date="arrest_date",
     borough="arrest_boro",
+    area="arrest_precinct",
     date_columns=("arrest_date",),
     required=("arrest_key", "arrest_date", "arrest_boro", "pd_desc"),
 )

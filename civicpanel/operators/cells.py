@@ -39,12 +39,10 @@ MISSING_LABELS = ("zero", "drop")
 
 def events(requests: DataFrame, arrests: DataFrame) -> DataFrame:
     """Both cleaned tables as one: ``dataset``, ``record_key``, ``created_date``, ``borough``, ``category``."""
-    sides = [(REQUESTS, requests, "complaint_type"), (ARRESTS, arrests, "pd_desc")]
+    names = ["dataset", "record_key", *CELL, "category"]
     return stack(
-        *(
-            rows.select(F.lit(side.name), side.key, *CELL, category).toDF("dataset", "record_key", *CELL, "category")
-            for side, rows, category in sides
-        )
+        requests.select(F.lit(REQUESTS.name), REQUESTS.key, *CELL, "complaint_type").toDF(*names),
+        arrests.select(F.lit(ARRESTS.name), ARRESTS.key, *CELL, "pd_desc").toDF(*names),
     )
 
 
@@ -77,9 +75,11 @@ def cell_counts(requests: DataFrame, arrests: DataFrame, request_rows: Column |
 
     If the requests are already counted at a finer grain, ``request_rows`` is that count.
     """
-    sides = [(requests, request_rows, 0), (arrests, 0, 1)]
-    marked = (rows.select(*CELL, *map(F.lit, counts)).toDF(*CELL, *COUNTS) for rows, *counts in sides)
-    return dated(stack(*marked).groupBy(CELL).agg(*summed_counts()))
+    both = stack(
+        requests.select(*CELL, F.lit(request_rows), F.lit(0)).toDF(*CELL, *COUNTS),
+        arrests.select(*CELL, F.lit(0), F.lit(1)).toDF(*CELL, *COUNTS),
+    )
+    return dated(both.groupBy(CELL).agg(*summed_counts()))
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpanel.domain import Dataset
-from civicpanel.frames import computed_once
+from civicpanel.frames import computed_once, stack
 from civicpanel.functions.dates import in_study_years, parse_day
 from civicpanel.sources.tables import materialise
 
 MONTH = ["pull_year", "pull_month"]
 
+# One task may sort a month of at most this many rows, if that is also a small share of all rows.
+_MOST_ROWS_PER_TASK = 2_000_000
+_FEWEST_TASKS = 32
+
 
 def with_pull_month(readings: DataFrame, dataset: Dataset) -> DataFrame:
     """The readings dated within the study period, with their ``pull_year`` and ``pull_month``."""
@@ -50,6 +54,31 @@ def page_of(row_offset: Column, page_rows: int) -> Column:
     return (F.floor(row_offset / page_rows) + 1).cast("int")
 
 
+def month_number() -> Column:
+    """A row's month as one number, like 201507."""
+    return F.col("pull_year") * 100 + F.col("pull_month")
+
+
+def into_pages(rows: DataFrame, order: Sequence[str], month_rows: Mapping[int, int], page_rows: int) -> DataFrame:
+    """The rows of the given months with their ``page_no``, each page whole and in order within one task.
+
+    ``month_rows`` holds the counted rows per :func:`month_number`. A month that is known to be a small
+    task is numbered by a window, in one shuffle. Larger ones take the longer way through
+    :func:`with_row_offset`.
+    """
+    fair_share = min(sum(month_rows.values()) // _FEWEST_TASKS, _MOST_ROWS_PER_TASK)
+    small = [month for month, count in month_rows.items() if count <= max(fair_share, page_rows)]
+    large = [month for month in month_rows if month not in small]
+    page_no = page_of(F.col("row_offset"), page_rows)
+
+    place = F.row_number().over(Window.partitionBy(*MONTH).orderBy(*order))
+    pages = rows.where(month_number().isin(small)).withColumn("row_offset", place - 1).withColumn("page_no", page_no)
+    if large:
+        sliced = with_row_offset(rows.where(month_number().isin(large)), order)
+        pages = stack(pages, sliced.withColumn("page_no", page_no).repartition(*MONTH, "page_no"))
+    return pages.sortWithinPartitions(*MONTH, "page_no", "row_offset").drop("row_offset")
+
+
 def page_coverage(pages: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: its distinct positive ``page_no`` values (``page_count``), ``last_page`` and ``first_gap``.
 
@@ -57,7 +86,8 @@ def page_coverage(pages: DataFrame, group: Sequence[str]) -> DataFrame:
     aggregations find it. No group is sorted or collected, however many pages it has.
     """
     page = F.col("page_no").cast("bigint")
-    candidates = pages.where(page > 0).select(*group, "page_no", F.explode(F.array(F.lit(1), page, page + 1)).alias("n"))
+    nominated = F.explode(F.array(F.lit(1), page, page + 1))
+    candidates = pages.where(page > 0).select(*group, "page_no", nominated.alias("n"))
     numbers = candidates.groupBy(*group, "n").agg(F.bool_or(F.col("n") == page).alias("present"))
     return numbers.groupBy(*group).agg(
         F.count_if("present").alias("page_count"),

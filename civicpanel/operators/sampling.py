@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicpanel.frames import stack
 from civicpanel.functions.draws import uniform_draw
+from civicpanel.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 100_000
 
@@ -23,7 +24,7 @@ def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) ->
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     one, few = F.lit(1).cast("bigint"), F.col("copies") <= copies_per_chunk
     many = counted.where(~few).withColumn("first", F.explode(F.sequence(one, "copies", F.lit(copies_per_chunk))))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(rows.sparkSession)
     chunks = stack(counted.where(few).withColumn("first", one), many.repartition(tasks, *rows.columns, "first"))
     last = F.least("copies", F.col("first") + (copies_per_chunk - 1))
     return chunks.select(*rows.columns, F.explode(F.sequence("first", last)).alias("copy"))

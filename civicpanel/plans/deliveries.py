@@ -81,14 +81,17 @@ def upsert_request_updates(spark: SparkSession, source_dir: str, output_dir: str
     the ``last_delivery`` that named its key and that delivery's ``last_outcome``.
     """
     delivery, readings = _read_delivery(spark, source_dir)
-    audit = {"last_delivery": F.lit(delivery), "last_outcome": F.col("outcome")}
 
     def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        named = F.col("outcome") != "kept"
-        notes = (F.when(named, value).otherwise(F.col(f"before.{name}")).alias(name) for name, value in audit.items())
-        return merge_readings(stored, delivered, KEY).select("after.*", *notes)
-
-    initial = current_requests(spark, source_dir).withColumns(dict.fromkeys(audit, F.lit(None).cast("string")))
+        kept = F.col("outcome") == "kept"
+        return merge_readings(stored, delivered, KEY).select(
+            "after.*",
+            F.when(kept, F.col("before.last_delivery")).otherwise(delivery).alias("last_delivery"),
+            F.when(kept, F.col("before.last_outcome")).otherwise(F.col("outcome")).alias("last_outcome"),
+        )
+
+    none = F.lit(None).cast("string")
+    initial = current_requests(spark, source_dir).withColumns({"last_delivery": none, "last_outcome": none})
     table = PartitionedTable(f"{output_folder(spark, output_dir)}/current/requests", BY_KEY, initial)
     table.upsert(delivery, readings, merge)
     outcome = F.when(F.col("last_delivery") == delivery, F.col("last_outcome")).otherwise("kept")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -13,7 +13,7 @@ from civicpanel.domain import ARRESTS, DATASETS, FIRST_YEAR, PAGE_ROWS, REQUESTS
 from civicpanel.frames import per_dataset, stack
 from civicpanel.functions.dates import written_in_month
 from civicpanel.operators.cells import study_months
-from civicpanel.operators.paging import MONTH, page_coverage, page_of, with_pull_month, with_row_offset
+from civicpanel.operators.paging import MONTH, into_pages, page_coverage, page_of, with_pull_month, with_row_offset
 from civicpanel.session import concurrently
 from civicpanel.sources.csv_pages import read_csv, write_csv
 from civicpanel.sources.filesystem import exists, output_folder
@@ -22,6 +22,7 @@ from civicpanel.sources.tables import clustered, materialise, read_readings, sma
 
 __all__ = [
     "month_counts",
+    "monthly_volume_check",
     "month_extract",
     "month_page_positions",
     "month_page",
@@ -52,6 +53,22 @@ def month_counts(spark: SparkSession, source_dir: str, *, page_rows: int = PAGE_
     )
 
 
+def monthly_volume_check(spark: SparkSession, source_dir: str, *, factor: float = 2.0) -> DataFrame:
+    """Find the months in which a source has far fewer or far more rows than usual.
+
+    A month that the extraction missed looks like a month without arrests to the model. ``usual_rows`` is
+    the median of the month and the six on either side. The ``verdict`` is ``hole`` or ``surge`` if the
+    month is off by more than ``factor``, else ``usual``.
+    """
+    counts = month_counts(spark, source_dir).select(*MONTH, "request_count", "arrest_count")
+    months = counts.toDF(*MONTH, REQUESTS.name, ARRESTS.name).unpivot(MONTH, None, "dataset", "row_count")
+    # A dataset has one row here per month of the study period.
+    around = Window.partitionBy("dataset").orderBy(*MONTH).rowsBetween(-6, 6)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = F.when(rows * factor < usual, "hole").when(rows > usual * factor, "surge").otherwise("usual")
+    return months.withColumn("usual_rows", F.percentile(rows, 0.5).over(around)).withColumn("verdict", verdict)
+
+
 def _requests_of_month(spark: SparkSession, source_dir: str, year: int, month: int) -> DataFrame:
     return read_readings(spark, source_dir, REQUESTS).where(written_in_month(REQUESTS.date, year, month))
 
@@ -103,16 +120,11 @@ def _land(spark: SparkSession, source_dir: str, output: str, dataset: Dataset, p
     rows = _dated_readings(spark, source_dir, dataset)
     expected = _by_month(rows.groupBy(MONTH).count())
     pages, landed = _landed_pages(spark, folder, dataset)
-    missing = [month for month in expected if landed[month] != expected[month]]
+    missing = {month: count for month, count in expected.items() if landed[month] != count}
     if missing:
-        rows = rows.where((F.col("pull_year") * 100 + F.col("pull_month")).isin(missing))
-        if max(expected[month] for month in missing) <= page_rows:
-            rows = rows.withColumn("page_no", F.lit(1))
-        else:
-            rows = with_row_offset(rows, [dataset.key, "fetched_at"])
-            rows = rows.withColumn("page_no", page_of(F.col("row_offset"), page_rows))
-        paged = rows.select(*dataset.columns, *MONTH, "page_no").toDF(*dataset.columns, *_PAGE)
-        write_csv(paged.repartition(*_PAGE).sortWithinPartitions(*_PAGE, dataset.key), folder, _PAGE, keep_others=True)
+        paged = into_pages(rows, [dataset.key, "fetched_at"], missing, page_rows)
+        records = paged.select(*dataset.columns, *MONTH, "page_no").toDF(*dataset.columns, *_PAGE)
+        write_csv(records, folder, _PAGE, keep_others=exists(spark, folder))
         pages, landed = _landed_pages(spark, folder, dataset)
     if landed != expected:
         months = sorted(month for month in landed | expected if landed[month] != expected[month])

@@ -10,6 +10,16 @@ FROM study_months LEFT JOIN records USING (event_year, event_month)
 GROUP BY event_year, event_month
 """
 
+MONTHLY_VOLUME_CHECK = f"""
+SELECT *, median(row_count) OVER (
+        PARTITION BY dataset ORDER BY pull_year, pull_month ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS usual_rows,
+    CASE WHEN row_count < usual_rows / 2 THEN 'hole' WHEN row_count > 2 * usual_rows THEN 'surge' ELSE 'usual' END
+        AS verdict
+FROM (SELECT pull_year, pull_month, unnest(['requests', 'arrests']) AS dataset,
+        unnest([request_count, arrest_count]) AS row_count
+      FROM ({MONTH_COUNTS}))
+"""
+
 MONTH_EXTRACT = f"""
 SELECT unique_key, created_date, closed_date, complaint_type, incident_zip, city, borough
 FROM service_requests WHERE strftime({time_of("created_date")}, '%Y-%m') = '2010-01'

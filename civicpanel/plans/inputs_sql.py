@@ -1,13 +1,13 @@
 """The cleaned tables and cells in DuckDB's SQL, shared by the other ``*_sql`` modules."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 
 def time_of(text: str) -> str:
     """SQL for the time that a date text names, or null. Text is readable if writing the time gives it back."""
-    forms = ("%Y-%m-%dT%H:%M:%S.%g", "%m/%d/%Y")
+    times = {form: f"try_strptime({text}, '{form}')" for form in ("%Y-%m-%dT%H:%M:%S.%g", "%m/%d/%Y")}
     cases = " ".join(
-        f"WHEN strftime(try_strptime({text}, '{form}'), '{form}') = {text} AND year(try_strptime({text}, '{form}')) > 0 "
-        f"THEN try_strptime({text}, '{form}')"
-        for form in forms
+        f"WHEN strftime({time}, '{form}') = {text} AND year({time}) > 0 THEN {time}" for form, time in times.items()
     )
     return f"(CASE {cases} END)"
 
@@ -28,6 +28,14 @@ def named_borough(code: str) -> str:
         WHEN 'Q' THEN 'QUEENS' WHEN 'S' THEN 'STATEN ISLAND' ELSE {code} END"""
 
 
+def normalised(borough: str) -> str:
+    """SQL for a cleaned borough without padding, in ASCII upper case, with codes named and blanks filled."""
+    plain = f"translate(regexp_replace({borough}, '^ +| +$', '', 'g'), '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if({plain} = '', 'UNKNOWN', {named_borough(plain)})"
+
+
+FIVE_BOROUGHS = "['BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND']"
+
 _CLEANED_REQUEST = f"""
     unique_key, strftime({time_of("r.created_date")}, '%Y-%m-%d') AS created_date,
     {time_of("r.closed_date")} AS closed_date, coalesce(r.complaint_type, 'Unknown') AS complaint_type,
@@ -65,8 +73,7 @@ split_panel AS (
     FROM panel),
 split_requests AS (SELECT p.* FROM cleaned_requests JOIN split_panel p USING (created_date, borough)),
 study_cells AS (
-    SELECT strftime(day, '%Y-%m-%d') AS created_date,
-        unnest(['BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND']) AS borough
+    SELECT strftime(day, '%Y-%m-%d') AS created_date, unnest({FIVE_BOROUGHS}) AS borough
     FROM range(DATE '2010-01-01', DATE '2023-01-01', INTERVAL 1 DAY) days(day)),
 study_months AS (
     SELECT DISTINCT year(created_date::DATE)::INTEGER AS event_year, month(created_date::DATE)::INTEGER AS event_month

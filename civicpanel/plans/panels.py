@@ -8,14 +8,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.domain import CELL
+from civicpanel.domain import BOROUGHS, CELL, Dataset
+from civicpanel.frames import per_dataset
 from civicpanel.functions.dates import year_of
 from civicpanel.functions.text import normalised_borough
-from civicpanel.operators.cells import COUNTS, cell_counts, events, panel, summed_counts
+from civicpanel.operators.cells import COUNTS, cell_counts, events, panel, side_totals, summed_counts
 from civicpanel.operators.joins import join_lookup
-from civicpanel.plans.inputs import both_cleaned, calendar_cells, counted_cells
+from civicpanel.plans.inputs import both_cleaned, calendar_cells, cleaned, counted_cells
+from civicpanel.sources.tables import materialise
 
-__all__ = ["daily_counts", "daily_panel", "full_calendar_panel", "model_table", "normalise_boroughs", "join_coverage"]
+__all__ = [
+    "daily_counts",
+    "daily_panel",
+    "full_calendar_panel",
+    "model_table",
+    "normalise_boroughs",
+    "recover_boroughs",
+    "join_coverage",
+]
 
 
 def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,19 +64,50 @@ def normalise_boroughs(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.groupBy(CELL).agg(*summed_counts())
 
 
+def recover_boroughs(spark: SparkSession, source_dir: str, *, min_share: float = 0.9) -> DataFrame:
+    """Like :func:`normalise_boroughs`, with unspecified and misspelt boroughs recovered from a finer place.
+
+    A row that is in none of the five boroughs moves to the one that holds at least ``min_share`` of the
+    placed rows of its postal code (requests) or precinct (arrests). If none does, it stays where it is.
+    ``recovered_rows`` counts the rows of either source that a cell gains.
+    """
+
+    def by_area(dataset: Dataset) -> DataFrame:
+        counts = cleaned(spark, source_dir, dataset, dataset.area).groupBy(*CELL, dataset.area).count()
+        borough, area = normalised_borough(F.col("borough")), F.col(dataset.area).cast("string")
+        return counts.select("created_date", borough.alias("borough"), area.alias("area"), "count")
+
+    counts = materialise(per_dataset(by_area))
+    area, placed = ["dataset", "area"], F.col("borough").isin(*BOROUGHS)
+    homes = (
+        counts.where(placed)
+        .groupBy(*area, "borough")
+        .agg(F.sum("count").alias("rows"))
+        .groupBy(area)
+        .agg(F.max(F.struct("rows", "borough")).alias("home"), F.sum("rows").alias("placed_rows"))
+        .where(F.col("home.rows") / F.col("placed_rows") >= min_share)
+    )
+    recovered = F.when(~placed, F.col("home.borough"))
+    return (
+        join_lookup(counts.where(F.col("created_date").isNotNull()), homes, area, frequency="placed_rows", how="left")
+        .groupBy("created_date", F.coalesce(recovered, "borough").alias("borough"))
+        .agg(*side_totals("count"), _total(F.col("count"), recovered.isNotNull()).alias("recovered_rows"))
+    )
+
+
+def _total(count: Column, condition: Column) -> Column:
+    return F.sum(F.when(condition, count).otherwise(0))
+
+
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """By year and borough, the requests that get no arrest count and the arrests that the model never sees."""
     requests, arrests = (F.col(name) for name in COUNTS)
-
-    def total(count: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
     groups = counted_cells(spark, source_dir).groupBy(year_of("created_date").alias("event_year"), "borough")
     return groups.agg(
         F.count_if((requests > 0) & (arrests > 0)).alias("matched_cells"),
         F.count_if(arrests == 0).alias("request_only_cells"),
         F.count_if(requests == 0).alias("arrest_only_cells"),
-        total(requests, arrests > 0).alias("matched_requests"),
-        total(requests, arrests == 0).alias("unlabelled_requests"),
-        total(arrests, requests == 0).alias("lost_arrests"),
+        _total(requests, arrests > 0).alias("matched_requests"),
+        _total(requests, arrests == 0).alias("unlabelled_requests"),
+        _total(arrests, requests == 0).alias("lost_arrests"),
     )

@@ -1,6 +1,6 @@
 """The daily tables in DuckDB's SQL."""
 
-from civicpanel.plans.inputs_sql import WITH_INPUTS, named_borough
+from civicpanel.plans.inputs_sql import FIVE_BOROUGHS, WITH_INPUTS, normalised, time_of
 
 DAILY_COUNTS = f"""{WITH_INPUTS}
 SELECT dataset, created_date, borough, count(*) AS row_count, count(DISTINCT record_key) AS key_count
@@ -18,14 +18,25 @@ SELECT unique_key, created_date, closed_date, complaint_type, borough, complaint
 FROM cleaned_requests LEFT JOIN panel p USING (created_date, borough)
 """
 
-NORMALISE_BOROUGHS = f"""{WITH_INPUTS},
-plain AS (
-    SELECT dataset, created_date,
-        translate(trim(borough, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS name
-    FROM records WHERE created_date IS NOT NULL)
-SELECT created_date, if(name = '', 'UNKNOWN', {named_borough("name")}) AS borough,
+NORMALISE_BOROUGHS = f"""{WITH_INPUTS}
+SELECT created_date, {normalised("r.borough")} AS borough,
     count(*) FILTER (dataset = 'requests') AS complaint_counts, count(*) FILTER (dataset = 'arrests') AS arrest_counts
-FROM plain GROUP BY ALL
+FROM records r WHERE created_date IS NOT NULL GROUP BY ALL
+"""
+
+RECOVER_BOROUGHS = f"""
+WITH written AS (
+    SELECT 'requests' AS dataset, created_date AS day_text, coalesce(borough, 'Unknown') AS name, incident_zip AS area
+    FROM service_requests
+    UNION ALL SELECT 'arrests', arrest_date, coalesce(arrest_boro, 'Unknown'), arrest_precinct::VARCHAR FROM arrests),
+located AS (SELECT *, {normalised("name")} AS own, list_contains({FIVE_BOROUGHS}, own) AS placed FROM written),
+homes AS (
+    SELECT dataset, area, own AS home FROM located WHERE placed GROUP BY dataset, area, own
+    QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY dataset, area))
+SELECT strftime({time_of("day_text")}, '%Y-%m-%d') AS created_date, if(placed OR home IS NULL, own, home) AS borough,
+    count(*) FILTER (dataset = 'requests') AS complaint_counts, count(*) FILTER (dataset = 'arrests') AS arrest_counts,
+    count(home) FILTER (NOT placed) AS recovered_rows
+FROM located LEFT JOIN homes USING (dataset, area) WHERE created_date IS NOT NULL GROUP BY ALL
 """
 
 JOIN_COVERAGE = f"""{WITH_INPUTS}

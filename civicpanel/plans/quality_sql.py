@@ -1,6 +1,6 @@
 """The results of the audits in DuckDB's SQL."""
 
-from civicpanel.plans.inputs_sql import WITH_INPUTS, named_borough, time_of
+from civicpanel.plans.inputs_sql import FIVE_BOROUGHS, WITH_INPUTS, named_borough, normalised, time_of
 
 NULL_PROFILE = """
 WITH columns AS (
@@ -56,16 +56,12 @@ WITH spellings AS (
     FROM service_requests GROUP BY borough
     UNION ALL SELECT 'arrests', arrest_boro, count(*), coalesce({named_borough("arrest_boro")}, 'Unknown')
     FROM arrests GROUP BY arrest_boro),
-plain AS (
-    SELECT *, translate(regexp_replace(cleaned, '^ +| +$', '', 'g'),
-        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS text
-    FROM spellings),
-named AS (SELECT * EXCLUDE text, if(text = '', 'UNKNOWN', {named_borough("text")}) AS normalised FROM plain)
+named AS (SELECT *, {normalised("cleaned")} AS normalised FROM spellings)
 SELECT *, (
     SELECT name FROM (
         -- DuckDB's distance counts bytes, so each letter beyond ASCII is stood in for by one.
         SELECT name, levenshtein(regexp_replace(normalised, '[^[:ascii:]]', '?', 'g'), name) AS edits
-        FROM unnest(['BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND']) boroughs(name))
+        FROM unnest({FIVE_BOROUGHS}) boroughs(name))
     WHERE edits <= 2 ORDER BY edits, name LIMIT 1) AS likely_borough
 FROM named
 """

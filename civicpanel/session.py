@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ACTIONS_AT_ONCE = 8
 
 SETTINGS = {
@@ -35,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:

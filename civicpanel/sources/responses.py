@@ -45,5 +45,5 @@ def read_responses(spark: SparkSession, source_dir: str, fields: Sequence[str])
 def taken_pages(responses: DataFrame) -> DataFrame:
     """For each run and page, the records of its latest usable response."""
     latest = Window.partitionBy("run_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    usable = responses.where(F.col("records").isNotNull())
-    return usable.withColumn("place", F.row_number().over(latest)).where("place = 1").select("run_id", "page_no", "records")
+    usable = responses.where(F.col("records").isNotNull()).withColumn("place", F.row_number().over(latest))
+    return usable.where(F.col("place") == 1).select("run_id", "page_no", "records")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from civicpanel.domain import REQUESTS, Dataset
 from civicpanel.sources.filesystem import discard, new_folder, read_note, write_note
 
+log = logging.getLogger(__name__)
+
 REQUEST_UPDATES = "request_updates"
 _MARKER = "_FINISHED"
 _scratch_tables: list[str] = []
@@ -55,6 +58,7 @@ def write_table(
     writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=max_records)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
     mark_finished(rows.sparkSession, path, version)
+    log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -72,6 +76,7 @@ def is_finished(spark: SparkSession, path: str, version: str | None = None) -> b
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], version: str | None = None) -> DataFrame:
     """The stored table, which is built first unless it is already finished."""
     if is_finished(spark, path, version):
+        log.info("Reusing %s", path)
         return spark.read.parquet(path)
     return write_table(build(), path, version=version)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,13 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from civicpanel.domain import Dataset
-from civicpanel.session import overridden
+from civicpanel.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from civicpanel.sources.filesystem import exists, is_file, read_note, write_note
 from civicpanel.sources.stores import FOLDER_SCHEMA, STORE_SCHEMA, as_objects, is_table, read_store, store_path
 from civicpanel.sources.tables import is_finished, write_once, write_table
 
 BATCHES = 3
 _MAX_STATE_PARTITIONS = 64
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -34,8 +34,8 @@ def drain_aggregation(spark: SparkSession, writer: DataStreamWriter) -> None:
     Spark keeps a state store per shuffle partition and commits each of them in every batch. Such state
     stays small at any volume, so it gets few partitions however many the session gives to large joins.
     """
-    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-    with overridden(spark, _PARTITIONS, str(partitions)):
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+    with overridden(spark, SHUFFLE_PARTITIONS, str(partitions)):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -91,9 +91,9 @@ def release_in_fetch_order(readings: DataFrame, inbox: str, batches: int) -> Ite
     """
     spark, fetched_at = readings.sparkSession, F.col("fetched_at")
     cuts = _fetch_time_cuts(readings, f"{inbox}/_cuts.json", batches)
-    part_no = sum(((fetched_at > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
-    for part in range(len(cuts) + 1):
+    by_cut = [fetched_at <= F.lit(cut).cast("timestamp_ntz") for cut in cuts]
+    for part, (released, due) in enumerate(pairwise([F.lit(False), *by_cut, F.lit(True)])):
         # If the next part was begun, this one is drained, and half-written files must not be read.
         if not exists(spark, f"{inbox}/part-{part + 1}"):
-            write_once(spark, f"{inbox}/part-{part}", partial(readings.where, part_no == part))
+            write_once(spark, f"{inbox}/part-{part}", partial(readings.where, due & ~released))
             yield _file_stream(spark, readings.schema).parquet(f"{inbox}/part-*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicpanel.functions import dates
 from civicpanel.operators import joins
-from civicpanel.operators.paging import with_row_offset
+from civicpanel.operators.paging import into_pages, with_row_offset
 from civicpanel.operators.quantiles import exact_quantiles
 from civicpanel.operators.sampling import number_copies, random_split, uniform_sample
 from civicpanel.operators.series import correlate_all, sparse_series
@@ -98,6 +98,19 @@ def test_offsets_have_no_gaps_and_no_task_takes_a_whole_month(spark, unmerged_ta
     assert _largest_share(numbered) < 0.25
 
 
+def test_pages_are_whole_within_tasks_whether_a_month_is_small_or_large(spark, unmerged_tasks):
+    month = F.when(F.col("key").between(100, 999), F.col("key") % 3).otherwise(3).cast("int")
+    rows = _skewed(spark).fillna(0).withColumns({"pull_year": F.lit(2015), "pull_month": month})
+    keys = [sorted(row.key for row in rows.collect() if row.pull_month == month) for month in range(4)]
+    pages = into_pages(rows, ["key"], {201500 + month: len(keys[month]) for month in (1, 2, 3)}, page_rows=50)
+
+    expected = [(key, 2015, month, place // 50 + 1) for month in (1, 2, 3) for place, key in enumerate(keys[month])]
+    placed = pages.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:4] for row in placed], expected)
+    assert len({row[2:] for row in placed}) == len({row[2:4] for row in placed})
+    assert _largest_share(pages) < 0.25
+
+
 def test_copies_are_numbered_across_tasks(spark, unmerged_tasks):
     counts = Counter(row.key for row in _skewed(spark).collect())
     numbered = number_copies(_skewed(spark), copies_per_chunk=170)
