@@ -8,7 +8,7 @@ objective is that of Spark ML's ``LinearRegression``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from civicpanel.models.encoding import CATEGORIES, NUMBERS, WEIGHT, indicator_name
 from civicpanel.models.linear import INTERCEPT, LABEL, Setting
 
-_TOLERANCE = 1e-11
-_MAX_STEPS = 100_000
-
-# A variance this small against the mean square is what floating point leaves of a constant.
+# A result this small against the numbers it came from is what floating point leaves of zero.
 _NOISE = 1e-13
 
 # The terms that are not indicators, and the products of two of them. Those with the constant come first.
@@ -86,43 +83,56 @@ class Moments:
         error = np.append(-fit, 1.0)
         return max(float(error @ self.sums @ error) / self.weight, 0.0)
 
-    def fit(self, settings: Sequence[Setting]) -> np.ndarray:
-        """One fit per setting, as rows. Constant features get 0, as do all under a constant label."""
+    def fit(self, setting: Setting) -> np.ndarray:
+        """The exact fit for a setting. Constant features get 0, as do all under a constant label."""
         means, deviations = self.means, self.deviations
-        fits = np.zeros((len(settings), len(means) - 1))
-        with_intercept, penalty, mix = (np.array(values) for values in zip(*settings))
-        free = np.flatnonzero(deviations[:-1])
-        if deviations[-1] > 0 and free.size:
-            used = np.append(free, -1)
-            l1, l2 = penalty * mix / deviations[-1], penalty * (1 - mix) / deviations[-1]
-            for centred in np.unique(with_intercept):
-                chosen = np.flatnonzero(with_intercept == centred)
-                products = self.sums / self.weight - centred * np.outer(means, means)
-                scaled = products[np.ix_(used, used)] / np.outer(deviations[used], deviations[used])
-                solved = _minimise(scaled[:-1, :-1], scaled[-1, :-1], l1[chosen], l2[chosen])
-                fits[np.ix_(chosen, free)] = solved * deviations[-1] / deviations[free]
-        fits[:, 0] = with_intercept * (means[-1] - fits @ means[:-1])
-        return np.where(fits == 0, 0.0, fits)
-
-
-def _minimise(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """Minimise ``b'Gb/2 - t'b + l1*|b| + l2*b'b/2`` for each pair of penalties, as rows.
-
-    The ridge solution is exact. From there, lasso terms are handled by accelerated proximal gradient
-    steps (Beck and Teboulle, 2009) with adaptive restart (O'Donoghue and Candes, 2015).
+        fit = np.zeros(len(means) - 1)
+        varying, label_deviation = np.flatnonzero(deviations[:-1]), deviations[-1]
+        if label_deviation and varying.size:
+            used = np.append(varying, -1)
+            products = self.sums / self.weight - setting.fit_intercept * np.outer(means, means)
+            standardised = products[np.ix_(used, used)] / np.outer(deviations[used], deviations[used])
+            penalty, mix = setting.reg_param / label_deviation, setting.elastic_net_param
+            # Collinear indicators are solvable only with a ridge that outweighs rounding, even in a pure lasso.
+            ridge = np.maximum(penalty * (1 - mix), _NOISE * (1 + (means[varying] / deviations[varying]) ** 2))
+            solved = _minimise(standardised[:-1, :-1] + np.diag(ridge), standardised[-1, :-1], penalty * mix)
+            fit[varying] = solved * label_deviation / deviations[varying]
+        if setting.fit_intercept:
+            fit[0] = means[-1] - fit @ means[:-1]
+        return fit
+
+
+def _minimise(curvature: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
+    """Minimise ``b'Cb/2 - t'b + l1*|b|`` by searching for the signs of b (Lee et al., 2007).
+
+    Given the signs, the minimum is one linear solve. So unlike gradient steps this does not slow down
+    when counts are large, the penalty is relatively tiny and the collinear indicators are barely held.
     """
-    best = np.array([np.linalg.solve(gram + ridge * np.eye(len(gram)), target) for ridge in l1 + l2])
-    if not l1.any():
+    best = np.linalg.solve(curvature + l1 * np.eye(len(target)), target)
+    if not l1:
         return best
-    l1, l2 = l1[:, None], l2[:, None]
-    step = 1 / np.linalg.eigvalsh(gram)[-1]
-    probe, age = best, np.zeros_like(l1)
-    for _ in range(_MAX_STEPS):
-        moved = probe - step * (probe @ gram - target)
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0) / (1 + step * l2)
-        if np.abs(shrunk - probe).max() < _TOLERANCE * step:
-            return shrunk
-        overshot = np.sum((probe - shrunk) * (shrunk - best), axis=1, keepdims=True) > 0
-        age = np.where(overshot, 0, age + 1)
-        best, probe = shrunk, shrunk + age / (age + 3) * (shrunk - best)
-    return best
+
+    def objective(b: np.ndarray) -> float:
+        return b @ (curvature @ b / 2 - target) + l1 * np.abs(b).sum()
+
+    signs, lowest = np.sign(best), np.inf
+    while True:
+        active, goal = np.flatnonzero(signs), np.zeros_like(best)
+        goal[active] = np.linalg.solve(curvature[np.ix_(active, active)], (target - l1 * signs)[active])
+        flipped = np.flatnonzero(goal * signs < 0)
+        if flipped.size:
+            # Go only until the first coefficient reaches zero, or drop all that flipped if that is better.
+            shares = best[flipped] / (best - goal)[flipped]
+            partway = best + shares.min() * (goal - best)
+            partway[flipped[shares.argmin()]] = goal[flipped] = 0.0
+            best = min(partway, goal, key=objective)
+            signs = np.sign(best)
+            continue
+        # The signs hold. Let in the zero coefficient that is pulled hardest, if that still helps.
+        best, signs = goal, np.sign(goal)
+        pull = np.where(signs, 0.0, target - curvature @ best)
+        strongest = np.abs(pull).argmax()
+        if abs(pull[strongest]) <= l1 + _NOISE or not objective(best) < lowest:
+            return best
+        lowest = objective(best)
+        signs[strongest] = np.sign(pull[strongest])

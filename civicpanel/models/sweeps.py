@@ -85,7 +85,8 @@ class SummedSweep:
         if not training.weight:
             return outcomes
         *spreads, label_spread = training.deviations
-        for outcome, setting, fit in zip(outcomes, settings, training.fit(settings)):
+        for outcome, setting in zip(outcomes, settings):
+            fit = training.fit(setting)
             outcome.coefficients = {self._terms[index]: value for index, value in zip(kept, fit.tolist())}
             outcome.objective = _objective(setting, training.mean_squared_error(fit), fit * spreads, label_spread)
             if testing.weight:
