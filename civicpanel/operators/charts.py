@@ -47,13 +47,17 @@ def totals_by_year(cells: DataFrame) -> DataFrame:
     return cells.groupBy("complaint_year").agg(F.count("*").alias("cell_count"), *summed_counts())
 
 
-def request_weighted_sums(cells: DataFrame) -> DataFrame:
-    """Both counts summed per year over request rows, so each cell is added once per request."""
-    requests = F.col("complaint_counts")
+def request_weighted_sums(cells: DataFrame, sum_type: str = "bigint") -> DataFrame:
+    """Both counts summed per year over request rows, so each cell is added once per request.
+
+    The sums grow with the square of a cell's size. Past three billion requests in one cell, they need
+    a ``sum_type`` wider than ``bigint``.
+    """
+    requests, arrests = (statistics.exact(name) for name in COUNTS)
     return cells.groupBy("complaint_year").agg(
-        F.sum(requests).alias("row_count"),
-        F.sum(requests * requests).alias("complaint_counts_sum"),
-        F.sum(requests * F.col("arrest_counts")).alias("arrest_counts_sum"),
+        F.sum("complaint_counts").alias("row_count"),
+        F.sum(requests * requests).cast(sum_type).alias("complaint_counts_sum"),
+        F.sum(requests * arrests).cast(sum_type).alias("arrest_counts_sum"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,17 @@ def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) ->
     return chunks.select(*rows.columns, F.explode(F.sequence("first", last)).alias("copy"))
 
 
-def uniform_sample(rows: DataFrame, size: int, seed: int, by: Sequence[str]) -> DataFrame:
+def uniform_sample(rows: DataFrame, size: int, seed: int, by: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer: those with the lowest draws.
 
-    Draws are made from the ``by`` columns, which must determine the others.
+    Draws are made from the ``by`` columns, which must determine the others. Draws far too high to be
+    among the lowest are discarded first; otherwise every task would send its own ``size`` rows to one
+    place. The chance that too few remain is below 1e-20. Pass the ``row_count`` if it is known.
     """
+    row_count = rows.count() if row_count is None else row_count
+    candidates = size + 10 * sqrt(size) + 100
     drawn = number_copies(rows).withColumn("draw", uniform_draw(seed, *by, "copy"))
-    return drawn.orderBy("draw", *by).limit(size).select(rows.columns)
+    return drawn.where(F.col("draw") * row_count < candidates).orderBy("draw", *by).limit(size).select(rows.columns)
 
 
 def random_split(rows: DataFrame, train_share: float, seed: int) -> DataFrame:

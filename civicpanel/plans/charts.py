@@ -95,7 +95,7 @@ def write_charts(
     scored, year = materialise(predicted_cells(predictions)), F.col("complaint_year")
     tables: dict[str, Callable[[], DataFrame]] = {
         "yearly": lambda: stack(
-            _long(request_weighted_sums(scored), year, ["complaint_counts_sum", "arrest_counts_sum"]),
+            _long(request_weighted_sums(scored, "double"), year, ["complaint_counts_sum", "arrest_counts_sum"]),
             _long(totals_by_year(cells), year, COUNTS),
         ),
         "borough": lambda: _long(borough_chart(requests, arrests), F.col("borough"), COUNTS),

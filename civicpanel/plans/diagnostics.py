@@ -9,6 +9,7 @@ from civicpanel.domain import CELL, REQUESTS
 from civicpanel.functions import statistics
 from civicpanel.models.encoding import WEIGHT
 from civicpanel.models.linear import residual
+from civicpanel.operators.cells import held_out_cells
 from civicpanel.operators.charts import trend_of_residuals
 from civicpanel.operators.sampling import uniform_sample
 from civicpanel.plans.charts import predicted_cells
@@ -51,9 +52,11 @@ def residual_plot_sample(spark: SparkSession, source_dir: str, *, size: int = 2_
     Requests are drawn by key and cell alone, so the last digits of a fit cannot change the sample.
     """
     requests, arrests = both_cleaned(spark, source_dir)
-    predictions = request_predictions(requests, fit_and_score(model_cells(requests, arrests)))
+    cells = model_cells(requests, arrests)
+    held_out_requests = held_out_cells(cells).agg(F.sum(WEIGHT)).first()[0] or 0
+    predictions = request_predictions(requests, fit_and_score(cells))
     points = predictions.select(REQUESTS.key, *CELL, "arrest_counts", residual().alias("residual"))
-    return uniform_sample(points, size, seed, by=[REQUESTS.key, *CELL])
+    return uniform_sample(points, size, seed, by=[REQUESTS.key, *CELL], row_count=held_out_requests)
 
 
 def error_by_borough_and_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from civicpanel.functions.text import parse_key
 from civicpanel.operators.cells import study_months
 from civicpanel.operators.paging import page_coverage
 from civicpanel.operators.profiling import arrest_profile, request_profile
-from civicpanel.session import concurrently
+from civicpanel.session import concurrently, overridden
 from civicpanel.sources.csv_records import all_header_names, read_records
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.stores import file_year, files_by_year, files_to_clean, in_landing, is_csv, read_store
@@ -150,7 +150,10 @@ def quarantine_landed_records(spark: SparkSession, source_dir: str, output_dir:
     with their content; good ones to ``validated/<dataset>/verdict=accepted``.
     """
     output = output_folder(spark, output_dir)
-    rejected = concurrently(spark, *(partial(_validate, spark, source_dir, output, dataset) for dataset in DATASETS))
+    validations = [partial(_validate, spark, source_dir, output, dataset) for dataset in DATASETS]
+    # With a file open for each verdict, a task need not sort its records before writing them.
+    with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        rejected = concurrently(spark, *validations)
     return write_table(stack(*rejected), f"{output}/quarantine").drop("content")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from functools import cache
@@ -56,6 +57,17 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_plan(spark: SparkSession, path: str) -> dict:
+    """A JSON note of work that was about to be done; empty if there is none.
+
+    Such a note is written before the work starts, so a torn one means that nothing was begun.
+    """
+    try:
+        return json.loads(read_note(spark, path) or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
 @cache
 def _local_scratch() -> str:
     return "file://" + tempfile.mkdtemp(prefix="civicpanel-")

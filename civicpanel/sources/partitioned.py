@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpanel.functions.dates import year_of
-from civicpanel.sources.filesystem import discard, exists, new_folder, read_note, write_note
+from civicpanel.sources.filesystem import discard, exists, new_folder, read_plan, write_note
 from civicpanel.sources.tables import clustered, is_finished, write_table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -112,11 +112,7 @@ class PartitionedTable:
             self.replace(change, folders, merged, removes_rows=removes_rows)
 
     def _last_plan(self) -> dict:
-        try:
-            return json.loads(read_note(self.spark, f"{self.journal}/last_change.json") or "{}")
-        except json.JSONDecodeError:
-            # The note is written before the table is touched, so a torn one means nothing was begun.
-            return {}
+        return read_plan(self.spark, f"{self.journal}/last_change.json")
 
     def _finish_last_change(self) -> None:
         plan = self._last_plan()

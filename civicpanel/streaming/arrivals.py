@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from civicpanel.domain import Dataset
 from civicpanel.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
-from civicpanel.sources.filesystem import exists, is_file, read_note, write_note
+from civicpanel.sources.filesystem import exists, is_file, read_plan, write_note
 from civicpanel.sources.stores import FOLDER_SCHEMA, STORE_SCHEMA, as_objects, is_table, read_store, store_path
 from civicpanel.sources.tables import is_finished, write_once, write_table
 
@@ -50,7 +51,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType | str, inbox
     """The declared columns of a Parquet table as a stream that takes its backlog in about ``batches`` steps.
 
     A folder is streamed where it lies, and files added to it later are picked up. A single file is
-    cut into parts in ``inbox`` first, because Spark takes whole files into a batch.
+    cut into parts in ``inbox`` first, because Spark takes whole files into a batch. As in any file
+    stream, a file is taken once and later changes to it are not seen.
     """
     if is_file(spark, path):
         if not is_finished(spark, inbox):
@@ -71,29 +73,56 @@ def stream_store(spark: SparkSession, source_dir: str, dataset: Dataset, inbox:
     return as_objects(reader.format("binaryFile").load(path), path, dataset)
 
 
-def _fetch_time_cuts(readings: DataFrame, note: str, batches: int) -> Sequence[str]:
-    """Times that cut the readings into even parts. They are estimates, so a restart reuses the first ones."""
-    spark = readings.sparkSession
-    try:
-        return json.loads(read_note(spark, note) or "")
-    except json.JSONDecodeError:
-        ends = F.percentile_approx("fetched_at", [part / batches for part in range(1, batches + 1)], 100)
-        cuts = sorted(set(readings.agg(ends.cast("array<string>")).first()[0] or []))[:-1]
-        write_note(spark, note, json.dumps(cuts))
-        return cuts
+def _fetch_time_cuts(readings: DataFrame, batches: int) -> list[str]:
+    """Times that cut the readings into about even parts."""
+    ends = F.percentile_approx("fetched_at", [part / batches for part in range(1, batches + 1)], 100)
+    return sorted(set(readings.agg(ends.cast("array<string>")).first()[0] or []))[:-1]
 
 
-def release_in_fetch_order(readings: DataFrame, inbox: str, batches: int) -> Iterator[DataFrame]:
-    """Put stored readings into ``inbox`` part by part, oldest first, and yield its stream after each.
+def _backlogs(spark: SparkSession, path: str, schema: StructType, inbox: str, batches: int) -> Iterator[dict]:
+    """The ``files`` that each run so far found new in the table, with their ``cuts``.
+
+    The cuts are estimates, so they are noted and a restart reuses them.
+    """
+    reader = spark.read.schema(schema)
+    unseen = set(reader.parquet(path).inputFiles())
+    for run in count():
+        note = f"{inbox}/_backlog-{run}.json"
+        backlog = read_plan(spark, note)
+        if not backlog:
+            if not unseen:
+                return
+            backlog = {"files": sorted(unseen), "cuts": _fetch_time_cuts(_read_files(reader, unseen), batches)}
+            write_note(spark, note, json.dumps(backlog))
+        unseen -= set(backlog["files"])
+        yield backlog
+
+
+def _read_files(reader: DataFrameReader, uris: Iterable[str]) -> DataFrame:
+    return reader.parquet(*map(unquote, uris))
+
+
+def release_in_fetch_order(
+    spark: SparkSession, path: str, schema: StructType, inbox: str, batches: int
+) -> Iterator[DataFrame]:
+    """Put a table's new readings into ``inbox`` part by part, oldest first, and yield its stream after each.
 
     The caller drains the stream before asking for the next part. A watermark then never sees a
     reading before one that was fetched earlier, which the order of files alone would not ensure.
     """
-    spark, fetched_at = readings.sparkSession, F.col("fetched_at")
-    cuts = _fetch_time_cuts(readings, f"{inbox}/_cuts.json", batches)
-    by_cut = [fetched_at <= F.lit(cut).cast("timestamp_ntz") for cut in cuts]
-    for part, (released, due) in enumerate(pairwise([F.lit(False), *by_cut, F.lit(True)])):
+
+    def fetched(files: list[str], after: str | None, until: str | None) -> DataFrame:
+        rows = _read_files(spark.read.schema(schema), files)
+        rows = rows.where(F.col("fetched_at") > F.lit(after).cast("timestamp_ntz")) if after else rows
+        return rows.where(F.col("fetched_at") <= F.lit(until).cast("timestamp_ntz")) if until else rows
+
+    parts = [
+        partial(fetched, backlog["files"], *span)
+        for backlog in _backlogs(spark, path, schema, inbox, batches)
+        for span in pairwise([None, *backlog["cuts"], None])
+    ]
+    for number, part in enumerate(parts):
         # If the next part was begun, this one is drained, and half-written files must not be read.
-        if not exists(spark, f"{inbox}/part-{part + 1}"):
-            write_once(spark, f"{inbox}/part-{part}", partial(readings.where, due & ~released))
-            yield _file_stream(spark, readings.schema).parquet(f"{inbox}/part-*")
+        if not exists(spark, f"{inbox}/part-{number + 1}"):
+            write_once(spark, f"{inbox}/part-{number}", part)
+            yield _file_stream(spark, schema).parquet(f"{inbox}/part-*")

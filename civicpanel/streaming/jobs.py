@@ -15,16 +15,9 @@ from civicpanel.plans.deliveries import BY_KEY
 from civicpanel.plans.inputs import current_requests
 from civicpanel.plans.training import standard_model
 from civicpanel.session import concurrently
-from civicpanel.sources.filesystem import output_folder
+from civicpanel.sources.filesystem import exists, output_folder
 from civicpanel.sources.partitioned import BY_YEAR, PartitionedTable
-from civicpanel.sources.tables import (
-    REQUEST_UPDATES,
-    is_finished,
-    mark_finished,
-    read_readings,
-    small_table,
-    table_path,
-)
+from civicpanel.sources.tables import REQUEST_UPDATES, is_finished, mark_finished, small_table, table_path
 from civicpanel.streaming import sinks
 from civicpanel.streaming.arrivals import (
     BATCHES,
@@ -53,13 +46,23 @@ def _home(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, output_dir)}/streams/{name}"
 
 
+def _stored(spark: SparkSession, home: str, schema: StructType | str) -> DataFrame:
+    """A job's table. It is empty as long as nothing has arrived."""
+    paths = [f"{home}/table"] if exists(spark, f"{home}/table") else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _needed(dataset: Dataset) -> StructType:
+    """The columns of a reading that cleaning needs."""
+    return StructType([dataset.reading[name] for name in (*dataset.required, "fetched_at")])
+
+
 def _readings(
     spark: SparkSession, source_dir: str, home: str, batches: int, dataset: Dataset, table: str | None = None
 ) -> DataFrame:
-    """A stream of raw readings, narrowed to what cleaning needs."""
+    """A stream of raw readings from the dataset's own table, or from another ``table`` of its shape."""
     table = table or dataset.table
-    schema = StructType([dataset.reading[name] for name in (*dataset.required, "fetched_at")])
-    return stream_table(spark, table_path(source_dir, table), schema, f"{home}/inbox/{table}", batches)
+    return stream_table(spark, table_path(source_dir, table), _needed(dataset), f"{home}/inbox/{table}", batches)
 
 
 def _running_counts(spark: SparkSession, source_dir: str, home: str, batches: int) -> DataFrame:
@@ -76,7 +79,7 @@ def stream_clean_request_files(
     home = _home(spark, output_dir, "cleaned_requests")
     requests = clean_files(stream_store(spark, source_dir, REQUESTS, f"{home}/inbox", batches), REQUESTS)
     drain(sinks.append_to(requests, f"{home}/table"))
-    return spark.read.schema(requests.schema).parquet(f"{home}/table")
+    return _stored(spark, home, requests.schema)
 
 
 def stream_yearly_profile(
@@ -84,9 +87,9 @@ def stream_yearly_profile(
 ) -> DataFrame:
     """Keep the yearly profile of arrests current as records arrive, by each record's own year."""
     home = _home(spark, output_dir, "arrest_profile")
-    arrests = _readings(spark, source_dir, home, batches, ARRESTS)
-    drain_aggregation(spark, sinks.keep_yearly_profile(arrests, f"{home}/table"))
-    return spark.read.parquet(f"{home}/table")
+    profile = sinks.running_profile(_readings(spark, source_dir, home, batches, ARRESTS))
+    drain_aggregation(spark, sinks.replace_whole(profile, f"{home}/table"))
+    return _stored(spark, home, profile.schema)
 
 
 def stream_daily_panel(
@@ -106,7 +109,7 @@ def stream_distinct_arrests(
     home = _home(spark, output_dir, "distinct_arrests")
     arrests = clean(_readings(spark, source_dir, home, batches, ARRESTS), ARRESTS)
     drain(sinks.append_unseen(arrests, f"{home}/table", ARRESTS.key))
-    return spark.read.schema(arrests.schema).parquet(f"{home}/table").select(arrests.columns)
+    return _stored(spark, home, arrests.schema).select(arrests.columns)
 
 
 def stream_request_upserts(
@@ -128,11 +131,11 @@ def stream_sealed_daily_counts(
     The stored arrests are fed in the order in which they were fetched.
     """
     home = _home(spark, output_dir, "sealed_daily_counts")
-    readings = read_readings(spark, source_dir, ARRESTS).select(*ARRESTS.required, "fetched_at")
-    for arrived in release_in_fetch_order(readings, f"{home}/inbox", batches):
+    arrests = table_path(source_dir, ARRESTS.table)
+    for arrived in release_in_fetch_order(spark, arrests, _needed(ARRESTS), f"{home}/inbox", batches):
         sealed = sinks.sealed_counts(clean(arrived, ARRESTS), wait_days)
         drain_aggregation(spark, sinks.append_to(sealed, f"{home}/table"))
-    return spark.read.schema("created_date string, borough string, arrest_counts bigint").parquet(f"{home}/table")
+    return _stored(spark, home, "created_date string, borough string, arrest_counts bigint")
 
 
 def stream_score_cells(

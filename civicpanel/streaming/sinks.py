@@ -79,20 +79,24 @@ def scored_cells(model: ArrestModel, counts: DataFrame) -> DataFrame:
     return model.score(panel(counts)).select(*CELL, *COUNTS, "prediction", residual().alias("residual"))
 
 
-def keep_yearly_profile(arrests: DataFrame, path: str) -> DataStreamWriter:
-    """Rewrite the profile of raw arrests, one row per year of their own dates, after each batch."""
+def running_profile(arrests: DataFrame) -> DataFrame:
+    """Rows, date range and nulls of raw arrests so far, one row per year of their own dates."""
     watched = ("arrest_date", "arrest_boro", "pd_desc")
     nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in watched]
-    profile = (
+    return (
         arrests.withColumn("time", parse_time(ARRESTS.date))
         .groupBy(F.year("time").alias("event_year"))
         .agg(F.count("*").alias("row_count"), F.min("time").alias("earliest"), F.max("time").alias("latest"), *nulls)
     )
 
+
+def replace_whole(totals: DataFrame, path: str) -> DataStreamWriter:
+    """Rewrite a table with the whole of a small streaming aggregation after each batch."""
+
     def store(batch: DataFrame, _: int) -> None:
         write_table(batch, path)
 
-    writer = profile.writeStream.outputMode("complete").option("checkpointLocation", f"{path}_checkpoint")
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", f"{path}_checkpoint")
     return writer.foreachBatch(store)
 
 

@@ -14,6 +14,7 @@ from tests.checks import sql_dicts
 
 CODES = {"B": "BRONX", "K": "BROOKLYN", "M": "MANHATTAN", "Q": "QUEENS", "S": "STATEN ISLAND"}
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+DATE_FORMS = {r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}": "%Y-%m-%dT%H:%M:%S.%f", r"\d\d/\d\d/\d{4}": "%m/%d/%Y"}
 
 
 def table(source_dir, name):
@@ -21,7 +22,7 @@ def table(source_dir, name):
 
 
 def read_time(text):
-    for shape, form in [(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}", "%Y-%m-%dT%H:%M:%S.%f"), (r"\d\d/\d\d/\d{4}", "%m/%d/%Y")]:
+    for shape, form in DATE_FORMS.items():
         if re.fullmatch(shape, text or "", re.ASCII):
             try:
                 return datetime.strptime(text, form)
@@ -92,7 +93,8 @@ def usable_records(response):
 
 def taken_pages(source_dir):
     responses = sorted(table(source_dir, "extract_pages"), key=lambda row: (row["fetched_at"], row["response_id"]))
-    return {(row["run_id"], row["page_no"]): usable_records(row) for row in responses if usable_records(row) is not None}
+    usable = (row for row in responses if usable_records(row) is not None)
+    return {(row["run_id"], row["page_no"]): usable_records(row) for row in usable}
 
 
 def draw(seed, day, borough):
@@ -180,7 +182,8 @@ def predict(fit, cell):
 def per_request(fit, cells):
     """Actual and predicted arrests, with one entry per request."""
     repeats = [cell.requests for cell in cells]
-    return np.repeat([cell.arrests for cell in cells], repeats), np.repeat([predict(fit, cell) for cell in cells], repeats)
+    actual, predicted = [cell.arrests for cell in cells], [predict(fit, cell) for cell in cells]
+    return np.repeat(actual, repeats), np.repeat(predicted, repeats)
 
 
 def rmse_and_r2(fit, cells):

@@ -165,7 +165,8 @@ def _readings(chance: random.Random, make, keys: range):
 
 def _files(chance: random.Random, make, dataset):
     def records(count):
-        keys = [chance.choice([chance.randrange(10**9)] * 9 + ["", "12#", "-4", " 5", "007", "9" * 19]) for _ in range(count)]
+        garbled = ["", "12#", "-4", " 5", "007", "9" * 19]
+        keys = [chance.choice([chance.randrange(10**9)] * 9 + garbled) for _ in range(count)]
         return [make(chance, key, 0) for key in keys]
 
     usual, page = dataset.columns, f"landing/{dataset.file_stem}"

@@ -87,7 +87,8 @@ def test_bootstrap_interval_is_near_that_of_many_more_resamples(spark, sample_di
 
 
 def test_bootstrap_of_a_constant_series_is_undefined(spark, empty_dir):
-    assert_same_rows(variants.bootstrap_slope_interval(spark, empty_dir).drop("borough"), [(None, 1_000, None, None)] * 5)
+    intervals = variants.bootstrap_slope_interval(spark, empty_dir).drop("borough")
+    assert_same_rows(intervals, [(None, 1_000, None, None)] * 5)
 
 
 class Calendar:

@@ -61,7 +61,8 @@ def test_landed_folders_serve_as_file_stores(spark, landed, awkward_dir):
 def test_landing_again_completes_missing_months_and_leaves_the_others(spark, tmp_path, output_dir):
     months = {"01/05/2015": 3, "02/05/2015": 4, "03/05/2015": 1}
     rows = [made_up.request(key, day) for day, count in months.items() for key in range(count)]
-    extraction.land_month_pages(spark, made_up.write_source(tmp_path / "a", service_requests=rows[:5]), output_dir, page_rows=3)
+    part = made_up.write_source(tmp_path / "a", service_requests=rows[:5])
+    extraction.land_month_pages(spark, part, output_dir, page_rows=3)
     before = data_files(output_dir)
 
     whole = made_up.write_source(tmp_path / "b", service_requests=rows)
@@ -71,7 +72,8 @@ def test_landing_again_completes_missing_months_and_leaves_the_others(spark, tmp
 
 
 def test_landing_fails_if_the_folder_holds_rows_that_the_source_lacks(spark, tmp_path, empty_dir, output_dir):
-    extraction.land_month_pages(spark, made_up.write_source(tmp_path, service_requests=[made_up.request(1)]), output_dir)
+    source = made_up.write_source(tmp_path, service_requests=[made_up.request(1)])
+    extraction.land_month_pages(spark, source, output_dir)
     with pytest.raises(RuntimeError, match="201503"):
         extraction.land_month_pages(spark, empty_dir, output_dir)
 
@@ -85,7 +87,8 @@ def test_single_pages_add_up_to_the_month(spark, awkward_dir):
 
 
 def test_responses_land_once_per_page(spark, source_dir, output_dir):
-    months = {run["run_id"]: (run["pull_year"], run["pull_month"]) for run in brute_force.table(source_dir, "extract_runs")}
+    runs = brute_force.table(source_dir, "extract_runs")
+    months = {run["run_id"]: (run["pull_year"], run["pull_month"]) for run in runs}
     expected = [
         (run, *months[run], page, number, *(record.get(name) or None for name in extraction.EXTRACTED_COLUMNS))
         for (run, page), records in brute_force.taken_pages(source_dir).items()
@@ -102,7 +105,8 @@ def test_completeness_of_each_run(spark, source_dir):
     for run in brute_force.table(source_dir, "extract_runs"):
         run_id, announced = run["run_id"], run["announced_rows"]
         answers = [brute_force.usable_records(row) for row in responses if row["run_id"] == run_id]
-        keys = [record.get("unique_key") for (owner, _), records in taken.items() if owner == run_id for record in records]
+        pages = [records for (owner, _), records in taken.items() if owner == run_id]
+        keys = [record.get("unique_key") for records in pages for record in records]
         distinct = len(set(keys) - {None})
         next_page = next(page for page in range(1, len(taken) + 2) if (run_id, page) not in taken)
         verdict = "no_count"

@@ -36,7 +36,8 @@ def test_random_files_are_read_as_they_were_written(spark):
         bodies.append(text.getvalue() + line_end * chance.randint(0, 2))
         for number, fields in enumerate(records, 1):
             values = dict(zip(header, fields))
-            expected.append((file_no, number, len(fields) == len(header), *(values.get(name) or None for name in "abc")))
+            wanted = [values.get(name) or None for name in "abc"]
+            expected.append((file_no, number, len(fields) == len(header), *wanted))
     assert_same_rows(_read(spark, bodies, "abc"), expected)
 
 
@@ -61,7 +62,9 @@ def test_cleaned_arrest_files(spark, source_dir):
     assert_same_rows(cleaning.clean_arrest_files(spark, source_dir), brute_force.cleaned_arrest_files(source_dir))
 
 
-@pytest.mark.parametrize("job", [cleaning.clean_request_files, stream_clean_request_files, landing.landing_header_drift])
+@pytest.mark.parametrize(
+    "job", [cleaning.clean_request_files, stream_clean_request_files, landing.landing_header_drift]
+)
 def test_a_folder_of_files_is_read_like_a_table_of_files(spark, awkward_dir, tmp_path, job):
     root = tmp_path / "my landing stores"
     for dataset in DATASETS:
@@ -97,7 +100,8 @@ def test_yearly_profile(spark, source_dir, job, dataset):
         times = list(filter(None, (brute_force.read_time(record.get(dataset.date)) for record in records)))
         keys = sum(dataset.key in record for record in records)
         shared = (len(records), keys, len(columns), min(times, default=None), max(times, default=None))
-        expected += [(year, name, sum(name not in record for record in records), *shared) for name in columns if records]
+        if records:
+            expected += [(year, name, sum(name not in record for record in records), *shared) for name in columns]
     assert_same_rows(job(spark, source_dir), expected)
 
 
@@ -136,7 +140,8 @@ def test_every_record_is_accepted_or_quarantined(spark, source_dir, output_dir):
                 for number, fields in enumerate(records, 1):
                     judged.append((dataset.name, path, number, _reason(dataset, path, header, fields)))
 
-    assert_same_rows(landing.quarantine_landed_records(spark, source_dir, output_dir), [row for row in judged if row[3]])
+    bad = [row for row in judged if row[3]]
+    assert_same_rows(landing.quarantine_landed_records(spark, source_dir, output_dir), bad)
     assert spark.read.parquet(f"{output_dir}/quarantine").where("content is null").count() == 0
     for dataset in DATASETS:
         accepted = spark.read.parquet(f"{output_dir}/validated/{dataset.name}/verdict=accepted")

@@ -49,7 +49,10 @@ class Study:
     def folds(self):
         """For each fold, the cells to fit on and the cells to judge on."""
         return [
-            ([cell for cell in self.training if cell.fold != fold], [cell for cell in self.training if cell.fold == fold])
+            (
+                [cell for cell in self.training if cell.fold != fold],
+                [cell for cell in self.training if cell.fold == fold],
+            )
             for fold in range(3)
         ]
 
@@ -98,7 +101,8 @@ def test_training_stores_predictions_and_accuracy(spark, study, output_dir):
     assert_same_rows(training.train_arrest_model(spark, study.dir, output_dir), expected, CLOSE)
 
     cv_rmse = float(np.mean([rmse_and_r2(LinearProblem(rest).ridge(), fold)[0] for rest, fold in study.folds()]))
-    accuracy = (requests_in(study.training), requests_in(study.held_out), cv_rmse, *rmse_and_r2(study.fit, study.held_out))
+    sizes = requests_in(study.training), requests_in(study.held_out)
+    accuracy = (*sizes, cv_rmse, *rmse_and_r2(study.fit, study.held_out))
     assert_same_rows(spark.read.parquet(f"{output_dir}/results/accuracy"), [accuracy], CLOSE)
 
 
@@ -124,8 +128,8 @@ def test_errors_by_borough_and_year(spark, study):
     for _, cell in study.held_out_requests:
         groups[cell.key[1], cell.day.year].append(study.residual(cell))
     expected = [
-        (*key, len(errors), np.mean(errors), np.abs(errors).mean(), np.sqrt(np.square(errors).mean()), np.abs(errors).max())
-        for key, errors in groups.items()
+        (*key, len(errors), errors.mean(), abs(errors).mean(), np.sqrt((errors**2).mean()), abs(errors).max())
+        for key, errors in zip(groups, map(np.array, groups.values()))
     ]
     assert_same_rows(diagnostics.error_by_borough_and_year(spark, study.dir), expected, CLOSE)
 
@@ -172,7 +176,8 @@ def test_published_charts(spark, study):
         ("borough", charts_sql.BOROUGH_COUNTS),
     ]:
         table = sql(study.dir, query)
-        expected += [(chart, str(row[0]), table.columns[i], float(row[i])) for row in table.fetchall() for i in (-2, -1)]
+        for row in table.fetchall():
+            expected += [(chart, str(row[0]), table.columns[i], float(row[i])) for i in (-2, -1)]
     assert_same_rows(charts.publish_chart_tables(spark, study.dir), expected, CLOSE)
 
 
@@ -180,8 +185,10 @@ def test_all_stages_in_one_run(spark, source_dir):
     requests = [(row[1], row[4]) for row in brute_force.cleaned_request_files(source_dir)]
     arrests = [row[1:3] for row in brute_force.cleaned_arrest_files(source_dir)]
     train, test = (in_split(brute_force.cells_of(requests, arrests), split) for split in ("train", "test"))
-    sizes = (len(requests), len(arrests), sum(day is None for day, _ in requests), requests_in(train), requests_in(test))
-    assert_same_rows(run_all_stages(spark, source_dir), [sizes + rmse_and_r2(LinearProblem(train).ridge(), test)], CLOSE)
+    undated = sum(day is None for day, _ in requests)
+    sizes = (len(requests), len(arrests), undated, requests_in(train), requests_in(test))
+    accuracy = rmse_and_r2(LinearProblem(train).ridge(), test)
+    assert_same_rows(run_all_stages(spark, source_dir), [sizes + accuracy], CLOSE)
 
 
 def test_cross_validation_folds(spark, study):
@@ -334,9 +341,11 @@ def _days_in(split, count):
 def test_a_constant_label_becomes_the_intercept(spark, tmp_path):
     days = _days_in("train", 12) + _days_in("test", 2)
     requests = [made_up.request(key, day) for index, day in enumerate(days) for key in range(index + 1)]
-    source = made_up.write_source(tmp_path, service_requests=requests, arrests=[made_up.arrest(1, day) for day in days] * 3)
-    assert {row[0]: row[1] for row in training.ridge_coefficients(spark, source).collect() if row[1]} == {"intercept": 3}
-    assert_same_rows(training.model_metrics(spark, source), [("train", 78, 0.0, None, 0.0), ("test", 27, 0.0, None, 0.0)])
+    arrests = [made_up.arrest(1, day) for day in days] * 3
+    source = made_up.write_source(tmp_path, service_requests=requests, arrests=arrests)
+    assert training.ridge_coefficients(spark, source).where("coefficient <> 0").collect() == [("intercept", 3)]
+    metrics = [("train", 78, 0.0, None, 0.0), ("test", 27, 0.0, None, 0.0)]
+    assert_same_rows(training.model_metrics(spark, source), metrics)
     assert_same_rows(training.tune_arrest_model(spark, source), [(50, True, 0.001, 0.0, 0.0, 27, 0.0, None)])
     assert_same_rows(diagnostics.residual_trend(spark, source), [(27, None, None, None)])
     path = validation.elastic_net_path(spark, source).where("coefficient <> 0 or objective <> 0")
@@ -365,7 +374,8 @@ def test_a_constant_label_becomes_the_intercept(spark, tmp_path):
 def test_without_training_cells(spark, tmp_path, job, expected):
     requests = [made_up.request(1, *_days_in("test", 1))]
     file = made_up.stored("landing/page.csv", made_up.csv_body(["unique_key", "created_date", "borough"], requests))
-    assert_same_rows(job(spark, made_up.write_source(tmp_path, service_requests=requests, request_files=[file])), expected)
+    source = made_up.write_source(tmp_path, service_requests=requests, request_files=[file])
+    assert_same_rows(job(spark, source), expected)
 
 
 def test_without_training_cells_vectors_hold_only_the_numbers(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicpanel.functions import dates
 from civicpanel.operators import joins
+from civicpanel.operators.charts import request_weighted_sums
 from civicpanel.operators.paging import into_pages, with_row_offset
 from civicpanel.operators.quantiles import exact_quantiles
 from civicpanel.operators.sampling import number_copies, random_split, uniform_sample
@@ -72,7 +73,7 @@ def test_date_text_is_read_strictly(spark):
 
 
 def test_calendar_features(spark):
-    days = small_table(spark, [("2020-01-31",), ("2020-02-01",), ("2020-02-02",), ("2020-02-03",), (None,)], "day string")
+    days = small_table(spark, zip(["2020-01-31", "2020-02-01", "2020-02-02", "2020-02-03", None]), "day string")
     expected = [("Fri", 0.0, 2020, 1), ("Sat", 1.0, 2020, 2), ("Sun", 1.0, 2020, 2), ("Mon", 0.0, 2020, 2)]
     assert_same_rows(days.select(*dates.calendar_features(F.col("day")).values()), [*expected, (None, 0.0, None, None)])
 
@@ -90,7 +91,8 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, unmerged_tasks, ho
 
 
 def test_offsets_have_no_gaps_and_no_task_takes_a_whole_month(spark, unmerged_tasks):
-    rows = _skewed(spark).fillna(0).withColumns({"pull_year": F.lit(2015), "pull_month": (F.col("key") % 3).cast("int")})
+    month = (F.col("key") % 3).cast("int")
+    rows = _skewed(spark).fillna(0).withColumns({"pull_year": F.lit(2015), "pull_month": month})
     numbered = with_row_offset(rows, ["key"])
     months = [sorted(row.key for row in rows.where(F.col("pull_month") == month).collect()) for month in range(3)]
     expected = [(key, 2015, month, offset) for month, keys in enumerate(months) for offset, key in enumerate(keys)]
@@ -130,12 +132,27 @@ def test_draws_treat_copies_separately_and_ignore_partitioning(spark):
     assert_same_rows(random_split(shuffled, 0.7, 43), split)
 
 
+def test_discarding_high_draws_does_not_change_a_sample(spark):
+    nothing_discarded = uniform_sample(_skewed(spark), 50, 43, ["key"], row_count=0)
+    assert_same_rows(uniform_sample(_skewed(spark), 50, 43, ["key"]), nothing_discarded)
+
+
+def test_chart_sums_of_a_huge_cell_do_not_overflow(spark):
+    cell = small_table(spark, [(2015, 10**11, 10**10)], "complaint_year int, complaint_counts long, arrest_counts long")
+    assert_same_rows(request_weighted_sums(cell, "double"), [(2015, 10**11, 1e22, 1e21)])
+
+
 def test_exact_quantiles(spark):
     chance = random.Random(11)
-    groups = {f"{size} below {top}": [chance.randrange(top) for _ in range(size)] for size in (1, 2, 10, 999) for top in (1, 50, 10**14)}
+    groups = {
+        f"{size} below {top}": [chance.randrange(top) for _ in range(size)]
+        for size in (1, 2, 10, 999)
+        for top in (1, 50, 10**14)
+    }
     frequencies = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
     wanted = {"low": Fraction(1, 100), "median": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    result = exact_quantiles(small_table(spark, frequencies, "name string, value bigint, count bigint"), "name", "value", wanted)
+    table = small_table(spark, frequencies, "name string, value bigint, count bigint")
+    result = exact_quantiles(table, "name", "value", wanted)
     expected = [
         (name, *(sorted(values)[math.ceil(share * len(values)) - 1] for share in wanted.values()))
         for name, values in groups.items()
@@ -147,7 +164,8 @@ def test_block_product_covers_every_pair_once_when_blocks_are_small(spark, awkwa
     requests, arrests = both_cleaned(spark, awkward_dir)
     left = materialise(sparse_series(requests.withColumnRenamed("complaint_type", "category")))
     right = materialise(sparse_series(arrests.withColumnRenamed("pd_desc", "category")))
-    assert_same_rows(correlate_all(left, right, series_per_block=1), sql(awkward_dir, TYPE_OFFENCE_CORRELATION).fetchall())
+    expected = sql(awkward_dir, TYPE_OFFENCE_CORRELATION).fetchall()
+    assert_same_rows(correlate_all(left, right, series_per_block=1), expected)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -75,7 +75,9 @@ def test_a_delivery_stopped_while_committing_loses_nothing(
     assert data_files(output_dir) == files
 
 
-def test_counts_catch_up_on_a_stopped_delivery_before_the_next_one(spark, awkward_dir, tmp_path, output_dir, monkeypatch):
+def test_counts_catch_up_on_a_stopped_delivery_before_the_next_one(
+    spark, awkward_dir, tmp_path, output_dir, monkeypatch
+):
     tables = made_up.awkward_tables()
     updates = tables.pop("request_updates")
     first, second = (made_up.write_source(tmp_path / str(n), **tables, request_updates=updates[n::2]) for n in (0, 1))
@@ -210,7 +212,26 @@ def test_sealed_counts_wait_a_week_and_survive_a_stop(spark, tmp_path, output_di
         jobs.stream_sealed_daily_counts(spark, source, output_dir, batches=len(days))
     published = jobs.stream_sealed_daily_counts(spark, source, output_dir, batches=len(days))
     _assert_sealed(published, source)
-    assert_same_rows(published.drop("borough"), [("1900-01-01", 1), ("2015-03-01", 2), ("2015-03-08", 1), ("2015-03-09", 1)])
+    expected = [("1900-01-01", 1), ("2015-03-01", 2), ("2015-03-08", 1), ("2015-03-09", 1)]
+    assert_same_rows(published.drop("borough"), expected)
+
+
+def test_sealed_counts_carry_on_with_files_that_arrive_after_the_first_run(spark, tmp_path, output_dir):
+    def run_after(*readings):
+        arrests = [made_up.arrest(1, day, fetched=fetched) for day, fetched in readings]
+        source = made_up.add_part(tmp_path / "my 100% source", "arrests", arrests)
+        return jobs.stream_sealed_daily_counts(spark, source, output_dir, batches=1).drop("borough")
+
+    assert_same_rows(run_after(("02/01/2015", 0), ("03/01/2015", 1)), [("2015-02-01", 1)])
+    later = run_after(("03/01/2015", 1), ("02/01/2015", 2), ("04/01/2015", 3))
+    assert_same_rows(later, [("2015-02-01", 1), ("2015-03-01", 2)])
+
+
+@pytest.mark.parametrize("name", jobs.__all__)
+def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path, name):
+    for table in made_up.SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert getattr(jobs, name)(spark, str(tmp_path)).count() == 0
 
 
 def test_no_arrests_seal_nothing(spark, empty_dir):
