@@ -15,19 +15,19 @@ from civicpanel.domain import ARRESTS, REQUESTS
 from civicpanel.frames import stack
 from civicpanel.functions import statistics
 from civicpanel.operators.cells import COUNTS, events, side_totals, summed_counts
+from civicpanel.operators.distinct import count_keys
 from civicpanel.operators.joins import join_lookup
 
 CORRELATED_COLUMNS = ("complaint_weekend", "complaint_year", "complaint_month", "complaint_counts", "arrest_counts")
 
 
 def borough_chart(requests: DataFrame, arrests: DataFrame) -> DataFrame:
-    """Exact distinct requests and arrests of the borough values that both sides have.
+    """Exact distinct requests and arrests of the borough values that both sides have."""
 
-    The distinct step shuffles by key as well as borough, so the largest borough is spread out.
-    """
-    request_keys = requests.groupBy("borough").agg(F.count_distinct(REQUESTS.key).alias("complaint_counts"))
-    arrest_keys = arrests.groupBy("borough").agg(F.count_distinct(ARRESTS.key).alias("arrest_counts"))
-    return request_keys.join(arrest_keys, "borough")
+    def keys(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return count_keys(rows, ["borough"], key).select("borough", F.col("key_count").alias(name))
+
+    return keys(requests, REQUESTS.key, "complaint_counts").join(keys(arrests, ARRESTS.key, "arrest_counts"), "borough")
 
 
 def unmatched_boroughs(requests: DataFrame, arrests: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def unmatched_boroughs(requests: DataFrame, arrests: DataFrame) -> DataFrame:
     sides = rows.groupBy("borough").agg(*side_totals(F.lit(1)), F.count("*").alias("row_count"))
     one_sided = sides.where(F.least(*COUNTS) == 0).drop(*COUNTS)
     unmatched = join_lookup(rows, one_sided, ["borough"], frequency="row_count")
-    return unmatched.groupBy("borough", "dataset", "row_count").agg(F.count_distinct("record_key").alias("key_count"))
+    return count_keys(unmatched, ["borough", "dataset"], "record_key")
 
 
 def totals_by_year(cells: DataFrame) -> DataFrame:

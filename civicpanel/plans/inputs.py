@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpanel.domain import ARRESTS, REQUESTS, Dataset
+from civicpanel.functions.dates import parse_day
 from civicpanel.operators.cells import cell_counts, full_calendar, panel, with_split
-from civicpanel.operators.cleaning import clean
+from civicpanel.operators.cleaning import clean, clean_borough
 from civicpanel.operators.readings import latest_readings
 from civicpanel.sources.tables import read_readings
 
@@ -21,6 +22,12 @@ def both_cleaned(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
     return cleaned(spark, source_dir, REQUESTS), cleaned(spark, source_dir, ARRESTS)
 
 
+def located_keys(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
+    """A source's key, day and cleaned borough. The day is a ``date`` here, which is cheaper to shuffle than text."""
+    day = parse_day(dataset.date).alias("created_date")
+    return read_readings(spark, source_dir, dataset).select(dataset.key, day, clean_borough(dataset))
+
+
 def current_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request's latest reading, cleaned, with its ``fetched_at``."""
     return latest_readings(cleaned(spark, source_dir, REQUESTS, "fetched_at"), REQUESTS.key)

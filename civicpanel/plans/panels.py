@@ -12,9 +12,10 @@ from civicpanel.domain import BOROUGHS, CELL, Dataset
 from civicpanel.frames import per_dataset
 from civicpanel.functions.dates import year_of
 from civicpanel.functions.text import normalised_borough
-from civicpanel.operators.cells import COUNTS, cell_counts, events, panel, side_totals, summed_counts
+from civicpanel.operators.cells import COUNTS, cell_counts, panel, side_totals, summed_counts
+from civicpanel.operators.distinct import count_keys
 from civicpanel.operators.joins import join_lookup
-from civicpanel.plans.inputs import both_cleaned, calendar_cells, cleaned, counted_cells
+from civicpanel.plans.inputs import both_cleaned, calendar_cells, cleaned, counted_cells, located_keys
 from civicpanel.sources.tables import materialise
 
 __all__ = [
@@ -30,8 +31,8 @@ __all__ = [
 
 def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct keys of each source per day and borough; undated rows are a day of their own."""
-    groups = events(*both_cleaned(spark, source_dir)).groupBy("dataset", *CELL)
-    return groups.agg(F.count("*").alias("row_count"), F.count_distinct("record_key").alias("key_count"))
+    counts = per_dataset(lambda dataset: count_keys(located_keys(spark, source_dir, dataset), CELL, dataset.key))
+    return counts.withColumn("created_date", F.col("created_date").cast("string"))
 
 
 def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpanel.domain import REQUESTS
-from civicpanel.frames import stack
-from civicpanel.functions.dates import month_of, year_of
+from civicpanel.frames import per_dataset, stack
+from civicpanel.functions.dates import year_of
 from civicpanel.functions.statistics import distinct_sketch
 from civicpanel.operators.cells import dated, events, side_totals
-from civicpanel.plans.inputs import both_cleaned, cleaned
+from civicpanel.operators.distinct import roll_up_keys
+from civicpanel.plans.inputs import both_cleaned, cleaned, located_keys
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.tables import materialise, write_table
 
@@ -25,43 +26,25 @@ ROLLUP_LEVELS = {
 }
 
 
-def _dated_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = dated(events(*both_cleaned(spark, source_dir)))
-    return rows.withColumns({"event_year": year_of("created_date"), "event_month": month_of("created_date")})
-
-
 def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct requests and arrests by borough, year and month, with subtotals and their ratio.
 
-    Distinct counts do not add up, so a plain rollup would shuffle every key once per level. But
-    nearly all keys lie in a single borough and month, and those do add up: they are counted at the
-    finest level, and only the few others keep their identity through the levels.
+    A key whose readings lie in two groups counts in both, but once in their total.
     """
-    finest = ROLLUP_LEVELS["borough_month"]
-    placed = _dated_events(spark, source_dir).select("dataset", "record_key", *finest).distinct()
-    # A key has at most one row here per row of the result.
-    scattered = F.count("*").over(Window.partitionBy("dataset", "record_key")) > 1
-    groups = placed.withColumn("record_key", F.when(scattered, F.col("record_key"))).groupBy(placed.columns).count()
-
-    def group_at(level: str) -> Column:
-        columns = (F.when(F.lit(name in ROLLUP_LEVELS[level]), F.col(name)).alias(name) for name in finest)
-        return F.struct(F.lit(level).alias("level"), *columns)
-
-    added_up = F.sum(F.when(F.col("record_key").isNull(), F.col("count")).otherwise(0))
-    totals = (
-        groups.select("dataset", "record_key", "count", F.inline(F.array(*map(group_at, ROLLUP_LEVELS))))
-        .groupBy("level", *finest, "dataset")
-        .agg((added_up + F.count_distinct("record_key")).alias("keys"))
-        .groupBy("level", *finest)
-        .agg(*side_totals("keys"))
-    )
+
+    def rolled_up(dataset: Dataset) -> DataFrame:
+        calendar = {"event_year": F.year("created_date"), "event_month": F.month("created_date")}
+        rows = dated(located_keys(spark, source_dir, dataset)).withColumns(calendar)
+        return roll_up_keys(rows, ROLLUP_LEVELS, dataset.key)
+
+    totals = per_dataset(rolled_up).groupBy("level", *ROLLUP_LEVELS["borough_month"]).agg(*side_totals("key_count"))
     return totals.withColumn("arrests_per_request", F.try_divide("arrest_counts", "complaint_counts"))
 
 
 def top_categories(spark: SparkSession, source_dir: str, *, top: int = 10) -> DataFrame:
     """The most common complaint types and offences of each borough and year, with their shares."""
     group = ["dataset", "borough", "event_year"]
-    rows = _dated_events(spark, source_dir)
+    rows = dated(events(*both_cleaned(spark, source_dir))).withColumn("event_year", year_of("created_date"))
     counts = materialise(rows.groupBy(*group, "category").agg(F.count("*").alias("row_count")))
     totals = counts.groupBy(group).agg(F.sum("row_count").alias("total"))
     # With nothing else in the window, each task passes on only its own leaders of a group.

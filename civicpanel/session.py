@@ -23,8 +23,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sketches are kept for a few thousand groups; past this many, a task sorts its rows instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

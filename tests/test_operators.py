@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from civicpanel.functions import dates
 from civicpanel.operators import joins
 from civicpanel.operators.charts import request_weighted_sums
+from civicpanel.operators.distinct import count_keys
 from civicpanel.operators.paging import into_pages, with_row_offset
 from civicpanel.operators.quantiles import exact_quantiles
 from civicpanel.operators.sampling import number_copies, random_split, uniform_sample
@@ -142,6 +143,12 @@ def test_chart_sums_of_a_huge_cell_do_not_overflow(spark):
     assert_same_rows(request_weighted_sums(cell, "double"), [(2015, 10**11, 1e22, 1e21)])
 
 
+def test_keys_are_counted_exactly_across_signs_and_runs(spark):
+    groups = {"dense": [*range(-130, 130)] * 2, "extreme": [-(2**63), 2**63 - 1, 63, -1, None], "keyless": [None]}
+    rows = small_table(spark, [(name, key) for name, keys in groups.items() for key in keys], "name string, key bigint")
+    assert_same_rows(count_keys(rows, ["name"], "key"), [("dense", 520, 260), ("extreme", 5, 4), ("keyless", 1, 0)])
+
+
 def test_exact_quantiles(spark):
     chance = random.Random(11)
     groups = {
