@@ -63,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("source_dir", help="folder of the input tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:

@@ -41,17 +41,26 @@ CHARTS = ("yearly", "borough", "correlation", "residual")
 
 
 def borough_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct requests and distinct arrests of each borough that both sources have, for the bar chart."""
+    """Distinct requests and distinct arrests of each borough that both sources have, for the bar chart.
+
+    Undated rows count too. A key whose readings name two boroughs counts in each.
+    """
     return borough_chart(*both_cleaned(spark, source_dir))
 
 
 def borough_counts_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The borough values that the bar chart drops because only one source has them."""
+    """The borough values that the bar chart drops because only one source has them.
+
+    One row per value, with the ``dataset`` that has it, its rows and its distinct keys.
+    """
     return unmatched_boroughs(*both_cleaned(spark, source_dir))
 
 
 def yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly totals of the panel's requests and arrests, each day and borough counted once."""
+    """Yearly totals of the panel's requests and arrests, each day and borough counted once.
+
+    Arrests in cells without requests are not in the panel; ``join_coverage`` shows how many those are.
+    """
     return totals_by_year(panel(counted_cells(spark, source_dir)))
 
 
@@ -64,7 +73,11 @@ def yearly_sums_row_grain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlations of weekend flag, year, month and both counts over held-out requests, for the heat map."""
+    """Correlations of weekend flag, year, month and both counts over held-out requests, for the heat map.
+
+    One row per ordered pair of the five columns. Pearson's ``r`` is 1 on the diagonal, and elsewhere
+    null if either column is constant.
+    """
     return correlations(held_out_cells(split_panel(spark, source_dir)))
 
 

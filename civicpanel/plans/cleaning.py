@@ -40,17 +40,30 @@ def clean_arrests(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def clean_request_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean all landed request CSV files, each by its own header, into ``raw/cleaned_service_data``."""
+    """Clean all landed request CSV files, each by its own header, into ``raw/cleaned_service_data``.
+
+    One row per record of any file whose path contains ``landing``. A garbled key becomes null, and
+    fields that a record lacks are treated as null. The table replaces an earlier one.
+    """
     return _store(clean_files(read_store(spark, source_dir, REQUESTS), REQUESTS), REQUESTS, output_dir)
 
 
 def clean_arrest_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean all arrest CSV files, each by its own header, into ``raw/cleaned_arrest_data``."""
+    """Clean all arrest CSV files, each by its own header, into ``raw/cleaned_arrest_data``.
+
+    One row per record of any ``.csv`` file in the store. The date becomes ``created_date`` and the
+    borough code a ``borough`` name, so that arrests can be matched with requests. The table replaces an
+    earlier one.
+    """
     return _store(clean_files(read_store(spark, source_dir, ARRESTS), ARRESTS), ARRESTS, output_dir)
 
 
 def dedupe_arrests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep only the newest reading of each arrest, so that overlapping pages do not inflate counts."""
+    """Keep only the newest reading of each arrest, so that overlapping pages do not inflate counts.
+
+    The newest reading wins whole, nulls included, and ``dropped_rows`` counts the key's other rows. The
+    result replaces ``raw/latest_arrests``.
+    """
     readings = cleaned(spark, source_dir, ARRESTS, "fetched_at")
     latest = latest_readings(readings, ARRESTS.key, (F.count("*") - 1).alias("dropped_rows"))
     return write_table(latest, f"{output_folder(spark, output_dir)}/raw/latest_arrests")

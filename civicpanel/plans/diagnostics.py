@@ -30,18 +30,30 @@ def _scored_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def residuals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The residual of every held-out request, from the predictions stored in ``output_dir``."""
+    """The residual of every held-out request, from the predictions stored in ``output_dir``.
+
+    If no training run has left predictions there, the standard model is fitted and they are stored
+    first.
+    """
     predictions = _stored(spark, source_dir, output_dir)
     return predictions.select(REQUESTS.key, *CELL, "arrest_counts", "prediction", residual().alias("residual"))
 
 
 def residual_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The line of actual arrests on residuals that the residual plot draws, from the stored predictions."""
+    """The line of actual arrests on residuals that the residual plot draws, from the stored predictions.
+
+    One row: the least-squares ``slope`` and ``intercept`` over all held-out requests, and the line's
+    ``r2``.
+    """
     return trend_of_residuals(predicted_cells(_stored(spark, source_dir, output_dir)))
 
 
 def residual_bins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The residual scatter plot as counts per arrest count and whole residual, small at any scale."""
+    """The residual scatter plot as counts per arrest count and whole residual, small at any scale.
+
+    ``residual_bin`` is the residual rounded down. ``row_count`` is the bin's held-out requests and
+    ``cell_count`` the cells they lie in.
+    """
     bins = _scored_cells(spark, source_dir).groupBy("arrest_counts", F.floor(residual()).alias("residual_bin"))
     return bins.agg(F.sum(WEIGHT).alias("row_count"), F.count("*").alias("cell_count"))
 
@@ -60,7 +72,11 @@ def residual_plot_sample(spark: SparkSession, source_dir: str, *, size: int = 2_
 
 
 def error_by_borough_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where the model is biased or weak: its held-out errors by borough and year."""
+    """Where the model is biased or weak: its held-out errors by borough and year.
+
+    A positive ``mean_residual`` means that too few arrests are predicted. ``mae``, ``rmse`` and
+    ``largest_error`` give the size of the errors. Every request counts once.
+    """
     weight, size = F.col(WEIGHT), F.abs(residual())
     groups = _scored_cells(spark, source_dir).groupBy("borough", "complaint_year")
     return groups.agg(

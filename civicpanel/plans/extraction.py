@@ -41,7 +41,11 @@ def _dated_readings(spark: SparkSession, source_dir: str, dataset: Dataset) -> D
 
 
 def month_counts(spark: SparkSession, source_dir: str, *, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Plan the extraction: rows and pages of each source for every month, empty months included."""
+    """Plan the extraction: rows and pages of each source for every month, empty months included.
+
+    One row per month of the study period. Undated rows and other years count nowhere. A month needs its
+    rows divided by ``page_rows``, rounded up, so an empty month needs no page.
+    """
     rows = per_dataset(lambda dataset: _dated_readings(spark, source_dir, dataset).select(MONTH))
     requests, arrests = (F.count_if(F.col("dataset") == dataset.name) for dataset in (REQUESTS, ARRESTS))
     months = stack(rows, study_months(spark, *MONTH)).groupBy(MONTH)
@@ -79,7 +83,11 @@ def month_extract(spark: SparkSession, source_dir: str, year: int = FIRST_YEAR,
 
 
 def month_page_positions(spark: SparkSession, source_dir: str, *, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Every request's stable offset and page within its month, so that pages neither overlap nor skip."""
+    """Every request's stable offset and page within its month, so that pages neither overlap nor skip.
+
+    Requests of the study period are ordered by key and then by ``fetched_at``. ``row_offset`` counts
+    from 0 and ``page_no`` from 1; copies of a row take consecutive places.
+    """
     order = [REQUESTS.key, "fetched_at"]
     placed = with_row_offset(_dated_readings(spark, source_dir, REQUESTS).select(*MONTH, *order), order)
     return placed.select(*MONTH, "row_offset", page_of(F.col("row_offset"), page_rows).alias("page_no"), *order)
@@ -94,7 +102,10 @@ def month_page(
     *,
     page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
-    """One offset-and-limit page of a month's raw requests, to fetch a lost page again."""
+    """One offset-and-limit page of a month's raw requests, to fetch a lost page again.
+
+    The page is the one that :func:`month_page_positions` assigns.
+    """
     requests = _requests_of_month(spark, source_dir, year, month).select(*EXTRACTED_COLUMNS, "fetched_at")
     placed = with_row_offset(with_pull_month(requests, REQUESTS), [REQUESTS.key, "fetched_at"])
     return placed.where(page_of(F.col("row_offset"), page_rows) == page_no).select("row_offset", *EXTRACTED_COLUMNS)

@@ -24,14 +24,22 @@ __all__ = ["train_test_split", "random_request_split", "category_index", "featur
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A reproducible 70/30 split and three folds that keep all requests of a day and borough together."""
+    """A reproducible 70/30 split and three folds that keep all requests of a day and borough together.
+
+    One row per cell with requests. ``split`` is ``train`` or ``test``; ``fold`` is 0, 1 or 2 for
+    training cells and null for the others. Both follow from the cell's day and borough alone.
+    """
     return with_split(request_counts(cleaned(spark, source_dir, REQUESTS)))
 
 
 def random_request_split(
     spark: SparkSession, source_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Split single requests at random; ``cell_leaks`` shows where that puts a cell on both sides."""
+    """Split single requests at random; ``cell_leaks`` shows where that puts a cell on both sides.
+
+    One row per request. Label and features are the same throughout a cell, so a model tested on a
+    leaking cell has already seen the answer. The models use :func:`train_test_split` for that reason.
+    """
     requests = cleaned(spark, source_dir, REQUESTS).select(REQUESTS.key, *CELL)
     rows = materialise(random_split(requests, train_share, seed))
     sides = rows.groupBy(CELL).agg(F.count("*").alias("rows"), F.count_if(F.col("split") == "train").alias("training"))
@@ -41,7 +49,10 @@ def random_request_split(
 
 
 def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The model's numbering of boroughs and weekdays: by falling training requests, ties by name."""
+    """The model's numbering of boroughs and weekdays: by falling training requests, ties by name.
+
+    One row per column and value that occurs in a training cell. The most frequent value is number 0.
+    """
     training = with_calendar(training_cells(train_test_split(spark, source_dir)))
     rows = [
         (CATEGORIES[predictor], category, row_count, index)
@@ -52,7 +63,12 @@ def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each cell's one-hot feature vector in long form: one row per slot that is not 0."""
+    """Each cell's one-hot feature vector in long form: one row per slot that is not 0.
+
+    The features are the request count, the weekend flag and an indicator, named like ``borough=QUEENS``
+    or ``month=7``, for every borough, weekday, year and month of the training cells. Other values set
+    none.
+    """
     cells = materialise(with_calendar(train_test_split(spark, source_dir)))
     encoder = fit_encoder(training_cells(cells))
     # Spark ML stores a vector densely only when it is mostly filled, so this is linear in the result.

@@ -36,7 +36,11 @@ OPTIONAL_COLUMNS = ["intake_channel"]
 
 
 def landing_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Files and bytes of both stores by year, inside and outside the landing folder."""
+    """Files and bytes of both stores by year, inside and outside the landing folder.
+
+    ``file_year`` comes from the file's name and is null if the name has none. ``blank_files`` hold
+    nothing but line feeds. Folder markers are not counted.
+    """
 
     def objects(dataset: Dataset) -> DataFrame:
         files = read_store(spark, source_dir, dataset).where(~F.col("file_path").endswith("/"))
@@ -60,7 +64,8 @@ def landing_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_page_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pages missing from each month of the landing folders, and where a download must resume.
 
-    Only file names are read.
+    One row per store and month of the study period. ``missing_pages`` are the gaps below ``last_page``,
+    and ``resume_page`` is the first page without a file. Only file names are read.
     """
 
     def pages(dataset: Dataset) -> DataFrame:
@@ -83,7 +88,11 @@ def landing_page_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The CSV headers that occur in each store, and the columns needed for cleaning that they lack."""
+    """The CSV headers that occur in each store, and the columns needed for cleaning that they lack.
+
+    One row per store and first line of a CSV file, with its number of files and an example,
+    ``first_path``. ``is_usual`` marks the store's most common header.
+    """
 
     def headers(dataset: Dataset) -> DataFrame:
         files = read_store(spark, source_dir, dataset).where(is_csv())
@@ -104,12 +113,21 @@ def landing_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_request_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly profile of the request files: rows, keys, date range and missing values of six columns."""
+    """Yearly profile of the request files: rows, keys, date range and missing values of six columns.
+
+    One row per year and column. The year is that in the file's name, whatever its records' dates. A
+    field is missing if it is empty, cut off or not in the file's header. ``key_count`` is the records
+    that have a key.
+    """
     return request_profile(read_store(spark, source_dir, REQUESTS))
 
 
 def profile_arrest_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly profile of the arrest files, over whatever columns they have except the unused ones."""
+    """Yearly profile of the arrest files, over whatever columns they have except the unused ones.
+
+    One row per year and column, as in :func:`profile_request_files`. A column that only some of a
+    year's files have is missing in the records of the others.
+    """
     return arrest_profile(read_store(spark, source_dir, ARRESTS))
 
 

@@ -30,18 +30,30 @@ __all__ = [
 
 
 def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and distinct keys of each source per day and borough; undated rows are a day of their own."""
+    """Rows and distinct keys of each source per day and borough; undated rows are a day of their own.
+
+    One row per ``dataset`` and cell. A ``row_count`` above ``key_count`` shows records that were read
+    twice.
+    """
     counts = per_dataset(lambda dataset: count_keys(located_keys(spark, source_dir, dataset), CELL, dataset.key))
     return counts.withColumn("created_date", F.col("created_date").cast("string"))
 
 
 def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The modelling panel: each day and borough with requests, with both counts and calendar features."""
+    """The modelling panel: each day and borough with requests, with both counts and calendar features.
+
+    ``complaint_counts`` is the cell's requests and ``arrest_counts`` its arrests, 0 if there are none.
+    Undated rows and cells with arrests only are left out.
+    """
     return panel(counted_cells(spark, source_dir))
 
 
 def full_calendar_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gap-free daily series of requests and arrests for the five boroughs, with quiet days as zeros."""
+    """Gap-free daily series of requests and arrests for the five boroughs, with quiet days as zeros.
+
+    One row for every day of the study period in each borough. Rows of other years or with any other
+    borough value count nowhere.
+    """
     return calendar_cells(spark, source_dir)
 
 
@@ -101,7 +113,11 @@ def _total(count: Column, condition: Column) -> Column:
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """By year and borough, the requests that get no arrest count and the arrests that the model never sees."""
+    """By year and borough, the requests that get no arrest count and the arrests that the model never sees.
+
+    Cells are counted as matched, request-only or arrest-only. ``unlabelled_requests`` lie in
+    request-only cells and ``lost_arrests`` in arrest-only ones.
+    """
     requests, arrests = (F.col(name) for name in COUNTS)
     groups = counted_cells(spark, source_dir).groupBy(year_of("created_date").alias("event_year"), "borough")
     return groups.agg(

@@ -69,7 +69,11 @@ def yearly_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_text_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How each date column is written, how much of it is unreadable and what range the rest covers."""
+    """How each date column is written, how much of it is unreadable and what range the rest covers.
+
+    One row per column and ``form``: ``iso``, ``slashed``, ``unreadable`` or ``missing`` (null).
+    ``outside_span`` counts the readable values that lie outside the study period.
+    """
 
     def texts(dataset: Dataset) -> DataFrame:
         return read_readings(spark, source_dir, dataset).unpivot([], dataset.date_columns, "column_name", "text")
@@ -140,7 +144,11 @@ def repeated_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrival_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many days after their date records first arrive, to know when a day's counts can be trusted."""
+    """How many days after their date records first arrive, to know when a day's counts can be trusted.
+
+    Each key counts once, by its first reading, unless that is undated. One row per source and delay;
+    ``arrived_share`` is the share of keys that had arrived by then.
+    """
 
     def first_delays(dataset: Dataset) -> DataFrame:
         delay = F.datediff(F.col("fetched_at").cast("date"), parse_day(dataset.date))
@@ -155,7 +163,12 @@ def arrival_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct values of the profiled request columns per year. Only sketches are shuffled."""
+    """Estimated distinct values of the profiled request columns per year. Only sketches are shuffled.
+
+    One row per column and year of the request's date; undated requests have a null year.
+    ``value_count`` is exact and ``approx_distinct`` has a standard error of about 0.6%. Neither counts
+    nulls.
+    """
     requests = read_readings(spark, source_dir, REQUESTS)
     described = [
         F.struct(

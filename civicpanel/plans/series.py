@@ -26,7 +26,8 @@ def _by_day() -> WindowSpec:
 def complaint_type_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which complaint types rise and fall with a borough's daily arrests.
 
-    Only the days on which a type occurs are visited; the others add nothing to the sums.
+    One row per borough and type, with Pearson's ``r`` over all days; it is null if either series is
+    constant. Only the ``active_days`` on which a type occurs are visited: the others add nothing to the sums.
     """
     requests, arrests = both_cleaned(spark, source_dir)
     daily_arrests = category_counts(arrests).withColumnRenamed("count", "y")
@@ -56,7 +57,11 @@ def complaint_type_correlation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def type_offence_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The correlation of every complaint type with every offence across days and boroughs."""
+    """The correlation of every complaint type with every offence across days and boroughs.
+
+    One row per pair, even if the two never meet; ``shared_cells`` counts the cells that have both.
+    ``r`` is taken over all cells of the study and is null if either count is constant.
+    """
 
     def series(rows: DataFrame, category: str) -> DataFrame:
         return materialise(sparse_series(rows.withColumnRenamed(category, "category")))
@@ -69,7 +74,8 @@ def type_offence_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 def lagged_correlation(spark: SparkSession, source_dir: str, *, max_lag: int = 7) -> DataFrame:
     """Whether requests lead or follow arrests: Pearson and Spearman correlation at each shift.
 
-    A day's requests are paired with the arrests ``lag_days`` later.
+    One row per borough and shift. A day's requests are paired with the arrests ``lag_days`` later, so a
+    peak at a positive shift means that requests come first.
     """
     shifted = [
         F.struct(F.lit(lag).alias("lag_days"), F.lead("arrest_counts", lag).over(_by_day()).alias("y"))
@@ -96,6 +102,8 @@ def rolling_daily_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each borough's counts smoothed over the past 7 and 28 days, and surges against the recent past.
 
     ``request_surge`` is the day's requests over the mean of the 28 days before it.
+    At the start of the study period the means cover only the days that there are. Later days never
+    affect a row.
     """
     means = {
         f"{side}_mean_{days}": F.avg(count).over(_by_day().rowsBetween(1 - days, 0))

@@ -151,13 +151,21 @@ def standard_model(spark: SparkSession, source_dir: str) -> ArrestModel:
 
 
 def ridge_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The intercept and coefficients of the standard ridge regression, in original units."""
+    """The intercept and coefficients of the standard ridge regression, in original units.
+
+    One row per feature and one named ``intercept``. The coefficient of ``complaint_counts`` is the
+    study's answer: how many more arrests go with one more request, for a given borough and calendar.
+    """
     coefficients = standard_model(spark, source_dir).coefficients()
     return small_table(spark, coefficients.items(), "feature string, coefficient double")
 
 
 def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RMSE and R-squared on training and held-out requests, beside always predicting the training mean."""
+    """RMSE and R-squared on training and held-out requests, beside always predicting the training mean.
+
+    One row per split. ``r2`` is measured against that split's own mean, so it can be negative; it is
+    null if the split's arrests do not vary.
+    """
     cells = model_cells(*both_cleaned(spark, source_dir))
     training, label, weight = training_cells(cells), F.col(LABEL), F.col(WEIGHT)
     baseline = training.agg(statistics.mean(label, weight)).scalar()

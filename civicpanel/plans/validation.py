@@ -59,7 +59,11 @@ def _training_sweep(spark: SparkSession, source_dir: str) -> Sweep:
 
 
 def cross_validation_folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three-fold cross-validation of the standard model, fold by fold."""
+    """Three-fold cross-validation of the standard model, fold by fold.
+
+    Each fold is predicted by a fit on the other two, and ``rmse`` counts each of its requests once.
+    ``mean_rmse`` is the plain mean over the folds. Held-out cells play no part.
+    """
     folds = cross_validate(_training_sweep(spark, source_dir))[STANDARD]
     rows = [(number, fold.train_rows, fold.test_rows, fold.rmse, mean_rmse(folds)) for number, fold in enumerate(folds)]
     schema = "fold int, train_rows bigint, validation_rows bigint, rmse double, mean_rmse double"
@@ -67,14 +71,22 @@ def cross_validation_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def grid_search_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-validated RMSE of all 50 combinations of intercept, penalty and lasso/ridge mix."""
+    """Cross-validated RMSE of all 50 combinations of intercept, penalty and lasso/ridge mix.
+
+    One row per setting, named as in Spark ML's ``LinearRegression``. ``mean_rmse`` is null if a fold is
+    empty.
+    """
     rows = [(*setting, rmse) for setting, rmse in grid_scores(_training_sweep(spark, source_dir)).items()]
     schema = "fit_intercept boolean, reg_param double, elastic_net_param double, mean_rmse double"
     return small_table(spark, rows, schema)
 
 
 def elastic_net_path(spark: SparkSession, source_dir: str, *, mix: float = 0.5) -> DataFrame:
-    """The coefficients as the penalty grows, to see which predictors of arrests survive."""
+    """The coefficients as the penalty grows, to see which predictors of arrests survive.
+
+    One row per penalty and feature; a feature that has dropped out stays, with 0. ``mix`` runs from
+    ridge (0) to lasso (1). ``objective`` is the penalised training loss that the fit reached.
+    """
     settings = [Setting(True, penalty, mix) for penalty in PENALTIES]
     fits = _training_sweep(spark, source_dir).run(TRAINING, HELD_OUT, settings)
     rows = [
@@ -86,7 +98,11 @@ def elastic_net_path(spark: SparkSession, source_dir: str, *, mix: float = 0.5)
 
 
 def feature_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refit without each predictor in turn, to learn what request volume adds to borough and calendar."""
+    """Refit without each predictor in turn, to learn what request volume adds to borough and calendar.
+
+    One row per ``dropped`` predictor, and ``none`` for the full model. Each fit is judged on the
+    held-out requests. Cells keep their weights when the request count is dropped as a feature.
+    """
     sweep = sweep_by_fold(split_panel(spark, source_dir))
     rows = []
     for dropped, left_out in ABLATIONS.items():

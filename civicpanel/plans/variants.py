@@ -107,7 +107,11 @@ def bootstrap_slope_interval(
 
 
 def complaint_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The standard model with one count per complaint type, to see which kinds of request go with arrests."""
+    """The standard model with one count per complaint type, to see which kinds of request go with arrests.
+
+    The request count is replaced by features named like ``type=Noise``, one for every type among the
+    training requests, however rare. One row per feature and one named ``intercept``.
+    """
     requests, arrests = both_cleaned(spark, source_dir)
     type_counts = materialise(training_cells(with_split(dated(requests.groupBy(*CELL, "complaint_type").count()))))
     vectors, types = type_vectors(type_counts)
@@ -121,7 +125,11 @@ def complaint_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def poisson_arrest_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A count regression of daily arrests on the gap-free calendar, whose predictions are never negative."""
+    """A count regression of daily arrests on the gap-free calendar, whose predictions are never negative.
+
+    One row per cell of the calendar. The log of ``expected_arrests`` is linear in ``ln(1 + requests)``,
+    borough, weekday, year and month, fitted on the training cells without weights.
+    """
     cells = materialise(with_split(calendar_cells(spark, source_dir)))
     fitted = with_linear_predictor(cells, "arrest_counts", "poisson")
     return fitted.select(*CELL, "split", "arrest_counts", F.exp("link").alias("expected_arrests"))

@@ -42,7 +42,11 @@ def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, source_dir: str, *, top: int = 10) -> DataFrame:
-    """The most common complaint types and offences of each borough and year, with their shares."""
+    """The most common complaint types and offences of each borough and year, with their shares.
+
+    ``place`` counts from 1, and ties go by name. ``share`` is of all the group's rows, not only of the
+    leaders'.
+    """
     group = ["dataset", "borough", "event_year"]
     rows = dated(events(*both_cleaned(spark, source_dir))).withColumn("event_year", year_of("created_date"))
     counts = materialise(rows.groupBy(*group, "category").agg(F.count("*").alias("row_count")))

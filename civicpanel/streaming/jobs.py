@@ -1,4 +1,8 @@
-"""The streaming jobs. Each takes in what has arrived, over several batches, and returns its stored table."""
+"""The streaming jobs. Each takes in what has arrived, in about ``batches`` steps, and returns its stored table.
+
+A job keeps its table and checkpoint under ``streams/`` in ``output_dir``. Run again with the same
+folder, it takes in only the files that are new, and after a stop it neither loses nor doubles a row.
+"""
 
 from __future__ import annotations
 
@@ -75,7 +79,10 @@ def _running_counts(spark: SparkSession, source_dir: str, home: str, batches: in
 def stream_clean_request_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Clean request files as they land, appending each file's records exactly once, however late it comes."""
+    """Clean request files as they land, appending each file's records exactly once, however late it comes.
+
+    Once all files have arrived, the table holds what ``clean_request_files`` writes.
+    """
     home = _home(spark, output_dir, "cleaned_requests")
     requests = clean_files(stream_store(spark, source_dir, REQUESTS, f"{home}/inbox", batches), REQUESTS)
     drain(sinks.append_to(requests, f"{home}/table"))
@@ -85,7 +92,11 @@ def stream_clean_request_files(
 def stream_yearly_profile(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the yearly profile of arrests current as records arrive, by each record's own year."""
+    """Keep the yearly profile of arrests current as records arrive, by each record's own year.
+
+    One row per year, null for undated records, with its rows, its date range and the nulls in the
+    columns that cleaning reads. The stored profile is replaced after each batch.
+    """
     home = _home(spark, output_dir, "arrest_profile")
     profile = sinks.running_profile(_readings(spark, source_dir, home, batches, ARRESTS))
     drain_aggregation(spark, sinks.replace_whole(profile, f"{home}/table"))
@@ -95,7 +106,11 @@ def stream_yearly_profile(
 def stream_daily_panel(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep request and arrest counts per day and borough current from two streams. No row is too late."""
+    """Keep request and arrest counts per day and borough current from two streams. No row is too late.
+
+    One row per cell with a record on either side. The two streams are counted together rather than
+    joined, so neither waits for the other. Each batch stores only the cells that it changed.
+    """
     home = _home(spark, output_dir, "daily_panel")
     table = PartitionedTable(f"{home}/table", BY_YEAR, small_table(spark, [], _COUNTED_CELLS))
     drain_aggregation(spark, sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table))
@@ -105,7 +120,11 @@ def stream_daily_panel(
 def stream_distinct_arrests(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Append arriving arrests to a cleaned table, leaving out those that overlapping pages deliver again."""
+    """Append arriving arrests to a cleaned table, leaving out those that overlapping pages deliver again.
+
+    A row is a repeat if all four cleaned columns equal those of an earlier one, however long ago. An
+    arrest whose readings differ keeps one row for each variant.
+    """
     home = _home(spark, output_dir, "distinct_arrests")
     arrests = clean(_readings(spark, source_dir, home, batches, ARRESTS), ARRESTS)
     drain(sinks.append_unseen(arrests, f"{home}/table", ARRESTS.key))
@@ -115,7 +134,11 @@ def stream_distinct_arrests(
 def stream_request_upserts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each request's current state in a stored table while updates stream in out of order."""
+    """Keep each request's current state in a stored table while updates stream in out of order.
+
+    The table starts with the latest extracted reading of each key. An update replaces the whole row
+    unless it was fetched earlier than the stored one, so the order of arrival does not matter.
+    """
     home = _home(spark, output_dir, "current_requests")
     table = PartitionedTable(f"{home}/table", BY_KEY, current_requests(spark, source_dir))
     updates = _readings(spark, source_dir, home, batches, REQUESTS, REQUEST_UPDATES)

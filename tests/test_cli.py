@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from civicpanel import cli
@@ -12,6 +14,11 @@ def test_help_lists_every_job(capsys):
     assert set(cli.JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.JOBS if f"`{name}`" not in readme] == []
+
+
 def test_options_reach_the_job(spark, tmp_path, output_dir, capsys):
     requests = [made_up.request(111, "03/01/2015"), made_up.request(222, "04/01/2015")]
     source = made_up.write_source(tmp_path / "source", service_requests=requests)

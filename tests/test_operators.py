@@ -133,6 +133,34 @@ def test_draws_treat_copies_separately_and_ignore_partitioning(spark):
     assert_same_rows(random_split(shuffled, 0.7, 43), split)
 
 
+def _collect_losing_shuffles(rows):
+    """Collect the rows in two halves. In between, Spark forgets all shuffle output, as if executors were lost."""
+    context, tasks, collected = rows.sparkSession.sparkContext, rows.rdd, []
+    for half in (0, 1):
+        collected += context.runJob(tasks, list, list(range(half, tasks.getNumPartitions(), 2)))
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return collected
+
+
+def _salted_join(rows):
+    return joins.join_lookup(rows, rows.groupBy("key").count(), ["key"], frequency="count", broadcast_bytes=0)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        _salted_join,
+        lambda rows: random_split(rows, 0.7, 43),
+        lambda rows: into_pages(rows, ["key"], {201501: 30_000}, page_rows=100),
+    ],
+    ids=["salted join", "random split", "pages"],
+)
+def test_tasks_that_run_again_neither_lose_nor_double_rows(spark, unmerged_tasks, operator):
+    rows = _skewed(spark).withColumns({"pull_year": F.lit(2015), "pull_month": F.lit(1)})
+    assert_same_rows(_collect_losing_shuffles(operator(rows)), operator(rows))
+
+
 def test_discarding_high_draws_does_not_change_a_sample(spark):
     nothing_discarded = uniform_sample(_skewed(spark), 50, 43, ["key"], row_count=0)
     assert_same_rows(uniform_sample(_skewed(spark), 50, 43, ["key"]), nothing_discarded)
