@@ -162,9 +162,10 @@ def land_source_responses(spark: SparkSession, source_dir: str, output_dir: str
     """Land the records of the source's JSON responses as CSV, each page once, and read them back.
 
     Of several responses to a page the latest usable one is taken. Failures, cut-off bodies and
-    responses of unknown runs give nothing. A rerun replaces ``landing/responses``.
+    responses of unknown runs give nothing. The files go to ``request_files/responses/landing``, by year
+    and month, where the jobs that read file stores find them. A rerun replaces them.
     """
-    folder = f"{output_folder(spark, output_dir)}/landing/responses"
+    folder = f"{output_folder(spark, output_dir)}/{REQUESTS.store}/responses/landing"
     pages = taken_pages(read_responses(spark, source_dir, REQUESTS.columns))
     dated_pages = pages.join(read_runs(spark, source_dir).select("run_id", *MONTH), "run_id")
     records = dated_pages.select("*", F.posexplode("records").alias("index", "record")).select(

@@ -180,13 +180,18 @@ def score_requests(model: ArrestModel, requests: DataFrame) -> DataFrame:
     return scored.select(*CELL, "complaint_counts", "prediction", "unseen_values")
 
 
-def score_with_saved_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the fitted model to ``models/arrests``, load it and predict arrests for newly landed requests.
+def score_with_saved_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Load a saved model and predict the arrests of each day and borough among newly landed requests.
 
-    ``unseen_values`` counts the cell's categories that training never saw; they add nothing.
+    Without a ``model_dir``, the standard model is first fitted and saved to ``models/arrests``. The
+    predictions replace ``results/landed_predictions``. ``unseen_values`` counts the cell's categories
+    that training never saw; they add nothing.
     """
     output = output_folder(spark, output_dir)
-    standard_model(spark, source_dir).save(f"{output}/{MODEL}")
+    if model_dir is None:
+        model_dir = f"{output}/{MODEL}"
+        standard_model(spark, source_dir).save(model_dir)
     landed = clean_files(read_store(spark, source_dir, REQUESTS), REQUESTS)
-    scores = score_requests(ArrestModel.load(f"{output}/{MODEL}"), landed)
-    return write_table(scores, f"{output}/results/landed_predictions")
+    return write_table(score_requests(ArrestModel.load(model_dir), landed), f"{output}/results/landed_predictions")

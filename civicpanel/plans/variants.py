@@ -113,7 +113,8 @@ def complaint_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
     training requests, however rare. One row per feature and one named ``intercept``.
     """
     requests, arrests = both_cleaned(spark, source_dir)
-    type_counts = materialise(training_cells(with_split(dated(requests.groupBy(*CELL, "complaint_type").count()))))
+    by_type = with_split(dated(requests.groupBy(*CELL, "complaint_type").count()))
+    type_counts = materialise(training_cells(by_type).drop("split", "fold"))
     vectors, types = type_vectors(type_counts)
     coefficients = {}
     if types:

@@ -17,8 +17,12 @@ from civicpanel.sources.tables import table_path
 STORE_SCHEMA = "file_path string, modified_at timestamp_ntz, body string"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The path that Spark gives a landed page, which stands for landing/{stem}_{year}_{month}_p{page}.csv.
-_WRITTEN_PAGE = r"file_year=(\d+)/file_month=(\d+)/page_no=(\d+)/[^/]+\.csv\z"
+# Spark lands files in partition folders. These patterns turn such a path into a name like that of any
+# other landed file: the stem, followed by the year and the month.
+_WRITTEN_NAMES = {
+    r"file_year=(\d+)/file_month=(\d+)/page_no=(\d+)/[^/]+\.csv\z": "_$1_$2_p$3.csv",
+    r"pull_year=(\d+)/pull_month=(\d+)/": "_$1_$2_",
+}
 
 
 def store_path(spark: SparkSession, source_dir: str, dataset: Dataset) -> str:
@@ -42,9 +46,11 @@ def read_store(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFr
 
 def as_objects(files: DataFrame, folder: str, dataset: Dataset) -> DataFrame:
     """The rows of a ``binaryFile`` scan or stream as store objects, named relative to the folder."""
-    relative = F.substr("path", F.lit(len(qualified(files.sparkSession, folder)) + 2))
+    name = F.substr("path", F.lit(len(qualified(files.sparkSession, folder)) + 2))
+    for written, ending in _WRITTEN_NAMES.items():
+        name = F.regexp_replace(name, written, dataset.file_stem + ending)
     return files.select(
-        F.regexp_replace(relative, _WRITTEN_PAGE, f"{dataset.file_stem}_$1_$2_p$3.csv").alias("file_path"),
+        name.alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )

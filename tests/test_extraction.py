@@ -33,6 +33,7 @@ def test_each_page_is_one_csv_file_that_gives_back_every_value(landed, awkward_d
     for file in files:
         header, records = brute_force.split_file(file.read_bytes().decode())
         assert header == dataset.columns
+        assert records == sorted(records, key=lambda fields: int(fields[0]))
         found.update(map(tuple, records))
     expected = Counter(
         tuple("" if row[name] is None else str(row[name]).replace("nan", "NaN") for name in dataset.columns)
@@ -99,6 +100,15 @@ def test_responses_land_once_per_page(spark, source_dir, output_dir):
     assert_same_rows(extraction.land_source_responses(spark, source_dir, output_dir), expected)
 
 
+def test_landed_responses_serve_as_a_file_store(spark, awkward_dir, output_dir):
+    records = extraction.land_source_responses(spark, awkward_dir, output_dir).collect()
+    cleaned = cleaning.clean_request_files(spark, output_dir).select("unique_key", "created_date")
+    expected = [(brute_force.read_key(row.unique_key), brute_force.read_day(row.created_date)) for row in records]
+    assert_same_rows(cleaned, expected)
+    years = landing.profile_request_files(spark, output_dir).select("file_year", "row_count").distinct()
+    assert_same_rows(years, Counter(row.pull_year for row in records).items())
+
+
 def test_completeness_of_each_run(spark, source_dir):
     responses, taken = brute_force.table(source_dir, "extract_pages"), brute_force.taken_pages(source_dir)
     expected = []

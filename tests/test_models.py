@@ -153,13 +153,17 @@ def test_model_metrics(spark, study):
     assert_same_rows(training.model_metrics(spark, study.dir), expected, CLOSE)
 
 
-def test_saved_model_scores_landed_requests(spark, study):
+def test_saved_model_scores_landed_requests(spark, study, tmp_path, output_dir):
     landed = brute_force.cells_of([(row[1], row[4]) for row in brute_force.cleaned_request_files(study.dir)], [])
     expected = [
         (*cell.key, cell.requests, predict(study.fit, cell), sum(name not in study.fit for name in cell.indicators))
         for cell in landed
     ]
-    assert_same_rows(training.score_with_saved_model(spark, study.dir), expected, CLOSE)
+    assert_same_rows(training.score_with_saved_model(spark, study.dir, output_dir), expected, CLOSE)
+
+    files_only = made_up.add_part(tmp_path, "request_files", brute_force.table(study.dir, "request_files"))
+    rescored = training.score_with_saved_model(spark, files_only, model_dir=f"{output_dir}/models/arrests")
+    assert_same_rows(rescored, expected, CLOSE)
 
 
 def test_streamed_cells_end_with_their_final_scores(spark, study):
