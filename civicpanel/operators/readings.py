@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from civicpanel.frames import stack
 
 
-def latest_readings(readings: DataFrame, key: str, *extra: Column, order: Column | str = "fetched_at") -> DataFrame:
+def latest_readings(readings: DataFrame, key: str, *extra: Column) -> DataFrame:
     """One row per key: its latest reading, whole, followed by the ``extra`` aggregates.
 
     This is an aggregation rather than a window, so each task passes on one row per key however
     often the key was read.
     """
     values = [name for name in readings.columns if name != key]
-    latest = readings.groupBy(key).agg(F.max_by(F.struct(*values), order).alias("latest"), *extra)
+    latest = readings.groupBy(key).agg(F.max_by(F.struct(*values), "fetched_at").alias("latest"), *extra)
     return latest.select(key, "latest.*", *latest.columns[2:])
 
 
@@ -25,24 +25,22 @@ def replace_rows(stored: DataFrame, replacements: DataFrame, keys: list[str]) ->
 
 
 def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each key with its whole row as one struct of the given name."""
     return rows.select(key, F.struct(*rows.columns).alias(name))
 
 
-def _outcome() -> Column:
-    """What becomes of a key's row ``before`` when it meets the ``offered`` one. A tie goes to the offer."""
-    return (
+def _decide(pairs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Choose between each key's row ``before`` and the ``offered`` one, either of which may be null."""
+    outcome = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("offered").isNull(), "kept")
         .when(F.col("offered.fetched_at") < F.col("before.fetched_at"), "stale")
         .otherwise("updated")
     )
-
-
-def _judge(pairs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    taken = F.col("outcome").isin("inserted", "updated")
+    # The stored row may have further columns, which only ``before`` keeps.
     staying = F.struct(*(F.col(f"before.{name}") for name in columns))
-    after = F.when(taken, F.col("offered")).otherwise(staying).alias("after")
-    return pairs.withColumn("outcome", _outcome()).select(key, "outcome", "before", after)
+    after = F.when(F.col("outcome").isin("inserted", "updated"), F.col("offered")).otherwise(staying)
+    return pairs.withColumn("outcome", outcome).select(key, "outcome", "before", after.alias("after"))
 
 
 def merge_readings(stored: DataFrame, readings: DataFrame, key: str) -> DataFrame:
@@ -53,7 +51,7 @@ def merge_readings(stored: DataFrame, readings: DataFrame, key: str) -> DataFram
     sides of the join have one row per key, so it cannot be skewed.
     """
     offered = _packed(latest_readings(readings, key), key, "offered")
-    return _judge(_packed(stored, key, "before").join(offered, key, "full"), key, readings.columns)
+    return _decide(_packed(stored, key, "before").join(offered, key, "full"), key, readings.columns)
 
 
 def compare_delivery(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
@@ -63,7 +61,7 @@ def compare_delivery(stored: DataFrame, delivered: DataFrame, key: str) -> DataF
     """
     known = stored.join(delivered, key, "left_semi").select(delivered.columns)
     pairs = _packed(delivered, key, "offered").join(_packed(known, key, "before"), key, "left")
-    return _judge(pairs, key, delivered.columns)
+    return _decide(pairs, key, delivered.columns)
 
 
 def altering(changes: DataFrame) -> DataFrame:

@@ -135,6 +135,7 @@ def _land(spark: SparkSession, source_dir: str, output: str, dataset: Dataset, p
     if missing:
         paged = into_pages(rows, [dataset.key, "fetched_at"], missing, page_rows)
         records = paged.select(*dataset.columns, *MONTH, "page_no").toDF(*dataset.columns, *_PAGE)
+        # A first landing has nothing to keep, and so is spared moving every page's folder into place.
         write_csv(records, folder, _PAGE, keep_others=exists(spark, folder))
         pages, landed = _landed_pages(spark, folder, dataset)
     if landed != expected:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ACTIONS_AT_ONCE = 8
+_overriding = RLock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,10 +50,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    """Give a session setting another value for the length of a ``with`` block.
+
+    Threads take turns, so that none mistakes another's value for the usual one and restores that.
+    """
+    with _overriding:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

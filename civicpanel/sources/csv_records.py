@@ -3,7 +3,7 @@
 Spark's CSV source lays one schema over all files by position, so a file with reordered or missing
 columns would silently put values under the wrong names. Here the position of each wanted column is
 looked up once per file, and the file is then exploded into records. All headers are handled in one
-scan, without a shuffle.
+scan, and only a store too small to occupy every core is shuffled.
 
 Blank lines are not records. Empty, absent and cut-off fields are null; surplus fields are ignored.
 """

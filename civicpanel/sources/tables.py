@@ -93,7 +93,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that this process gave to :func:`materialise` during a ``with`` block, at its end.
 
-    A job's result may still read them, so it must be stored or collected within the block.
+    A job's result may still read them, so it must be stored or collected within the block. Jobs that
+    run side by side in threads must share one block.
     """
     earlier = len(_scratch_tables)
     try:
