@@ -27,6 +27,7 @@ from civicpanel.sources.tables import materialise
 
 # The variance of the Gaussian prior on a term's weight.
 _WEIGHT_VARIANCE = 30.0
+_SINGLE_TERM_SHARE = 0.25
 _MOST_ITERATIONS = 40
 # Posterior labels are kept this far from 0 and 1, so that both classes always have some weight.
 _DOUBT = 1e-4
@@ -115,18 +116,27 @@ def _fit_voters(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 
 
 def _fit_classifier(examples: DataFrame, count: int, vocabulary: list[str]) -> tuple[dict[str, float], float]:
-    """Minimise the expected log loss: each set of terms is a row of either class, weighted by its posteriors."""
-    target = F.col("target") * (1 - 2 * _DOUBT) + _DOUBT
-    sets = examples.select(terms_among(vocabulary).alias("terms"), "target").groupBy("terms")
-    weighted = sets.agg(_by_class(target).alias("weights")).select("terms", F.posexplode("weights").alias("label", "weight"))
+    """Minimise the expected log loss: each set of terms is a row of either class, weighted by its posteriors.
+
+    Some of an example's weight goes to its terms one at a time, a form of dropout. Terms that always come
+    together would otherwise share one weight, and none would be enough alone.
+    """
+    sets = examples.groupBy(terms_among(vocabulary).alias("all")).agg(_by_class(F.col("target")).alias("weights"))
+    each = _SINGLE_TERM_SHARE / F.greatest(F.size("all"), F.lit(1))
+    whole = F.struct(F.col("all").alias("terms"), (1 - each * F.size("all")).alias("share"))
+    singly = F.transform("all", lambda term: F.struct(F.array(term).alias("terms"), each.alias("share")))
+    views = sets.select("weights", F.inline(F.array_prepend(singly, whole)))
+    rows = views.select("terms", "share", F.posexplode("weights").alias("label", "weight"))
+    weighted = rows.groupBy("terms", "label").agg(F.sum(F.col("share") * F.col("weight")).alias("weight"))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (_WEIGHT_VARIANCE * count), standardization=False, maxIter=_MOST_ITERATIONS
     )
-    # At most two short rows per example: more tasks would only slow each iteration down.
+    # At most two short rows per example and per term: more tasks would only slow each iteration down.
     model = regression.fit(encoder.transform(materialise(weighted).coalesce(1)))
     return dict(zip(vocabulary, model.coefficients.toArray().tolist())), model.intercept
 
 
 def _by_class(target: Column) -> Column:
-    return F.array(F.sum(1 - target), F.sum(target))
+    doubted = target * (1 - 2 * _DOUBT) + _DOUBT
+    return F.array(F.sum(1 - doubted), F.sum(doubted))
