@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from civicpanel.sources.tables import materialise
 
@@ -19,10 +19,20 @@ _FIELD_BYTES = 16
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """An upper estimate of the memory that a table of flat rows takes."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (len(rows.columns) + 1)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """An upper estimate of the memory that a table without arrays or maps takes."""
+    return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    return own + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else own
+
+
+def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` rows of fixed-width columns for a broadcast, if they are few enough."""
+    return F.broadcast(numbers) if count * _FIELD_BYTES * (len(numbers.columns) + 1) <= BROADCAST_BYTES else numbers
 
 
 def join_lookup(
