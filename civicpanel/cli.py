@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -51,16 +51,15 @@ _MODULES = (
     service,
     jobs,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
-}
+Job = Callable[..., DataFrame]
+JOBS: dict[str, Job] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs_by_name: Mapping[str, Job], prog: str, purpose: str) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters that has a default."""
-    parser = argparse.ArgumentParser(prog="civicpanel", description="Relate service requests to arrests.")
+    parser = argparse.ArgumentParser(prog=prog, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs_by_name.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -77,10 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Mapping[str, Job] = JOBS,
+    prog: str = "civicpanel",
+    description: str = "Relate service requests to arrests.",
+) -> None:
     """Run the named job, then save or print its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(_parser(commands, prog, description).parse_args(arguments))
+    job, save, show = commands[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("civicpanel").setLevel(logging.INFO)
     spark = build_session()
