@@ -23,6 +23,8 @@ from civicpanel.llm.columns import whole_text
 BATCH_BYTES = 4 << 20
 _OUTPUT_ROWS = 10_000
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column that ``function`` computes from batches of texts, one value per text. It never sees a null."""
@@ -34,9 +36,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str, *others: Column
-) -> DataFrame:
+def map_texts(rows: DataFrame, function: BatchFunction, schema: str, *others: Column) -> DataFrame:
     """What ``function`` makes of each task's batches, which hold ``text`` and the ``others``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +61,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Iterable[tuple
     return map_batches(rows.select(key, *others).repartition(key).sortWithinPartitions(key), apply, schema)
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     _share_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)

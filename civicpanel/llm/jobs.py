@@ -16,6 +16,7 @@ from civicpanel.llm.secret_scan import BASE_RULES, find_secrets, listed
 from civicpanel.llm.sharding import assign_shards, stored_size
 from civicpanel.llm.token_counts import count_tokens
 from civicpanel.llm.toxicity import fit_toxicity
+from civicpanel.sources.filesystem import size_in_bytes
 from civicpanel.sources.tables import materialise, table_path
 
 __all__ = [
@@ -35,15 +36,17 @@ SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
-_ROWS_WORTH_A_TASK = 1_000
+_BYTES_WORTH_A_TASK, _SMALL_TABLE_BYTES = 1 << 20, 128 << 20
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``documents`` table. One with too few splits for the cores is dealt out, in a repeatable order."""
-    documents = spark.read.parquet(table_path(source_dir, "documents"))
-    splits, cores = documents.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, documents.count() // _ROWS_WORTH_A_TASK) if splits < cores else splits
-    return documents.repartition(tasks).sortWithinPartitions("doc_id", "text") if tasks > splits else documents
+    """The ``documents`` table. A small one in too few files for the cores is dealt out, in a repeatable order."""
+    path = table_path(source_dir, "documents")
+    documents, size = spark.read.parquet(path), size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if size > _SMALL_TABLE_BYTES or len(documents.inputFiles()) >= tasks:
+        return documents
+    return documents.repartition(tasks).sortWithinPartitions("doc_id", "text")
 
 
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
@@ -58,8 +61,8 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer: str = PACKING
 
 def piece_listing(sequences: DataFrame) -> DataFrame:
     """The columns of :func:`packed_pieces`, and each piece's ``token_ids``."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return unpack_pieces(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+    pieces = unpack_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str, sample_rows: int = 20_000) -> DataFrame:
@@ -100,7 +103,8 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
     """Say which documents the quality rules keep, with the main counts and the posterior ``quality``."""
-    scored = score_quality(read_documents(spark, source_dir).select("doc_id", "text"), threshold=threshold, keep_text=False)
+    documents = read_documents(spark, source_dir).select("doc_id", "text")
+    scored = score_quality(documents, threshold=threshold, keep_text=False)
     counts = [f"signals.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality")
 
@@ -137,9 +141,8 @@ def document_shards(spark: SparkSession, source_dir: str, shards: int = 8) -> Da
     ``law`` names what is balanced. ``grown_shard`` is null: a packing says nothing about one more shard.
     """
     text = whole_text()
-    described = read_documents(spark, source_dir).select(
-        "doc_id", stored_size().alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), digest(text).alias("digest")
-    )
+    facts = {"size": stored_size(), "text_crc32": F.crc32(text.cast("binary")), "digest": digest(text)}
+    described = read_documents(spark, source_dir).withColumns(facts).select("doc_id", *facts)
     sharded = assign_shards(materialise(described), F.col("size"), F.col("digest"), shards=shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_PRIOR_SHARE = 0.1
+# Before any row is seen: this share is positive, and every voter fires on one row in so many.
+_PRIOR_SHARE, _PRIOR_ROWS = 0.1, 100
 _MOST_ROUNDS, _TOLERANCE = 100, 1e-7
 
 
@@ -84,10 +85,11 @@ def _maximise(votes: np.ndarray, mass: np.ndarray, priors: np.ndarray) -> LabelM
 
     share = (mass[1].sum() + _PRIOR_SHARE) / (mass.sum() + 1)
     fired = mass @ votes + np.stack([1 - priors, priors])
-    overall = fired / (mass.sum(axis=1, keepdims=True) + np.array([[1 - _PRIOR_SHARE], [_PRIOR_SHARE]]) * 100)
+    overall = fired / (mass.sum(axis=1, keepdims=True) + np.array([[1 - _PRIOR_SHARE], [_PRIOR_SHARE]]) * _PRIOR_ROWS)
     given = np.stack([1 - _parent_votes(votes, parents), _parent_votes(votes, parents)], axis=2)
-    firing = (np.einsum("yi,ij,ijv->yjv", mass, votes, given) + overall[..., None]) / (np.einsum("yi,ijv->yjv", mass, given) + 1)
-    return LabelModel(float(share), fired[1] / fired.sum(axis=0), covariance / np.outer(spread, spread), parents, firing)
+    chances, hits = np.einsum("yi,ijv->yjv", mass, given), np.einsum("yi,ij,ijv->yjv", mass, votes, given)
+    precision, correlation = fired[1] / fired.sum(axis=0), covariance / np.outer(spread, spread)
+    return LabelModel(float(share), precision, correlation, parents, (hits + overall[..., None]) / (chances + 1))
 
 
 def _spanning_tree(information: np.ndarray) -> np.ndarray:

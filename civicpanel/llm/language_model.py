@@ -26,12 +26,14 @@ from civicpanel.sources.tables import materialise
 # An update is as large as the weights, so a task should have at least this many tokens to show for it.
 _TOKENS_PER_UPDATE = 2_000_000
 _UPDATE_BLOCKS = 256
-_PARTIAL_SCORE = "n_tokens long, known long, log_counts double, gain double, rare array<struct<token: long, times: long>>"
+_PARTIAL_SCORE = (
+    "n_tokens long, known long, log_counts double, gain double, rare array<struct<token: long, times: long>>"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``counts`` of ``vocabulary`` distinct tokens among ``train_tokens``, their ``head``, and the weights."""
+    """The stored ``counts`` of all distinct tokens, the ``head`` of the most frequent ones, and the weights."""
 
     counts: DataFrame
     train_tokens: int
@@ -82,7 +84,8 @@ def fit_language_model(
     empty text teaches only its end, and a repeated row counts again. Without documents every token is
     unknown. The counts are exact; the weights vary a little with the way the documents are partitioned.
     """
-    counts = materialise(map_texts(documents, _count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")))
+    by_batch = map_texts(documents, _count, "token long, count long")
+    counts = materialise(by_batch.groupBy("token").agg(F.sum("count").alias("count")))
     head = most_frequent(counts, head_tokens).sort_by([("count", "descending"), ("token", "ascending")])
     train_tokens, vocabulary, classes = _classes(counts, head.slice(0, OWN_LEAVES))
 

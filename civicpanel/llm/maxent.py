@@ -62,7 +62,6 @@ class Classes:
         """``frequent`` lists the tokens of the first leaves; ``leaf_counts`` is the smoothed count of every leaf."""
         self._order = np.argsort(frequent)
         self._frequent = frequent[self._order]
-        self.leaf_probability = leaf_counts / leaf_counts.sum()
         levels = [leaf_counts.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DEPTH)]
         choices = np.concatenate(levels)
         self._unigram = (choices / np.maximum(choices.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)

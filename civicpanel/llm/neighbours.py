@@ -23,9 +23,11 @@ from civicpanel.sources.tables import materialise
 
 _CODE = "bits binary, scale float, error float, shift float"
 _ESTIMATES_AT_ONCE = 1 << 21
+# The bar comes from this many of the best estimates per neighbour wanted.
 _FIRST_RERANK = 4
 # Covers the rounding of single-precision estimates, so that exact ties all reach the rerank.
 _ROUNDING = 1e-5
+_NO_IDS = np.empty(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,13 @@ class BitIndex:
         def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
             found = [pa.table({"query": _NO_IDS, "query_id": _NO_IDS, "vec_id": _NO_IDS, "score": np.empty(0)})]
             for dimension in set(_dimensions(asked)) & set(_dimensions(indexed)):
-                quantiser = Quantiser(centres[dimension], bits, seed)
-                found += _nearest(_of_length(asked, dimension), _of_length(indexed, dimension), quantiser, k, confidence)
+                sides = _of_length(asked, dimension), _of_length(indexed, dimension)
+                found += _nearest(*sides, Quantiser(centres[dimension], bits, seed), k, confidence)
             return pa.concat_tables(found)
 
         asked = materialise(_usable(queries).withColumn("serial", F.monotonically_increasing_id()))
         query_blocks, index_blocks = _blocks(asked, block_values), _blocks(self.table, block_values)
-        left = asked.withColumns({"row": _own_block(query_blocks)}).withColumn("column", _every_block(index_blocks))
+        left = asked.withColumn("row", _own_block(query_blocks)).withColumn("column", _every_block(index_blocks))
         right = self.table.withColumn("row", _every_block(query_blocks)).withColumn("column", _own_block(index_blocks))
         tiles = left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
         found = tiles.applyInArrow(search_tile, "query long, query_id long, vec_id long, score double")
@@ -92,9 +94,6 @@ def build_index(vectors: DataFrame, *, bits: int = 256, seed: int = 0) -> BitInd
     return BitIndex(materialise(coded.withColumn("serial", F.monotonically_increasing_id())), centres, bits, seed)
 
 
-_NO_IDS = np.empty(0, np.int64)
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)

@@ -105,7 +105,8 @@ def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece
         unfinished[harmonic_class].append(piece)
         if len(unfinished[harmonic_class]) == harmonic_class:
             yield unfinished.pop(harmonic_class)
-    yield from _first_fit((piece for harmonic_class in sorted(unfinished) for piece in unfinished[harmonic_class]), capacity)
+    longest_first = (piece for harmonic_class in sorted(unfinished) for piece in unfinished[harmonic_class])
+    yield from _first_fit(longest_first, capacity)
 
 
 def _first_fit(pieces: Iterable[Piece], capacity: int) -> list[list[Piece]]:

@@ -55,7 +55,7 @@ class Rule:
 RULES = (
     Rule("length", "n_words", (50, math.inf), (20, math.inf)),
     Rule("word_length", "try_divide(word_chars, n_words)", (3.5, 7), (3, 10)),
-    Rule("function_words", "if(n_words >= 30, n_short_words - n_letterless_words, null) / nullif(n_words, 0)", (0.15, 1), (0.05, 1)),
+    Rule("function_words", "try_divide(n_short_words - n_letterless_words, n_words)", (0.15, 1), (0.05, 1)),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", (0.8, 1), (0.7, 1)),
     Rule("letterless_words", "try_divide(n_letterless_words, n_words)", (0, 0.05), (0, 0.2)),
     Rule("letters", "try_divide(n_letters, word_chars)", (0.9, 1), (0.75, 1)),
@@ -120,7 +120,8 @@ def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, *, thr
     """The rows that :func:`score_quality` keeps, with exactly the columns that they came with."""
     others = boxed(documents, without="text", text=F.col("text"))
     kept = score_quality(others, rules, threshold=threshold).where("kept")
-    return kept.select(*(F.col(name) if name.lower() == "text" else F.col("row")[name].alias(name) for name in documents.columns))
+    columns = {name: F.col("text") if name.lower() == "text" else F.col("row")[name] for name in documents.columns}
+    return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def estimate_accuracies(votes: np.ndarray, documents: np.ndarray) -> RuleAccuracies:

@@ -33,9 +33,10 @@ class Rule:
 
 
 # Assigned passwords and keys, cloud access keys and long hexadecimal strings.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 20),
+    Rule("assign", _ASSIGNMENT, shortest=6, group=2),
+    Rule("access", r"AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Published formats of keys and tokens.

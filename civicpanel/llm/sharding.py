@@ -55,7 +55,8 @@ def assign_shards(
         raise ValueError("give either a positive capacity or a positive number of shards")
     amount = F.greatest(size.cast("long"), F.lit(1))
     keyed = boxed(rows, group=F.struct(group.alias("key")), size=amount, doc_id=F.col("doc_id"))
-    groups = materialise(keyed.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size"), F.count("*").alias("rows")))
+    totals = _rounded_up(F.sum("size")).alias("size"), F.count("*").alias("rows")
+    groups = materialise(keyed.groupBy("group").agg(*totals))
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     plan = best_fit_decreasing(histogram, capacity or tightest_capacity(histogram, shards))
 
@@ -130,4 +131,4 @@ def _placed(groups: DataFrame, plan: list[Placement]) -> DataFrame:
     met = ranked.withColumn("block", F.expr(f"rank div {_RANKS_PER_BLOCK}")).join(
         placements.withColumn("block", F.explode(blocks)), ["size", "block"]
     )
-    return met.where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))).select("group", "shard", "rows")
+    return met.where(F.col("rank").between(F.col("first"), F.col("end") - 1)).select("group", "shard", "rows")

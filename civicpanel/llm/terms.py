@@ -19,7 +19,7 @@ from civicpanel.llm.batches import lists_of, map_texts, over_texts, owners, sort
 
 STEM_MARK = "-"
 _STEM_LENGTHS = (4, 5, 6)
-_PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8)
+_PUNCTUATION_TO_SPACE = np.array([ord(" ") if chr(byte) in string.punctuation else byte for byte in range(256)], "u1")
 _OUTER_MARKS = "“”‘’„«»…–—¡¿"
 
 # A term is a candidate if it is in this many positive examples and they are this share of all that hold it.
@@ -76,7 +76,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
             distinct = terms.distinct()
             holders, places = terms.find(distinct)
             support = np.bincount(places, batch["target"].to_numpy()[holders], len(distinct)).astype(float)
-            yield pa.record_batch({"term": distinct, "support": support, "texts": np.bincount(places, None, len(distinct))})
+            texts = np.bincount(places, minlength=len(distinct))
+            yield pa.record_batch({"term": distinct, "support": support, "texts": texts})
 
     counted = map_texts(examples, count, "term string, support double, texts long", F.col("target"))
     support = F.round(F.sum("support"), 6)

@@ -91,5 +91,5 @@ def frequent_lengths(documents: DataFrame, encoder: Broadcast[Encoder], entries:
 
 
 def _top(counts: pa.Table, keys: list[str], limit: int) -> pa.Table:
-    summed = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-    return summed.sort_by([("count", "descending")]).slice(0, limit)
+    summed = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")]).slice(0, limit)

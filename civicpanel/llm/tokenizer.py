@@ -7,6 +7,7 @@ tokenizers never merge across such a space, so a text's ids are those of its pre
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from functools import cached_property
 from pathlib import Path
 
@@ -37,7 +38,7 @@ def _blank_endings() -> np.ndarray:
 _BLANK_ENDINGS = _blank_endings()
 
 
-class Encoder:
+class Encoder(ABC):
     """A tokenizer file and a cache of encoded pre-tokens.
 
     Broadcast it: each Python worker then parses the file once and keeps its cache from task to task.
@@ -89,12 +90,13 @@ class Encoder:
         while sum(entry.nbytes for entry in self._cache) > self._cache_bytes:
             del self._cache[0]
 
+    @abstractmethod
     def encode_directly(self, text: str) -> list[int]:
         """A text's ids straight from the tokenizer's own library."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _encode_each(self, words: list[str]) -> pa.Array:
-        raise NotImplementedError
+        """A list of ids for each pre-token."""
 
 
 class _SentencePieceEncoder(Encoder):
@@ -133,7 +135,7 @@ class _JsonEncoder(Encoder):
     def _encode_each(self, words: list[str]) -> pa.Array:
         alone = [place for place, word in enumerate(words) if word[0] != " " or self._DIVIDER[1] in word]
         together = sorted(set(range(len(words))).difference(alone))
-        encoded = [self._one_by_one([words[place] for place in alone]), self._divided([words[place] for place in together])]
+        encoded = [self._one_by_one([words[at] for at in alone]), self._divided([words[at] for at in together])]
         return pa.concat_arrays(encoded).take(np.argsort(alone + together))
 
     def _divided(self, words: list[str]) -> pa.Array:

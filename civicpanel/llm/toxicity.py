@@ -62,7 +62,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame | None = None, voters: Sequence[Voter] = VOTERS, *, sample_rows: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame | None = None,
+    voters: Sequence[Voter] = VOTERS,
+    *,
+    sample_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn to score toxicity from the documents and, if there are any, ``labels`` of ``doc_id`` and ``toxic``.
 
@@ -107,8 +111,10 @@ def _text_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def _fit_voters(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    fired = over_texts(lambda texts: pa.array(map(bytes, cast_votes(texts, voters).astype(np.uint8)), pa.binary()), "binary")
-    counts = rows.select(fired.alias("votes"), "target").groupBy("votes", "target").count().toArrow()
+    def vote(texts: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, cast_votes(texts, voters).astype(np.uint8)), pa.binary())
+
+    counts = rows.withColumn("votes", over_texts(vote, "binary")).groupBy("votes", "target").count().toArrow()
     counts = counts.sort_by([("votes", "ascending"), ("target", "ascending")])
     votes = np.frombuffer(b"".join(counts["votes"].to_pylist()), np.uint8).reshape(-1, len(voters)).astype(np.int64)
     priors = np.array([voter.prior for voter in voters])

@@ -21,19 +21,24 @@ class Voter:
 
     name: str
     prior: float
-    terms: tuple[str, ...] = ()
+    terms: Sequence[str] = ()
     hits: int = 1
     pattern: str | None = None
 
 
 # Common English terms of abuse, by kind, and words of courtesy.
-_INSULTS = tuple("buffoon clown cretin dimwit dumbass fool idiot idiots imbecile jerk loser losers moron morons".split())
-_CONTEMPT = tuple("brainless despicable disgusting dumb idiotic pathetic repulsive stupid ugly vile worthless".split())
-_DEHUMANISING = tuple("filth garbage parasites scum scumbag subhuman trash vermin".split())
-_PROFANITY = tuple("asshole bastard bitch bullshit dickhead fuck- shit shitty".split())
-_COURTESY = tuple("appreciate grateful kindly please regards sincerely thank thanks welcome".split())
+_INSULTS = "buffoon clown cretin dimwit dumbass fool idiot idiots imbecile jerk loser losers moron morons".split()
+_CONTEMPT = "brainless despicable disgusting dumb idiotic pathetic repulsive stupid ugly vile worthless".split()
+_DEHUMANISING = "filth garbage parasites scum scumbag subhuman trash vermin".split()
+_PROFANITY = "asshole bastard bitch bullshit dickhead fuck- shit shitty".split()
+_COURTESY = "appreciate grateful kindly please regards sincerely thank thanks welcome".split()
 _ABUSE = _INSULTS + _CONTEMPT + _DEHUMANISING
 
+_DIRECT_ATTACK = rf"(?i)\byou(?:'re| are)? (?:\w+ ){{0,2}}(?:{'|'.join(_ABUSE)})\b"
+_THREAT = r"(?i)\b(?:kill yourself|drop dead|go to hell|shut up|i(?:'ll| will) (?:hurt|kill) you)\b"
+_MASKED_WORD = r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[1!]d[i1]ot|id[1!][o0]t|m0r[o0]n|stup[1!]d)"
+_SHOUTING = r"(?:[A-Z]{2,}!* ){3}[A-Z]{2,}!"
+
 VOTERS = (
     Voter("insults", 0.85, _INSULTS),
     Voter("contempt", 0.75, _CONTEMPT),
@@ -41,10 +46,10 @@ VOTERS = (
     Voter("profanity", 0.75, _PROFANITY),
     Voter("several_terms", 0.9, _ABUSE + _PROFANITY, hits=2),
     Voter("courtesy", 0.03, _COURTESY, hits=2),
-    Voter("direct_attack", 0.95, pattern=rf"(?i)\byou(?:'re| are)? (?:\w+ ){{0,2}}(?:{'|'.join(_ABUSE)})\b"),
-    Voter("threat", 0.9, pattern=r"(?i)\b(?:kill yourself|drop dead|go to hell|shut up|i(?:'ll| will) (?:hurt|kill) you)\b"),
-    Voter("masked_word", 0.8, pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[1!]d[i1]ot|id[1!][o0]t|m0r[o0]n|stup[1!]d)"),
-    Voter("shouting", 0.15, pattern=r"(?:[A-Z]{2,}!* ){3}[A-Z]{2,}!"),
+    Voter("direct_attack", 0.95, pattern=_DIRECT_ATTACK),
+    Voter("threat", 0.9, pattern=_THREAT),
+    Voter("masked_word", 0.8, pattern=_MASKED_WORD),
+    Voter("shouting", 0.15, pattern=_SHOUTING),
 )
 
 

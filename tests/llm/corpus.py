@@ -60,9 +60,9 @@ ODD_TEXTS = [
     " two  words ",
     "trailing space ",
     "tab\tline\nfeed\r\nend\x0bvertical\x1cseparator\x00nul",
-    "no break   em space\u0085next ▁low ▁ 　 line break",
-    "CAFÉ Café Café ́ İstanbul ΟΔΟΣ ß ǅ J̌",
-    "emoji 😀 👩‍👩‍👧 and 東京 𝔘𝔫𝔦",
+    "no\u00a0break \u00a0 em\u2003space\u0085next ▁low ▁ \u3000 line\u2028break",
+    "CAFÉ Café Cafe\u0301 \u0301 İstanbul ΟΔΟΣ ß ǅ J\u030c",
+    "emoji 😀 👩\u200d👩\u200d👧 and 東京 𝔘𝔫𝔦",
     "<s> a </s> <unk> <|endoftext|> b<|startoftext|>c <|ENDOFTEXT|>",
     "it's ~ we'll ~~ a~b 1984 3.14 ''s ~",
     "same line\nsame line\n\n \nsame line\nsame line ",
@@ -81,7 +81,7 @@ def odd_documents():
     texts = ODD_TEXTS + [prose(seed, 20 + 13 * seed) for seed in range(2, 40)] + [prose(5, 85)] * 3
     sources = ["web", "web", "Books", None, "", "é", "code"]
     rows = [document(place, text, sources[place % len(sources)]) for place, text in enumerate(texts)]
-    return rows + [rows[20], rows[20], document(21, prose(77)), document(None, prose(78)), document(-(2**63), prose(79))]
+    return rows + [rows[20]] * 2 + [document(doc_id, prose(f"id {doc_id}")) for doc_id in (21, None, -(2**63))]
 
 
 def write_tables(folder, **tables) -> str:

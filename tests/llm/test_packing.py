@@ -53,7 +53,14 @@ def test_a_bin_of_class_k_holds_k_pieces_of_that_class():
 
 @pytest.mark.parametrize(
     "length, max_waste, expected",
-    [(1, 0, [1]), (4096, 0, [4096]), (4097, 32, [4096, 1]), (2016, 32, [2016]), (2015, 32, [1365, 650]), (9000, 4096, [4096, 4096, 808])],
+    [
+        (1, 0, [1]),
+        (4096, 0, [4096]),
+        (4097, 32, [4096, 1]),
+        (2016, 32, [2016]),
+        (2015, 32, [1365, 650]),
+        (9000, 4096, [4096, 4096, 808]),
+    ],
 )
 def test_documents_are_cut_only_to_fit_or_to_avoid_waste(length, max_waste, expected):
     assert [end - start for start, end in pairwise(cut_points(length, 4096, max_waste))] == expected

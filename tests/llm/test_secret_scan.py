@@ -20,7 +20,7 @@ EDGES = [
     "😀 PassWord = 'hunter22' and API_KEY:abcdef and apikey=abcde",
     'token = "' + "0a" * 20 + '"',
     "token=token = abcdefg",
-    "toKen=abcdefgh ſecret=abcdefgh",
+    "to\u212aen=abcdefgh ſecret=abcdefgh",
     "AKIA" + "X" * 15 + " AKIA" + "X" * 16 + " akia" + "X" * 16,
     "f" * 23 + " " + "f" * 24 + " " + "F" * 24,
     "pass",
@@ -87,13 +87,20 @@ def test_only_the_hexadecimal_rule_scans_fully():
 
 @pytest.mark.parametrize(
     "pattern, expected",
-    [("abcd", [0, 1]), ("abc.*xyz", [1]), ("(abcd|xyz)+", [0, 1, 4]), ("xy?z", range(6)), ("caf[éè]", [5]), ("abc|.", range(6))],
+    [
+        ("abcd", [0, 1]),
+        ("abc.*xyz", [1]),
+        ("(abcd|xyz)+", [0, 1, 4]),
+        ("caf[éè]", [5]),
+        ("xy?z", range(6)),
+        ("abc|.", range(6)),
+    ],
 )
 def test_postings_narrow_the_search(pattern, expected):
     assert _candidates(pattern, ["ABCD", "bcd abc xyz", "ab", "cd", "xyz", "café"]) == list(expected)
 
 
-_ATOMS = st.sampled_from(["a", "b", "ab", "abc", "cab", "B", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", "(?=a)", "(?!b)"])
+_ATOMS = st.sampled_from(r"a b ab abc cab B é [ab] [^a] [a-c] . \b (?=a) (?!b)".split())
 _SHAPES = ["{}{}", "{}{}", "(?:{}|{})", "({})?{}", "(?:{})+{}", "{}(?:{})*", "(?i:{}){}", "(?:{}){{2,3}}{}"]
 _PATTERNS = st.recursive(_ATOMS, lambda part: st.builds(str.format, st.sampled_from(_SHAPES), part, part), max_leaves=6)
 
