@@ -29,6 +29,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder, without markers and hidden files; nothing if there is no such folder."""
+    system, location = _locate(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if name[0] not in "._")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not in use. Nothing is replaced."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     system, location = _locate(spark, path)

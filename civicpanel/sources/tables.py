@@ -67,9 +67,14 @@ def mark_finished(spark: SparkSession, path: str, version: str | None = None) ->
     write_note(spark, f"{path}/{_MARKER}", version or "")
 
 
+def stored_version(spark: SparkSession, path: str) -> str | None:
+    """The version that a table was marked with, which may be empty; None if it is not finished."""
+    return read_note(spark, f"{path}/{_MARKER}")
+
+
 def is_finished(spark: SparkSession, path: str, version: str | None = None) -> bool:
     """Whether the table was written to the end; in the given version, if one is named."""
-    marker = read_note(spark, f"{path}/{_MARKER}")
+    marker = stored_version(spark, path)
     return marker is not None and version in (None, marker)
 
 
