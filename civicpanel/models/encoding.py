@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,6 @@ PREDICTORS = (*CATEGORIES, *NUMBERS)
 # A cell weighs as much as its requests, which gives the same fit as one row per request.
 WEIGHT = "complaint_counts"
 
-# A model keeps a name and a coefficient per feature in memory; past this many it is refused.
-MAX_FEATURES = 1_000_000
-
 
 def indicator_name(predictor: str) -> str:
     """SQL for the name of the indicator that a cell sets, such as ``borough=QUEENS``."""
@@ -38,25 +35,16 @@ def predictor_of(feature: str) -> str:
     return feature.partition("=")[0]
 
 
-def collect_features(features: DataFrame) -> list[Row]:
-    """A table with one row per feature, after checking that it is no larger than a model may be."""
-    rows = features.take(MAX_FEATURES + 1)
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"the categories give more than {MAX_FEATURES} features; normalise them first")
-    return rows
-
+def category_requests(cells: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """The requests, as ``row_count``, of every ``category`` in the ``column_name`` of each categorical predictor."""
+    values = cells.select(WEIGHT, *(F.col(CATEGORIES[name]).cast("string") for name in predictors))
+    long = values.unpivot(WEIGHT, None, "column_name", "category")
+    return long.groupBy("column_name", "category").agg(F.sum(WEIGHT).alias("row_count"))
 
-def ranked_categories(cells: DataFrame, predictors: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Per categorical predictor, its values and their requests: most frequent first, ties by name.
 
-    This is ``StringIndexer``'s order, computed here because the indexer takes no weights.
-    """
-    values = cells.select(WEIGHT, *(F.col(CATEGORIES[name]).cast("string").alias(name) for name in predictors))
-    counted = values.unpivot(WEIGHT, None, "predictor", "category").groupBy("predictor", "category").sum(WEIGHT)
-    ranked: dict[str, dict[str, int]] = {name: {} for name in predictors}
-    for predictor, category, requests in sorted(collect_features(counted), key=lambda row: (-row[2], row.category)):
-        ranked[predictor][category] = requests
-    return ranked
+def category_order() -> list[Column]:
+    """Most requests first, ties by name. This is ``StringIndexer``'s order, but the indexer takes no weights."""
+    return [F.desc("row_count"), F.asc("category")]
 
 
 def fit_encoder(training: DataFrame, predictors: Sequence[str] = PREDICTORS) -> PipelineModel:
@@ -68,15 +56,15 @@ def fit_encoder(training: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
     """
     categorical = [name for name in predictors if name in CATEGORIES]
     plain = [name for name in predictors if name not in CATEGORIES]
-    ranked = ranked_categories(training, categorical)
-    if not any(ranked.values()):
+    ranked = category_requests(training, categorical).orderBy(category_order()).collect()
+    if not ranked:
         return PipelineModel([VectorAssembler(inputCols=plain, outputCol="features")])
 
     # Values are indexed under their indicator names, because the encoder refuses an empty label.
     naming = ", ".join(f"{indicator_name(name)} AS {name}_label" for name in categorical)
     stages = [SQLTransformer(statement=f"SELECT *, {naming} FROM __THIS__")]
-    for name, values in ranked.items():
-        labels = [f"{name}={value}" for value in values]
+    for name in categorical:
+        labels = [f"{name}={row.category}" for row in ranked if row.column_name == CATEGORIES[name]]
         stages.append(StringIndexerModel.from_labels(labels, f"{name}_label", f"{name}_index", handleInvalid="keep"))
     indexes, vectors = ([f"{name}_{part}" for name in categorical] for part in ("index", "vector"))
     stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors))

@@ -19,7 +19,6 @@ from civicpanel.models.encoding import (
     CATEGORIES,
     PREDICTORS,
     WEIGHT,
-    collect_features,
     feature_names,
     fit_encoder,
     sparse_vector,
@@ -54,11 +53,7 @@ class ArrestModel:
 
     @classmethod
     def fit(
-        cls,
-        training: DataFrame,
-        setting: Setting = STANDARD,
-        predictors: Sequence[str] = PREDICTORS,
-        weight: str = WEIGHT,
+        cls, training: DataFrame, setting: Setting = STANDARD, predictors: Sequence[str] = PREDICTORS
     ) -> ArrestModel:
         """Fit on panel cells, which are read three times and should be stored."""
         encoder = fit_encoder(training, predictors)
@@ -66,7 +61,7 @@ class ArrestModel:
             return cls.untrained()
         regression = LinearRegression(
             labelCol=LABEL,
-            weightCol=weight,
+            weightCol=WEIGHT,
             fitIntercept=setting.fit_intercept,
             regParam=setting.reg_param,
             elasticNetParam=setting.elastic_net_param,
@@ -114,9 +109,14 @@ def residual() -> Column:
     return F.col(LABEL) - F.col("prediction")
 
 
-def accuracy(weight: str = WEIGHT) -> list[Column]:
+def with_residual(scored: DataFrame) -> DataFrame:
+    """Scored rows with their :func:`residual`."""
+    return scored.withColumn("residual", residual())
+
+
+def accuracy() -> list[Column]:
     """Aggregates over scored cells that count every request once: ``row_count``, ``rmse`` and ``r2``."""
-    requests = F.col(weight)
+    requests = F.col(WEIGHT)
     return [
         F.coalesce(F.sum(requests), F.lit(0)).alias("row_count"),
         statistics.root_mean_square(residual(), requests).alias("rmse"),
@@ -127,9 +127,9 @@ def accuracy(weight: str = WEIGHT) -> list[Column]:
 def type_vectors(type_counts: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each cell's ``count`` per ``complaint_type`` as one sparse vector ``types``, and its slots' names.
 
-    A cell's list has at most one entry per feature, and the number of features is checked.
+    A cell's list has at most one entry per feature.
     """
-    types = sorted(row[0] for row in collect_features(type_counts.select("complaint_type").distinct()))
+    types = sorted(row[0] for row in type_counts.select("complaint_type").distinct().collect())
     slotted = StringIndexerModel.from_labels(types, "complaint_type", "slot", "keep").transform(type_counts)
     entry = F.struct(F.col("slot").cast("int").alias("slot"), F.col("count").cast("double").alias("count"))
     entries = slotted.groupBy(CELL).agg(F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -5,26 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from math import sqrt
 from statistics import fmean
 
 import numpy as np
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from civicpanel.functions import statistics
 from civicpanel.models.encoding import NUMBERS, PREDICTORS, WEIGHT, predictor_of
-from civicpanel.models.linear import GRID, INTERCEPT, LABEL, STANDARD, ArrestModel, Setting, accuracy
+from civicpanel.models.linear import GRID, INTERCEPT, LABEL, STANDARD, Setting
 from civicpanel.models.moments import Moments, matrix_entries, product_sums
 from civicpanel.operators.cells import FOLDS
-from civicpanel.session import concurrently
-from civicpanel.sources.tables import materialise
-
-# Up to this many features the sums fit a small matrix; beyond it every fit goes through Spark ML.
-MAX_MATRIX_FEATURES = 1_000
-_MAX_SUMS = 200_000
 
 # The groups of a sweep over the train/test split.
 TRAINING = tuple(range(FOLDS))
@@ -54,7 +45,7 @@ def _objective(setting: Setting, squared_error: float, scaled: np.ndarray, label
     return float(squared_error / 2 + setting.reg_param * (lasso + ridge))
 
 
-class SummedSweep:
+class Sweep:
     """Runs fits from the collected :func:`product_sums`, without reading the cells again."""
 
     def __init__(self, sums: Sequence[Row], features: Sequence[str]) -> None:
@@ -98,62 +89,14 @@ class SummedSweep:
         return outcomes
 
 
-class RefittedSweep:
-    """Runs the same fits through Spark ML, several at a time. It takes any number of features."""
-
-    def __init__(self, cells: DataFrame, weight: str) -> None:
-        self._cells = materialise(cells)
-        self._weight = weight
-
-    def run(
-        self,
-        train: Sequence[int],
-        test: Sequence[int],
-        settings: Sequence[Setting] = (STANDARD,),
-        predictors: Sequence[str] = PREDICTORS,
-    ) -> list[Outcome]:
-        """Fit each setting on the ``train`` groups and judge it on the ``test`` groups."""
-        training, testing = (self._cells.where(F.col("group").isin(*groups)) for groups in (train, test))
-        train_rows, test_rows = (cells.agg(F.sum(self._weight)).first()[0] or 0 for cells in (training, testing))
-        if not train_rows:
-            return [Outcome(train_rows, test_rows) for _ in settings]
-        means = [statistics.mean(F.col(name), F.col(self._weight)) for name in (LABEL, "prediction")]
-
-        def outcome(setting: Setting) -> Outcome:
-            model = ArrestModel.fit(training, setting, predictors, self._weight)
-            objective = self._training_objective(model, setting, training)
-            _, *judged = model.score(testing).agg(*accuracy(self._weight), *means).first()
-            return Outcome(train_rows, test_rows, model.coefficients(), objective, *judged)
-
-        return concurrently(training.sparkSession, *(partial(outcome, setting) for setting in settings))
-
-    def _training_objective(self, model: ArrestModel, setting: Setting, training: DataFrame) -> float:
-        weight = F.col(self._weight).cast("double")
-        totals = model.pipeline.transform(training).agg(
-            *accuracy(self._weight),
-            statistics.variance(F.col(LABEL), weight),
-            Summarizer.metrics("mean", "normL2").summary(F.col("features"), weight),
-        )
-        rows, rmse, _, label_variance, (means, norms) = totals.first()
-        spreads = np.sqrt(np.abs(norms.toArray() ** 2 / rows - means.toArray() ** 2))
-        coefficients = model.pipeline.stages[-1].coefficients.toArray()
-        return _objective(setting, rmse**2, coefficients * spreads, sqrt(label_variance))
-
-
-Sweep = SummedSweep | RefittedSweep
-
-
-def sweep_by(cells: DataFrame, group: Column, weight: str = WEIGHT, max_features: int = MAX_MATRIX_FEATURES) -> Sweep:
+def sweep_by(cells: DataFrame, group: Column, weight: str = WEIGHT) -> Sweep:
     """Prepare fits over panel cells that fall into a few numbered groups, such as folds or years.
 
-    ``weight`` names the column that says how many requests a cell stands for.
+    ``weight`` names the column that says how many requests a cell stands for. What is collected grows
+    with the model's features, not with the requests.
     """
-    grouped = cells.withColumn("group", group)
-    sums = product_sums(grouped, weight).take(_MAX_SUMS + 1)
-    features = sorted({*NUMBERS, *(name for row in sums for name in row.indicators)})
-    if len(sums) > _MAX_SUMS or len(features) > max_features:
-        return RefittedSweep(grouped, weight)
-    return SummedSweep(sums, features)
+    sums = product_sums(cells.withColumn("group", group), weight).collect()
+    return Sweep(sums, sorted({*NUMBERS, *(name for row in sums for name in row.indicators)}))
 
 
 def sweep_by_fold(cells: DataFrame) -> Sweep:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.domain import CELL, REQUESTS
-from civicpanel.models.encoding import CATEGORIES, feature_names, fit_encoder, ranked_categories
+from civicpanel.models.encoding import category_order, category_requests, feature_names, fit_encoder
 from civicpanel.operators.cells import (
     SPLIT_SEED,
     TRAIN_SHARE,
@@ -16,6 +16,7 @@ from civicpanel.operators.cells import (
     with_split,
 )
 from civicpanel.operators.joins import join_lookup
+from civicpanel.operators.ranking import with_position
 from civicpanel.operators.sampling import random_split
 from civicpanel.plans.inputs import cleaned
 from civicpanel.sources.tables import materialise, small_table
@@ -54,12 +55,9 @@ def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
     One row per column and value that occurs in a training cell. The most frequent value is number 0.
     """
     training = with_calendar(training_cells(train_test_split(spark, source_dir)))
-    rows = [
-        (CATEGORIES[predictor], category, row_count, index)
-        for predictor, categories in ranked_categories(training, ("borough", "dayofweek")).items()
-        for index, (category, row_count) in enumerate(categories.items())
-    ]
-    return small_table(spark, rows, "column_name string, category string, row_count bigint, category_index int")
+    counted = category_requests(training, ("borough", "dayofweek"))
+    ranked = with_position(counted, "category_index", category_order(), ["column_name"])
+    return ranked.withColumn("category_index", F.col("category_index").cast("int"))
 
 
 def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

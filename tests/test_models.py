@@ -14,11 +14,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from civicpanel.domain import CELL
-from civicpanel.models.encoding import PREDICTORS
-from civicpanel.models.linear import GRID, STANDARD, Setting
-from civicpanel.models.sweeps import RefittedSweep, SummedSweep, sweep_by
+from civicpanel.models.linear import GRID, Setting
 from civicpanel.plans import charts, charts_sql, diagnostics, features, panels, training, validation, variants
-from civicpanel.plans.inputs import split_panel
 from civicpanel.plans.inputs_sql import WITH_INPUTS
 from civicpanel.plans.stages import run_all_stages
 from civicpanel.streaming.jobs import stream_score_cells
@@ -323,18 +320,12 @@ def test_weighted_cells_score_like_a_cross_validator_on_single_requests(spark, a
     assert [scores[True, 0.1, 0.0], scores[True, 0.1, 0.5]] == pytest.approx(expected, rel=1e-5)
 
 
-def test_sweeps_over_many_features_refit_and_agree_with_the_sums(spark, awkward_dir):
-    cells, group = split_panel(spark, awkward_dir), F.coalesce("fold", F.lit(3))
-    summed, refitted = sweep_by(cells, group), sweep_by(cells, group, max_features=5)
-    assert isinstance(summed, SummedSweep) and isinstance(refitted, RefittedSweep)
-    for trial in [
-        ([0, 1], [2, 3], [STANDARD, Setting(False, 0.1, 0.5)]),
-        ([0, 2], [9], [STANDARD], [name for name in PREDICTORS if name != "borough"]),
-        ([9], [1]),
-    ]:
-        for quick, slow in zip(summed.run(*trial), refitted.run(*trial), strict=True):
-            assert vars(quick).pop("coefficients") == pytest.approx(vars(slow).pop("coefficients"), abs=1e-3)
-            assert_same_rows([vars(quick).values()], [vars(slow).values()], 1e-4)
+def test_a_grid_search_over_1100_borough_spellings_with_a_constant_label(spark, tmp_path):
+    cells = [(f"03/0{day}/2015", f"spelling {n}") for n in range(1_100) for day in range(1, 6)]
+    requests, arrests = ([make(1, *cell) for cell in cells] for make in (made_up.request, made_up.arrest))
+    source = made_up.write_source(tmp_path, service_requests=requests, arrests=arrests * 3)
+    expected = [(*setting, 0.0 if setting.fit_intercept else 3.0) for setting in GRID]
+    assert_same_rows(validation.grid_search_scores(spark, source), expected)
 
 
 def _days_in(split, count):
