@@ -17,9 +17,9 @@ from civicpanel.operators.paging import page_coverage
 from civicpanel.operators.profiling import arrest_profile, request_profile
 from civicpanel.session import concurrently, overridden
 from civicpanel.sources.csv_records import all_header_names, read_records
-from civicpanel.sources.filesystem import output_folder
+from civicpanel.sources.filesystem import child_names, discard, move, new_folder, output_folder
 from civicpanel.sources.stores import file_year, files_by_year, files_to_clean, in_landing, is_csv, read_store
-from civicpanel.sources.tables import clustered, materialise, write_table
+from civicpanel.sources.tables import clustered, mark_finished, materialise, write_table
 
 __all__ = [
     "landing_inventory",
@@ -143,21 +143,28 @@ def _rejection_reason(dataset: Dataset) -> Column:
     )
 
 
-def _validate(spark: SparkSession, source_dir: str, output: str, dataset: Dataset) -> DataFrame:
-    """Sort a store's records into accepted and rejected with one scan, and return the rejected ones."""
+def _validate(spark: SparkSession, source_dir: str, output: str, dataset: Dataset, aside: str) -> DataFrame:
+    """Store a store's accepted records and return its rejected ones, which the same scan puts ``aside``."""
     files = files_to_clean(read_store(spark, source_dir, dataset), dataset)
-    records = read_records(files, dataset.columns + OPTIONAL_COLUMNS, keep=["file_path"])
-    bad = F.col("reason").isNotNull()
+    records = read_records(files, dataset.columns + OPTIONAL_COLUMNS, keep=["file_path"], others=True)
+    bad, path = F.col("reason").isNotNull(), f"{output}/validated/{dataset.name}"
     judged = (
         records.withColumn("day", parse_day(dataset.date))
         .withColumn("reason", _rejection_reason(dataset))
         .withColumn("content", F.when(bad, F.col("content")))
-        .withColumn("verdict", F.when(bad, "rejected").otherwise("accepted"))
         .drop("day", "fits_header")
     )
-    stored = write_table(judged, f"{output}/validated/{dataset.name}", partition_by="verdict")
-    rejected = stored.where(F.col("verdict") == "rejected")
-    return rejected.select(F.lit(dataset.name).alias("dataset"), "file_path", "record_no", "reason", "content")
+    writer = judged.withColumn("verdict", F.when(bad, "rejected").otherwise("accepted")).write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="verdict")
+    verdicts, rejected = child_names(spark, path), []
+    if "verdict=rejected" in verdicts:
+        rejected.append(f"{aside}/{dataset.name}")
+        move(spark, f"{path}/verdict=rejected", *rejected)
+    if "verdict=accepted" not in verdicts:
+        judged.limit(0).write.parquet(f"{path}/verdict=accepted")
+    mark_finished(spark, path)
+    stored = spark.read.schema(judged.schema).parquet(*rejected)
+    return stored.select(F.lit(dataset.name).alias("dataset"), "file_path", "record_no", "reason", "content")
 
 
 def quarantine_landed_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -165,14 +172,18 @@ def quarantine_landed_records(spark: SparkSession, source_dir: str, output_dir:
 
     The reason is the first of: ``field_count`` (not as many fields as the header), ``bad_key``,
     ``bad_date``, ``wrong_month`` (not the month in the file name). Bad records go to ``quarantine``
-    with their content; good ones to ``validated/<dataset>/verdict=accepted``.
+    with their content. Good ones go to ``validated/<dataset>`` with every field: the usual columns by
+    name and any further ones in ``other_fields``.
     """
     output = output_folder(spark, output_dir)
-    validations = [partial(_validate, spark, source_dir, output, dataset) for dataset in DATASETS]
+    aside = new_folder(spark, "_rejected", parent=output)
+    validations = [partial(_validate, spark, source_dir, output, dataset, aside) for dataset in DATASETS]
     # With a file open for each verdict, a task need not sort its records before writing them.
     with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
         rejected = concurrently(spark, *validations)
-    return write_table(stack(*rejected), f"{output}/quarantine").drop("content")
+    quarantined = write_table(stack(*rejected), f"{output}/quarantine")
+    discard(spark, aside)
+    return quarantined.drop("content")
 
 
 def _storable_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:

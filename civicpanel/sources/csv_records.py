@@ -34,9 +34,6 @@ _FIELD = rf"""(?x) "? (
     | (?<!") (?>[^,]*)                # bare
 ) "? ,"""
 
-# Headers beyond this many distinct names are junk rather than columns of one table.
-MAX_COLUMNS = 2_000
-
 
 def _split_fields(record: Column) -> Column:
     """A record's fields without the quotes around them. Quotes inside them are still doubled."""
@@ -81,30 +78,39 @@ def field_index(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def read_records(files: DataFrame, columns: Iterable[str] | Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def read_records(
+    files: DataFrame, columns: Iterable[str] | Mapping[str, str], keep: Sequence[str] = (), *, others: bool = False
+) -> DataFrame:
     """One row per record, with the declared columns as text.
 
     ``columns`` lists header names, or maps them to the names they get. Beside them come the file's
     ``keep`` columns, ``record_no`` (from 1), ``content``, and ``fits_header``, which is true if the
-    record has as many fields as the header.
+    record has as many fields as the header. With ``others``, the ``name`` and ``value`` of each of the
+    header's remaining columns are listed in ``other_fields``; a header may repeat a name, so it is no map.
     """
     names = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
     indexes = [field_index(F.lit(name)).alias(f"index_{n}") for n, name in enumerate(names)]
     values = [_field_value(F.get("fields", f"index_{n}")).alias(name) for n, name in enumerate(names.values())]
+    if others:
+        indexes.append(_other_columns(list(names)).alias("others"))
+        values.append(F.transform("others", _named_value).alias("other_fields"))
     fits_header = (F.size("fields") == F.col("width")).alias("fits_header")
     records = split_records(files, *keep, *indexes, F.size("header").alias("width")).where(F.col("record_no") > 0)
     return records.select(*keep, "record_no", "content", fits_header, *values)
 
 
+def _other_columns(declared: list[str]) -> Column:
+    """The ``name`` and ``index`` of each column of the file's ``header`` that no declared name reads."""
+    columns = F.transform("header", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    return F.filter(columns, lambda own: ~own["name"].isin(declared) | (field_index(own["name"]) != own["index"]))
+
+
+def _named_value(column: Column) -> Column:
+    return F.struct(column["name"].alias("name"), _field_value(F.get("fields", column["index"])).alias("value"))
+
+
 def all_header_names(files: DataFrame) -> list[str]:
     """Every name in any file's header, ordered by where it usually stands."""
-    names = (
-        files.select(F.posexplode(header_names()).alias("position", "name"))
-        .groupBy("name")
-        .agg(F.avg("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the headers hold more than {MAX_COLUMNS} names; landing_header_drift shows the odd ones")
-    return [row.name for row in names]
+    names = files.select(F.posexplode(header_names()).alias("position", "name"))
+    ordered = names.groupBy("name").agg(F.avg("position").alias("position")).orderBy("position", "name")
+    return [row.name for row in ordered.collect()]

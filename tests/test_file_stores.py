@@ -13,7 +13,7 @@ from civicpanel.plans import cleaning, landing
 from civicpanel.sources.csv_records import read_records
 from civicpanel.sources.tables import small_table
 from civicpanel.streaming.jobs import stream_clean_request_files
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.checks import assert_same_rows
 
 
@@ -144,11 +144,29 @@ def test_every_record_is_accepted_or_quarantined(spark, source_dir, output_dir):
     assert_same_rows(landing.quarantine_landed_records(spark, source_dir, output_dir), bad)
     assert spark.read.parquet(f"{output_dir}/quarantine").where("content is null").count() == 0
     for dataset in DATASETS:
-        accepted = spark.read.parquet(f"{output_dir}/validated/{dataset.name}/verdict=accepted")
+        accepted = spark.read.parquet(f"{output_dir}/validated/{dataset.name}")
         good = [row[1:3] for row in judged if row[0] == dataset.name and not row[3]]
         assert_same_rows(accepted.select("file_path", "record_no"), good)
 
 
+def test_accepted_records_keep_their_unlisted_columns(spark, tmp_path, output_dir):
+    body = 'descriptor,unique_key,created_date,descriptor,unique_key\n"a ""b""",1,03/01/2015,,9\n'
+    source = made_up.write_source(tmp_path, request_files=[made_up.stored("landing/page.csv", body)])
+    assert landing.quarantine_landed_records(spark, source, output_dir).count() == 0
+    (accepted,) = spark.read.parquet(f"{output_dir}/validated/requests").collect()
+    assert accepted.other_fields == [("descriptor", 'a "b"'), ("descriptor", None), ("unique_key", "9")]
+    assert spark.read.parquet(f"{output_dir}/validated/arrests").count() == 0
+
+
+def test_any_number_of_header_names_is_consolidated(spark, tmp_path, output_dir):
+    files = [made_up.stored(f"arrest_data_2015_1_p{n}.csv", f"arrest_key,extra{n}\n{n},x\n") for n in range(2_001)]
+    source = made_up.write_source(tmp_path, arrest_files=files)
+    assert landing.consolidate_arrest_years(spark, source, output_dir).count() == 2_001
+    stored = spark.read.parquet(f"{output_dir}/raw/arrests_by_year")
+    assert len(stored.columns) == 2_004
+    assert stored.where("extra2000 = 'x'").select("arrest_key").collect() == [("2000",)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
