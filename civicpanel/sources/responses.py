@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,19 +25,21 @@ def read_responses(spark: SparkSession, source_dir: str, fields: Sequence[str])
     """One row per response, with its ``records``: the given fields as text, or null if it is unusable.
 
     A response is usable if its status is 200 and its body is one complete JSON array of objects.
-    ``from_json`` alone would also take a bare error object or an array followed by junk, so the body
-    is parsed inside an envelope that only closes properly around a single array.
+    ``from_json`` alone would also take a bare error object or an array followed by junk. So the body is
+    parsed as the first element of a list whose second is a seal that no body can guess. A body that
+    closes the list itself leaves the seal outside.
     """
-    record = ", ".join(f"{name}: string" for name in fields)
-    envelope = F.concat(F.lit('{"bodies":['), F.when(F.col("http_status") == 200, F.col("body")), F.lit('],"end":1}'))
-    parsed = F.from_json(envelope, f"bodies array<array<struct<{record}>>>, end int, broken string", _STRICT_JSON)
+    record, seal = ", ".join(f"{name}: string" for name in fields), f"seal_{uuid.uuid4().hex}"
+    opening, closing = f'{{"{seal}":[', f',[{{"{fields[0]}":"{seal}"}}]]}}'
+    envelope = F.concat(F.lit(opening), F.when(F.col("http_status") == 200, F.col("body")), F.lit(closing))
+    parsed = F.from_json(envelope, f"{seal} array<array<struct<{record}>>>, broken string", _STRICT_JSON)
     bodies = spread_if_small(read_table(spark, source_dir, "extract_pages", _RESPONSES))
     responses = computed_once(bodies, "parsed", parsed)
-    records = F.get("parsed.bodies", 0)
+    elements = F.col("parsed")[seal]
+    records = F.get(elements, 0)
     usable = (
         F.col("parsed.broken").isNull()
-        & F.col("parsed.end").isNotNull()
-        & (F.size("parsed.bodies") == 1)
+        & (F.get(F.get(elements, 1), 0)[fields[0]] == seal)
         & F.forall(records, lambda element: element.isNotNull())
     )
     return responses.select("response_id", "run_id", "page_no", "fetched_at", F.when(usable, records).alias("records"))
