@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpanel.domain import Dataset
-from civicpanel.frames import computed_once, stack
+from civicpanel.frames import computed_once
 from civicpanel.functions.dates import in_study_years, parse_day
-from civicpanel.sources.tables import materialise
+from civicpanel.operators.ranking import with_position
 
 MONTH = ["pull_year", "pull_month"]
 
-# One task may sort a month of at most this many rows, if that is also a small share of all rows.
-_MOST_ROWS_PER_TASK = 2_000_000
-_FEWEST_TASKS = 32
+# Months are sorted in slices of whole pages. There are at most this many bounds between slices to broadcast.
+_MOST_SLICES = 1 << 17
 
 
 def with_pull_month(readings: DataFrame, dataset: Dataset) -> DataFrame:
@@ -27,26 +26,8 @@ def with_pull_month(readings: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def with_row_offset(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the rows of :func:`with_pull_month` within their month, from 0, as ``row_offset``.
-
-    A window per month would sort a whole month in one task. Instead the rows are range-partitioned
-    into even slices and numbered within each slice; a row's offset is that number plus the rows of
-    its month in earlier slices. The task that read a row breaks ties, so even a flood of identical
-    rows is split. Slice bounds are sampled, so the slices are stored before they are read twice.
-    """
-    sort = [*MONTH, *order]
-    sliced = materialise(
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*sort, "origin")
-        .sortWithinPartitions(*sort)
-        .select(*rows.columns, F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("serial"))
-    )
-    sizes = sliced.groupBy(*MONTH, "slice").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    before = F.sum("size").over(Window.partitionBy(*MONTH).orderBy("slice")) - F.col("size")
-    # Slices are ordered, so this has at most one row per shuffle partition plus one per month.
-    shifts = F.broadcast(sizes.select(*MONTH, "slice", (before - F.col("first")).alias("shift")))
-    row_offset = (F.col("serial") + F.col("shift")).alias("row_offset")
-    return sliced.join(shifts, [*MONTH, "slice"]).select(*rows.columns, row_offset)
+    """Number the rows of :func:`with_pull_month` within their month, from 0, as ``row_offset``."""
+    return with_position(rows, "row_offset", order, MONTH)
 
 
 def page_of(row_offset: Column, page_rows: int) -> Column:
@@ -60,23 +41,35 @@ def month_number() -> Column:
 
 
 def into_pages(rows: DataFrame, order: Sequence[str], month_rows: Mapping[int, int], page_rows: int) -> DataFrame:
-    """The rows of the given months with their ``page_no``, each page whole and in order within one task.
+    """The scanned rows of the given months with their ``page_no``, each page whole and in order within one task.
 
-    ``month_rows`` holds the counted rows per :func:`month_number`. A month that is known to be a small
-    task is numbered by a window, in one shuffle. Larger ones take the longer way through
-    :func:`with_row_offset`.
+    ``month_rows`` holds the counted rows per :func:`month_number`. A month of several pages is cut into
+    slices of whole pages, whose bounds are found from the ``order`` columns alone. So the rows themselves
+    are shuffled once. A row's place in the scan breaks ties, which lets a bound fall among identical rows.
     """
-    fair_share = min(sum(month_rows.values()) // _FEWEST_TASKS, _MOST_ROWS_PER_TASK)
-    small = [month for month, count in month_rows.items() if count <= max(fair_share, page_rows)]
-    large = [month for month in month_rows if month not in small]
-    page_no = page_of(F.col("row_offset"), page_rows)
-
-    place = F.row_number().over(Window.partitionBy(*MONTH).orderBy(*order))
-    pages = rows.where(month_number().isin(small)).withColumn("row_offset", place - 1).withColumn("page_no", page_no)
-    if large:
-        sliced = with_row_offset(rows.where(month_number().isin(large)), order)
-        pages = stack(pages, sliced.withColumn("page_no", page_no).repartition(*MONTH, "page_no"))
-    return pages.sortWithinPartitions(*MONTH, "page_no", "row_offset").drop("row_offset")
+    slice_pages = sum(month_rows.values()) // (page_rows * _MOST_SLICES) + 1
+    slice_rows = slice_pages * page_rows
+    sort_key = F.struct(*order, F.monotonically_increasing_id().alias("place"))
+    keyed = rows.withColumn("sort_key", sort_key).where(month_number().isin(list(month_rows)))
+    sliced = keyed.withColumn("slice", F.lit(0))
+    if large := [month for month, count in month_rows.items() if count > slice_rows]:
+        offsets = with_row_offset(keyed.where(month_number().isin(large)).select(*MONTH, "sort_key"), ["sort_key"])
+        starts = offsets.where((F.col("row_offset") > 0) & (F.col("row_offset") % slice_rows == 0))
+        bounds = starts.groupBy(MONTH).agg(F.sort_array(F.collect_list("sort_key")).alias("bounds"))
+        reached = _bounds_reached(F.col("bounds"), F.col("sort_key"), max(month_rows.values()) // slice_rows)
+        sliced = keyed.join(F.broadcast(bounds), MONTH, "left").withColumn("slice", reached).drop("bounds")
+
+    place = F.row_number().over(Window.partitionBy(*MONTH, "slice").orderBy("sort_key"))
+    pages = sliced.withColumn("page_no", F.col("slice") * slice_pages + page_of(place - 1, page_rows))
+    return pages.sortWithinPartitions(*MONTH, "page_no", "sort_key").select(*rows.columns, "page_no")
+
+
+def _bounds_reached(bounds: Column, value: Column, most: int) -> Column:
+    """How many of at ``most`` sorted bounds the value has reached, by binary search. Null holds no bound."""
+    steps = F.lit([1 << power for power in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda known, step: known + F.when(F.get(bounds, known + step - 1) <= value, step).otherwise(0)
+    )
 
 
 def page_coverage(pages: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from functools import partial
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -36,6 +38,13 @@ _PAGE = ["file_year", "file_month", "page_no"]
 _PAGE_SUMMARY = "file_year int, file_month int, page_no int, row_count bigint, min_key bigint, max_key bigint"
 
 
+class _Content(NamedTuple):
+    """The records of a month: how many they are, and a digest that does not depend on their order."""
+
+    rows: int = 0
+    digest: int = 0
+
+
 def _dated_readings(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     return with_pull_month(read_readings(spark, source_dir, dataset), dataset)
 
@@ -117,9 +126,9 @@ def land_month_pages(
     """Land both sources as CSV pages, by month and ascending key, and list the pages as read back.
 
     Pages go to ``request_files/landing`` and ``arrest_files/landing``, so ``output_dir`` can serve
-    as the source of the jobs that read file stores. Only months whose landed count differs from the
-    source's are written, which makes a restart finish the work without doubling a row. The job fails
-    if the counts still differ afterwards.
+    as the source of the jobs that read file stores. A month is written, as a whole, only if its landed
+    records differ from the source's in number or content. So a restart finishes the work without doubling
+    a row, and a rerun follows a source that has changed. The job fails if the counts differ afterwards.
     """
     output = output_folder(spark, output_dir)
     landings = (partial(_land, spark, source_dir, output, dataset, page_rows) for dataset in DATASETS)
@@ -128,35 +137,48 @@ def land_month_pages(
 
 def _land(spark: SparkSession, source_dir: str, output: str, dataset: Dataset, page_rows: int) -> DataFrame:
     folder = f"{output}/{dataset.store}/landing"
-    rows = _dated_readings(spark, source_dir, dataset)
-    expected = _by_month(rows.groupBy(MONTH).count())
-    pages, landed = _landed_pages(spark, folder, dataset)
-    missing = {month: count for month, count in expected.items() if landed[month] != count}
-    if missing:
-        paged = into_pages(rows, [dataset.key, "fetched_at"], missing, page_rows)
+    rows, again = _dated_readings(spark, source_dir, dataset), exists(spark, folder)
+    # A first landing has nothing to compare with, so its counting scan reads the dates alone.
+    digest = (_digest(dataset) if again else F.lit(0)).alias("digest")
+    expected = _by_month(rows.groupBy(MONTH).agg(F.count("*"), digest))
+    pages, landed = _landed_pages(spark, folder, dataset, digest)
+    if changed := {month: expected[month].rows for month in [*expected, *landed] if landed[month] != expected[month]}:
+        paged = into_pages(rows, [dataset.key, "fetched_at"], changed, page_rows)
         records = paged.select(*dataset.columns, *MONTH, "page_no").toDF(*dataset.columns, *_PAGE)
-        # A first landing has nothing to keep, and so is spared moving every page's folder into place.
-        write_csv(records, folder, _PAGE, keep_others=exists(spark, folder))
-        pages, landed = _landed_pages(spark, folder, dataset)
-    if landed != expected:
-        months = sorted(month for month in landed | expected if landed[month] != expected[month])
+        # Writing a month replaces its pages one by one, so one that has too many is emptied first.
+        for year, month, last_page in pages.groupBy(_PAGE[:2]).max("page_no").collect() if again else []:
+            if last_page > ceil(changed.get(year * 100 + month, last_page * page_rows) / page_rows):
+                nothing = records.drop(*_PAGE[:2]).limit(0)
+                write_csv(nothing, f"{folder}/file_year={year}/file_month={month}", ["page_no"], keep_others=False)
+        write_csv(records, folder, _PAGE, keep_others=again)
+        pages, landed = _landed_pages(spark, folder, dataset, F.lit(0).alias("digest"))
+    if months := sorted(month for month in {*expected, *landed} if landed[month].rows != expected[month].rows):
         raise RuntimeError(f"the {dataset.name} landed in {folder} differ from the source in the months {months}")
-    return pages.select(F.lit(dataset.name).alias("dataset"), "*")
+    return pages.select(F.lit(dataset.name).alias("dataset"), "*").drop("digest")
+
+
+def _digest(dataset: Dataset) -> Column:
+    """An aggregate over records as CSV holds them, where null and the empty text are one."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in dataset.columns)
+    return F.sum(F.xxhash64(*texts).cast("decimal(20, 0)"))
 
 
-def _by_month(counts: DataFrame) -> Counter[int]:
-    """At most one count per month of the study period, keyed like 201507."""
-    return Counter({year * 100 + month: rows for year, month, rows in counts.collect()})
+def _by_month(contents: DataFrame) -> defaultdict[int, _Content]:
+    """At most one entry per month of the study period, keyed like 201507."""
+    return defaultdict(_Content, {year * 100 + month: _Content(*rest) for year, month, *rest in contents.collect()})
 
 
-def _landed_pages(spark: SparkSession, folder: str, dataset: Dataset) -> tuple[DataFrame, Counter[int]]:
-    """What the landed files hold: a summary of each page, and the rows of each month."""
+def _landed_pages(
+    spark: SparkSession, folder: str, dataset: Dataset, digest: Column
+) -> tuple[DataFrame, defaultdict[int, _Content]]:
+    """What the landed files hold: a summary of each page, and the content of each month."""
     if not exists(spark, folder):
-        return small_table(spark, [], _PAGE_SUMMARY), Counter()
+        return small_table(spark, [], _PAGE_SUMMARY), defaultdict(_Content)
     schema = StructType([*dataset.record, *(StructField(name, IntegerType()) for name in _PAGE)])
-    extremes = [F.min(dataset.key).alias("min_key"), F.max(dataset.key).alias("max_key")]
-    pages = materialise(read_csv(spark, folder, schema).groupBy(_PAGE).agg(F.count("*").alias("row_count"), *extremes))
-    return pages, _by_month(pages.groupBy("file_year", "file_month").sum("row_count"))
+    key = F.col(dataset.key)
+    summary = [F.count("*").alias("row_count"), F.min(key).alias("min_key"), F.max(key).alias("max_key")]
+    pages = materialise(read_csv(spark, folder, schema).groupBy(_PAGE).agg(digest, *summary))
+    return pages, _by_month(pages.groupBy(_PAGE[:2]).sum("row_count", "digest"))
 
 
 def land_source_responses(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

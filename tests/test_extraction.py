@@ -1,6 +1,7 @@
 """Landing the sources as CSV pages and from JSON responses."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -72,11 +73,47 @@ def test_landing_again_completes_missing_months_and_leaves_the_others(spark, tmp
     assert ["file_month=1/" in path for path, _ in before.items() & data_files(output_dir).items()] == [True]
 
 
-def test_landing_fails_if_the_folder_holds_rows_that_the_source_lacks(spark, tmp_path, empty_dir, output_dir):
-    source = made_up.write_source(tmp_path, service_requests=[made_up.request(1)])
-    extraction.land_month_pages(spark, source, output_dir)
-    with pytest.raises(RuntimeError, match="201503"):
-        extraction.land_month_pages(spark, empty_dir, output_dir)
+def _land_keys(spark, folder, output_dir, keys, **others):
+    """Land March requests with these keys, and check that the store then holds exactly them."""
+    source = made_up.write_source(folder, service_requests=[made_up.request(key, **others) for key in keys])
+    pages = extraction.land_month_pages(spark, source, output_dir, page_rows=3).collect()
+    stored = cleaning.clean_request_files(spark, output_dir).select("unique_key", "borough")
+    assert_same_rows(stored, [(key, others.get("borough", "QUEENS")) for key in keys])
+    return sorted(page[3:] for page in pages)
+
+
+def test_landing_again_follows_a_source_that_has_changed(spark, tmp_path, output_dir):
+    land = partial(_land_keys, spark, tmp_path, output_dir)
+    assert land([1, 2, 3, 4]) == [(1, 3, 1, 3), (2, 1, 4, 4)]
+    assert land([1, 2, 4]) == [(1, 3, 1, 4)]
+    assert land([11, 12, 13]) == land([11, 12, 13], borough="BRONX") == [(1, 3, 11, 13)]
+    assert land([]) == []
+
+
+def test_an_unchanged_source_is_not_landed_again(spark, landed, awkward_dir):
+    files = data_files(landed[0])
+    extraction.land_month_pages(spark, awkward_dir, landed[0], page_rows=40)
+    assert data_files(landed[0]) == files
+
+
+def test_a_half_written_landing_fails_and_the_next_run_completes_it(spark, tmp_path, output_dir, monkeypatch):
+    write = extraction.write_csv
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="201503"):
+        patch.setattr(extraction, "write_csv", lambda rows, *to, **how: write(rows.where("unique_key > 3"), *to, **how))
+        _land_keys(spark, tmp_path, output_dir, range(7))
+    assert _land_keys(spark, tmp_path, output_dir, range(7)) == [(1, 3, 0, 2), (2, 3, 3, 5), (3, 1, 6, 6)]
+
+
+@pytest.mark.parametrize("ending", ['],"x":[1', '],"end":1}', ',[{"unique_key":"2"}]', '],"bodies":[[{}]', "]}"])
+def test_a_body_that_is_more_than_one_array_displaces_no_good_response(spark, tmp_path, ending):
+    # Made-up bodies: a good one, and a later one that is deliberately corrupted.
+    bodies = ['[{"unique_key":"7"}]', '[{"unique_key":"1"}]' + ending]
+    page = {"run_id": 1, "page_no": 1, "http_status": 200}
+    pages = [{**page, "response_id": n, "fetched_at": made_up.at(n), "body": body} for n, body in enumerate(bodies)]
+    runs = [{"run_id": 1, "pull_year": 2015, "pull_month": 3}]
+    source = made_up.write_source(tmp_path, extract_runs=runs, extract_pages=pages)
+    assert [row.unique_key for row in extraction.land_source_responses(spark, source).collect()] == ["7"]
+    assert extraction.extract_completeness(spark, source).first().failed_responses == 1
 
 
 def test_single_pages_add_up_to_the_month(spark, awkward_dir):
