@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpanel.frames import stack
-
 
 def latest_readings(readings: DataFrame, key: str, *extra: Column) -> DataFrame:
     """One row per key: its latest reading, whole, followed by the ``extra`` aggregates.
@@ -19,49 +17,24 @@ def latest_readings(readings: DataFrame, key: str, *extra: Column) -> DataFrame:
     return latest.select(key, "latest.*", *latest.columns[2:])
 
 
-def replace_rows(stored: DataFrame, replacements: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows, with those whose key is among the replacements swapped for them."""
-    return stack(stored.join(replacements, keys, "left_anti"), replacements)
-
-
 def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Each key with its whole row as one struct of the given name."""
     return rows.select(key, F.struct(*rows.columns).alias(name))
 
 
-def _decide(pairs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Choose between each key's row ``before`` and the ``offered`` one, either of which may be null."""
-    outcome = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("offered").isNull(), "kept")
-        .when(F.col("offered.fetched_at") < F.col("before.fetched_at"), "stale")
-        .otherwise("updated")
-    )
-    # The stored row may have further columns, which only ``before`` keeps.
-    staying = F.struct(*(F.col(f"before.{name}") for name in columns))
-    after = F.when(F.col("outcome").isin("inserted", "updated"), F.col("offered")).otherwise(staying)
-    return pairs.withColumn("outcome", outcome).select(key, "outcome", "before", after.alias("after"))
-
-
-def merge_readings(stored: DataFrame, readings: DataFrame, key: str) -> DataFrame:
-    """Every key of a table or of newly delivered readings: its ``outcome`` and its row ``before`` and ``after``.
-
-    The outcome is ``inserted`` for a new key, ``updated`` if its latest delivered reading is at least
-    as recent as the stored one, ``stale`` if it is older, and ``kept`` if none was delivered. Both
-    sides of the join have one row per key, so it cannot be skewed.
-    """
-    offered = _packed(latest_readings(readings, key), key, "offered")
-    return _decide(_packed(stored, key, "before").join(offered, key, "full"), key, readings.columns)
-
-
-def compare_delivery(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Like :func:`merge_readings`, but only for the keys of a delivery that has one row per key.
+def compare_delivery(known: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """For each key of a delivery: its ``outcome`` and its row ``before`` and ``after``.
 
-    The semi join lets Spark cut the stored table down where it is read if the delivery is small.
+    ``known`` holds the stored rows of those keys. The outcome is ``inserted`` for a new key, ``stale`` if
+    the delivered reading is older than the stored one, and otherwise ``updated``. Both sides have one row
+    per key, so the join cannot be skewed.
     """
-    known = stored.join(delivered, key, "left_semi").select(delivered.columns)
-    pairs = _packed(delivered, key, "offered").join(_packed(known, key, "before"), key, "left")
-    return _decide(pairs, key, delivered.columns)
+    before = _packed(known.select(delivered.columns), key, "before")
+    pairs = _packed(delivered, key, "offered").join(before, key, "left")
+    stale = F.col("offered.fetched_at") < F.col("before.fetched_at")
+    outcome = F.when(F.col("before").isNull(), "inserted").when(stale, "stale").otherwise("updated")
+    after = F.when(stale, F.col("before")).otherwise(F.col("offered"))
+    return pairs.select(key, outcome.alias("outcome"), "before", after.alias("after"))
 
 
 def altering(changes: DataFrame) -> DataFrame:

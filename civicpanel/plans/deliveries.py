@@ -17,10 +17,11 @@ from civicpanel.domain import CELL, REQUESTS
 from civicpanel.frames import stack
 from civicpanel.operators.cells import request_counts
 from civicpanel.operators.cleaning import clean
-from civicpanel.operators.readings import altering, compare_delivery, latest_readings, merge_readings, replace_rows
+from civicpanel.operators.readings import altering, compare_delivery, latest_readings
 from civicpanel.plans.inputs import cleaned, current_requests
 from civicpanel.sources.filesystem import output_folder
-from civicpanel.sources.partitioned import BY_MONTH, BY_YEAR, PartitionedTable, by_key_block
+from civicpanel.sources.keyed import KeyedTable
+from civicpanel.sources.partitioned import BY_MONTH, BY_YEAR, PartitionedTable
 from civicpanel.sources.tables import (
     REQUEST_UPDATES,
     fingerprint,
@@ -33,9 +34,15 @@ from civicpanel.sources.tables import (
 __all__ = ["upsert_request_updates", "refresh_changed_months", "merge_daily_count_changes"]
 
 KEY = REQUESTS.key
-BY_KEY = by_key_block(KEY)
 _CHANGES = "changes"
 
+Table = KeyedTable | PartitionedTable
+
+
+def latest_by_key(path: str, initial: DataFrame) -> KeyedTable:
+    """A stored table of requests in which each key's latest reading wins, the last delivered on a tie."""
+    return KeyedTable(path, [KEY], initial, recency=["fetched_at"])
+
 
 def _read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     """The delivery's name and its cleaned readings."""
@@ -43,7 +50,7 @@ def _read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame
     return name, clean(read_request_updates(spark, source_dir), REQUESTS, "fetched_at")
 
 
-def _logged(table: PartitionedTable, delivery: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def _logged(table: Table, delivery: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """An account of what a delivery does to the table, worked out once and kept in its journal.
 
     It is worked out again only if the delivery was never applied and the table has changed since.
@@ -52,50 +59,33 @@ def _logged(table: PartitionedTable, delivery: str, name: str, build: Callable[[
     return write_once(table.spark, f"{table.journal}/{delivery}/{name}", build, version=basis)
 
 
-def _log_changes(table: PartitionedTable, delivery: str, readings: DataFrame) -> DataFrame:
+def _log_changes(table: Table, delivery: str, readings: DataFrame) -> DataFrame:
     """What the delivery does to each of its keys."""
 
     def compare() -> DataFrame:
         delivered = materialise(latest_readings(readings.select(table.columns), KEY))
-        stored = table.read(table.layout.folders_of(delivered) if table.layout.basis == KEY else None)
-        return compare_delivery(stored, delivered, KEY)
+        return compare_delivery(table.lookup(delivered), delivered, KEY)
 
     return _logged(table, delivery, _CHANGES, compare)
 
 
 def _apply_changes(table: PartitionedTable, delivery: str, changes: DataFrame) -> None:
     """Rewrite the folders that a changed row leaves or enters."""
-    if not table.has_applied(delivery):
-        after = altering(changes).select("after.*")
-        before = altering(changes).where(F.col("before").isNotNull()).select("before.*")
-        folders = table.layout.folders_of(stack(before, after))
-        rows = replace_rows(table.read(folders), after, [KEY])
-        table.replace(delivery, folders, rows, removes_rows=table.layout.basis != KEY)
+    altered = altering(changes)
+    table.exchange(delivery, altered.where(F.col("before").isNotNull()).select("before.*"), altered.select("after.*"))
 
 
 def upsert_request_updates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a delivery into the stored table of current requests, by key.
+    """Merge a delivery into the stored table of current requests, by key. Only changed rows are written.
 
     Returns ``current/requests`` afterwards, with each key's ``outcome``: ``inserted``, ``updated``,
-    ``stale`` (the delivered reading was older) or ``kept`` (none was delivered). A stored row carries
-    the ``last_delivery`` that named its key and that delivery's ``last_outcome``.
+    ``stale`` (the delivered reading was older) or ``kept`` (none was delivered).
     """
+    table = latest_by_key(f"{output_folder(spark, output_dir)}/current/requests", current_requests(spark, source_dir))
     delivery, readings = _read_delivery(spark, source_dir)
-
-    def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        kept = F.col("outcome") == "kept"
-        return merge_readings(stored, delivered, KEY).select(
-            "after.*",
-            F.when(kept, F.col("before.last_delivery")).otherwise(delivery).alias("last_delivery"),
-            F.when(kept, F.col("before.last_outcome")).otherwise(F.col("outcome")).alias("last_outcome"),
-        )
-
-    none = F.lit(None).cast("string")
-    initial = current_requests(spark, source_dir).withColumns({"last_delivery": none, "last_outcome": none})
-    table = PartitionedTable(f"{output_folder(spark, output_dir)}/current/requests", BY_KEY, initial)
-    table.upsert(delivery, readings, merge)
-    outcome = F.when(F.col("last_delivery") == delivery, F.col("last_outcome")).otherwise("kept")
-    return table.read().select(*readings.columns, outcome.alias("outcome"))
+    changes = _log_changes(table, delivery, readings)
+    table.append(delivery, altering(changes).select("after.*"))
+    return table.read().join(changes.select(KEY, "outcome"), KEY, "left").fillna({"outcome": "kept"})
 
 
 def _tally(group: list[str], counts: list[str], *parts: DataFrame) -> DataFrame:
@@ -129,7 +119,7 @@ def refresh_changed_months(spark: SparkSession, source_dir: str, output_dir: str
     Returns, for each month of ``current/requests_by_month``, the keys that it gained, lost and changed.
     """
     path = f"{output_folder(spark, output_dir)}/current/requests_by_month"
-    table = PartitionedTable(path, BY_MONTH, current_requests(spark, source_dir))
+    table = PartitionedTable(path, [KEY], BY_MONTH, current_requests(spark, source_dir))
     delivery, readings = _read_delivery(spark, source_dir)
     changes = _log_changes(table, delivery, readings)
     report = _logged(table, delivery, "months", lambda: _month_movements(table.read(), changes))
@@ -152,16 +142,16 @@ def _cell_movements(counts: DataFrame, changes: DataFrame) -> DataFrame:
     return in_cells.withColumn("count_after", F.expr("count_before + inserted + moved_in - moved_out"))
 
 
-def _update_counts(counts: PartitionedTable, requests: PartitionedTable, delivery: str) -> DataFrame:
+def _update_counts(counts: PartitionedTable, requests: KeyedTable, delivery: str) -> DataFrame:
     """Carry a delivery's logged changes over to the counts, once, and return the movements."""
     changes = counts.spark.read.parquet(f"{requests.journal}/{delivery}/{_CHANGES}")
     report = _logged(counts, delivery, "cells", lambda: _cell_movements(counts.read(), changes))
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return replace_rows(stored, changed, CELL).where("complaint_counts > 0")
+    def cells(count: str) -> DataFrame:
+        changed = report.where((F.col("count_after") != F.col("count_before")) & (F.col(count) > 0))
+        return changed.select(*CELL, F.col(count).alias("complaint_counts"))
 
-    changed = report.where("count_after <> count_before").select(*CELL, F.col("count_after").alias("complaint_counts"))
-    counts.upsert(delivery, changed, merge, removes_rows=True)
+    counts.exchange(delivery, leaving=cells("count_before"), entering=cells("count_after"))
     return report
 
 
@@ -174,12 +164,12 @@ def merge_daily_count_changes(spark: SparkSession, source_dir: str, output_dir:
     """
     output = output_folder(spark, output_dir)
     readings = cleaned(spark, source_dir, REQUESTS, "fetched_at").select(KEY, *CELL, "fetched_at")
-    requests = PartitionedTable(f"{output}/current/request_cells", BY_KEY, latest_readings(readings, KEY))
-    counts = PartitionedTable(f"{output}/current/daily_request_counts", BY_YEAR, request_counts(requests.read()))
+    requests = latest_by_key(f"{output}/current/request_cells", latest_readings(readings, KEY))
+    counts = PartitionedTable(f"{output}/current/daily_request_counts", CELL, BY_YEAR, request_counts(requests.read()))
     previous = requests.last_change()
     if previous and not counts.has_applied(previous):
         _update_counts(counts, requests, previous)
 
     delivery, delivered = _read_delivery(spark, source_dir)
-    _apply_changes(requests, delivery, _log_changes(requests, delivery, delivered))
+    requests.append(delivery, altering(_log_changes(requests, delivery, delivered)).select("after.*"))
     return _update_counts(counts, requests, delivery)

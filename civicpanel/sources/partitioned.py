@@ -1,9 +1,9 @@
-"""A plain partitioned Parquet table whose partitions can be rewritten safely.
+"""A plain partitioned Parquet table whose partitions can be rewritten safely, in one write.
 
-Overwriting partitions from a query that reads them loses rows if the job stops while it commits.
-So a change first stages the new rows and notes what it is about to do; whoever opens the table next
-finishes a change that was cut short. The table itself stays readable by ``spark.read.parquet``.
-It takes one writer at a time.
+Overwriting partitions from a query that reads them loses rows if the job stops while it commits. So a
+change notes what it is about to do and sets the old folders aside in the journal, where they stay as
+the table's history. Whoever opens the table next finishes a change that was cut short. The table
+itself stays readable by ``spark.read.parquet``. It takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpanel.frames import stack
 from civicpanel.functions.dates import year_of
-from civicpanel.sources.filesystem import discard, exists, new_folder, read_plan, write_note
-from civicpanel.sources.tables import clustered, is_finished, write_table
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+from civicpanel.sources.filesystem import child_names, exists, move, read_plan, write_note
+from civicpanel.sources.tables import clustered, is_finished, mark_finished, write_table
 
 
 @dataclass(frozen=True)
@@ -37,49 +36,31 @@ class Layout:
         """The rows with their folder column."""
         return rows.withColumn(self.column, self.folder(F.col(self.basis)))
 
-    def folders_of(self, rows: DataFrame) -> list:
-        """The folders that the rows belong to."""
-        return sorted(row[0] for row in self.assign(rows).select(self.column).distinct().collect())
-
-
-def by_key_block(key: str, block_bits: int = 20, folders: int = 1024) -> Layout:
-    """Blocks of consecutive keys, dealt to the folders in turn.
-
-    Sources issue keys in sequence, so a delivery of recent records touches few folders, while the
-    folders fill evenly whatever range the keys cover.
-    """
-    return Layout("key_block", key, lambda value: F.pmod(F.shiftright(value, block_bits), F.lit(folders)).cast("int"))
-
 
 BY_MONTH = Layout("created_month", "created_date", lambda day: F.coalesce(F.substring(day, 1, 7), F.lit("undated")))
 BY_YEAR = Layout("created_year", "created_date", year_of)
 
 
 class PartitionedTable:
-    """The table at ``path``, created from ``initial`` if it does not exist yet."""
-
-    def __init__(self, path: str, layout: Layout, initial: DataFrame) -> None:
-        self.path = path
-        self.layout = layout
-        self.columns = initial.columns
-        self.spark = initial.sparkSession
-        self.journal = f"{path}/_journal"
+    """The table at ``path``, created from ``initial`` if it does not exist yet. It has one row per ``keys``."""
+
+    def __init__(self, path: str, keys: Sequence[str], layout: Layout, initial: DataFrame) -> None:
+        self.path, self.journal = path, f"{path}/_journal"
+        self.spark, self.columns = initial.sparkSession, initial.columns
         rows = layout.assign(initial)
-        self._schema = rows.schema
-        self._listed: DataFrame | None = None
-        if is_finished(self.spark, path):
-            self._finish_last_change()
-        else:
-            self._listed = write_table(clustered(rows, layout.column), path, partition_by=layout.column)
-
-    def read(self, folders: Sequence | None = None) -> DataFrame:
-        """The stored rows with their folder column; all of them, or only those of the given folders.
-
-        The table's files are listed once and then again only after a change.
-        """
-        if self._listed is None:
-            self._listed = self.spark.read.schema(self._schema).parquet(self.path)
-        return self._listed if folders is None else self._listed.where(F.col(self.layout.column).isin(list(folders)))
+        self._keys, self._layout, self._schema = list(keys), layout, rows.schema
+        if not is_finished(self.spark, path):
+            write_table(clustered(rows, layout.column), path, partition_by=layout.column)
+        elif (plan := self._last_plan()) and not self.has_applied(plan["change"]):
+            self._carry_out(**plan)
+
+    def read(self) -> DataFrame:
+        """The stored rows with their folder column."""
+        return self._read(self.path)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``. If those are few, the table is cut down where it is read."""
+        return self.read().join(wanted, self._keys, "left_semi")
 
     def has_applied(self, change: str) -> bool:
         """Whether the named change was carried out to the end."""
@@ -89,44 +70,30 @@ class PartitionedTable:
         """The name of the latest change, if any."""
         return self._last_plan().get("change")
 
-    def replace(self, change: str, folders: Sequence, rows: DataFrame, *, removes_rows: bool) -> None:
-        """Make ``rows`` the whole content of the given folders. Other folders' files stay untouched.
-
-        If the change ``removes_rows`` from a folder, folders that are left without any are emptied.
-        """
-        if not folders:
-            write_note(self.spark, f"{self.journal}/{change}.applied")
+    def exchange(self, change: str, leaving: DataFrame, entering: DataFrame) -> None:
+        """Once per change, take some stored rows out and put others in. Other folders' files stay untouched."""
+        if self.has_applied(change):
             return
-        staged = new_folder(self.spark, "staged", parent=self.journal)
-        self.layout.assign(rows.select(self.columns)).write.parquet(staged)
-        plan = {"change": change, "folders": list(folders), "staged": staged, "removes_rows": removes_rows}
-        write_note(self.spark, f"{self.journal}/last_change.json", json.dumps(plan))
-        self._carry_out(**plan)
-        discard(self.spark, staged)
-
-    def upsert(self, change: str, rows: DataFrame, merge: Merge, *, removes_rows: bool = False) -> None:
-        """Once per change, rewrite the folders that ``rows`` belong to as ``merge(stored, rows)``."""
-        if not self.has_applied(change):
-            folders = self.layout.folders_of(rows)
-            merged = merge(self.read(folders).select(self.columns), rows)
-            self.replace(change, folders, merged, removes_rows=removes_rows)
+        sides = (rows.select(*self.columns, F.lit(rows is entering).alias("enters")) for rows in (leaving, entering))
+        exchanged = write_table(self._layout.assign(stack(*sides)), f"{self.journal}/{change}/exchanged")
+        folders = sorted(row[0] for row in exchanged.select(self._layout.column).distinct().collect())
+        write_note(self.spark, f"{self.journal}/last_change.json", json.dumps({"change": change, "folders": folders}))
+        self._carry_out(change, folders)
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(path)
 
     def _last_plan(self) -> dict:
         return read_plan(self.spark, f"{self.journal}/last_change.json")
 
-    def _finish_last_change(self) -> None:
-        plan = self._last_plan()
-        if plan and not self.has_applied(plan["change"]):
-            self._carry_out(**plan)
-
-    def _carry_out(self, change: str, folders: Sequence, staged: str, removes_rows: bool) -> None:
-        column = self.layout.column
-        rows = self.spark.read.schema(self._schema).parquet(staged)
-        self._listed = None
-        writer = clustered(rows, column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=column)
-        if removes_rows:
-            # A dynamic overwrite does not see the folders that have no rows left.
-            for folder in set(folders) - set(self.layout.folders_of(rows)):
-                write_table(rows.drop(column).limit(0), f"{self.path}/{column}={folder}")
+    def _carry_out(self, change: str, folders: Sequence) -> None:
+        column, superseded = self._layout.column, f"{self.journal}/{change}/superseded"
+        if not is_finished(self.spark, superseded):
+            for name in {f"{column}={folder}" for folder in folders}.intersection(child_names(self.spark, self.path)):
+                move(self.spark, f"{self.path}/{name}", f"{superseded}/{name}")
+            mark_finished(self.spark, superseded)
+        exchanged = self.spark.read.parquet(f"{self.journal}/{change}/exchanged")
+        staying = self._read(superseded).join(exchanged, self._keys, "left_anti")
+        rows = clustered(stack(staying, exchanged.where("enters").drop("enters")), column)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy=column)
         write_note(self.spark, f"{self.journal}/{change}.applied")

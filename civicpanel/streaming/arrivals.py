@@ -1,26 +1,24 @@
-"""Reading input tables and folders as streams, a part of the backlog at a time."""
+"""Reading input tables and folders as streams, a bounded part of the backlog at a time."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import count, pairwise
+from collections.abc import Iterator
 from math import ceil
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from civicpanel.domain import Dataset
 from civicpanel.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
-from civicpanel.sources.filesystem import exists, is_file, read_plan, write_note
-from civicpanel.sources.stores import FOLDER_SCHEMA, STORE_SCHEMA, as_objects, is_table, read_store, store_path
-from civicpanel.sources.tables import is_finished, write_once, write_table
+from civicpanel.sources.filesystem import child_names, is_file, move, size_in_bytes
+from civicpanel.sources.stores import FOLDER_SCHEMA, STORE_SCHEMA, as_objects, is_table, store_path
+from civicpanel.sources.tables import fingerprint, stored_version, write_table
 
 BATCHES = 3
+# A batch takes at most this much input per core, however large the backlog.
+BATCH_BYTES_PER_CORE = 128 << 20
 _MAX_STATE_PARTITIONS = 64
 
 
@@ -41,88 +39,93 @@ def drain_aggregation(spark: SparkSession, writer: DataStreamWriter) -> None:
     query.awaitTermination()
 
 
-def _file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
-    # By default Spark skips files that are a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", max(files_per_batch, 1))
-
-
-def stream_table(spark: SparkSession, path: str, schema: StructType | str, inbox: str, batches: int) -> DataFrame:
-    """The declared columns of a Parquet table as a stream that takes its backlog in about ``batches`` steps.
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, inbox: str, batches: int, identity: str | None = None
+) -> DataFrame:
+    """The declared columns of a Parquet table as a stream that takes it in ``batches`` steps or more.
 
-    A folder is streamed where it lies, and files added to it later are picked up. A single file is
-    cut into parts in ``inbox`` first, because Spark takes whole files into a batch. As in any file
-    stream, a file is taken once and later changes to it are not seen.
+    A folder is streamed where it lies, and files added to it later are picked up. A single file is cut
+    into parts in ``inbox`` first, because Spark takes whole files into a batch. If that file is replaced,
+    the rows with a new value in the ``identity`` column are added. Without such a column new rows cannot
+    be told from old ones, and the stream fails.
     """
-    if is_file(spark, path):
-        if not is_finished(spark, inbox):
-            table = spark.read.schema(schema).parquet(path)
-            write_table(table, inbox, max_records=ceil(table.count() / batches))
-        path = inbox
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return _file_stream(spark, schema, ceil(files / batches)).parquet(path)
+    reader = _bounded_stream(spark, schema, path, batches)
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    versions = [stored_version(spark, f"{inbox}/{name}") for name in child_names(spark, inbox)]
+    versions, current = [version for version in versions if version], fingerprint(spark, path)
+    if current not in versions:
+        rows = spark.read.schema(schema).parquet(path)
+        if versions and not identity:
+            raise _replaced(path)
+        if versions:
+            taken = spark.read.schema(schema).parquet(*(f"{inbox}/copy-{n}" for n in range(len(versions))))
+            rows = rows.join(taken, identity, "left_anti")
+        write_table(rows, f"{inbox}/copy-{len(versions)}", max_records=ceil(rows.count() / batches), version=current)
+    return reader.parquet(f"{inbox}/copy-*")
 
 
 def stream_store(spark: SparkSession, source_dir: str, dataset: Dataset, inbox: str, batches: int) -> DataFrame:
-    """The objects of a file store as a stream, whether the store is a table or a folder."""
+    """The objects of a file store as a stream, each path once, whether the store is a table or a folder."""
     path = store_path(spark, source_dir, dataset)
     if is_table(path):
-        return stream_table(spark, path, STORE_SCHEMA, inbox, batches)
-    files = len(read_store(spark, source_dir, dataset).inputFiles())
-    reader = _file_stream(spark, FOLDER_SCHEMA, ceil(files / batches)).option("recursiveFileLookup", True)
+        return stream_table(spark, path, STORE_SCHEMA, inbox, batches, identity="file_path")
+    reader = _bounded_stream(spark, FOLDER_SCHEMA, path, batches).option("recursiveFileLookup", True)
     return as_objects(reader.format("binaryFile").load(path), path, dataset)
 
 
-def _fetch_time_cuts(readings: DataFrame, batches: int) -> list[str]:
-    """Times that cut the readings into about even parts."""
-    ends = F.percentile_approx("fetched_at", [part / batches for part in range(1, batches + 1)], 100)
-    return sorted(set(readings.agg(ends.cast("array<string>")).first()[0] or []))[:-1]
+def release_in_fetch_order(
+    spark: SparkSession, path: str, schema: StructType, inbox: str, batches: int
+) -> Iterator[DataFrame]:
+    """Release a table's new readings part by part, oldest first, and yield their stream after each.
 
+    The caller drains the stream before asking for the next part. A watermark then never sees a
+    reading before one that was fetched earlier, which the order of files alone would not ensure.
+    """
+    waiting, released = f"{inbox}/waiting", f"{inbox}/released"
+    parts = max(batches, ceil(size_in_bytes(spark, path) / _most_batch_bytes(spark)))
 
-def _backlogs(spark: SparkSession, path: str, schema: StructType, inbox: str, batches: int) -> Iterator[dict]:
-    """The ``files`` that each run so far found new in the table, with their ``cuts``.
+    def stage(readings: DataFrame, backlog: int, version: str | None = None) -> None:
+        write_table(_with_part(readings, parts), f"{waiting}/{backlog:09d}", partition_by="part", version=version)
 
-    The cuts are estimates, so they are noted and a restart reuses them.
-    """
-    reader = spark.read.schema(schema)
-    unseen = set(reader.parquet(path).inputFiles())
-    for run in count():
-        note = f"{inbox}/_backlog-{run}.json"
-        backlog = read_plan(spark, note)
-        if not backlog:
-            if not unseen:
-                return
-            backlog = {"files": sorted(unseen), "cuts": _fetch_time_cuts(_read_files(reader, unseen), batches)}
-            write_note(spark, note, json.dumps(backlog))
-        unseen -= set(backlog["files"])
-        yield backlog
+    if not is_file(spark, path):
+        arriving = _file_stream(spark, schema).parquet(path)
+        drain(arriving.writeStream.option("checkpointLocation", f"{inbox}/checkpoint").foreachBatch(stage))
+    elif not (version := stored_version(spark, f"{waiting}/{0:09d}")):
+        stage(spark.read.schema(schema).parquet(path), 0, fingerprint(spark, path))
+    elif version != fingerprint(spark, path):
+        raise _replaced(path)
 
+    # An earlier run may have stopped between releasing a part and draining it.
+    if child_names(spark, released):
+        yield _file_stream(spark, schema).parquet(f"{released}/*")
+    for backlog in child_names(spark, waiting):
+        for part in child_names(spark, f"{waiting}/{backlog}"):
+            move(spark, f"{waiting}/{backlog}/{part}", f"{released}/{backlog}-{part.removeprefix('part=')}")
+            yield _file_stream(spark, schema).parquet(f"{released}/*")
 
-def _read_files(reader: DataFrameReader, uris: Iterable[str]) -> DataFrame:
-    return reader.parquet(*map(unquote, uris))
 
+def _with_part(readings: DataFrame, parts: int) -> DataFrame:
+    """Cut the readings into about even parts by the time of fetching. The parts' names sort in that order."""
+    ends = F.percentile_approx("fetched_at", [part / parts for part in range(1, parts + 1)], 100 * parts)
+    cuts = sorted(set(readings.agg(ends.cast("array<string>")).first()[0] or []))
+    passed = F.filter(F.lit(cuts).cast("array<timestamp_ntz>"), lambda cut: cut < F.col("fetched_at"))
+    return readings.withColumn("part", F.lpad(F.size(passed).cast("string"), 9, "0"))
 
-def release_in_fetch_order(
-    spark: SparkSession, path: str, schema: StructType, inbox: str, batches: int
-) -> Iterator[DataFrame]:
-    """Put a table's new readings into ``inbox`` part by part, oldest first, and yield its stream after each.
 
-    The caller drains the stream before asking for the next part. A watermark then never sees a
-    reading before one that was fetched earlier, which the order of files alone would not ensure.
-    """
+def _replaced(path: str) -> RuntimeError:
+    return RuntimeError(f"{path} was replaced after it was streamed; add new rows as further files of a folder")
+
+
+def _most_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    # By default Spark skips files that are a week older than the newest it has seen.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
 
-    def fetched(files: list[str], after: str | None, until: str | None) -> DataFrame:
-        rows = _read_files(spark.read.schema(schema), files)
-        rows = rows.where(F.col("fetched_at") > F.lit(after).cast("timestamp_ntz")) if after else rows
-        return rows.where(F.col("fetched_at") <= F.lit(until).cast("timestamp_ntz")) if until else rows
-
-    parts = [
-        partial(fetched, backlog["files"], *span)
-        for backlog in _backlogs(spark, path, schema, inbox, batches)
-        for span in pairwise([None, *backlog["cuts"], None])
-    ]
-    for number, part in enumerate(parts):
-        # If the next part was begun, this one is drained, and half-written files must not be read.
-        if not exists(spark, f"{inbox}/part-{number + 1}"):
-            write_once(spark, f"{inbox}/part-{number}", part)
-            yield _file_stream(spark, schema).parquet(f"{inbox}/part-*")
+def _bounded_stream(spark: SparkSession, schema: StructType | str, path: str, batches: int) -> DataStreamReader:
+    batch_bytes = min(size_in_bytes(spark, path) // batches + 1, _most_batch_bytes(spark))
+    return _file_stream(spark, schema).option("maxBytesPerTrigger", batch_bytes)

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes in what has arrived, in about ``batches`` steps, and returns its stored table.
+"""The streaming jobs. Each takes in what has arrived, in ``batches`` steps or more, and returns its stored table.
 
 A job keeps its table and checkpoint under ``streams/`` in ``output_dir``. Run again with the same
 folder, it takes in only the files that are new, and after a stop it neither loses nor doubles a row.
@@ -11,16 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civicpanel.domain import ARRESTS, DATASETS, REQUESTS, Dataset
+from civicpanel.domain import ARRESTS, CELL, DATASETS, REQUESTS, Dataset
 from civicpanel.models.linear import ArrestModel
 from civicpanel.operators.cells import cell_counts
 from civicpanel.operators.cleaning import clean, clean_files
-from civicpanel.plans.deliveries import BY_KEY
+from civicpanel.plans.deliveries import latest_by_key
 from civicpanel.plans.inputs import current_requests
 from civicpanel.plans.training import standard_model
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import exists, output_folder
-from civicpanel.sources.partitioned import BY_YEAR, PartitionedTable
+from civicpanel.sources.keyed import KeyedTable
 from civicpanel.sources.tables import REQUEST_UPDATES, is_finished, mark_finished, small_table, table_path
 from civicpanel.streaming import sinks
 from civicpanel.streaming.arrivals import (
@@ -112,9 +112,9 @@ def stream_daily_panel(
     joined, so neither waits for the other. Each batch stores only the cells that it changed.
     """
     home = _home(spark, output_dir, "daily_panel")
-    table = PartitionedTable(f"{home}/table", BY_YEAR, small_table(spark, [], _COUNTED_CELLS))
+    table = KeyedTable(f"{home}/table", CELL, small_table(spark, [], _COUNTED_CELLS))
     drain_aggregation(spark, sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table))
-    return table.read().select(table.columns)
+    return table.read()
 
 
 def stream_distinct_arrests(
@@ -140,10 +140,10 @@ def stream_request_upserts(
     unless it was fetched earlier than the stored one, so the order of arrival does not matter.
     """
     home = _home(spark, output_dir, "current_requests")
-    table = PartitionedTable(f"{home}/table", BY_KEY, current_requests(spark, source_dir))
+    table = latest_by_key(f"{home}/table", current_requests(spark, source_dir))
     updates = _readings(spark, source_dir, home, batches, REQUESTS, REQUEST_UPDATES)
     drain(sinks.upsert_requests(clean(updates, REQUESTS, "fetched_at"), table))
-    return table.read().select(table.columns)
+    return table.read()
 
 
 def stream_sealed_daily_counts(
@@ -174,6 +174,6 @@ def stream_score_cells(
         standard_model(spark, source_dir).save(saved)
         mark_finished(spark, saved)
     score = partial(sinks.scored_cells, ArrestModel.load(saved))
-    table = PartitionedTable(f"{home}/table", BY_YEAR, score(small_table(spark, [], _COUNTED_CELLS)))
+    table = KeyedTable(f"{home}/table", CELL, score(small_table(spark, [], _COUNTED_CELLS)))
     drain_aggregation(spark, sinks.upsert_cells(_running_counts(spark, source_dir, home, batches), table, score))
-    return table.read().select(table.columns)
+    return table.read()

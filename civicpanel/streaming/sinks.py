@@ -7,7 +7,8 @@ with its table, because neither means anything without the other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from civicpanel.domain import ARRESTS, CELL, REQUESTS
 from civicpanel.functions.dates import parse_time
 from civicpanel.models.linear import ArrestModel, residual
 from civicpanel.operators.cells import COUNTS, dated, panel
-from civicpanel.operators.readings import merge_readings, replace_rows
-from civicpanel.sources.partitioned import PartitionedTable, by_key_block
-from civicpanel.sources.tables import clustered, write_table
+from civicpanel.operators.joins import broadcast_if_few
+from civicpanel.operators.readings import latest_readings
+from civicpanel.sources.keyed import KeyedTable
+from civicpanel.sources.tables import write_table
 
 _DAY_SECONDS = 86_400
 
@@ -30,50 +32,44 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def _each_batch(rows: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch of new or changed rows to ``store``, computing it once however often it is read."""
+    """Hand each batch of new or changed rows to ``store``."""
+    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
 
-    def cached(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            store(batch, batch_no)
-        finally:
-            batch.unpersist()
 
-    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(cached)
-
-
-def upsert_requests(readings: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Merge cleaned readings into the table of current requests; the latest wins in any arrival order."""
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_readings(stored, batch, REQUESTS.key).select("after.*")
+def upsert_requests(readings: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Merge cleaned readings into the table of current requests. A batch writes only its own latest readings."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(f"batch-{batch_no}", batch, merge)
+        table.append(f"batch-{batch_no}", latest_readings(batch, REQUESTS.key))
 
     return _each_batch(readings, f"{table.journal}/checkpoint", store)
 
 
 def upsert_cells(
-    counts: DataFrame, table: PartitionedTable, derive: Callable[[DataFrame], DataFrame] | None = None
+    counts: DataFrame, table: KeyedTable, derive: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
     """Store the cells of a streaming aggregation as they change, after ``derive`` if it is given.
 
     The stream's state holds the running totals, so what is stored is a total and never an increment.
     """
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return replace_rows(stored, derive(changed) if derive else changed, CELL)
-
     def store(batch: DataFrame, batch_no: int) -> None:
-        if table.has_applied(f"batch-{batch_no}"):
-            # A replayed batch must still be computed, or the stream would not commit its state.
+        with _cached(batch):
+            # Even a batch that is replayed or derives nothing must be computed, or its state is not committed.
             batch.count()
-        table.upsert(f"batch-{batch_no}", batch, merge)
+            table.append(f"batch-{batch_no}", derive(batch) if derive else batch)
 
     return _each_batch(counts, f"{table.journal}/checkpoint", store)
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def scored_cells(model: ArrestModel, counts: DataFrame) -> DataFrame:
     """The counted cells that have requests, with the model's prediction and residual."""
     return model.score(panel(counts)).select(*CELL, *COUNTS, "prediction", residual().alias("residual"))
@@ -103,20 +99,22 @@ def replace_whole(totals: DataFrame, path: str) -> DataStreamWriter:
 def append_unseen(rows: DataFrame, path: str, key: str) -> DataStreamWriter:
     """Append the rows that the table does not hold yet, however long ago their twin came.
 
-    The table is its own memory, so there is no state that grows with it, and copies within a batch
-    are merged before they are shuffled. A batch looks only at the key blocks it touches. It writes
-    a folder of its own, which a replay replaces.
+    The table is its own memory, so there is no state that grows with it. It is cut down to the batch's
+    range of keys by Parquet's statistics and, if the keys are few enough to broadcast, to those keys where
+    it is read. So what a batch shuffles does not grow with the table. A batch writes a folder of its own,
+    which a replay replaces. The key is never null.
     """
-    layout = by_key_block(key)
-    schema = layout.assign(rows.withColumn("batch_no", F.lit(0).cast("bigint"))).schema
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        earlier = F.col(layout.column).isin(layout.folders_of(batch)) & (F.col("batch_no") < batch_no)
-        seen = rows.sparkSession.read.schema(schema).parquet(path).where(earlier).select(batch.columns)
-        both = seen.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
-        unseen = both.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen")).where("not seen").drop("seen")
-        new_rows = clustered(layout.assign(unseen), layout.column)
-        write_table(new_rows, f"{path}/batch_no={batch_no}", partition_by=layout.column)
+    schema = rows.withColumn("batch_no", F.lit(0).cast("bigint")).schema
+
+    def store(arrived: DataFrame, batch_no: int) -> None:
+        with _cached(arrived) as batch:
+            count, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+            earlier = (F.col("batch_no") < batch_no) & F.col(key).between(F.lit(lowest), F.lit(highest))
+            history = rows.sparkSession.read.schema(schema).parquet(path).where(earlier)
+            seen = history.join(broadcast_if_few(batch.select(key), count), key, "left_semi").select(batch.columns)
+            both = seen.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
+            unseen = both.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen")).where("not seen").drop("seen")
+            write_table(unseen, f"{path}/batch_no={batch_no}")
 
     return _each_batch(rows, f"{path}/_checkpoint", store)
 

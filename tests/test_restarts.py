@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicpanel.plans import deliveries, deliveries_sql, stages
 from civicpanel.plans.inputs_sql import WITH_INPUTS
-from civicpanel.sources.partitioned import PartitionedTable
+from civicpanel.sources import keyed, partitioned
 from civicpanel.streaming import arrivals, jobs, jobs_sql, sinks
 from tests import brute_force, made_up
 from tests.checks import assert_matches_sql, assert_same_rows, data_files, sql
@@ -41,38 +41,63 @@ def finish_the_call(original, *_):
     original()
 
 
-def lose_the_files(_, table, *__):
-    """What a stop in the middle of a commit can leave: the old files gone, the new ones not there."""
-    for folder in table._last_plan()["folders"]:
-        for file in Path(table.path, f"{table.layout.column}={folder}").glob("*"):
-            file.unlink()
+def tear_the_write(original, _, path, *__):
+    """What a stop in the middle of a write can leave: some of the files, one of them cut off, and no marker."""
+    original()
+    Path(path, "_FINISHED").unlink()
+    Path(path, "part-99.parquet").write_text("PAR1")
+
+
+def write_one_folder(_, rows, column):
+    """What a stop in the middle of a commit can leave: one of the new folders in place, and incomplete."""
+    table = rows.inputFiles()[0].partition("/_journal")[0]
+    rows.limit(1).write.partitionBy(column).parquet(table, mode="append")
+
+
+def _stored(spark, path):
+    if path.endswith("/requests"):
+        return deliveries.latest_by_key(path, spark.read.parquet(f"{path}/base-1")).read()
+    return spark.read.parquet(path).drop("created_month", "created_year")
+
+
+MERGED_REQUESTS = jobs_sql.STREAM_REQUEST_UPSERTS
 
 
 @pytest.mark.parametrize(
-    "job, call, table, content",
+    "job, stop, table, content",
     [
-        (deliveries.upsert_request_updates, 1, "requests", jobs_sql.STREAM_REQUEST_UPSERTS),
-        (deliveries.refresh_changed_months, 1, "requests_by_month", jobs_sql.STREAM_REQUEST_UPSERTS),
-        (deliveries.merge_daily_count_changes, 1, "daily_request_counts", MERGED_COUNTS),
-        (deliveries.merge_daily_count_changes, 2, "daily_request_counts", MERGED_COUNTS),
+        (deliveries.upsert_request_updates, (keyed, "write_table", 2, tear_the_write), "requests", MERGED_REQUESTS),
+        (deliveries.refresh_changed_months, (partitioned, "move", 3), "requests_by_month", MERGED_REQUESTS),
+        (
+            deliveries.refresh_changed_months,
+            (partitioned, "clustered", 2, write_one_folder),
+            "requests_by_month",
+            MERGED_REQUESTS,
+        ),
+        (
+            deliveries.merge_daily_count_changes,
+            (keyed, "write_table", 2, tear_the_write),
+            "daily_request_counts",
+            MERGED_COUNTS,
+        ),
+        (deliveries.merge_daily_count_changes, (partitioned, "clustered", 2), "daily_request_counts", MERGED_COUNTS),
     ],
-    ids=["by key", "by month", "counts, first commit", "counts, second commit"],
+    ids=["by key", "months half set aside", "months half written", "counts, first commit", "counts, second commit"],
 )
 def test_a_delivery_stopped_while_committing_loses_nothing(
-    spark, awkward_dir, output_dir, monkeypatch, job, call, table, content
+    spark, awkward_dir, output_dir, monkeypatch, job, stop, table, content
 ):
-    stop_at(monkeypatch, PartitionedTable, "_carry_out", call, lose_the_files)
+    stop_at(monkeypatch, *stop)
     with pytest.raises(Stopped):
         job(spark, awkward_dir, output_dir)
 
     report = getattr(deliveries_sql, job.__name__.upper())
     assert_matches_sql(job(spark, awkward_dir, output_dir), awkward_dir, report)
-    stored = spark.read.parquet(f"{output_dir}/current/{table}").drop("last_delivery", "last_outcome")
-    assert_matches_sql(stored.select(stored.columns[:-1]), awkward_dir, content)
+    assert_matches_sql(_stored(spark, f"{output_dir}/current/{table}"), awkward_dir, content)
 
     files = data_files(output_dir)
     assert_matches_sql(job(spark, awkward_dir, output_dir), awkward_dir, report)
-    assert data_files(output_dir) == files
+    assert data_files(output_dir) == files and len(list(Path(output_dir).rglob("delta=*"))) <= 1
 
 
 def test_counts_catch_up_on_a_stopped_delivery_before_the_next_one(
@@ -155,9 +180,9 @@ def test_a_run_starts_over_when_its_input_has_changed(spark, tmp_path, output_di
     [
         (jobs.stream_yearly_profile, sinks, "write_table", finish_the_call),
         (jobs.stream_distinct_arrests, sinks, "write_table", finish_the_call),
-        (jobs.stream_daily_panel, PartitionedTable, "_carry_out", finish_the_call),
-        (jobs.stream_daily_panel, PartitionedTable, "_carry_out", lose_the_files),
-        (jobs.stream_request_upserts, PartitionedTable, "_carry_out", lose_the_files),
+        (jobs.stream_daily_panel, keyed, "write_table", finish_the_call),
+        (jobs.stream_daily_panel, keyed, "write_table", tear_the_write),
+        (jobs.stream_request_upserts, keyed, "write_table", tear_the_write),
     ],
 )
 def test_a_stream_stopped_in_a_batch_carries_on_with_later_arrivals(
@@ -186,6 +211,34 @@ def test_a_file_that_lands_later_is_cleaned_once(spark, awkward_dir, tmp_path, o
     assert_same_rows(cleaned, brute_force.cleaned_request_files(awkward_dir))
 
 
+def test_an_object_added_to_a_one_file_store_is_cleaned_once(spark, awkward_dir, tmp_path, output_dir):
+    files = made_up.awkward_tables()["request_files"]
+    for arrived in (files[:2], files, files):
+        source = made_up.write_source(tmp_path, request_files=arrived)
+        cleaned = jobs.stream_clean_request_files(spark, source, output_dir)
+        assert_same_rows(cleaned, brute_force.cleaned_request_files(source))
+
+
+def test_cleaned_files_that_were_written_but_not_committed_are_not_doubled(spark, awkward_dir, output_dir):
+    jobs.stream_clean_request_files(spark, awkward_dir, output_dir)
+    table = Path(output_dir, "streams/cleaned_requests/table")
+    last, files = max(path.name for path in table.glob("_checkpoint/commits/[0-9]")), data_files(table)
+    # Without these two entries the last batch looks as if it had stopped after writing its files.
+    for log in ("_checkpoint/commits", "_spark_metadata"):
+        for name in (last, f".{last}.crc"):
+            Path(table, log, name).unlink(missing_ok=True)
+    cleaned = jobs.stream_clean_request_files(spark, awkward_dir, output_dir)
+    assert last > "0" and len(data_files(table)) > len(files)
+    assert_same_rows(cleaned, brute_force.cleaned_request_files(awkward_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_distinct_arrests, jobs.stream_sealed_daily_counts])
+def test_a_replaced_input_file_fails_the_stream(spark, tmp_path, output_dir, job):
+    job(spark, made_up.write_source(tmp_path, arrests=[made_up.arrest(1)]), output_dir, batches=1)
+    with pytest.raises(RuntimeError, match="replaced"):
+        job(spark, made_up.write_source(tmp_path, arrests=[made_up.arrest(1), made_up.arrest(2)]), output_dir)
+
+
 def _assert_sealed(published, source_dir):
     """Each cell is published at most once, with all its on-time rows, and every old enough cell is."""
     query = f"""{WITH_INPUTS}
@@ -207,7 +260,7 @@ def test_sealed_counts_hold_every_row_that_came_in_time(spark, source_dir):
 def test_sealed_counts_wait_a_week_and_survive_a_stop(spark, tmp_path, output_dir, monkeypatch):
     days = ["01/01/1900", "03/01/2015", "03/08/2015", "03/01/2015", "03/09/2015", "03/01/2015", "03/30/2015"]
     source = made_up.write_source(tmp_path, arrests=[made_up.arrest(1, day, fetched=n) for n, day in enumerate(days)])
-    stop_at(monkeypatch, arrivals, "write_once", 6, finish_the_call)
+    stop_at(monkeypatch, arrivals, "move", 6, finish_the_call)
     with pytest.raises(Stopped):
         jobs.stream_sealed_daily_counts(spark, source, output_dir, batches=len(days))
     published = jobs.stream_sealed_daily_counts(spark, source, output_dir, batches=len(days))
