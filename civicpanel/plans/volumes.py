@@ -83,5 +83,5 @@ def frequent_zip_complaints(spark: SparkSession, source_dir: str, *, one_in: int
     exactly: ``approx_count`` has no error.
     """
     located = cleaned(spark, source_dir, REQUESTS, "incident_zip").where(F.col("incident_zip").isNotNull())
-    pairs = located.groupBy("incident_zip", "complaint_type").agg(F.count("*").alias("approx_count"))
-    return pairs.where(F.col("approx_count") * one_in >= located.agg(F.count("*")).scalar())
+    pairs = materialise(located.groupBy("incident_zip", "complaint_type").agg(F.count("*").alias("approx_count")))
+    return pairs.where(F.col("approx_count") * one_in >= pairs.agg(F.sum("approx_count")).scalar())
