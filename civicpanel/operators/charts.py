@@ -83,3 +83,9 @@ def trend_of_residuals(cells: DataFrame) -> DataFrame:
         (statistics.mean(y, weight) - slope * statistics.mean(x, weight)).alias("intercept"),
         F.pow(statistics.correlation(x, y, weight), 2).alias("r2"),
     )
+
+
+def binned_residuals(cells: DataFrame) -> DataFrame:
+    """The requests and cells per arrest count and ``residual_bin``, which is the ``residual`` rounded down."""
+    bins = cells.groupBy("arrest_counts", F.floor("residual").alias("residual_bin"))
+    return bins.agg(F.sum("complaint_counts").alias("row_count"), F.count("*").alias("cell_count"))

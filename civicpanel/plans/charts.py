@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.domain import CELL, DATASETS, Dataset
+from civicpanel.domain import DATASETS, Dataset
 from civicpanel.frames import stack
-from civicpanel.models.linear import residual
+from civicpanel.models.linear import with_residual
 from civicpanel.operators.cells import COUNTS, held_out_cells, panel
 from civicpanel.operators.charts import (
-    CORRELATED_COLUMNS,
+    binned_residuals,
     borough_chart,
     correlations,
     request_weighted_sums,
@@ -21,12 +21,11 @@ from civicpanel.operators.charts import (
     trend_of_residuals,
     unmatched_boroughs,
 )
-from civicpanel.plans.cleaning import cleaned_path
-from civicpanel.plans.inputs import both_cleaned, cleaned, counted_cells, split_panel
-from civicpanel.plans.training import model_cells, stored_predictions
+from civicpanel.plans.inputs import Study, both_cleaned, cleaned, cleaned_path, counted_cells, origin, split_panel
+from civicpanel.plans.training import model_cells, stored_scores
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
-from civicpanel.sources.tables import materialise, write_once, write_table
+from civicpanel.sources.tables import is_finished, stored_version, write_table
 
 __all__ = [
     "borough_counts",
@@ -37,7 +36,7 @@ __all__ = [
     "publish_chart_tables",
 ]
 
-CHARTS = ("yearly", "borough", "correlation", "residual")
+CHARTS = ("yearly", "borough", "correlation", "residual", "residual_points")
 
 
 def borough_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,11 +80,6 @@ def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return correlations(held_out_cells(split_panel(spark, source_dir)))
 
 
-def predicted_cells(predictions: DataFrame) -> DataFrame:
-    """The cells behind stored per-request predictions, each with its ``residual``."""
-    return predictions.select(*CELL, *CORRELATED_COLUMNS, residual().alias("residual")).distinct()
-
-
 def chart_path(output: str, chart: str) -> str:
     """Where a chart's table lies."""
     return f"{output}/charts/{chart}"
@@ -96,43 +90,48 @@ def _long(table: DataFrame, label: Column, series: list[str]) -> DataFrame:
     return values.unpivot("label", series, "series", "value")
 
 
-def write_charts(
-    requests: DataFrame,
-    arrests: DataFrame,
-    cells: DataFrame,
-    predictions: DataFrame,
-    output: str,
-    version: str | None = None,
-) -> DataFrame:
-    """Write one table of ``label``, ``series`` and ``value`` per chart, and return them together."""
-    scored, year = materialise(predicted_cells(predictions)), F.col("complaint_year")
+def write_charts(study: Study, cells: DataFrame, scored: DataFrame, output: str) -> DataFrame:
+    """Write one table of ``label``, ``series`` and ``value`` per chart, and return them together.
+
+    The points of the residual chart have two coordinates, so they get a table of their own.
+    """
+    year = F.col("complaint_year")
     tables: dict[str, Callable[[], DataFrame]] = {
         "yearly": lambda: stack(
             _long(request_weighted_sums(scored, "double"), year, ["complaint_counts_sum", "arrest_counts_sum"]),
             _long(totals_by_year(cells), year, COUNTS),
         ),
-        "borough": lambda: _long(borough_chart(requests, arrests), F.col("borough"), COUNTS),
+        "borough": lambda: _long(borough_chart(study.requests, study.arrests), F.col("borough"), COUNTS),
         "correlation": lambda: correlations(scored).toDF("label", "series", "value"),
-        "residual": lambda: _long(trend_of_residuals(scored), F.lit("trend"), ["slope", "intercept"]),
+        "residual": lambda: _long(trend_of_residuals(with_residual(scored)), F.lit("trend"), ["slope", "intercept"]),
     }
 
     def publish(chart: str) -> DataFrame:
-        stored = write_table(tables[chart](), chart_path(output, chart), version=version)
-        return stored.select(F.lit(chart).alias("chart"), "*")
+        rows = tables[chart]() if chart in tables else binned_residuals(with_residual(scored))
+        return write_table(rows, chart_path(output, chart), version=study.version)
 
-    return stack(*concurrently(requests.sparkSession, *(partial(publish, chart) for chart in CHARTS)))
+    stored = dict(zip(CHARTS, concurrently(cells.sparkSession, *(partial(publish, chart) for chart in CHARTS))))
+    return stack(*(stored[chart].select(F.lit(chart).alias("chart"), "*") for chart in tables))
 
 
-def publish_chart_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_chart_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model: str = "standard"
+) -> DataFrame:
     """Publish the four chart tables under ``charts/`` from the stored cleaned tables and predictions.
 
-    What earlier jobs have not yet stored in ``output_dir`` is built and stored first.
+    ``model`` is ``standard`` or ``tuned``. What earlier jobs have not yet stored in ``output_dir`` is built
+    and stored first, and so are predictions that stem from other input than the cleaned tables.
+    ``charts/residual_points`` holds the points under the residual chart's line.
     """
     output = output_folder(spark, output_dir)
 
     def stored(dataset: Dataset) -> DataFrame:
-        return write_once(spark, cleaned_path(output, dataset), lambda: cleaned(spark, source_dir, dataset))
+        path = cleaned_path(output, dataset)
+        if is_finished(spark, path):
+            return spark.read.parquet(path)
+        return write_table(cleaned(spark, source_dir, dataset), path, version=origin(spark, source_dir, dataset))
 
     requests, arrests = concurrently(spark, *(partial(stored, dataset) for dataset in DATASETS))
-    cells = model_cells(requests, arrests)
-    return write_charts(requests, arrests, cells, stored_predictions(requests, lambda: cells, output), output)
+    origins = (stored_version(spark, cleaned_path(output, dataset)) for dataset in DATASETS)
+    study, cells = Study(requests, arrests, " ".join(origins)), model_cells(requests, arrests)
+    return write_charts(study, cells, stored_scores(study, output, model, cells).cells, output)

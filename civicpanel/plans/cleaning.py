@@ -10,33 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.domain import ARRESTS, REQUESTS, Dataset
-from civicpanel.operators.cleaning import clean_files
+from civicpanel.operators.cleaning import clean, clean_files
 from civicpanel.operators.readings import latest_readings
-from civicpanel.plans.inputs import cleaned
+from civicpanel.plans.inputs import cleaned, cleaned_path
 from civicpanel.sources.filesystem import output_folder
-from civicpanel.sources.stores import read_store
-from civicpanel.sources.tables import write_table
+from civicpanel.sources.stores import read_store, store_path
+from civicpanel.sources.tables import fingerprint, read_readings, table_path, write_table
 
 __all__ = ["clean_requests", "clean_arrests", "clean_request_files", "clean_arrest_files", "dedupe_arrests"]
 
 
-def cleaned_path(output: str, dataset: Dataset) -> str:
-    """Where a dataset's cleaned table lies."""
-    return f"{output}/raw/{'cleaned_service_data' if dataset is REQUESTS else 'cleaned_arrest_data'}"
+def _store_table(spark: SparkSession, source_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
+    rows = clean(read_readings(spark, source_dir, dataset), dataset)
+    return _store(rows, dataset, table_path(source_dir, dataset.table), output_dir)
 
 
-def _store(rows: DataFrame, dataset: Dataset, output_dir: str | None) -> DataFrame:
-    return write_table(rows, cleaned_path(output_folder(rows.sparkSession, output_dir), dataset))
+def _store_files(spark: SparkSession, source_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
+    rows = clean_files(read_store(spark, source_dir, dataset), dataset)
+    return _store(rows, dataset, store_path(spark, source_dir, dataset), output_dir)
+
+
+def _store(rows: DataFrame, dataset: Dataset, origin: str, output_dir: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = cleaned_path(output_folder(spark, output_dir), dataset)
+    return write_table(rows, path, version=fingerprint(spark, origin))
 
 
 def clean_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the extracted requests into the typed five-column table ``raw/cleaned_service_data``."""
-    return _store(cleaned(spark, source_dir, REQUESTS), REQUESTS, output_dir)
+    return _store_table(spark, source_dir, output_dir, REQUESTS)
 
 
 def clean_arrests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the extracted arrests into ``raw/cleaned_arrest_data``, with days and boroughs like the requests'."""
-    return _store(cleaned(spark, source_dir, ARRESTS), ARRESTS, output_dir)
+    return _store_table(spark, source_dir, output_dir, ARRESTS)
 
 
 def clean_request_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +52,7 @@ def clean_request_files(spark: SparkSession, source_dir: str, output_dir: str |
     One row per record of any file whose path contains ``landing``. A garbled key becomes null, and
     fields that a record lacks are treated as null. The table replaces an earlier one.
     """
-    return _store(clean_files(read_store(spark, source_dir, REQUESTS), REQUESTS), REQUESTS, output_dir)
+    return _store_files(spark, source_dir, output_dir, REQUESTS)
 
 
 def clean_arrest_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +62,7 @@ def clean_arrest_files(spark: SparkSession, source_dir: str, output_dir: str | N
     borough code a ``borough`` name, so that arrests can be matched with requests. The table replaces an
     earlier one.
     """
-    return _store(clean_files(read_store(spark, source_dir, ARRESTS), ARRESTS), ARRESTS, output_dir)
+    return _store_files(spark, source_dir, output_dir, ARRESTS)
 
 
 def dedupe_arrests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

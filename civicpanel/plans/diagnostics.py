@@ -1,4 +1,8 @@
-"""Where the standard model goes wrong on held-out requests. A residual is actual minus predicted arrests."""
+"""Where a model goes wrong on held-out requests. A residual is actual minus predicted arrests.
+
+Every job here describes the ``standard`` or the ``tuned`` model whose results are stored in ``output_dir``.
+If there are none for the present input, that model is fitted and its results are stored first.
+"""
 
 from __future__ import annotations
 
@@ -8,77 +12,80 @@ from pyspark.sql import functions as F
 from civicpanel.domain import CELL, REQUESTS
 from civicpanel.functions import statistics
 from civicpanel.models.encoding import WEIGHT
-from civicpanel.models.linear import residual
-from civicpanel.operators.cells import held_out_cells
-from civicpanel.operators.charts import trend_of_residuals
+from civicpanel.models.linear import residual, with_residual
+from civicpanel.operators.charts import binned_residuals, trend_of_residuals
 from civicpanel.operators.sampling import uniform_sample
-from civicpanel.plans.charts import predicted_cells
-from civicpanel.plans.inputs import both_cleaned
-from civicpanel.plans.training import fit_and_score, model_cells, request_predictions, stored_predictions
+from civicpanel.plans.inputs import read_study
+from civicpanel.plans.training import Scores, stored_scores
 from civicpanel.sources.filesystem import output_folder
 
 __all__ = ["residuals", "residual_trend", "residual_bins", "residual_plot_sample", "error_by_borough_and_year"]
 
 
-def _stored(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    requests, arrests = both_cleaned(spark, source_dir)
-    return stored_predictions(requests, lambda: model_cells(requests, arrests), output_folder(spark, output_dir))
-
+def _scores(spark: SparkSession, source_dir: str, output_dir: str | None, model: str) -> Scores:
+    stored = stored_scores(read_study(spark, source_dir, output_dir), output_folder(spark, output_dir), model)
+    return Scores(*map(with_residual, stored))
 
-def _scored_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fit_and_score(model_cells(*both_cleaned(spark, source_dir)))
 
+def residuals(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model: str = "standard"
+) -> DataFrame:
+    """The residual of every held-out request, from the stored predictions of the standard or the tuned model."""
+    predictions = _scores(spark, source_dir, output_dir, model).predictions
+    return predictions.select(REQUESTS.key, *CELL, "arrest_counts", "prediction", "residual")
 
-def residuals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The residual of every held-out request, from the predictions stored in ``output_dir``.
-
-    If no training run has left predictions there, the standard model is fitted and they are stored
-    first.
-    """
-    predictions = _stored(spark, source_dir, output_dir)
-    return predictions.select(REQUESTS.key, *CELL, "arrest_counts", "prediction", residual().alias("residual"))
 
-
-def residual_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def residual_trend(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model: str = "standard"
+) -> DataFrame:
     """The line of actual arrests on residuals that the residual plot draws, from the stored predictions.
 
     One row: the least-squares ``slope`` and ``intercept`` over all held-out requests, and the line's
     ``r2``.
     """
-    return trend_of_residuals(predicted_cells(_stored(spark, source_dir, output_dir)))
+    return trend_of_residuals(_scores(spark, source_dir, output_dir, model).cells)
 
 
-def residual_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+def residual_bins(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model: str = "standard"
+) -> DataFrame:
     """The residual scatter plot as counts per arrest count and whole residual, small at any scale.
 
     ``residual_bin`` is the residual rounded down. ``row_count`` is the bin's held-out requests and
     ``cell_count`` the cells they lie in.
     """
-    bins = _scored_cells(spark, source_dir).groupBy("arrest_counts", F.floor(residual()).alias("residual_bin"))
-    return bins.agg(F.sum(WEIGHT).alias("row_count"), F.count("*").alias("cell_count"))
-
-
-def residual_plot_sample(spark: SparkSession, source_dir: str, *, size: int = 2_000, seed: int = 43) -> DataFrame:
+    return binned_residuals(_scores(spark, source_dir, output_dir, model).cells)
+
+
+def residual_plot_sample(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "standard",
+    size: int = 2_000,
+    seed: int = 43,
+) -> DataFrame:
     """A uniform sample of held-out requests for the residual scatter plot.
 
     Requests are drawn by key and cell alone, so the last digits of a fit cannot change the sample.
     """
-    requests, arrests = both_cleaned(spark, source_dir)
-    cells = model_cells(requests, arrests)
-    held_out_requests = held_out_cells(cells).agg(F.sum(WEIGHT)).first()[0] or 0
-    predictions = request_predictions(requests, fit_and_score(cells))
-    points = predictions.select(REQUESTS.key, *CELL, "arrest_counts", residual().alias("residual"))
+    predictions, cells = _scores(spark, source_dir, output_dir, model)
+    held_out_requests = cells.agg(F.sum(WEIGHT)).first()[0] or 0
+    points = predictions.select(REQUESTS.key, *CELL, "arrest_counts", "residual")
     return uniform_sample(points, size, seed, by=[REQUESTS.key, *CELL], row_count=held_out_requests)
 
 
-def error_by_borough_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def error_by_borough_and_year(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model: str = "standard"
+) -> DataFrame:
     """Where the model is biased or weak: its held-out errors by borough and year.
 
     A positive ``mean_residual`` means that too few arrests are predicted. ``mae``, ``rmse`` and
     ``largest_error`` give the size of the errors. Every request counts once.
     """
     weight, size = F.col(WEIGHT), F.abs(residual())
-    groups = _scored_cells(spark, source_dir).groupBy("borough", "complaint_year")
+    groups = _scores(spark, source_dir, output_dir, model).cells.groupBy("borough", "complaint_year")
     return groups.agg(
         F.sum(weight).alias("row_count"),
         statistics.mean(residual(), weight).alias("mean_residual"),

@@ -2,24 +2,68 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpanel.domain import ARRESTS, REQUESTS, Dataset
+from civicpanel.domain import DATASETS, REQUESTS, Dataset
 from civicpanel.functions.dates import parse_day
 from civicpanel.operators.cells import cell_counts, full_calendar, panel, with_split
 from civicpanel.operators.cleaning import clean, clean_borough
 from civicpanel.operators.readings import latest_readings
-from civicpanel.sources.tables import read_readings
+from civicpanel.session import concurrently
+from civicpanel.sources.filesystem import exists
+from civicpanel.sources.tables import fingerprint, is_finished, read_readings, stored_version, table_path
+
+
+class Study(NamedTuple):
+    """Both cleaned tables, and a ``version`` that changes whenever the files that they came from do."""
+
+    requests: DataFrame
+    arrests: DataFrame
+    version: str
+
+
+def cleaned_path(output: str, dataset: Dataset) -> str:
+    """Where a dataset's cleaned table lies."""
+    return f"{output.rstrip('/')}/raw/{'cleaned_service_data' if dataset is REQUESTS else 'cleaned_arrest_data'}"
+
 
+def _stand_in(spark: SparkSession, dataset: Dataset, source_dir: str, output_dir: str | None = None) -> str | None:
+    """If the source has no extracted table, the path of a cleaned one that an earlier job left in either folder."""
+    if exists(spark, table_path(source_dir, dataset.table)):
+        return None
+    paths = (cleaned_path(folder, dataset) for folder in (source_dir, output_dir) if folder)
+    return next((path for path in paths if is_finished(spark, path)), None)
 
-def cleaned(spark: SparkSession, source_dir: str, dataset: Dataset, *keep: str) -> DataFrame:
-    """A source's cleaned rows, repeats included, with any raw columns to ``keep``."""
-    return clean(read_readings(spark, source_dir, dataset), dataset, *keep)
 
+def cleaned(
+    spark: SparkSession, source_dir: str, dataset: Dataset, *keep: str, output_dir: str | None = None
+) -> DataFrame:
+    """A source's cleaned rows, repeats included, with any raw columns to ``keep``.
 
-def both_cleaned(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    Where no raw column is needed, a stored cleaned table can take the place of the extracted one.
+    """
+    stored = None if keep else _stand_in(spark, dataset, source_dir, output_dir)
+    return spark.read.parquet(stored) if stored else clean(read_readings(spark, source_dir, dataset), dataset, *keep)
+
+
+def both_cleaned(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> tuple[DataFrame, ...]:
     """The cleaned requests and the cleaned arrests."""
-    return cleaned(spark, source_dir, REQUESTS), cleaned(spark, source_dir, ARRESTS)
+    return tuple(cleaned(spark, source_dir, dataset, output_dir=output_dir) for dataset in DATASETS)
+
+
+def origin(spark: SparkSession, source_dir: str, dataset: Dataset, output_dir: str | None = None) -> str:
+    """The fingerprint of the files that :func:`cleaned` goes back to. A stored cleaned table is marked with it."""
+    stored = _stand_in(spark, dataset, source_dir, output_dir)
+    return stored_version(spark, stored) if stored else fingerprint(spark, table_path(source_dir, dataset.table))
+
+
+def read_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Study:
+    """Both cleaned tables with their version."""
+    origins = concurrently(spark, *(partial(origin, spark, source_dir, dataset, output_dir) for dataset in DATASETS))
+    return Study(*both_cleaned(spark, source_dir, output_dir), " ".join(origins))
 
 
 def located_keys(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:

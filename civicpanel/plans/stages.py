@@ -13,8 +13,8 @@ from civicpanel.operators.cells import cell_counts, panel, with_split
 from civicpanel.operators.cleaning import clean_files
 from civicpanel.operators.profiling import arrest_profile, request_profile
 from civicpanel.plans.charts import CHARTS, chart_path, write_charts
-from civicpanel.plans.cleaning import cleaned_path
-from civicpanel.plans.training import ACCURACY, PREDICTIONS, train
+from civicpanel.plans.inputs import Study, cleaned_path
+from civicpanel.plans.training import ACCURACY, PREDICTIONS, stored_scores, train
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.stores import read_store, store_path
@@ -34,32 +34,32 @@ def run_all_stages(spark: SparkSession, source_dir: str, output_dir: str | None
     over if the input has changed.
     """
     output = output_folder(spark, output_dir)
-    version = fingerprint(spark, *(store_path(spark, source_dir, dataset) for dataset in DATASETS))
+    stores = (partial(fingerprint, spark, store_path(spark, source_dir, dataset)) for dataset in DATASETS)
+    of_requests, of_arrests = concurrently(spark, *stores)
+    version = f"{of_requests} {of_arrests}"
 
     def pending(*paths: str) -> bool:
         return not all(is_finished(spark, path, version) for path in paths)
 
     request_store, arrest_store = (read_store(spark, source_dir, dataset) for dataset in DATASETS)
-    from_files = {
-        cleaned_path(output, REQUESTS): partial(clean_files, request_store, REQUESTS),
-        cleaned_path(output, ARRESTS): partial(clean_files, arrest_store, ARRESTS),
-        f"{output}/profiles/requests": partial(request_profile, request_store),
-        f"{output}/profiles/arrests": partial(arrest_profile, arrest_store),
-    }
-    requests, arrests, *_ = concurrently(
-        spark, *(partial(write_once, spark, path, build, version) for path, build in from_files.items())
-    )
+    from_files = [
+        (cleaned_path(output, REQUESTS), partial(clean_files, request_store, REQUESTS), of_requests),
+        (cleaned_path(output, ARRESTS), partial(clean_files, arrest_store, ARRESTS), of_arrests),
+        (f"{output}/profiles/requests", partial(request_profile, request_store), of_requests),
+        (f"{output}/profiles/arrests", partial(arrest_profile, arrest_store), of_arrests),
+    ]
+    requests, arrests, *_ = concurrently(spark, *(partial(write_once, spark, *table) for table in from_files))
     log.info("The yearly profiles of both stores are in %s/profiles", output)
 
     def features() -> DataFrame:
         return with_split(panel(cell_counts(requests, arrests)))
 
     cells = write_once(spark, f"{output}/features/panel", features, version)
-    predictions, accuracy = f"{output}/{PREDICTIONS}", f"{output}/{ACCURACY}"
-    if pending(predictions, accuracy):
-        train(requests, cells, output, version)
+    study, accuracy = Study(requests, arrests, version), f"{output}/{ACCURACY}"
+    if pending(f"{output}/{PREDICTIONS['standard']}", accuracy):
+        train(study, cells, output)
     if pending(*(chart_path(output, chart) for chart in CHARTS)):
-        write_charts(requests, arrests, cells, spark.read.parquet(predictions), output, version)
+        write_charts(study, cells, stored_scores(study, output, cells=cells).cells, output)
 
     def summary() -> DataFrame:
         sizes = {

@@ -7,7 +7,7 @@ their requests. Requests are read again only to write one prediction per held-ou
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +31,20 @@ from civicpanel.operators.cells import (
 )
 from civicpanel.operators.cleaning import clean_files
 from civicpanel.operators.joins import join_lookup
-from civicpanel.plans.inputs import both_cleaned
+from civicpanel.plans.inputs import Study, both_cleaned, read_study
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.stores import read_store
-from civicpanel.sources.tables import materialise, small_table, write_once, write_table
+from civicpanel.sources.tables import is_finished, materialise, small_table, write_table
 
 __all__ = ["train_arrest_model", "tune_arrest_model", "ridge_coefficients", "model_metrics", "score_with_saved_model"]
 
 log = logging.getLogger(__name__)
 
-PREDICTIONS = "results/cv_results"
+# Where each model's predictions lie. The scored cells behind them lie beside them, with ``_cells`` added.
+PREDICTIONS = {"standard": "results/cv_results", "tuned": "results/tuned_results"}
 ACCURACY = "results/accuracy"
-MODEL = "models/arrests"
+MODEL, TUNED_MODEL = "models/arrests", "models/tuned_arrests"
 
 PREDICTION_COLUMNS = [
     *CELL,
@@ -76,33 +77,63 @@ def request_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
     return join_lookup(dated(requests), scored, CELL, frequency=WEIGHT).select(PREDICTION_COLUMNS)
 
 
-def stored_predictions(requests: DataFrame, cells: Callable[[], DataFrame], output: str) -> DataFrame:
-    """The predictions that training left in ``output``. If there are none yet, they are made from ``cells()``."""
-    path = f"{output}/{PREDICTIONS}"
-    return write_once(requests.sparkSession, path, lambda: request_predictions(requests, fit_and_score(cells())))
+class Scores(NamedTuple):
+    """A model's stored results: one row per held-out request, and one per held-out cell."""
 
+    predictions: DataFrame
+    cells: DataFrame
 
-def train(requests: DataFrame, cells: DataFrame, output: str, version: str | None = None) -> DataFrame:
-    """Cross-validate and fit the standard model; store and return its predictions, and store its accuracy."""
-    spark = requests.sparkSession
-    sweep, scored = concurrently(spark, lambda: sweep_by_fold(cells), lambda: fit_and_score(cells))
-    cv_rmse = mean_rmse(cross_validate(sweep)[STANDARD])
-    log.info("Cross-validated RMSE: %s", cv_rmse)
 
-    predictions, held_out = concurrently(
-        spark,
-        lambda: write_table(request_predictions(requests, scored), f"{output}/{PREDICTIONS}", version=version),
-        lambda: scored.agg(*accuracy()).first(),
+def _store_scores(study: Study, scored: DataFrame, path: str) -> Scores:
+    cells = write_table(scored, f"{path}_cells", version=study.version)
+    return Scores(write_table(request_predictions(study.requests, cells), path, version=study.version), cells)
+
+
+def stored_scores(study: Study, output: str, model: str = "standard", cells: DataFrame | None = None) -> Scores:
+    """What the ``standard`` or the ``tuned`` model left in ``output``.
+
+    If nothing is there, or what is there came from other input, the model is fitted first; on ``cells`` if
+    the study's split panel is at hand.
+    """
+    if model not in PREDICTIONS:
+        raise ValueError(f"model must be one of {sorted(PREDICTIONS)}")
+    spark, path = study.requests.sparkSession, f"{output}/{PREDICTIONS[model]}"
+    if all(is_finished(spark, table, study.version) for table in (path, f"{path}_cells")):
+        return Scores(spark.read.parquet(path), spark.read.parquet(f"{path}_cells"))
+    cells = model_cells(study.requests, study.arrests) if cells is None else cells
+    return tune(study, cells, output)[0] if model == "tuned" else _store_scores(study, fit_and_score(cells), path)
+
+
+def train(study: Study, cells: DataFrame, output: str) -> Scores:
+    """Cross-validate and fit the standard model; store and return its scores, and store its accuracy."""
+    spark, path = cells.sparkSession, f"{output}/{PREDICTIONS['standard']}"
+    sweep, scores = concurrently(
+        spark, lambda: sweep_by_fold(cells), lambda: _store_scores(study, fit_and_score(cells), path)
     )
+    cv_rmse, (held_out,) = mean_rmse(cross_validate(sweep)[STANDARD]), sweep.run(TRAINING, HELD_OUT)
+    log.info("Cross-validated RMSE: %s", cv_rmse)
     log.info("Held-out RMSE: %s, R-squared: %s", held_out.rmse, held_out.r2)
-    (sizes,) = sweep.run(TRAINING, HELD_OUT)
     report = small_table(
         spark,
-        [(sizes.train_rows, sizes.test_rows, cv_rmse, held_out.rmse, held_out.r2)],
+        [(held_out.train_rows, held_out.test_rows, cv_rmse, held_out.rmse, held_out.r2)],
         "train_rows bigint, test_rows bigint, cv_rmse double, rmse double, r2 double",
     )
-    write_table(report, f"{output}/{ACCURACY}", version=version)
-    return predictions
+    write_table(report, f"{output}/{ACCURACY}", version=study.version)
+    return scores
+
+
+def tune(study: Study, cells: DataFrame, output: str) -> tuple[Scores, Setting | None, float | None]:
+    """Refit and save the setting with the lowest cross-validated RMSE. Returns its scores, itself and that RMSE."""
+    training = training_cells(cells)
+    errors = {setting: rmse for setting, rmse in grid_scores(sweep_by_fold(training)).items() if rmse is not None}
+    best = min(errors, key=errors.get, default=None)
+    model = ArrestModel.fit(training, best) if best else ArrestModel.untrained()
+    scores, _ = concurrently(
+        cells.sparkSession,
+        lambda: _store_scores(study, model.score(held_out_cells(cells)), f"{output}/{PREDICTIONS['tuned']}"),
+        lambda: model.save(f"{output}/{TUNED_MODEL}"),
+    )
+    return scores, best, errors.get(best)
 
 
 def train_arrest_model(
@@ -114,32 +145,23 @@ def train_arrest_model(
     R-squared are logged and stored in ``results/accuracy``. A day and borough without arrest records
     counts as having no arrests; with ``missing_label="drop"`` it is left out instead.
     """
-    labelled = has_label(missing_label)
-    requests, arrests = both_cleaned(spark, source_dir)
-    return train(requests, model_cells(requests, arrests).where(labelled), output_folder(spark, output_dir))
+    labelled, study = has_label(missing_label), read_study(spark, source_dir, output_dir)
+    cells = model_cells(study.requests, study.arrests).where(labelled)
+    return train(study, cells, output_folder(spark, output_dir)).predictions
 
 
 def tune_arrest_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the best of the 50 settings by cross-validation, refit it and judge it on held-out requests.
 
-    Its predictions replace ``results/tuned_results``. If a fold is empty nothing can be picked, and
-    nothing is scored.
+    The model is saved to ``models/tuned_arrests`` and its predictions replace ``results/tuned_results``,
+    where the chart and residual jobs find them with ``model="tuned"``. If a fold is empty nothing can be
+    picked, and nothing is scored.
     """
-    requests, arrests = both_cleaned(spark, source_dir)
-    cells = model_cells(requests, arrests)
-    training = training_cells(cells)
-    scores = {setting: rmse for setting, rmse in grid_scores(sweep_by_fold(training)).items() if rmse is not None}
-    best = min(scores, key=scores.get, default=None)
-    model = ArrestModel.fit(training, best) if best else ArrestModel.untrained()
-    scored = model.score(held_out_cells(cells))
-
-    path = f"{output_folder(spark, output_dir)}/results/tuned_results"
-    _, held_out = concurrently(
-        spark, lambda: write_table(request_predictions(requests, scored), path), lambda: scored.agg(*accuracy()).first()
-    )
+    study = read_study(spark, source_dir, output_dir)
+    scores, best, cv_rmse = tune(study, model_cells(study.requests, study.arrests), output_folder(spark, output_dir))
     return small_table(
         spark,
-        [(len(GRID), *(best or (None, None, None)), scores.get(best), *held_out)],
+        [(len(GRID), *(best or (None, None, None)), cv_rmse, *scores.cells.agg(*accuracy()).first())],
         "settings_tried int, fit_intercept boolean, reg_param double, elastic_net_param double, cv_rmse double, "
         "test_rows bigint, test_rmse double, test_r2 double",
     )
