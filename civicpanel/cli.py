@@ -19,6 +19,7 @@ from civicpanel.plans import (
     landing,
     panels,
     quality,
+    releases,
     series,
     service,
     stages,
@@ -46,6 +47,7 @@ _MODULES = (
     variants,
     charts,
     diagnostics,
+    releases,
     series,
     volumes,
     service,

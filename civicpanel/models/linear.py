@@ -95,6 +95,13 @@ class ArrestModel:
         added = [F.col(name).alias(name, metadata={}) for name in (*indexes, "prediction")]
         return self.pipeline.transform(cells).select(*cells.columns, *added, unseen.alias("unseen_values"))
 
+    def setting(self) -> Setting:
+        """How the model was penalised. An untrained one has the standard setting."""
+        if not self.pipeline.stages:
+            return STANDARD
+        regression = self.pipeline.stages[-1]
+        return Setting(regression.getFitIntercept(), regression.getRegParam(), regression.getElasticNetParam())
+
     def coefficients(self, names: Sequence[str] | None = None) -> dict[str, float]:
         """Intercept and coefficients in original units. Pass ``names`` if a predictor is a vector."""
         if not self.pipeline.stages:

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.domain import DATASETS, Dataset
+from civicpanel.domain import CELL, DATASETS, Dataset
 from civicpanel.frames import stack
-from civicpanel.models.linear import with_residual
+from civicpanel.models.linear import Setting, with_residual
 from civicpanel.operators.cells import COUNTS, held_out_cells, panel
 from civicpanel.operators.charts import (
     binned_residuals,
@@ -36,7 +36,7 @@ __all__ = [
     "publish_chart_tables",
 ]
 
-CHARTS = ("yearly", "borough", "correlation", "residual", "residual_points")
+CHARTS = ("yearly", "borough", "correlation", "residual", "residual_points", "residual_bins")
 
 
 def borough_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,28 +90,42 @@ def _long(table: DataFrame, label: Column, series: list[str]) -> DataFrame:
     return values.unpivot("label", series, "series", "value")
 
 
+def _residual_points(scored: DataFrame) -> DataFrame:
+    """Each held-out cell as ``point_count`` equal points, with the height of the trend line above its residual."""
+    line = trend_of_residuals(scored).select(F.struct("intercept", "slope")).scalar()
+    points = scored.withColumn("trend", line["intercept"] + line["slope"] * F.col("residual"))
+    point_count = F.col("complaint_counts").alias("point_count")
+    return points.select(*CELL, point_count, "arrest_counts", "prediction", "residual", "trend", *Setting._fields)
+
+
 def write_charts(study: Study, cells: DataFrame, scored: DataFrame, output: str) -> DataFrame:
     """Write one table of ``label``, ``series`` and ``value`` per chart, and return them together.
 
-    The points of the residual chart have two coordinates, so they get a table of their own.
+    The residual chart's points and their bins have other columns, and are only written. Tables of other
+    input are emptied first, so that a stop midway leaves no old chart beside a new one.
     """
-    year = F.col("complaint_year")
-    tables: dict[str, Callable[[], DataFrame]] = {
+    spark, scored, year = cells.sparkSession, with_residual(scored), F.col("complaint_year")
+    series: dict[str, Callable[[], DataFrame]] = {
         "yearly": lambda: stack(
             _long(request_weighted_sums(scored, "double"), year, ["complaint_counts_sum", "arrest_counts_sum"]),
             _long(totals_by_year(cells), year, COUNTS),
         ),
         "borough": lambda: _long(borough_chart(study.requests, study.arrests), F.col("borough"), COUNTS),
         "correlation": lambda: correlations(scored).toDF("label", "series", "value"),
-        "residual": lambda: _long(trend_of_residuals(with_residual(scored)), F.lit("trend"), ["slope", "intercept"]),
+        "residual": lambda: _long(trend_of_residuals(scored), F.lit("trend"), ["slope", "intercept"]),
     }
+    points = {"residual_points": partial(_residual_points, scored), "residual_bins": partial(binned_residuals, scored)}
+
+    def withdraw(path: str) -> None:
+        if is_finished(spark, path) and not is_finished(spark, path, study.version):
+            write_table(spark.read.schema(spark.read.parquet(path).schema).parquet(), path)
 
     def publish(chart: str) -> DataFrame:
-        rows = tables[chart]() if chart in tables else binned_residuals(with_residual(scored))
-        return write_table(rows, chart_path(output, chart), version=study.version)
+        return write_table((series | points)[chart](), chart_path(output, chart), version=study.version)
 
-    stored = dict(zip(CHARTS, concurrently(cells.sparkSession, *(partial(publish, chart) for chart in CHARTS))))
-    return stack(*(stored[chart].select(F.lit(chart).alias("chart"), "*") for chart in tables))
+    concurrently(spark, *(partial(withdraw, chart_path(output, chart)) for chart in CHARTS))
+    stored = dict(zip(CHARTS, concurrently(spark, *(partial(publish, chart) for chart in CHARTS))))
+    return stack(*(stored[chart].select(F.lit(chart).alias("chart"), "*") for chart in series))
 
 
 def publish_chart_tables(
@@ -121,7 +135,7 @@ def publish_chart_tables(
 
     ``model`` is ``standard`` or ``tuned``. What earlier jobs have not yet stored in ``output_dir`` is built
     and stored first, and so are predictions that stem from other input than the cleaned tables.
-    ``charts/residual_points`` holds the points under the residual chart's line.
+    ``residual_points`` and ``residual_bins`` there hold what lies under the residual chart's line.
     """
     output = output_folder(spark, output_dir)
 

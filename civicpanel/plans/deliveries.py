@@ -44,18 +44,23 @@ def latest_by_key(path: str, initial: DataFrame) -> KeyedTable:
     return KeyedTable(path, [KEY], initial, recency=["fetched_at"])
 
 
-def _read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
+def stored_requests(spark: SparkSession, source_dir: str, output: str) -> KeyedTable:
+    """The table ``current/requests``, which starts with each extracted request's latest reading."""
+    return latest_by_key(f"{output}/current/requests", current_requests(spark, source_dir))
+
+
+def read_delivery(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     """The delivery's name and its cleaned readings."""
     name = f"delivery-{fingerprint(spark, table_path(source_dir, REQUEST_UPDATES))}"
     return name, clean(read_request_updates(spark, source_dir), REQUESTS, "fetched_at")
 
 
-def _logged(table: Table, delivery: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def logged(table: Table, delivery: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """An account of what a delivery does to the table, worked out once and kept in its journal.
 
     It is worked out again only if the delivery was never applied and the table has changed since.
     """
-    basis = None if table.has_applied(delivery) else f"after {table.last_change()}"
+    basis = None if table.has_applied(delivery) else table.version()
     return write_once(table.spark, f"{table.journal}/{delivery}/{name}", build, version=basis)
 
 
@@ -66,7 +71,14 @@ def _log_changes(table: Table, delivery: str, readings: DataFrame) -> DataFrame:
         delivered = materialise(latest_readings(readings.select(table.columns), KEY))
         return compare_delivery(table.lookup(delivered), delivered, KEY)
 
-    return _logged(table, delivery, _CHANGES, compare)
+    return logged(table, delivery, _CHANGES, compare)
+
+
+def merge_delivery(table: KeyedTable, delivery: str, readings: DataFrame) -> DataFrame:
+    """Append the rows that a delivery changes, once, and return what it does to each of its keys."""
+    changes = _log_changes(table, delivery, readings)
+    table.append(delivery, altering(changes).select("after.*"))
+    return changes
 
 
 def _apply_changes(table: PartitionedTable, delivery: str, changes: DataFrame) -> None:
@@ -81,10 +93,8 @@ def upsert_request_updates(spark: SparkSession, source_dir: str, output_dir: str
     Returns ``current/requests`` afterwards, with each key's ``outcome``: ``inserted``, ``updated``,
     ``stale`` (the delivered reading was older) or ``kept`` (none was delivered).
     """
-    table = latest_by_key(f"{output_folder(spark, output_dir)}/current/requests", current_requests(spark, source_dir))
-    delivery, readings = _read_delivery(spark, source_dir)
-    changes = _log_changes(table, delivery, readings)
-    table.append(delivery, altering(changes).select("after.*"))
+    table = stored_requests(spark, source_dir, output_folder(spark, output_dir))
+    changes = merge_delivery(table, *read_delivery(spark, source_dir))
     return table.read().join(changes.select(KEY, "outcome"), KEY, "left").fillna({"outcome": "kept"})
 
 
@@ -120,9 +130,9 @@ def refresh_changed_months(spark: SparkSession, source_dir: str, output_dir: str
     """
     path = f"{output_folder(spark, output_dir)}/current/requests_by_month"
     table = PartitionedTable(path, [KEY], BY_MONTH, current_requests(spark, source_dir))
-    delivery, readings = _read_delivery(spark, source_dir)
+    delivery, readings = read_delivery(spark, source_dir)
     changes = _log_changes(table, delivery, readings)
-    report = _logged(table, delivery, "months", lambda: _month_movements(table.read(), changes))
+    report = logged(table, delivery, "months", lambda: _month_movements(table.read(), changes))
     _apply_changes(table, delivery, changes)
     return report
 
@@ -145,7 +155,7 @@ def _cell_movements(counts: DataFrame, changes: DataFrame) -> DataFrame:
 def _update_counts(counts: PartitionedTable, requests: KeyedTable, delivery: str) -> DataFrame:
     """Carry a delivery's logged changes over to the counts, once, and return the movements."""
     changes = counts.spark.read.parquet(f"{requests.journal}/{delivery}/{_CHANGES}")
-    report = _logged(counts, delivery, "cells", lambda: _cell_movements(counts.read(), changes))
+    report = logged(counts, delivery, "cells", lambda: _cell_movements(counts.read(), changes))
 
     def cells(count: str) -> DataFrame:
         changed = report.where((F.col("count_after") != F.col("count_before")) & (F.col(count) > 0))
@@ -170,6 +180,6 @@ def merge_daily_count_changes(spark: SparkSession, source_dir: str, output_dir:
     if previous and not counts.has_applied(previous):
         _update_counts(counts, requests, previous)
 
-    delivery, delivered = _read_delivery(spark, source_dir)
-    requests.append(delivery, altering(_log_changes(requests, delivery, delivered)).select("after.*"))
+    delivery, delivered = read_delivery(spark, source_dir)
+    merge_delivery(requests, delivery, delivered)
     return _update_counts(counts, requests, delivery)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from civicpanel.domain import DATASETS, REQUESTS, Dataset
 from civicpanel.functions.dates import parse_day
 from civicpanel.operators.cells import cell_counts, full_calendar, panel, with_split
-from civicpanel.operators.cleaning import clean, clean_borough
+from civicpanel.operators.cleaning import clean, clean_borough, clean_files
 from civicpanel.operators.readings import latest_readings
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import exists
-from civicpanel.sources.tables import fingerprint, is_finished, read_readings, stored_version, table_path
+from civicpanel.sources.stores import read_store, store_path
+from civicpanel.sources.tables import fingerprint, is_finished, read_readings, stored_version, table_path, write_once
 
 
 class Study(NamedTuple):
@@ -66,6 +67,18 @@ def read_study(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return Study(*both_cleaned(spark, source_dir, output_dir), " ".join(origins))
 
 
+def landed_study(spark: SparkSession, source_dir: str, output: str) -> Study:
+    """The stored cleaned tables of the landed files, which are written first unless they are current."""
+
+    def stored(dataset: Dataset) -> tuple[DataFrame, str]:
+        version = fingerprint(spark, store_path(spark, source_dir, dataset))
+        build = partial(clean_files, read_store(spark, source_dir, dataset), dataset)
+        return write_once(spark, cleaned_path(output, dataset), build, version), version
+
+    tables, versions = zip(*concurrently(spark, *(partial(stored, dataset) for dataset in DATASETS)))
+    return Study(*tables, " ".join(versions))
+
+
 def located_keys(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     """A source's key, day and cleaned borough. The day is a ``date`` here, which is cheaper to shuffle than text."""
     day = parse_day(dataset.date).alias("created_date")

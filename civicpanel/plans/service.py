@@ -1,4 +1,4 @@
-"""How fast requests are closed, and how many stay open."""
+"""How fast requests are closed, how many stay open, and how many are about the same problem."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from civicpanel.functions.dates import millis_between, parse_day, parse_time
 from civicpanel.functions.statistics import exact
 from civicpanel.functions.text import or_unknown
 from civicpanel.operators.cells import study_cells
+from civicpanel.operators.episodes import episodes
 from civicpanel.operators.quantiles import exact_quantiles
+from civicpanel.operators.readings import latest_readings
 from civicpanel.sources.tables import materialise, read_readings
 
-__all__ = ["closing_time_stats", "approx_closing_time_quantiles", "open_backlog_by_day"]
+__all__ = ["closing_time_stats", "approx_closing_time_quantiles", "open_backlog_by_day", "request_episodes"]
 
 
 def _durations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,3 +95,21 @@ def open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     so_far = Window.partitionBy("borough").orderBy("report_date")
     backlog = F.sum(F.col("opened_count") - F.col("closed_count")).over(so_far)
     return daily.withColumn("backlog", backlog).where(F.col("report_date") >= str(FIRST_DAY))
+
+
+def request_episodes(spark: SparkSession, source_dir: str, *, gap_hours: int = 24) -> DataFrame:
+    """Group requests about one kind of problem in one place into episodes, to tell many calls from many problems.
+
+    Requests with the same borough, postal code and type form an episode as long as each follows the one
+    before within ``gap_hours``. A request counts once, by its latest reading, unless that is undated. One
+    without a five-digit postal code is an episode by itself. ``episode_key`` is the smallest key.
+    """
+    key, problem = REQUESTS.key, ["borough", "incident_zip", "complaint_type"]
+    filled = {name: or_unknown(name) for name in ("borough", "complaint_type")}
+    readings = read_readings(spark, source_dir, REQUESTS).withColumns({**filled, "created": parse_time(REQUESTS.date)})
+    requests = latest_readings(readings.select(key, *problem, "created", "fetched_at"), key).dropna(subset="created")
+    alone = F.when(F.col("incident_zip").rlike(r"\A[0-9]{5}\z"), None).otherwise(F.col(key))
+    found = episodes(requests.withColumn("alone", alone), [*problem, "alone"], "created", key, gap_hours * 3_600_000)
+    return found.select(key, *problem, "first", "last", "events").toDF(
+        "episode_key", *problem, "first_created", "last_created", "request_count"
+    )

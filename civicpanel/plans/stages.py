@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.domain import ARRESTS, DATASETS, REQUESTS
-from civicpanel.operators.cells import cell_counts, panel, with_split
-from civicpanel.operators.cleaning import clean_files
+from civicpanel.domain import ARRESTS, REQUESTS, Dataset
 from civicpanel.operators.profiling import arrest_profile, request_profile
 from civicpanel.plans.charts import CHARTS, chart_path, write_charts
-from civicpanel.plans.inputs import Study, cleaned_path
-from civicpanel.plans.training import ACCURACY, PREDICTIONS, stored_scores, train
+from civicpanel.plans.inputs import landed_study
+from civicpanel.plans.training import ACCURACY, PREDICTIONS, stored_cells, stored_scores, train
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.stores import read_store, store_path
@@ -34,28 +33,20 @@ def run_all_stages(spark: SparkSession, source_dir: str, output_dir: str | None
     over if the input has changed.
     """
     output = output_folder(spark, output_dir)
-    stores = (partial(fingerprint, spark, store_path(spark, source_dir, dataset)) for dataset in DATASETS)
-    of_requests, of_arrests = concurrently(spark, *stores)
-    version = f"{of_requests} {of_arrests}"
 
-    def pending(*paths: str) -> bool:
-        return not all(is_finished(spark, path, version) for path in paths)
+    def profile(dataset: Dataset, build: Callable[[DataFrame], DataFrame]) -> None:
+        objects, origin = read_store(spark, source_dir, dataset), store_path(spark, source_dir, dataset)
+        write_once(spark, f"{output}/profiles/{dataset.name}", partial(build, objects), fingerprint(spark, origin))
 
-    request_store, arrest_store = (read_store(spark, source_dir, dataset) for dataset in DATASETS)
-    from_files = [
-        (cleaned_path(output, REQUESTS), partial(clean_files, request_store, REQUESTS), of_requests),
-        (cleaned_path(output, ARRESTS), partial(clean_files, arrest_store, ARRESTS), of_arrests),
-        (f"{output}/profiles/requests", partial(request_profile, request_store), of_requests),
-        (f"{output}/profiles/arrests", partial(arrest_profile, arrest_store), of_arrests),
-    ]
-    requests, arrests, *_ = concurrently(spark, *(partial(write_once, spark, *table) for table in from_files))
+    profiles = partial(profile, REQUESTS, request_profile), partial(profile, ARRESTS, arrest_profile)
+    study, *_ = concurrently(spark, partial(landed_study, spark, source_dir, output), *profiles)
+    requests, arrests, version = study
     log.info("The yearly profiles of both stores are in %s/profiles", output)
 
-    def features() -> DataFrame:
-        return with_split(panel(cell_counts(requests, arrests)))
+    def pending(*paths: str) -> bool:
+        return not all(is_finished(spark, path, version) for path in paths)
 
-    cells = write_once(spark, f"{output}/features/panel", features, version)
-    study, accuracy = Study(requests, arrests, version), f"{output}/{ACCURACY}"
+    cells, accuracy = stored_cells(study, output), f"{output}/{ACCURACY}"
     if pending(f"{output}/{PREDICTIONS['standard']}", accuracy):
         train(study, cells, output)
     if pending(*(chart_path(output, chart) for chart in CHARTS)):

@@ -35,7 +35,7 @@ from civicpanel.plans.inputs import Study, both_cleaned, read_study
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
 from civicpanel.sources.stores import read_store
-from civicpanel.sources.tables import is_finished, materialise, small_table, write_table
+from civicpanel.sources.tables import is_finished, materialise, small_table, write_once, write_table
 
 __all__ = ["train_arrest_model", "tune_arrest_model", "ridge_coefficients", "model_metrics", "score_with_saved_model"]
 
@@ -67,9 +67,13 @@ def model_cells(requests: DataFrame, arrests: DataFrame) -> DataFrame:
     return materialise(with_split(panel(cell_counts(requests, arrests))))
 
 
-def fit_and_score(cells: DataFrame) -> DataFrame:
-    """The held-out cells as scored by the standard model of the training cells."""
-    return ArrestModel.fit(training_cells(cells)).score(held_out_cells(cells))
+def stored_cells(study: Study, output: str) -> DataFrame:
+    """The study's split panel as stored in ``features/panel``, where it is written first unless it is current."""
+
+    def build() -> DataFrame:
+        return with_split(panel(cell_counts(study.requests, study.arrests)))
+
+    return write_once(study.requests.sparkSession, f"{output}/features/panel", build, study.version)
 
 
 def request_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
@@ -84,9 +88,17 @@ class Scores(NamedTuple):
     cells: DataFrame
 
 
-def _store_scores(study: Study, scored: DataFrame, path: str) -> Scores:
-    cells = write_table(scored, f"{path}_cells", version=study.version)
-    return Scores(write_table(request_predictions(study.requests, cells), path, version=study.version), cells)
+def store_scores(study: Study, model: ArrestModel, cells: DataFrame, output: str, name: str = "standard") -> Scores:
+    """Replace the named model's stored results. The scored cells also carry the model's setting."""
+    path = f"{output}/{PREDICTIONS[name]}"
+    setting = {field: F.lit(value) for field, value in model.setting()._asdict().items()}
+    held_out = model.score(held_out_cells(cells)).withColumns(setting)
+    scored = write_table(held_out, f"{path}_cells", version=study.version)
+    return Scores(write_table(request_predictions(study.requests, scored), path, version=study.version), scored)
+
+
+def _store_standard_scores(study: Study, cells: DataFrame, output: str) -> Scores:
+    return store_scores(study, ArrestModel.fit(training_cells(cells)), cells, output)
 
 
 def stored_scores(study: Study, output: str, model: str = "standard", cells: DataFrame | None = None) -> Scores:
@@ -101,14 +113,14 @@ def stored_scores(study: Study, output: str, model: str = "standard", cells: Dat
     if all(is_finished(spark, table, study.version) for table in (path, f"{path}_cells")):
         return Scores(spark.read.parquet(path), spark.read.parquet(f"{path}_cells"))
     cells = model_cells(study.requests, study.arrests) if cells is None else cells
-    return tune(study, cells, output)[0] if model == "tuned" else _store_scores(study, fit_and_score(cells), path)
+    return tune(study, cells, output)[0] if model == "tuned" else _store_standard_scores(study, cells, output)
 
 
 def train(study: Study, cells: DataFrame, output: str) -> Scores:
     """Cross-validate and fit the standard model; store and return its scores, and store its accuracy."""
-    spark, path = cells.sparkSession, f"{output}/{PREDICTIONS['standard']}"
+    spark = cells.sparkSession
     sweep, scores = concurrently(
-        spark, lambda: sweep_by_fold(cells), lambda: _store_scores(study, fit_and_score(cells), path)
+        spark, lambda: sweep_by_fold(cells), lambda: _store_standard_scores(study, cells, output)
     )
     cv_rmse, (held_out,) = mean_rmse(cross_validate(sweep)[STANDARD]), sweep.run(TRAINING, HELD_OUT)
     log.info("Cross-validated RMSE: %s", cv_rmse)
@@ -130,7 +142,7 @@ def tune(study: Study, cells: DataFrame, output: str) -> tuple[Scores, Setting |
     model = ArrestModel.fit(training, best) if best else ArrestModel.untrained()
     scores, _ = concurrently(
         cells.sparkSession,
-        lambda: _store_scores(study, model.score(held_out_cells(cells)), f"{output}/{PREDICTIONS['tuned']}"),
+        lambda: store_scores(study, model, cells, output, "tuned"),
         lambda: model.save(f"{output}/{TUNED_MODEL}"),
     )
     return scores, best, errors.get(best)

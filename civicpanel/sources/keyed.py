@@ -52,6 +52,10 @@ class KeyedTable:
         newest = F.max_by(F.struct(*self.columns), F.struct(*self._recency, "delta"))
         return rows.join(wanted, self._keys, "left_semi").groupBy(self._keys).agg(newest.alias("row")).select("row.*")
 
+    def version(self) -> str:
+        """A name for the table's present state."""
+        return f"base {self._generation} with {self._deltas} deltas"
+
     def last_change(self) -> str | None:
         """The name of the latest change, if one came after the latest base."""
         return stored_version(self.spark, f"{self._delta_root()}/delta={self._deltas}")

@@ -66,9 +66,9 @@ class PartitionedTable:
         """Whether the named change was carried out to the end."""
         return exists(self.spark, f"{self.journal}/{change}.applied")
 
-    def last_change(self) -> str | None:
-        """The name of the latest change, if any."""
-        return self._last_plan().get("change")
+    def version(self) -> str:
+        """A name for the table's present state."""
+        return f"after {self._last_plan().get('change')}"
 
     def exchange(self, change: str, leaving: DataFrame, entering: DataFrame) -> None:
         """Once per change, take some stored rows out and put others in. Other folders' files stay untouched."""

@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter
 from datetime import date, datetime
+from typing import NamedTuple
 
 import numpy as np
 
@@ -198,3 +199,44 @@ def requests_in(cells):
 
 def in_split(cells, split):
     return [cell for cell in cells if cell.split == split]
+
+
+class Reading(NamedTuple):
+    """A row of either extracted table, cleaned, beside the ``raw`` row."""
+
+    key: int
+    day: str | None
+    borough: str
+    category: str
+    fetched: datetime
+    raw: dict
+
+    @property
+    def cell(self):
+        return self.day, self.borough
+
+
+def readings(source_dir, name):
+    def filled(text):
+        return "Unknown" if text is None else text
+
+    of_arrests = "arrest_key", "arrest_date", "arrest_boro", "pd_desc"
+    columns = of_arrests if name == "arrests" else ("unique_key", "created_date", "borough", "complaint_type")
+    found = []
+    for row in table(source_dir, name):
+        key, written, borough, category = map(row.get, columns)
+        borough = CODES.get(borough, borough) if name == "arrests" else borough
+        found.append(Reading(key, read_day(written), filled(borough), filled(category), row["fetched_at"], row))
+    return found
+
+
+def latest(rows):
+    """Each key's latest reading; of those that tie, the last in the list."""
+    return list({row.key: row for row in sorted(rows, key=lambda row: row.fetched)}.values())
+
+
+def grouped(rows, key):
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups

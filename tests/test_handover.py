@@ -32,7 +32,7 @@ def test_from_csv_files_through_tuning_to_charts_without_a_refit(spark, sample_d
     trend = diagnostics.residual_trend(spark, source, output_dir, model="tuned").first()
     assert_same_rows(published.select("series", "value"), [("slope", trend.slope), ("intercept", trend.intercept)])
     points = Counter((row.arrest_counts, math.floor(row.residual)) for row in residuals)
-    stored = spark.read.parquet(f"{output_dir}/charts/residual_points").drop("cell_count")
+    stored = spark.read.parquet(f"{output_dir}/charts/residual_bins").drop("cell_count")
     assert_same_rows(stored, [(*point, count) for point, count in points.items()])
 
     loaded = training.score_with_saved_model(spark, source, model_dir=f"{output_dir}/{training.TUNED_MODEL}")
