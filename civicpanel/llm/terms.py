@@ -23,7 +23,7 @@ _PUNCTUATION_TO_SPACE = np.array([ord(" ") if chr(byte) in string.punctuation el
 _OUTER_MARKS = "“”‘’„«»…–—¡¿"
 
 # A term is a candidate if it is in this many positive examples and they are this share of all that hold it.
-_LEAST_SUPPORT, _LEAST_PRECISION = 3.5, 0.75
+_LEAST_SUPPORT, _LEAST_PRECISION = 2.5, 0.7
 _MOST_CANDIDATES = 100_000
 _CREDITS_PER_EXAMPLE, _LEAST_CREDITS = 4, 2
 
