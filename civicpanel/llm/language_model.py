@@ -25,7 +25,8 @@ from civicpanel.sources.tables import materialise
 
 # An update is as large as the weights, so a task should have at least this many tokens to show for it.
 _TOKENS_PER_UPDATE = 2_000_000
-_UPDATE_BLOCKS = 256
+# With these, a task that averages one block of default weights reads half a gigabyte at most.
+_UPDATE_BLOCKS, _MOST_UPDATES_PER_ROUND = 256, 1 << 14
 _PARTIAL_SCORE = (
     "n_tokens long, known long, log_counts double, gain double, rare array<struct<token: long, times: long>>"
 )
@@ -94,7 +95,8 @@ def fit_language_model(
     rounds = min(rounds, tasks)
     for turn in range(rounds):
         share = documents.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(rounds)) == turn)
-        weights = weights + _mean_update(share.coalesce(math.ceil(tasks / rounds)), classes, weights, rate)
+        shards = share.coalesce(min(math.ceil(tasks / rounds), _MOST_UPDATES_PER_ROUND))
+        weights = weights + _mean_update(shards, classes, weights, rate)
     return LanguageModel(counts, train_tokens, vocabulary, head, classes, weights)
 
 
