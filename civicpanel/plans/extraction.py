@@ -15,6 +15,7 @@ from civicpanel.domain import ARRESTS, DATASETS, FIRST_YEAR, PAGE_ROWS, REQUESTS
 from civicpanel.frames import per_dataset, stack
 from civicpanel.functions.dates import written_in_month
 from civicpanel.operators.cells import study_months
+from civicpanel.operators.joins import join_lookup
 from civicpanel.operators.paging import MONTH, into_pages, page_coverage, page_of, with_pull_month, with_row_offset
 from civicpanel.session import concurrently
 from civicpanel.sources.csv_pages import read_csv, write_csv
@@ -190,7 +191,8 @@ def land_source_responses(spark: SparkSession, source_dir: str, output_dir: str
     """
     folder = f"{output_folder(spark, output_dir)}/{REQUESTS.store}/responses/landing"
     pages = taken_pages(read_responses(spark, source_dir, REQUESTS.columns))
-    dated_pages = pages.join(read_runs(spark, source_dir).select("run_id", *MONTH), "run_id")
+    runs = read_runs(spark, source_dir).select("run_id", *MONTH, "announced_rows")
+    dated_pages = join_lookup(pages, runs, ["run_id"], frequency="announced_rows")
     records = dated_pages.select("*", F.posexplode("records").alias("index", "record")).select(
         "run_id", "page_no", (F.col("index") + 1).alias("record_no"), "record.*", *MONTH
     )
