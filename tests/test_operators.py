@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction
@@ -11,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicpanel.functions import dates
-from civicpanel.operators import joins
+from civicpanel.operators import joins, paging
 from civicpanel.operators.charts import request_weighted_sums
 from civicpanel.operators.distinct import count_keys
 from civicpanel.operators.paging import into_pages, with_row_offset
 from civicpanel.operators.quantiles import exact_quantiles
+from civicpanel.operators.ranking import with_total_before
 from civicpanel.operators.sampling import number_copies, random_split, uniform_sample
 from civicpanel.operators.series import correlate_all, sparse_series
 from civicpanel.plans.inputs import both_cleaned
@@ -101,6 +103,31 @@ def test_offsets_have_no_gaps_and_no_task_takes_a_whole_month(spark, unmerged_ta
     assert _largest_share(numbered) < 0.25
 
 
+def test_running_totals_span_tasks_and_start_anew_in_each_group(spark, unmerged_tasks):
+    rows = spark.range(9_000).selectExpr("nullif(id % 4 div 3, 0) AS group", "id", "id % 5 AS n")
+    totals, expected = Counter(), []
+    for group, number, amount in reversed(rows.collect()):
+        expected.append((group, number, amount, totals[group]))
+        totals[group] += amount
+    summed = with_total_before(rows, "before", "n", [F.desc("id")], ["group"])
+    assert_same_rows(summed, expected)
+    assert _largest_share(summed) < 0.6
+
+
+def test_binary_and_nested_fields_are_measured(spark):
+    rows = spark.range(10).select(F.struct(F.lit("x" * 1_000)), F.lit(b"y" * 500)).toDF("nested", "binary")
+    assert 15_000 <= joins.measured_bytes(rows) < 16_000
+
+
+def test_whole_rows_are_shuffled_once_on_their_way_into_pages(spark, capsys, monkeypatch):
+    monkeypatch.setattr(paging, "_MOST_SLICES", 4)
+    rows = spark.range(1_000).withColumns({"pull_year": F.lit(2015), "pull_month": F.lit(1), "wide": F.hex("id")})
+    pages = into_pages(rows, ["id"], {201501: 1_000}, page_rows=30)
+    pages.explain("formatted")
+    assert sum("wide" in columns for columns in re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)) == 1
+    assert_same_rows(pages.select("id", "page_no"), [(key, key // 30 + 1) for key in range(1_000)])
+
+
 def test_pages_are_whole_within_tasks_whether_a_month_is_small_or_large(spark, unmerged_tasks):
     month = F.when(F.col("key").between(100, 999), F.col("key") % 3).otherwise(3).cast("int")
     rows = _skewed(spark).fillna(0).withColumns({"pull_year": F.lit(2015), "pull_month": month})
