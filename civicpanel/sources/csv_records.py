@@ -50,9 +50,10 @@ def is_filled(field: Column) -> Column:
     return field != ""
 
 
-def _field_value(field: Column) -> Column:
-    """The text that one of a record's ``fields`` holds, or null."""
-    return F.when(is_filled(field), _undoubled(field))
+def _value_at(index: str) -> str:
+    """SQL for the text that one of a record's ``fields`` holds, or null. Thousands are quicker to build as SQL."""
+    field = f"get(fields, {index})"
+    return f"""if({field} <> '', replace({field}, '""', '"'), null)"""
 
 
 def header_names() -> Column:
@@ -89,11 +90,12 @@ def read_records(
     header's remaining columns are listed in ``other_fields``; a header may repeat a name, so it is no map.
     """
     names = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    indexes = [field_index(F.lit(name)).alias(f"index_{n}") for n, name in enumerate(names)]
-    values = [_field_value(F.get("fields", f"index_{n}")).alias(name) for n, name in enumerate(names.values())]
+    indexes = [F.transform(F.lit(list(names)).cast("array<string>"), field_index).alias("indexes")]
+    values = [F.expr(_value_at(f"indexes[{n}]")).alias(name) for n, name in enumerate(names.values())]
     if others:
         indexes.append(_other_columns(list(names)).alias("others"))
-        values.append(F.transform("others", _named_value).alias("other_fields"))
+        named_value = f"named_struct('name', other.name, 'value', {_value_at('other.index')})"
+        values.append(F.expr(f"transform(others, other -> {named_value})").alias("other_fields"))
     fits_header = (F.size("fields") == F.col("width")).alias("fits_header")
     records = split_records(files, *keep, *indexes, F.size("header").alias("width")).where(F.col("record_no") > 0)
     return records.select(*keep, "record_no", "content", fits_header, *values)
@@ -105,10 +107,6 @@ def _other_columns(declared: list[str]) -> Column:
     return F.filter(columns, lambda own: ~own["name"].isin(declared) | (field_index(own["name"]) != own["index"]))
 
 
-def _named_value(column: Column) -> Column:
-    return F.struct(column["name"].alias("name"), _field_value(F.get("fields", column["index"])).alias("value"))
-
-
 def all_header_names(files: DataFrame) -> list[str]:
     """Every name in any file's header, ordered by where it usually stands."""
     names = files.select(F.posexplode(header_names()).alias("position", "name"))
