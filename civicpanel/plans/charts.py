@@ -21,11 +21,20 @@ from civicpanel.operators.charts import (
     trend_of_residuals,
     unmatched_boroughs,
 )
-from civicpanel.plans.inputs import Study, both_cleaned, cleaned, cleaned_path, counted_cells, origin, split_panel
-from civicpanel.plans.training import model_cells, stored_scores
+from civicpanel.plans.inputs import (
+    Study,
+    both_cleaned,
+    cleaned,
+    cleaned_path,
+    counted_cells,
+    origin,
+    split_panel,
+    stored_study,
+)
+from civicpanel.plans.training import stored_cells, stored_scores
 from civicpanel.session import concurrently
 from civicpanel.sources.filesystem import output_folder
-from civicpanel.sources.tables import is_finished, stored_version, write_table
+from civicpanel.sources.tables import is_finished, write_table
 
 __all__ = [
     "borough_counts",
@@ -139,13 +148,11 @@ def publish_chart_tables(
     """
     output = output_folder(spark, output_dir)
 
-    def stored(dataset: Dataset) -> DataFrame:
-        path = cleaned_path(output, dataset)
-        if is_finished(spark, path):
-            return spark.read.parquet(path)
-        return write_table(cleaned(spark, source_dir, dataset), path, version=origin(spark, source_dir, dataset))
+    def store(dataset: Dataset) -> None:
+        if not is_finished(spark, path := cleaned_path(output, dataset)):
+            write_table(cleaned(spark, source_dir, dataset), path, version=origin(spark, source_dir, dataset))
 
-    requests, arrests = concurrently(spark, *(partial(stored, dataset) for dataset in DATASETS))
-    origins = (stored_version(spark, cleaned_path(output, dataset)) for dataset in DATASETS)
-    study, cells = Study(requests, arrests, " ".join(origins)), model_cells(requests, arrests)
+    concurrently(spark, *(partial(store, dataset) for dataset in DATASETS))
+    study = stored_study(spark, output)
+    cells = stored_cells(study, output)
     return write_charts(study, cells, stored_scores(study, output, model, cells).cells, output)

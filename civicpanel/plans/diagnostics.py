@@ -1,7 +1,7 @@
 """Where a model goes wrong on held-out requests. A residual is actual minus predicted arrests.
 
 Every job here describes the ``standard`` or the ``tuned`` model whose results are stored in ``output_dir``.
-If there are none for the present input, that model is fitted and its results are stored first.
+Unless those stem from the cleaned tables there or from the source as it is now, the model is fitted first.
 """
 
 from __future__ import annotations
@@ -15,16 +15,18 @@ from civicpanel.models.encoding import WEIGHT
 from civicpanel.models.linear import residual, with_residual
 from civicpanel.operators.charts import binned_residuals, trend_of_residuals
 from civicpanel.operators.sampling import uniform_sample
-from civicpanel.plans.inputs import read_study
-from civicpanel.plans.training import Scores, stored_scores
+from civicpanel.plans.inputs import read_study, stored_study
+from civicpanel.plans.training import Scores, current_scores, stored_scores
 from civicpanel.sources.filesystem import output_folder
 
 __all__ = ["residuals", "residual_trend", "residual_bins", "residual_plot_sample", "error_by_borough_and_year"]
 
 
 def _scores(spark: SparkSession, source_dir: str, output_dir: str | None, model: str) -> Scores:
-    stored = stored_scores(read_study(spark, source_dir, output_dir), output_folder(spark, output_dir), model)
-    return Scores(*map(with_residual, stored))
+    output = output_folder(spark, output_dir)
+    cleaned = stored_study(spark, output)
+    scores = cleaned and current_scores(cleaned, output, model)
+    return Scores(*map(with_residual, scores or stored_scores(read_study(spark, source_dir, output), output, model)))
 
 
 def residuals(

@@ -67,6 +67,13 @@ def read_study(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return Study(*both_cleaned(spark, source_dir, output_dir), " ".join(origins))
 
 
+def stored_study(spark: SparkSession, output: str) -> Study | None:
+    """The cleaned tables in an output folder, whatever they were cleaned from; None unless both are there."""
+    paths = [cleaned_path(output, dataset) for dataset in DATASETS]
+    origins = [stored_version(spark, path) for path in paths]
+    return None if None in origins else Study(*map(spark.read.parquet, paths), " ".join(origins))
+
+
 def landed_study(spark: SparkSession, source_dir: str, output: str) -> Study:
     """The stored cleaned tables of the landed files, which are written first unless they are current."""
 

@@ -101,17 +101,20 @@ def _store_standard_scores(study: Study, cells: DataFrame, output: str) -> Score
     return store_scores(study, ArrestModel.fit(training_cells(cells)), cells, output)
 
 
-def stored_scores(study: Study, output: str, model: str = "standard", cells: DataFrame | None = None) -> Scores:
-    """What the ``standard`` or the ``tuned`` model left in ``output``.
-
-    If nothing is there, or what is there came from other input, the model is fitted first; on ``cells`` if
-    the study's split panel is at hand.
-    """
+def current_scores(study: Study, output: str, model: str) -> Scores | None:
+    """What the ``standard`` or the ``tuned`` model left in ``output``; None unless it came from this study."""
     if model not in PREDICTIONS:
         raise ValueError(f"model must be one of {sorted(PREDICTIONS)}")
     spark, path = study.requests.sparkSession, f"{output}/{PREDICTIONS[model]}"
-    if all(is_finished(spark, table, study.version) for table in (path, f"{path}_cells")):
-        return Scores(spark.read.parquet(path), spark.read.parquet(f"{path}_cells"))
+    tables = path, f"{path}_cells"
+    current = all(is_finished(spark, table, study.version) for table in tables)
+    return Scores(*map(spark.read.parquet, tables)) if current else None
+
+
+def stored_scores(study: Study, output: str, model: str = "standard", cells: DataFrame | None = None) -> Scores:
+    """The :func:`current_scores`. If there are none the model is fitted first, on ``cells`` if they are given."""
+    if scores := current_scores(study, output, model):
+        return scores
     cells = model_cells(study.requests, study.arrests) if cells is None else cells
     return tune(study, cells, output)[0] if model == "tuned" else _store_standard_scores(study, cells, output)
 

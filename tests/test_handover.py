@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from civicpanel.models.linear import ArrestModel
-from civicpanel.plans import charts, cleaning, diagnostics, panels, training
+from civicpanel.plans import charts, cleaning, diagnostics, panels, stages, training
 from tests import brute_force, made_up
 from tests.checks import assert_same_rows
 
@@ -40,6 +40,12 @@ def test_from_csv_files_through_tuning_to_charts_without_a_refit(spark, sample_d
     assert all(row.prediction == pytest.approx(predicted[row[1:3]]) for row in residuals)
 
 
+def test_residual_jobs_describe_a_run_on_the_landed_files(spark, awkward_dir, output_dir, monkeypatch):
+    summary = stages.run_all_stages(spark, awkward_dir, output_dir).first()
+    _forbid_fitting(monkeypatch)
+    assert diagnostics.residual_trend(spark, awkward_dir, output_dir).first().point_count == summary.test_rows
+
+
 def test_charts_reuse_predictions_until_the_cleaned_tables_change(spark, tmp_path, output_dir, monkeypatch):
     tables = made_up.awkward_tables()
     source = made_up.write_source(tmp_path / "a", **tables)

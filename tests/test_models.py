@@ -21,7 +21,7 @@ from civicpanel.plans.stages import run_all_stages
 from civicpanel.streaming.jobs import stream_score_cells
 from tests import brute_force, made_up
 from tests.brute_force import LinearProblem, in_split, per_request, predict, requests_in, rmse_and_r2
-from tests.checks import assert_same_rows, sql
+from tests.checks import assert_same_rows, data_files, sql
 
 CLOSE = 1e-7
 
@@ -103,13 +103,16 @@ def test_training_stores_predictions_and_accuracy(spark, study, output_dir):
     assert_same_rows(spark.read.parquet(f"{output_dir}/results/accuracy"), [accuracy], CLOSE)
 
 
-def test_residual_jobs_work_from_the_stored_predictions(spark, study, empty_dir, output_dir):
+def test_residual_jobs_use_the_stored_predictions_until_the_source_changes(spark, study, empty_dir, output_dir):
     expected = [
         (request[2], *cell.key, cell.arrests, predict(study.fit, cell), study.residual(cell))
         for request, cell in study.held_out_requests
     ]
     assert_same_rows(diagnostics.residuals(spark, study.dir, output_dir), expected, CLOSE)
-    assert_same_rows(diagnostics.residual_trend(spark, empty_dir, output_dir), [study.trend()], CLOSE)
+    stored = data_files(output_dir)
+    assert_same_rows(diagnostics.residual_trend(spark, study.dir, output_dir), [study.trend()], CLOSE)
+    assert data_files(output_dir) == stored
+    assert_same_rows(diagnostics.residual_trend(spark, empty_dir, output_dir), [(0, None, None, None)])
 
 
 def test_residual_bins(spark, study):
