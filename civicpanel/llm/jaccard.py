@@ -4,14 +4,15 @@ Texts are compared in tiles. Within a tile, the bit counts of hashed bitmap sign
 overlap from above, and only pairs that can still reach the threshold have their sorted shingle arrays
 intersected. Tiles are cut from pools, and similar texts always share a pool:
 
-1. Similar texts share one of their rarest shingles. Those that share one form a neighbourhood, named
-   after one of them, so the many shingles that near copies share give only a few neighbourhoods.
+1. Similar texts share several of their rarest shingles, so a text that shares too few is out. Those that
+   share a shingle form a neighbourhood, named after one of them, so near copies are in only a few.
 2. A pool is one size band of a neighbourhood, with the band above it.
 3. Small pools are first compared by signature alone. Shingle arrays are made only for the texts left.
 4. In a large pool each tile first meets only the next. That connects most of a group of near copies, at
    linear cost. Then the texts outside that group meet every tile, so no link is lost.
 
-Equal texts are one text throughout, and no text is shuffled unless the matches outgrow a broadcast.
+Equal texts are one text throughout. The corpus is scanned three times, since storing its shingles would take
+twice its size. Only texts that may match are shuffled, unless they are too many to broadcast their digests.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpanel.llm.batches import find_sorted, map_groups, map_texts, over_texts
+from civicpanel.llm.batches import find_sorted, lists_of, map_groups, map_texts, over_texts
 from civicpanel.llm.columns import boxed, digest, unboxed, whole_text
 from civicpanel.llm.components import connected_components
 from civicpanel.llm.frequent import most_frequent
@@ -34,7 +35,10 @@ from civicpanel.sources.tables import materialise
 
 # A text takes the room of one in a tile for every so many shingles, and at least that of one.
 _SHINGLES_PER_PLACE = 2048
-_PROFILE = "size long, band long, signature binary, rare array<long>, neighbourhoods array<long>"
+# A short signature tells unrelated texts apart. A longer one is worth sending along with the shingles.
+_FINE_SIGNATURE_BITS = 4
+_PROFILE = "size long, band long, needed long, signature binary, repeated array<struct<shingle: long, count: long>>"
+_POSTING = "key long, shingle long, common int"
 
 
 class JaccardJoin:
@@ -63,10 +67,12 @@ class JaccardJoin:
     ):
         self._documents, self._tile_texts = documents, tile_texts
         self._similarity = Similarity(width, threshold)
-        self._profiles = materialise(_profiles(documents, self._similarity, common_shingles))
+        self._profiles = materialise(_profiles(documents, self._similarity))
         self._texts = materialise(_distinct_texts(self._profiles))
-        self._pools = materialise(self._screened(self._banded(_neighbourhoods(self._profiles))))
-        self._sets = materialise(_shingle_sets(documents, self._similarity, self._texts.join(self._pools, "digest", "semi")))
+        postings = _postings(documents, self._similarity, _common_shingles(self._profiles, common_shingles))
+        self._pools = materialise(self._screened(self._banded(_neighbourhoods(postings))))
+        pooled_texts = self._texts.join(self._pools, "digest", "left_semi")
+        self._sets = materialise(_shingle_sets(documents, self._similarity, pooled_texts))
 
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
@@ -115,14 +121,17 @@ class JaccardJoin:
 
     def _banded(self, neighbourhoods: DataFrame) -> DataFrame:
         """Rows of ``pool``, ``digest``, ``size`` and the pool's ``tiles``, for pools with a pair to compare."""
-        members = neighbourhoods.join(self._texts.select(_key(), "digest", "size", "band"), "key")
+        texts = self._texts.select(_key(), "digest", "size", "band", "needed")
+        shared_in_all = F.sum("shared").over(Window.partitionBy("key"))
+        members = neighbourhoods.withColumn("shared", shared_in_all).join(texts, "key").where("shared >= needed")
         twice = materialise(members).withColumn("below", F.explode(F.lit([0, 1])))
         pooled = twice.withColumn("pool", F.xxhash64("neighbourhood", F.col("band") - F.col("below")))
         pools = pooled.groupBy("pool").agg(
             F.count("*").alias("texts"), F.min("below").alias("nearest"), self._tiles(F.lit(True)).alias("tiles")
         )
-        needed = pools.where((F.col("texts") > 1) & (F.col("nearest") == 0)).drop("nearest")
-        return materialise(join_lookup(pooled, needed, ["pool"], frequency="texts").select("pool", "digest", "size", "tiles"))
+        with_pairs = pools.where((F.col("texts") > 1) & (F.col("nearest") == 0)).drop("nearest")
+        tiled = join_lookup(pooled, with_pairs, ["pool"], frequency="texts")
+        return materialise(tiled.select("pool", "digest", "size", "tiles"))
 
     def _screened(self, pools: DataFrame) -> DataFrame:
         """Small pools without the texts whose signature rules out every partner. Pools left equal become one."""
@@ -154,8 +163,9 @@ class JaccardJoin:
 
     def _components(self) -> DataFrame:
         tile = _tile_among(F.col("tiles"))
-        last_cell = F.greatest(F.col("tiles") - 2, F.lit(0))
-        chained = self._pools.withColumn("link", F.explode(F.sequence(F.greatest(tile - 1, F.lit(0)), F.least(tile, last_cell))))
+        # Link n of a pool's chain holds the tiles n and n + 1.
+        first, last = F.greatest(tile - 1, F.lit(0)), F.least(tile, F.greatest(F.col("tiles") - 2, F.lit(0)))
+        chained = self._pools.withColumn("link", F.explode(F.sequence(first, last)))
         components = connected_components(self._links(chained.withColumn("cell", F.xxhash64("pool", "link"))))
 
         large = self._pools.where(F.col("tiles") > 2)
@@ -183,7 +193,9 @@ class JaccardJoin:
         return paired.withColumn("cell", F.xxhash64("pool", F.least("tile", "partner"), F.greatest("tile", "partner")))
 
     def _with_sets(self, cells: DataFrame) -> DataFrame:
-        return cells.select("cell", "digest").join(self._sets, "digest").select("cell", "digest", "signature", "shingles")
+        places = cells.select("cell", "digest", F.lit(1).alias("sets"))
+        placed = join_lookup(self._sets, places, ["digest"], frequency="sets")
+        return placed.select("cell", "digest", "signature", "shingles")
 
     def _links(self, cells: DataFrame) -> DataFrame:
         """Enough links to connect what is connected within each cell: fewer than it has texts."""
@@ -210,80 +222,103 @@ def _with_root(texts: DataFrame, components: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "digest"))
 
 
-def _common_shingles(documents: DataFrame, similarity: Similarity, limit: int) -> list[np.ndarray]:
-    """The most frequent shingles in order, how many documents each was seen in, and the key of one that holds it.
+def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document: its size, band and signature, and how many shared prefix shingles are ``needed`` for a link.
 
-    A batch reports only what it holds twice, which a frequent shingle cannot avoid.
+    The shingles that several texts of a batch hold are listed as ``repeated`` with the first of those texts.
+    A frequent shingle cannot avoid that.
     """
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = similarity.sets(batch["text"])
-            shingles = np.concatenate(sets)
-            order = np.argsort(shingles)
-            distinct, starts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
-            holders = np.minimum.reduceat(np.repeat(batch["key"].to_numpy(), list(map(len, sets)))[order], starts)
-            yield pa.record_batch({"shingle": distinct, "count": counts, "holder": holders}).filter(counts > 1)
-
-    seen = map_texts(documents, repeated, "shingle long, count long, holder long", _key(digest(whole_text())))
-    counts = materialise(seen.groupBy("shingle").agg(F.sum("count").alias("count"), F.min("holder").alias("holder")))
-    return [column.to_numpy() for column in most_frequent(counts, limit).sort_by("shingle").columns]
-
-
-def _profiles(documents: DataFrame, similarity: Similarity, common_shingles: int) -> DataFrame:
-    """Per document: its size, band and signature, and its prefix, which is its rarest shingles.
-
-    Common shingles in the prefix are given as the ``neighbourhoods`` of their holders. They are known to be
-    shared, so they need no postings and cannot become hot keys.
-    """
-    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, similarity, common_shingles))
-
     def profile(texts: pa.Array) -> pa.Array:
-        known, counts, holders = common.value
-        sets, rare, neighbourhoods = similarity.sets(texts), [], []
-        for shingles in sets:
-            length, places = similarity.prefix_length(len(shingles)), find_sorted(known, shingles)
-            rare.append(shingles[places < 0][:length])
-            places = places[places >= 0]
-            least_common = places[np.argsort(counts[places], kind="stable")[: length - len(rare[-1])]]
-            neighbourhoods.append(list(set(holders[least_common].tolist())))
+        sets = similarity.sets(texts)
         fields = {
             "size": pa.array(map(len, sets), pa.int64()),
             "band": pa.array((similarity.band(len(shingles)) for shingles in sets), pa.int64()),
+            "needed": pa.array((similarity.prefix(len(shingles))[1] for shingles in sets), pa.int64()),
             "signature": pa.array(map(signature, sets), pa.binary()),
-            "rare": pa.array(rare, pa.list_(pa.int64())),
-            "neighbourhoods": pa.array(neighbourhoods, pa.list_(pa.int64())),
+            "repeated": _repeated(sets),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    profiled = documents.select("doc_id", digest(whole_text()).alias("digest"), over_texts(profile, _PROFILE).alias("p"))
-    return profiled.select("doc_id", "digest", "p.*")
+    profiled = documents.withColumns({"digest": digest(whole_text()), "profile": over_texts(profile, _PROFILE)})
+    return profiled.select("doc_id", "digest", "profile.*")
+
+
+def _repeated(sets: list[np.ndarray]) -> pa.Array:
+    shingles, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    order = np.argsort(shingles)
+    distinct, starts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+    first = np.minimum.reduceat(holders[order], starts)
+    found = pa.record_batch({"shingle": distinct, "count": counts, "first": first}).filter(counts > 1).sort_by("first")
+    return lists_of(found.drop_columns("first").to_struct_array(), found["first"].to_numpy(), len(sets))
+
+
+def _common_shingles(profiles: DataFrame, limit: int) -> list[np.ndarray]:
+    """The most frequent shingles in order, how many documents each was seen in, and the key of one that holds it."""
+    seen = profiles.select(_key(), F.inline("repeated")).groupBy("shingle")
+    counts = materialise(seen.agg(F.sum("count").alias("count"), F.min("key").alias("holder")))
+    return [column.to_numpy() for column in most_frequent(counts, limit).sort_by("shingle").columns]
+
+
+def _postings(documents: DataFrame, similarity: Similarity, common_shingles: list[np.ndarray]) -> DataFrame:
+    """Each text's ``key`` with every ``shingle`` of its prefix, which is its rarest ones.
+
+    Common shingles are given by their holder instead, and ``common`` says how many the holder stands for.
+    """
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles)
+
+    def prefix(key: int, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
+        known, counts, holders = common.value
+        length, places = similarity.prefix(len(shingles))[0], find_sorted(known, shingles)
+        rare, places = shingles[places < 0][:length], places[places >= 0]
+        least_common = places[np.argsort(counts[places], kind="stable")[: length - len(rare)]]
+        held_by, times = np.unique(holders[least_common], return_counts=True)
+        entries = np.append(rare, held_by)
+        return np.full(len(entries), key), entries, np.append(np.zeros(len(rare), int), times).astype(np.int32)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+            prefixes = map(prefix, keys, similarity.sets(batch["text"].take(firsts)))
+            yield pa.record_batch(list(map(np.concatenate, zip(*prefixes))), ["key", "shingle", "common"])
+
+    return map_texts(documents, post, _POSTING, _key(digest(whole_text())))
 
 
 def _distinct_texts(profiles: DataFrame) -> DataFrame:
     """One row per text that has words, with the smallest ``doc_id`` of its ``copies``."""
-    texts = profiles.where(F.col("size") > 0).groupBy("digest", "size", "band", "signature")
+    texts = profiles.where(F.col("size") > 0).groupBy("digest", "size", "band", "needed", "signature")
     return texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
 
-def _neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """Distinct rows of ``neighbourhood`` and ``key``. Texts whose prefixes meet are in one together."""
-    holders = Window.partitionBy("shingle")
-    postings = profiles.select(_key(), "rare").select("key", F.explode("rare").alias("shingle"))
-    named = postings.select(F.min("key").over(holders).alias("neighbourhood"), F.max("key").over(holders).alias("last"), "key")
-    shared = named.where(F.col("neighbourhood") != F.col("last")).drop("last")
-    return shared.unionByName(profiles.select(F.explode("neighbourhoods").alias("neighbourhood"), _key())).distinct()
+def _neighbourhoods(postings: DataFrame) -> DataFrame:
+    """Each ``key`` in each ``neighbourhood``, with the prefix shingles ``shared`` there.
+
+    Texts whose prefixes meet are in some neighbourhood together. A common shingle is known to be shared and
+    its holder names the neighbourhood, so its postings need not meet and are spread over the tasks.
+    """
+    is_common, meeting = F.col("common") > 0, Window.partitionBy("meeting")
+    addressed = postings.select(
+        "key",
+        F.when(is_common, F.xxhash64("key", F.spark_partition_id())).otherwise(F.col("shingle")).alias("meeting"),
+        F.when(is_common, F.struct("shingle", "common")).alias("known"),
+    )
+    met = addressed.withColumns({"first": F.min("key").over(meeting), "last": F.max("key").over(meeting)})
+    shared = met.where(F.col("known").isNotNull() | (F.col("first") != F.col("last")))
+    members = shared.groupBy(F.coalesce("known.shingle", "first").alias("neighbourhood"), "key")
+    return members.agg(F.sum(F.coalesce("known.common", F.lit(1))).alias("shared"))
 
 
 def _shingle_sets(documents: DataFrame, similarity: Similarity, texts: DataFrame) -> DataFrame:
-    """The ``signature`` and packed ``shingles`` of the given texts. Storing all sets would double the corpus."""
+    """The ``signature`` and packed ``shingles`` of the given texts."""
 
     def pack(batch: pa.Array) -> pa.Array:
         sets = similarity.sets(batch)
-        fields = [pa.array(map(part, sets), pa.binary()) for part in (signature, np.ndarray.tobytes)]
-        return pa.StructArray.from_arrays(fields, ["signature", "shingles"])
+        signatures = pa.array((signature(shingles, _FINE_SIGNATURE_BITS) for shingles in sets), pa.binary())
+        packed = pa.array((shingles.tobytes() for shingles in sets), pa.binary())
+        return pa.StructArray.from_arrays([signatures, packed], ["signature", "shingles"])
 
     digested = documents.select("text", digest(whole_text()).alias("digest"))
     wanted = join_lookup(digested, texts.select("digest", "copies"), ["digest"], frequency="copies")
-    packed = wanted.dropDuplicates(["digest"]).withColumn("set", over_texts(pack, "signature binary, shingles binary"))
-    return packed.select("digest", "set.*")
+    sets = wanted.dropDuplicates(["digest"]).withColumn("set", over_texts(pack, "signature binary, shingles binary"))
+    return sets.select("digest", "set.*")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from civicpanel.llm.batches import hashed_words, sorted_distinct
 
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
+_OVERLAP_PER_MARGIN = 16
 
 
 class Similarity:
@@ -50,9 +51,17 @@ class Similarity:
         """The band of a set's size. Similar sets lie in the same band or in neighbouring ones."""
         return bisect_right(self._band_starts, size)
 
-    def prefix_length(self, size: int) -> int:
-        """Under any one order of all shingles, similar sets share one of their first so many."""
-        return size * (self._under - self._over) // self._under + 1
+    def prefix(self, size: int) -> tuple[int, int]:
+        """The length of a set's prefix, and how many shingles it shares at least with that of any similar set.
+
+        A prefix is a set's first shingles under any one order of all shingles. It is longer than what a
+        similar set can lack, by a margin that grows with the size, so the first common shingles lie in both.
+        """
+        least_overlap = -(-size * self._over // self._under)
+        return size - least_overlap + self._margin(size), self._margin(least_overlap)
+
+    def _margin(self, size: int) -> int:
+        return 1 + size * self._over // (self._under * _OVERLAP_PER_MARGIN)
 
     def candidates(self, sizes: Sequence[int], signatures: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         """For each set, the earlier ones that its signature does not rule out, likeliest first.
@@ -94,12 +103,12 @@ class Similarity:
         return ((own, root) for own, root in enumerate(first.tolist()) if own != root)
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """A bitmap of two to four bits per shingle, in which each shingle flips the bit that it hashes to.
+def signature(shingles: np.ndarray, bits_per_shingle: int = 1) -> bytes:
+    """A bitmap in which each shingle flips the bit that it hashes to.
 
-    Its length is a power of two, so folding it in half gives the signature of that length.
+    Its length is rounded up to a power of two, so folding it in half gives the signature of that length.
     """
-    bits = max(64, 2 << len(shingles).bit_length())
+    bits = max(64, 1 << (bits_per_shingle * len(shingles)).bit_length())
     return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
