@@ -25,8 +25,6 @@ from civicpanel.sources.tables import materialise, small_table
 
 _SIZE_BITS = 12
 _RANKS_PER_BLOCK = 256
-# The search for the tightest capacity ends once it is known to one part in this many.
-_CAPACITY_PRECISION = 2_000
 
 
 class Placement(NamedTuple):
@@ -43,8 +41,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there, from 0 without gaps.
 
-    Give either the ``capacity`` of a shard, to get few shards, or their number, to get the tightest
-    capacity that needs no more and so near-equal sizes. Rows equal in ``group``, a short key, share a
+    Give either the ``capacity`` of a shard, to get few shards, or their number. The capacity is then an
+    even share, which the few groups that fit nowhere exceed. Rows equal in ``group``, a short key, share a
     shard and lie side by side in order of ``doc_id``. A group above the capacity has a shard to itself.
 
     A null or smaller size counts as 1, and null is a group like any other. Groups that tie in size are
@@ -58,7 +56,7 @@ def assign_shards(
     totals = _rounded_up(F.sum("size")).alias("size"), F.count("*").alias("rows")
     groups = materialise(keyed.groupBy("group").agg(*totals))
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
-    plan = best_fit_decreasing(histogram, capacity or tightest_capacity(histogram, shards))
+    plan = best_fit_decreasing(histogram, capacity or even_share(histogram, shards), shards)
 
     placed = join_lookup(keyed, _placed(groups, plan), ["group"], frequency="rows")
     return unboxed(with_position(placed, "slot", ["group.key", "doc_id"], ["shard"]), "shard", "slot")
@@ -79,17 +77,24 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def best_fit_decreasing(histogram: Sequence[tuple[int, int]], capacity: int) -> list[Placement]:
+def best_fit_decreasing(
+    histogram: Sequence[tuple[int, int]], capacity: int, most_shards: int | None = None
+) -> list[Placement]:
     """Pack a histogram of ``(size, count)``, largest size first. Of equally tight shards the first is taken.
 
     The tightest shard for a size stays so until it has no room for another, so equal sizes go in at once.
+    Once ``most_shards`` are open, a group that fits nowhere overfills the one with the most room.
     """
     rooms, opened, plan = Treap(), 0, []
     for size, count in histogram:
         first = 0
         while first < count:
-            room, shard = rooms.pop_at_least((size, 0)) or (capacity, opened)
-            opened = max(opened, shard + 1)
+            if fitting := rooms.pop_at_least((size, 0)):
+                room, shard = fitting
+            elif opened == most_shards:
+                room, shard = rooms.pop_at_least(rooms.greatest())
+            else:
+                room, shard, opened = capacity, opened, opened + 1
             taken = min(count - first, max(room // size, 1))
             plan.append(Placement(size, first, first + taken, shard))
             rooms.add((room - taken * size, shard))
@@ -97,25 +102,13 @@ def best_fit_decreasing(histogram: Sequence[tuple[int, int]], capacity: int) ->
     return plan
 
 
-def tightest_capacity(histogram: Sequence[tuple[int, int]], shards: int) -> int:
-    """A capacity at which the histogram needs no more than so many shards, and just below which it does."""
-
-    def fits(capacity: int) -> bool:
-        return all(placement.shard < shards for placement in best_fit_decreasing(histogram, capacity))
-
-    # Start at the even share of what is left when every group above it has a shard to itself.
+def even_share(histogram: Sequence[tuple[int, int]], shards: int) -> int:
+    """What each shard gets of the sizes that are left when every group above that share has a shard to itself."""
     left, sharing = sum(size * count for size, count in histogram), shards
     for size, count in histogram:
         if size * sharing > left:
             left, sharing = left - size * count, sharing - count
-    enough = max(-(-left // sharing), 1)
-    too_small, step = enough - 1, enough // _CAPACITY_PRECISION + 1
-    while not fits(enough):
-        too_small, enough, step = enough, enough + step, step * 2
-    while enough - too_small > enough // _CAPACITY_PRECISION + 1:
-        middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if fits(middle) else (middle, enough)
-    return enough
+    return -(-left // sharing)
 
 
 def _rounded_up(size: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A balanced search tree with the two operations that best-fit packing needs."""
+"""A balanced search tree with the operations that best-fit packing needs."""
 
 from __future__ import annotations
 
@@ -26,6 +26,13 @@ class Treap:
         below, above = _split(self._root, key)
         self._root = _merge(_merge(below, _Node(key, self._random.random())), above)
 
+    def greatest(self) -> tuple:
+        """The greatest key of a tree that is not empty."""
+        node = self._root
+        while node.right:
+            node = node.right
+        return node.key
+
     def pop_at_least(self, key: tuple) -> tuple | None:
         """Take out the smallest key that is not below the given one, if there is any."""
         below, above = _split(self._root, key)

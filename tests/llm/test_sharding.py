@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicpanel.llm import jobs
-from civicpanel.llm.sharding import assign_shards, best_fit_decreasing, shard_documents, write_shards
+from civicpanel.llm.sharding import assign_shards, best_fit_decreasing, even_share, shard_documents, write_shards
 from civicpanel.llm.tree import Treap
 from civicpanel.session import overridden
 from tests.checks import assert_same_rows
@@ -46,6 +46,15 @@ def test_packing_a_histogram_equals_packing_its_items(sizes, capacity):
     assert list(bins.values()) == _item_by_item(sizes, capacity)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 30) | st.integers(1, 3_000), min_size=1, max_size=80), st.integers(1, 9))
+def test_a_fixed_number_of_shards_differ_by_about_one_group_at_most(sizes, shards):
+    histogram, loads = sorted(Counter(sizes).items(), reverse=True), [0] * shards
+    for size, first, end, shard in best_fit_decreasing(histogram, even_share(histogram, shards), shards):
+        loads[shard] += size * (end - first)
+    assert sum(loads) == sum(sizes) and max(loads) - min(loads) < max(sizes) + shards
+
+
 def test_the_tree_stays_shallow_under_sorted_keys():
     tree = Treap()
     for key in range(0, 40_000, 2):
