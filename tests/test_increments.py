@@ -1,6 +1,7 @@
 """A delivery or a batch costs what it holds, not what the table holds."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from civicpanel.plans import deliveries
 from civicpanel.sources import keyed
 from civicpanel.sources.tables import small_table
-from civicpanel.streaming import arrivals, jobs
+from civicpanel.streaming import arrivals, jobs, sinks
 from tests import made_up
 from tests.checks import assert_same_rows
 from tests.test_restarts import Stopped, stop_at, tear_the_write
@@ -62,23 +63,21 @@ def test_deltas_are_folded_and_a_stop_in_the_fold_loses_nothing(spark, output_di
     assert Path(output_dir, "base-0").exists() and len(list(Path(output_dir).rglob("delta=*"))) < 6
 
 
-def _stages(spark):
-    """The rows that each recent stage has shuffled."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    latest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(40)
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(latest.apply, range(latest.size()))}
+def test_the_tenth_batch_of_distinct_arrests_shuffles_no_more_than_the_second(spark, tmp_path, monkeypatch, capsys):
+    write, shuffled = sinks.write_table, []
 
+    def measure_and_write(rows, path):
+        rows.collect()
+        rows.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        shuffled.append(sum(map(float, counts)))
+        return write(rows, path)
 
-def test_the_tenth_batch_of_distinct_arrests_shuffles_no_more_than_the_second(spark, tmp_path, output_dir):
-    shuffled = []
+    monkeypatch.setattr(sinks, "write_table", measure_and_write)
     for batch in range(10):
-        arrests = [made_up.arrest(key) for key in (0, *range(batch, 10_000, 10))]
-        earlier = max(_stages(spark), default=-1)
-        table = jobs.stream_distinct_arrests(spark, made_up.add_part(tmp_path, "arrests", arrests), output_dir)
-        shuffled.append(sum(rows for stage, rows in _stages(spark).items() if stage > earlier))
-    assert table.count() == 10_000 and 1_000 < shuffled[9] <= shuffled[1] < 1_100
+        made_up.add_part(tmp_path, "arrests", [made_up.arrest(key) for key in (-1, *range(batch, 5_000, 10))])
+    assert jobs.stream_distinct_arrests(spark, str(tmp_path), batches=10).count() == 5_001
+    assert shuffled == [501] + [502] * 9
 
 
 def test_a_batch_is_bounded_in_bytes_however_large_the_backlog(spark, tmp_path, output_dir, monkeypatch):
