@@ -49,9 +49,8 @@ def stream_table(
     the rows with a new value in the ``identity`` column are added. Without such a column new rows cannot
     be told from old ones, and the stream fails.
     """
-    reader = _bounded_stream(spark, schema, path, batches)
     if not is_file(spark, path):
-        return reader.parquet(path)
+        return _bounded_stream(spark, schema, path, batches).parquet(path)
     versions = [stored_version(spark, f"{inbox}/{name}") for name in child_names(spark, inbox)]
     versions, current = [version for version in versions if version], fingerprint(spark, path)
     if current not in versions:
@@ -62,7 +61,7 @@ def stream_table(
             taken = spark.read.schema(schema).parquet(*(f"{inbox}/copy-{n}" for n in range(len(versions))))
             rows = rows.join(taken, identity, "left_anti")
         write_table(rows, f"{inbox}/copy-{len(versions)}", max_records=ceil(rows.count() / batches), version=current)
-    return reader.parquet(f"{inbox}/copy-*")
+    return _bounded_stream(spark, schema, inbox, batches).parquet(f"{inbox}/copy-*")
 
 
 def stream_store(spark: SparkSession, source_dir: str, dataset: Dataset, inbox: str, batches: int) -> DataFrame:

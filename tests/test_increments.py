@@ -86,3 +86,8 @@ def test_a_batch_is_bounded_in_bytes_however_large_the_backlog(spark, tmp_path,
         made_up.add_part(tmp_path, "arrests", [made_up.arrest(key)])
     assert jobs.stream_distinct_arrests(spark, str(tmp_path), output_dir, batches=1).count() == 4
     assert len(list(Path(output_dir).rglob("batch_no=*"))) == 4
+
+
+def test_one_file_is_streamed_in_the_batches_asked_for_although_few_of_its_columns_are(spark, sample_dir, output_dir):
+    jobs.stream_distinct_arrests(spark, sample_dir, output_dir, batches=4)
+    assert len(list(Path(output_dir).rglob("batch_no=*"))) == 4
