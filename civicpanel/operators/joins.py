@@ -62,7 +62,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], frequency:
     The salt is the number of the task that reads a row: it spreads even identical rows, and a task
     that runs again sends each row to the same place. Null keys match nothing and are spread too.
     """
-    hot = F.broadcast(lookup.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("hot")))
+    busiest = lookup.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS).select(keys).distinct()
+    hot = F.broadcast(busiest.withColumn("hot", F.lit(True)))
     spread = reduce(or_, (F.col(key).isNull() for key in keys), F.col("hot"))
     salt = F.when(spread, F.spark_partition_id() % SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("hot"), SALTS - 1).otherwise(0)))

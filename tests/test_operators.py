@@ -93,6 +93,12 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, unmerged_tasks, ho
     assert _largest_share(salted) < 0.25
 
 
+def test_a_salted_join_takes_several_lookup_rows_per_key(spark):
+    lookup = small_table(spark, [(1, "a", 5), (1, "b", 5), (2, "c", 1)], "id long, value string, rows long")
+    joined = joins.join_lookup(spark.range(3), lookup, ["id"], frequency="rows", broadcast_bytes=0)
+    assert_same_rows(joined, lookup)
+
+
 def test_offsets_have_no_gaps_and_no_task_takes_a_whole_month(spark, unmerged_tasks):
     month = (F.col("key") % 3).cast("int")
     rows = _skewed(spark).fillna(0).withColumns({"pull_year": F.lit(2015), "pull_month": month})
