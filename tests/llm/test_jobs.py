@@ -1,5 +1,6 @@
 """What all corpus jobs share: the command line, bounded batches and tasks that run again."""
 
+import math
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from civicpanel import cli
 from civicpanel.llm import batches, jobs
 from civicpanel.llm.__main__ import JOBS
+from civicpanel.operators import joins
 from civicpanel.session import overridden
 from tests.checks import assert_same_rows
 from tests.llm import corpus
@@ -44,3 +46,12 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, tmp_path, monkeyp
         environment = spark.sparkContext._jsc.sc().env()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         assert_same_rows(result.collect(), undisturbed)
+
+
+@pytest.mark.parametrize("job", [jobs.near_duplicate_groups, jobs.source_mix, jobs.document_shards])
+def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, tmp_path, monkeypatch, job):
+    near_copies = [corpus.document(100 + n, corpus.edited(corpus.prose(1, 100), n, 1 + n % 3)) for n in range(30)]
+    folder = corpus.write_tables(tmp_path, documents=corpus.odd_documents() + near_copies)
+    usual = job(spark, folder).collect()
+    monkeypatch.setattr(joins, "measured_bytes", lambda _: math.inf)
+    assert_same_rows(job(spark, folder), usual)
