@@ -30,7 +30,9 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
     """A column that ``function`` computes from batches of texts, one value per text. It never sees a null."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in _parts(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in _parts(texts)])
+        _release_memory()
+        return results
 
     _share_library(SparkSession.active())
     return F.arrow_udf(apply, result_type)(whole_text(text))
@@ -63,8 +65,13 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Iterable[tuple
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
     _share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -85,6 +92,11 @@ def _parts(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator would keep the pages of their largest batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def _share_library(spark: SparkSession) -> None:
     """Let workers on this machine import the library from where it lies. Others need it installed or sent."""
     root = str(Path(__file__).resolve().parents[2])
