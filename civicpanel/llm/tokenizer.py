@@ -7,6 +7,7 @@ tokenizers never merge across such a space, so a text's ids are those of its pre
 from __future__ import annotations
 
 import os
+import string
 from abc import ABC, abstractmethod
 from functools import cached_property
 from pathlib import Path
@@ -19,9 +20,9 @@ import tokenizers
 
 from civicpanel.llm.batches import Words, strings_from, text_bytes
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 _IDS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 # Unicode white space, and the mark that SentencePiece writes for a space.
 _BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u2581"]
 _PROBE = "  It's 1984,  isn't it?\n\n\tÉté \u00a0 d'or \r\n a - b ; of the New York 東京 "
@@ -36,6 +37,7 @@ def _blank_endings() -> np.ndarray:
 
 
 _BLANK_ENDINGS = _blank_endings()
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder(ABC):
@@ -55,13 +57,24 @@ class Encoder(ABC):
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Cut the texts into pre-tokens."""
         data, offsets = text_bytes(texts)
+        cuts = np.flatnonzero(self._starts(data, offsets))
+        return Words.of(strings_from(data, cuts), np.searchsorted(cuts, offsets))
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, and for the end, whether a pre-token begins there."""
         spaces = np.flatnonzero(data == ord(" "))
         after_blank = _BLANK_ENDINGS[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
         starts = np.zeros(len(data) + 1, bool)
         starts[offsets] = True
         starts[spaces[~after_blank & ~starts[spaces + 1]]] = True
-        cuts = np.flatnonzero(starts)
-        return Words.of(strings_from(data, cuts), np.searchsorted(cuts, offsets))
+        return starts
+
+    def suits_its_file(self) -> bool:
+        """Whether a probe gets the same ids from its pre-tokens as from the tokenizer's own library."""
+        return self._agrees_on(_PROBE)
+
+    def _agrees_on(self, text: str) -> bool:
+        return self.encode(pa.array([text]))[0].tolist() == self.encode_directly(text)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and the offsets of the texts."""
@@ -80,10 +93,13 @@ class Encoder(ABC):
             missing[places[0]] = False
         words = distinct.filter(missing)
         calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([pa.array([], _IDS), *(self._encode_each(call.to_pylist()) for call in calls)])
+        ids = pa.concat_arrays([pa.array([], _IDS), *map(self._encode_array, calls)])
         self._remember(words, ids)
         return pa.concat_arrays([*found, ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(missing)])))
 
+    def _encode_array(self, words: pa.Array) -> pa.Array:
+        return self._encode_each(words.to_numpy(zero_copy_only=False).tolist())
+
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         if len(words):
             self._cache.append(pa.record_batch({"word": words, "ids": ids}))
@@ -150,6 +166,54 @@ class _JsonEncoder(Encoder):
         return pa.array([self.encode_directly(word) for word in words], _IDS)
 
 
+class _WordEndEncoder(_JsonEncoder):
+    """For a tokenizer that folds case, drops white space and marks the last token of every word.
+
+    Line ends, and full stops and commas after a letter, then part pre-tokens too, so fewer miss the cache.
+    Words of ASCII letters alone need no normaliser, pattern or divider and go straight to the merges.
+    """
+
+    @cached_property
+    def _merges_only(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer(self._library.model)
+        library.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        return library
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = self._library.model.end_of_word_suffix, self._library.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
+    def suits_its_file(self) -> bool:
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        marks_ends = bool(getattr(self._library.model, "end_of_word_suffix", None))
+        return marks_ends and self._agrees_on(" ".join([_PROBE, *added]))
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        data, offsets = text_bytes(texts)
+        spaced = np.frombuffer(data.tobytes().replace(b"\n", b" "), np.uint8)
+        return super().pre_tokens(strings_from(spaced, offsets))
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = super()._starts(data, offsets)
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        starts[marks[_IS_LETTER[data.take(marks - 1, mode="clip")]]] = True
+        return starts
+
+    def _encode_array(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, r"\A [A-Za-z]+\z").to_numpy(zero_copy_only=False)
+        joined = text_bytes(words.filter(plain))[0].tobytes().lower().decode()
+        ids = np.array(self._merges_only.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != plain.sum():
+            return super()._encode_array(words)
+        merged = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        places = np.append(np.flatnonzero(plain), np.flatnonzero(~plain))
+        return pa.concat_arrays([merged, super()._encode_array(words.filter(~plain))]).take(np.argsort(places))
+
+
 def load_encoder(path: str, cache_bytes: int = CACHE_BYTES) -> Encoder:
     """Read a ``tokenizers`` file (``.json``) or a SentencePiece model (``.model``).
 
@@ -157,10 +221,11 @@ def load_encoder(path: str, cache_bytes: int = CACHE_BYTES) -> Encoder:
     process needs to reach the file. A tokenizer that fails a probe of the pre-token rule is refused.
     """
     file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
-    kinds = {".json": _JsonEncoder, ".model": _SentencePieceEncoder}
+    kinds = {".json": [_WordEndEncoder, _JsonEncoder], ".model": [_SentencePieceEncoder]}
     if file.suffix not in kinds:
         raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
-    encoder = kinds[file.suffix](file.read_bytes(), cache_bytes)
-    if encoder.encode(pa.array([_PROBE]))[0].tolist() != encoder.encode_directly(_PROBE):
-        raise ValueError(f"{file} gives other ids for a text than for its words")
-    return encoder
+    for kind in kinds[file.suffix]:
+        encoder = kind(file.read_bytes(), cache_bytes)
+        if encoder.suits_its_file():
+            return encoder
+    raise ValueError(f"{file} gives other ids for a text than for its words")
