@@ -178,5 +178,7 @@ def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted table, or -1."""
     if not len(table):
         return np.full(len(values), -1)
-    place = np.searchsorted(table, values)
+    # In order, each search runs through memory that the one before it has just read.
+    order, place = np.argsort(values), np.empty(len(values), np.int64)
+    place[order] = np.searchsorted(table, values[order])
     return np.where(table.take(place, mode="clip") == values, place, -1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from civicpanel.llm.batches import find_sorted, lists_of, map_batches, map_texts, over_texts, owners
 from civicpanel.llm.columns import boxed, unboxed
 from civicpanel.llm.frequent import most_frequent
-from civicpanel.llm.maxent import BRANCHES, LEAVES, OWN_LEAVES, Classes, Tokens, shared_leaf
+from civicpanel.llm.maxent import BRANCHES, LEAVES, OWN_LEAVES, Classes, Tokens, aligned, shared_leaf
 from civicpanel.sources.tables import materialise
 
 # An update is as large as the weights, so a task should have at least this many tokens to show for it.
@@ -55,9 +56,9 @@ class LanguageModel:
         table stays empty.
         """
         head = self.head.sort_by("token")
-        model = (head["token"].to_numpy(), np.log10(head["count"].to_numpy() + 1), self.classes, self.weights)
-        shared = documents.sparkSession.sparkContext.broadcast(model)
-        partial = over_texts(lambda texts: _partial_scores(texts, *shared.value), _PARTIAL_SCORE)
+        scorer = _Scorer(head["token"].to_numpy(), np.log10(head["count"].to_numpy() + 1), self.classes, self.weights)
+        shared = documents.sparkSession.sparkContext.broadcast(scorer)
+        partial = over_texts(lambda texts: shared.value.partial_scores(texts), _PARTIAL_SCORE)
         rows = boxed(documents, without="text", partial=partial).select("row", "partial.*")
         rows = materialise(rows.withColumn("serial", F.monotonically_increasing_id()))
 
@@ -126,7 +127,7 @@ def _mean_update(documents: DataFrame, classes: Classes, weights: np.ndarray, ra
     start = documents.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = start.value.copy(), 0
+        own, seen = aligned(start.value), 0
         for batch in batches:
             tokens = Tokens.of(batch["text"])
             classes.descend(own, tokens, rate)
@@ -152,22 +153,33 @@ def _mean_update(documents: DataFrame, classes: Classes, weights: np.ndarray, ra
     return mean.reshape(weights.shape) if blocks else np.zeros_like(weights)
 
 
-def _partial_scores(
-    texts: pa.Array, head: np.ndarray, log_counts: np.ndarray, classes: Classes, weights: np.ndarray
-) -> pa.Array:
-    """Per text: what the broadcast model knows, and the tokens whose counts are still to be looked up."""
-    tokens = Tokens.of(texts)
-    places, starts = find_sorted(head, tokens.distinct), tokens.offsets[:-1]
-    logs = np.zeros(len(places))
-    logs[places >= 0] = log_counts[places[places >= 0]]
-    in_head = (places >= 0)[tokens.codes]
-    pairs, times = np.unique(owners(tokens.offsets)[~in_head] << 32 | tokens.codes[~in_head], return_counts=True)
-    rare = pa.StructArray.from_arrays([tokens.distinct[pairs & 0xFFFFFFFF], times], ["token", "times"])
-    fields = {
-        "n_tokens": np.diff(tokens.offsets),
-        "known": np.add.reduceat(in_head, starts, dtype=np.int64),
-        "log_counts": np.add.reduceat(logs[tokens.codes], starts),
-        "gain": np.add.reduceat(classes.context_gain(weights, tokens), starts),
-        "rare": lists_of(rare, pairs >> 32, len(texts)),
-    }
-    return pa.record_batch(fields).to_struct_array()
+@dataclass
+class _Scorer:
+    """The part of a model that is broadcast: its frequent tokens in order, their counts, and the weights."""
+
+    head: np.ndarray
+    log_counts: np.ndarray
+    classes: Classes
+    weights: np.ndarray
+
+    @cached_property
+    def _aligned_weights(self) -> np.ndarray:
+        return aligned(self.weights)
+
+    def partial_scores(self, texts: pa.Array) -> pa.Array:
+        """Per text: what the broadcast model knows, and the tokens whose counts are still to be looked up."""
+        tokens = Tokens.of(texts)
+        places, starts = find_sorted(self.head, tokens.distinct), tokens.offsets[:-1]
+        logs = np.zeros(len(places))
+        logs[places >= 0] = self.log_counts[places[places >= 0]]
+        in_head = (places >= 0)[tokens.codes]
+        pairs, times = np.unique(owners(tokens.offsets)[~in_head] << 32 | tokens.codes[~in_head], return_counts=True)
+        rare = pa.StructArray.from_arrays([tokens.distinct[pairs & 0xFFFFFFFF], times], ["token", "times"])
+        fields = {
+            "n_tokens": np.diff(tokens.offsets),
+            "known": np.add.reduceat(in_head, starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(logs[tokens.codes], starts),
+            "gain": np.add.reduceat(self.classes.context_gain(self._aligned_weights, tokens), starts),
+            "rare": lists_of(rare, pairs >> 32, len(texts)),
+        }
+        return pa.record_batch(fields).to_struct_array()

@@ -77,7 +77,7 @@ class Classes:
         """For each token, log10 of how many times likelier its context makes it than its count does."""
         gains = []
         for _, nodes, choices, probabilities in self._steps(weights, tokens):
-            chosen = probabilities[np.arange(len(choices)), choices] / self._unigram[nodes, choices]
+            chosen = probabilities.take(_flat(choices)) / self._unigram.take(nodes * BRANCHES + choices)
             gains.append(np.log10(chosen, dtype=np.float64).reshape(DEPTH, -1).sum(axis=0))
         return np.concatenate(gains)
 
@@ -90,10 +90,12 @@ class Classes:
         # One opaque element per row, which NumPy scatters much faster than sixteen numbers.
         whole_rows = weights.view(f"V{weights.strides[0]}").ravel()
         for features, _, choices, probabilities in self._steps(weights, tokens):
-            probabilities[np.arange(len(choices)), choices] -= 1
+            probabilities.ravel()[_flat(choices)] -= 1
             probabilities *= np.float32(rate)
             for rows in features:
-                whole_rows[rows] = (weights.take(rows, axis=0) - probabilities).view(whole_rows.dtype).ravel()
+                moved = weights.take(rows, axis=0, mode="clip")
+                moved -= probabilities
+                whole_rows.put(rows, moved.view(whole_rows.dtype), mode="clip")
 
     def _steps(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
         """For some tokens at a time, level by level: the feature rows, the node, the choice and the softmax."""
@@ -108,13 +110,29 @@ class Classes:
             nodes, choices = node_of.take(leaves[part], axis=1), choice_of.take(leaves[part], axis=1)
             hashed = (contexts[:, None, part] ^ nodes.view(np.uint64)) * _MIX >> unused_bits
             features = hashed.view(np.int64).reshape(len(contexts), -1)
-            scores = weights.take(features, axis=0).sum(axis=0)
+            scores = weights.take(features[0], axis=0, mode="clip")
+            for rows in features[1:]:
+                scores += weights.take(rows, axis=0, mode="clip")
             odds = np.exp(np.clip(scores, -20, 20, out=scores), out=scores)
             odds *= self._unigram.take(nodes.ravel(), axis=0)
             odds /= (odds @ ones)[:, None]
             yield features, nodes.ravel(), choices.ravel(), odds
 
 
+def _flat(choices: np.ndarray) -> np.ndarray:
+    """Where each row's choice lies when rows of sixteen are laid end to end."""
+    return np.arange(0, BRANCHES * len(choices), BRANCHES) + choices
+
+
+def aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in which every row lies within one cache line. Rows are read at random, so this halves the misses."""
+    row_bytes = weights.strides[0]
+    memory = np.empty(weights.nbytes + row_bytes, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, memory, offset=-memory.ctypes.data % row_bytes)
+    copy[:] = weights
+    return copy
+
+
 def shared_leaf(tokens: np.ndarray) -> np.ndarray:
     """The leaf of tokens that have none of their own."""
     return OWN_LEAVES + tokens % (LEAVES - OWN_LEAVES)
