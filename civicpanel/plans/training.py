@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicpanel.domain import CELL, REQUESTS
 from civicpanel.functions import statistics
 from civicpanel.models.encoding import WEIGHT
-from civicpanel.models.linear import GRID, LABEL, STANDARD, ArrestModel, accuracy
+from civicpanel.models.linear import GRID, LABEL, STANDARD, ArrestModel, Setting, accuracy
 from civicpanel.models.sweeps import HELD_OUT, TRAINING, cross_validate, grid_scores, mean_rmse, sweep_by_fold
 from civicpanel.operators.cells import (
     COUNTS,
