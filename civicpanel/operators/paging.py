@@ -11,11 +11,18 @@ from civicpanel.domain import Dataset
 from civicpanel.frames import computed_once
 from civicpanel.functions.dates import in_study_years, parse_day
 from civicpanel.operators.ranking import with_position
+from civicpanel.session import shuffle_partitions
+from civicpanel.sources.tables import materialise
 
 MONTH = ["pull_year", "pull_month"]
 
 # Months are sorted in slices of whole pages. There are at most this many bounds between slices to broadcast.
 _MOST_SLICES = 1 << 17
+# The bounds are looked for in shorter spans. Their marks are broadcast too, so spans grow once there are too many.
+_SPANS_PER_SLICE = 64
+_MOST_SPANS = 1 << 19
+# About as many rows as a task sorts without spilling. A larger table gets more tasks rather than larger ones.
+_TASK_ROWS = 1_000_000
 
 
 def with_pull_month(readings: DataFrame, dataset: Dataset) -> DataFrame:
@@ -45,31 +52,62 @@ def into_pages(rows: DataFrame, order: Sequence[str], month_rows: Mapping[int, i
 
     ``month_rows`` holds the counted rows per :func:`month_number`. A month of several pages is cut into
     slices of whole pages, whose bounds are found from the ``order`` columns alone. So the rows themselves
-    are shuffled once. A row's place in the scan breaks ties, which lets a bound fall among identical rows.
+    are shuffled once, with nothing added but their slice. A row's place in the scan breaks ties, which lets
+    a bound fall among identical rows. Within a slice, rows that tie come in any order.
     """
-    slice_pages = sum(month_rows.values()) // (page_rows * _MOST_SLICES) + 1
+    all_rows = sum(month_rows.values())
+    slice_pages = all_rows // (page_rows * _MOST_SLICES) + 1
     slice_rows = slice_pages * page_rows
     sort_key = F.struct(*order, F.monotonically_increasing_id().alias("place"))
     keyed = rows.withColumn("sort_key", sort_key).where(month_number().isin(list(month_rows)))
     sliced = keyed.withColumn("slice", F.lit(0))
-    if large := [month for month, count in month_rows.items() if count > slice_rows]:
-        offsets = with_row_offset(keyed.where(month_number().isin(large)).select(*MONTH, "sort_key"), ["sort_key"])
-        starts = offsets.where((F.col("row_offset") > 0) & (F.col("row_offset") % slice_rows == 0))
-        bounds = starts.groupBy(MONTH).agg(F.sort_array(F.collect_list("sort_key")).alias("bounds"))
-        reached = _bounds_reached(F.col("bounds"), F.col("sort_key"), max(month_rows.values()) // slice_rows)
-        sliced = keyed.join(F.broadcast(bounds), MONTH, "left").withColumn("slice", reached).drop("bounds")
-
-    place = F.row_number().over(Window.partitionBy(*MONTH, "slice").orderBy("sort_key"))
+    if large := {month: count for month, count in month_rows.items() if count > slice_rows}:
+        bounds = _as_bounds(_slice_starts(keyed, large, slice_rows))
+        sliced = _with_bounds_reached(keyed, "slice", bounds, max(large.values()) // slice_rows)
+    if (tasks := all_rows // _TASK_ROWS) > shuffle_partitions(rows.sparkSession):
+        sliced = sliced.repartition(tasks, *MONTH, "slice")
+
+    place = F.row_number().over(Window.partitionBy(*MONTH, "slice").orderBy(*order))
     pages = sliced.withColumn("page_no", F.col("slice") * slice_pages + page_of(place - 1, page_rows))
-    return pages.sortWithinPartitions(*MONTH, "page_no", "sort_key").select(*rows.columns, "page_no")
+    return pages.sortWithinPartitions(*MONTH, "page_no", *order).select(*rows.columns, "page_no")
 
 
-def _bounds_reached(bounds: Column, value: Column, most: int) -> Column:
-    """How many of at ``most`` sorted bounds the value has reached, by binary search. Null holds no bound."""
-    steps = F.lit([1 << power for power in reversed(range(most.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda known, step: known + F.when(F.get(bounds, known + step - 1) <= value, step).otherwise(0)
-    )
+def _slice_starts(keyed: DataFrame, month_rows: Mapping[int, int], slice_rows: int) -> DataFrame:
+    """The ``sort_key`` at every positive multiple of ``slice_rows`` within the given months, exactly.
+
+    Drawn keys mark off short spans. Counting the rows of every span shows in which of them a slice
+    starts, and only the keys of those are shuffled and sorted. The draw affects the cost, never the result.
+    """
+    keys = keyed.where(month_number().isin(list(month_rows))).select(*MONTH, "sort_key")
+    span_rows = max(slice_rows // _SPANS_PER_SLICE, sum(month_rows.values()) // _MOST_SPANS) + 1
+    marks = materialise(_as_bounds(keys.where(F.xxhash64("sort_key") % span_rows == 0)))
+    spanned = _with_bounds_reached(keys, "span", marks, 2 * max(month_rows.values()) // span_rows)
+
+    size, first = F.col("count"), F.col("first_offset")
+    spans = spanned.groupBy(*MONTH, "span").count()
+    spans = spans.withColumn("first_offset", F.sum(size).over(Window.partitionBy(*MONTH).orderBy("span")) - size)
+    near = spanned.join(F.broadcast(spans.where(F.pmod(-first, slice_rows) < size)), [*MONTH, "span"])
+    place = F.row_number().over(Window.partitionBy(*MONTH, "span").orderBy("sort_key"))
+    offsets = near.withColumn("row_offset", first + place - 1)
+    return offsets.where((F.col("row_offset") > 0) & (F.col("row_offset") % slice_rows == 0))
+
+
+def _as_bounds(keys: DataFrame) -> DataFrame:
+    """One row per month, with its ``sort_key`` values in order as ``bounds``."""
+    return keys.groupBy(MONTH).agg(F.sort_array(F.collect_list("sort_key")).alias("bounds"))
+
+
+def _with_bounds_reached(keyed: DataFrame, name: str, bounds: DataFrame, most: int) -> DataFrame:
+    """Add how many of its month's at ``most`` bounds a row's ``sort_key`` has reached, by binary search.
+
+    Each step is a plain column, since a higher-order function would have the bounds copied into every row.
+    The result is pinned, or planning a join on it would expand the steps into an exponential expression.
+    """
+    searched, known = keyed.join(F.broadcast(bounds), MONTH, "left").withColumn(name, F.lit(0)), F.col(name)
+    for step in (1 << power for power in reversed(range(most.bit_length()))):
+        reached = F.get("bounds", known + (step - 1)) <= F.col("sort_key")
+        searched = searched.withColumn(name, F.when(reached, known + step).otherwise(known))
+    return computed_once(searched.drop("bounds"), name)
 
 
 def page_coverage(pages: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from civicpanel.domain import ARRESTS, DATASETS, FIRST_YEAR, PAGE_ROWS, REQUESTS, Dataset
 from civicpanel.frames import per_dataset, stack
 from civicpanel.functions.dates import written_in_month
+from civicpanel.operators.bundling import bundled, unbundled
 from civicpanel.operators.cells import study_months
 from civicpanel.operators.joins import join_lookup
 from civicpanel.operators.paging import MONTH, into_pages, page_coverage, page_of, with_pull_month, with_row_offset
@@ -144,7 +145,8 @@ def _land(spark: SparkSession, source_dir: str, output: str, dataset: Dataset, p
     expected = _by_month(rows.groupBy(MONTH).agg(F.count("*"), digest))
     pages, landed = _landed_pages(spark, folder, dataset, digest)
     if changed := {month: expected[month].rows for month in [*expected, *landed] if landed[month] != expected[month]}:
-        paged = into_pages(rows, [dataset.key, "fetched_at"], changed, page_rows)
+        texts = [field.name for field in dataset.record if field.dataType == StringType()]
+        paged = unbundled(into_pages(bundled(rows, texts), [dataset.key, "fetched_at"], changed, page_rows), texts)
         records = paged.select(*dataset.columns, *MONTH, "page_no").toDF(*dataset.columns, *_PAGE)
         # Writing a month replaces its pages one by one, so one that has too many is emptied first.
         for year, month, last_page in pages.groupBy(_PAGE[:2]).max("page_no").collect() if again else []:

@@ -1,5 +1,6 @@
 """Landing the sources as CSV pages and from JSON responses."""
 
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -90,6 +91,21 @@ def test_landing_again_follows_a_source_that_has_changed(spark, tmp_path, output
     assert land([]) == []
 
 
+def test_a_record_is_shuffled_with_its_texts_in_one_field_and_its_key_once(
+    spark, tmp_path, output_dir, capsys, monkeypatch
+):
+    def explain_and_write(rows, *to, **how):
+        rows.explain("formatted")
+        write(rows, *to, **how)
+
+    write = extraction.write_csv
+    monkeypatch.setattr(extraction, "write_csv", explain_and_write)
+    assert _land_keys(spark, tmp_path, output_dir, range(7)) == [(1, 3, 0, 2), (2, 3, 3, 5), (3, 1, 6, 6)]
+    shuffles = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    fields = [set(re.findall(r"(\w+)#", columns)) for columns in shuffles if "unique_key" in columns]
+    assert fields == [{"pull_year", "pull_month", "slice", "unique_key", "fetched_at", "_bundle"}]
+
+
 def test_an_unchanged_source_is_not_landed_again(spark, landed, awkward_dir):
     files = data_files(landed[0])
     extraction.land_month_pages(spark, awkward_dir, landed[0], page_rows=40)

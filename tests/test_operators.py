@@ -6,13 +6,16 @@ import re
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction
+from itertools import product
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from civicpanel.functions import dates
 from civicpanel.operators import joins, paging
+from civicpanel.operators.bundling import bundled, unbundled
 from civicpanel.operators.charts import request_weighted_sums
 from civicpanel.operators.distinct import count_keys
 from civicpanel.operators.paging import into_pages, with_row_offset
@@ -147,6 +150,42 @@ def test_pages_are_whole_within_tasks_whether_a_month_is_small_or_large(spark, u
     assert _largest_share(pages) < 0.25
 
 
+@pytest.mark.parametrize("most_spans", [4, 10_000])
+def test_page_bounds_are_exact_though_keys_are_neither_stored_nor_sent_along(
+    spark, tmp_path, capsys, monkeypatch, most_spans
+):
+    monkeypatch.setattr(filesystem, "scratch_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(paging, "_MOST_SPANS", most_spans, raising=False)
+    rows = _skewed(spark).withColumns({"pull_year": F.lit(2015), "pull_month": F.lit(1), "wide": F.hex("key")})
+    pages = into_pages(rows, ["key"], {201501: 30_000}, page_rows=1_300)
+    keys = [row.key for row in rows.orderBy("key").collect()]
+    assert_same_rows(pages.select("key", "page_no"), [(key, place // 1_300 + 1) for place, key in enumerate(keys)])
+
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 1
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 30_000
+    pages.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert ["sort_key" in columns for columns in shuffles if "wide" in columns] == [False]
+
+
+def test_a_large_table_is_paged_in_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(paging, "_TASK_ROWS", 1_500)
+    rows = materialise(spark.range(30_000).withColumns({"pull_year": F.lit(2015), "pull_month": F.lit(1)}))
+    pages = into_pages(rows, ["id"], {201501: 30_000}, page_rows=10)
+    placed = pages.select("id", "page_no", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in placed], [(key, key // 10 + 1) for key in range(30_000)])
+    assert len({row[1:] for row in placed}) == 3_000 and len({row[2] for row in placed}) == 20
+
+
+def test_bundled_texts_come_back_as_they_were(spark):
+    # Made-up texts, most of them of the control characters and letters that a bundle is written with.
+    texts = [None, "", ' ä,"\n', *map("".join, product(["", "\x1f", "\x1b", "s", "e", "n"], repeat=3))]
+    records = [(n, text, other, text) for n, (text, other) in enumerate(product(texts, texts[:9]))]
+    together = bundled(small_table(spark, records, "n int, a string, b string, c string"), ["a", "b", "c"])
+    assert len(together.columns) == 2
+    assert_same_rows(unbundled(together.repartition(2), ["a", "b", "c"]), records)
+
+
 def test_copies_are_numbered_across_tasks(spark, unmerged_tasks):
     counts = Counter(row.key for row in _skewed(spark).collect())
     numbered = number_copies(_skewed(spark), copies_per_chunk=170)
